@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from twinsift import Comparison, Rules
+
 NAN, INF = math.nan, math.inf
 
 
@@ -32,6 +34,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_arrays(columns, schema=arrow_schema), fields)
 
 
+def compared(spark: SparkSession, schema: str, left: Iterable[tuple], right: Iterable[tuple]) -> Comparison:
+    """A comparison of literal rows by their first column."""
+    left_rows, right_rows = frame(spark, schema, left), frame(spark, schema, right)
+    return Comparison.of(left_rows, right_rows, Rules(left_rows.columns[:1]))
+
+
 def plain(value):
     """A hashable form in which null equals null, NaN equals NaN and -0.0 equals 0.0."""
     if isinstance(value, float):
@@ -98,3 +106,11 @@ def final_plan(rows: DataFrame) -> str:
     """Run a frame and return the physical plan that adaptive execution ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def area_under_curve(examples: Iterable[tuple[bool, float]]) -> float:
+    """The chance that a positive example scores above a negative one, ties counting half."""
+    examples = list(examples)
+    positives, negatives = ([score for label, score in examples if bool(label) == side] for side in (True, False))
+    wins = sum((high > low) + (high == low) / 2 for high in positives for low in negatives)
+    return wins / (len(positives) * len(negatives))

@@ -24,10 +24,10 @@ def cluster_changes(comparison: Comparison, groups: int = 8) -> DataFrame:
     keys = all_quoted(comparison.keys)
     changes = checkpointed(unambiguous_changes(comparison).selectExpr(*keys, f"{flags} AS flags"))
     changes = changes.withColumn("features", array_to_vector("flags"))
-    if changes.isEmpty():
-        grouped = changes.withColumn("group_no", F.lit(0))
-    else:
+    if changes.selectExpr("min(flags) < max(flags)").first()[0]:
         grouped = KMeans(k=groups, seed=0, predictionCol="group_no").fit(changes).transform(changes)
+    else:
+        grouped = changes.withColumn("group_no", F.lit(0))
     # One row per group. The model's own centres lag one assignment behind, so the means are taken afresh.
     means = grouped.groupBy("group_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     squares = "zip_with(flags, mean, (flag, centre) -> (flag - centre) * (flag - centre))"

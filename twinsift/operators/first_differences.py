@@ -47,10 +47,10 @@ def first_differences(
     leading = with_running_totals(leading, per, [RANK], {_ROWS_SO_FAR: DIFF_ROWS}, small_groups=True)
     needed = leading.where(f"{_ROWS_SO_FAR} - {DIFF_ROWS} < {count}").select(all_quoted(keys))
 
-    fetched = comparison.with_rows(look_up(comparison.rows, F.broadcast(needed), keys, "left_semi"))
+    fetched = comparison.with_rows(look_up(comparison.rows, F.broadcast(needed), keys, "inner"))
     remaining = cancel_equal_rows(fetched)
     if values:
-        trimmed = first_rows(remaining.rows, [*keys, IS_LEFT], values, count)
+        trimmed = first_rows(remaining.rows, [*keys, IS_LEFT], values, count).coalesce(1)
         pairs = pair_rows(replace(remaining, rows=trimmed, crowded=False))
     else:
         pairs = unpaired(remaining)

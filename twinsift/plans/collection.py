@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Callable, Generator, Iterator
+from collections.abc import Callable, Generator
 from contextlib import closing
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +16,18 @@ from twinsift.operators.first_differences import SAMPLE_ROWS
 from twinsift.operators.ordered import MAX_RANK
 from twinsift.operators.rules import Rules
 from twinsift.plans.journal import Journal
-from twinsift.plans.judging import DATASET_NO, DatasetBatch, count_rows, failed, missing_status
+from twinsift.plans.judging import DatasetBatch, failed
 from twinsift.plans.parallel import CONCURRENT_JOBS, in_parallel
 from twinsift.sinks.report import write_report
 from twinsift.sinks.samples import place_sample, stage_samples
-from twinsift.sources.datasets import Dataset, DatasetPaths, find_datasets, open_dataset
+from twinsift.sources.datasets import DATASET_NO, Dataset, DatasetPaths, alike_batches, find_datasets, open_dataset
 from twinsift.sources.files import Files, join_path
 from twinsift.sources.frames import metadata_frame
 from twinsift.sources.scratch import shared_folder
 from twinsift.verdicts import Status, Verdict, summary_of
 
+BATCH_SIZE = 32
+
 _log = logging.getLogger(__name__)
 
 
@@ -55,7 +57,7 @@ class CollectionRun:
     state_folder: str | None = None
     include_files: bool = False
     with_reasons: bool = False
-    batch_size: int = 32
+    batch_size: int = BATCH_SIZE
     concurrency: int = CONCURRENT_JOBS
 
     def __post_init__(self) -> None:
@@ -106,7 +108,7 @@ def compare_folders(
     return summary_of(spark, verdicts)
 
 
-def _outcomes(spark: SparkSession, run: CollectionRun, pending: list[DatasetPaths]) -> Generator[_Outcome]:
+def _outcomes(spark: SparkSession, run: CollectionRun, pending: list[DatasetPaths]) -> Generator[_Outcome, None, None]:
     def open_or_fail(paths: DatasetPaths) -> Dataset | Verdict:
         try:
             return open_dataset(spark, paths)
@@ -115,20 +117,12 @@ def _outcomes(spark: SparkSession, run: CollectionRun, pending: list[DatasetPath
 
     opened = list(in_parallel(spark, open_or_fail, pending, run.concurrency))
     yield from (_Outcome(item) for item in opened if isinstance(item, Verdict))
-    batches = _batches([item for item in opened if isinstance(item, Dataset)], run.batch_size)
+    batches = alike_batches([item for item in opened if isinstance(item, Dataset)], run.batch_size)
     with closing(in_parallel(spark, partial(_judge, run), batches, run.concurrency)) as results:
         for outcomes in results:
             yield from outcomes
 
 
-def _batches(datasets: list[Dataset], size: int) -> Iterator[list[Dataset]]:
-    by_shape = defaultdict(list)
-    for dataset in sorted(datasets, key=lambda dataset: dataset.name):
-        by_shape[dataset.shape].append(dataset)
-    for alike in by_shape.values():
-        yield from (alike[start : start + size] for start in range(0, len(alike), size))
-
-
 def _judge(run: CollectionRun, datasets: list[Dataset]) -> list[_Outcome]:
     """Judge a batch. If that fails, judge its halves, so that only the datasets at fault end up as failed."""
     try:
@@ -163,15 +157,12 @@ def list_datasets(
 ) -> DataFrame:
     """What a run would find, without comparing: ``dataset``, ``presence``, ``left_count``, ``right_count``."""
     found = find_datasets(spark, left_folder, right_folder, include_files=include_files)
-    datasets = list(in_parallel(spark, partial(open_dataset, spark), found))
-    counts = count_rows(datasets)
-    rows = [
-        (
-            dataset.name,
-            missing_status(dataset) or "BOTH_PRESENT",
-            None if dataset.left is None else counts[number, "left"],
-            None if dataset.right is None else counts[number, "right"],
-        )
-        for number, dataset in enumerate(datasets)
-    ]
+    opened = in_parallel(spark, partial(open_dataset, spark), found)
+
+    def describe(datasets: list[Dataset]) -> list[tuple]:
+        batch = DatasetBatch(datasets)
+        presence = batch.missing or "BOTH_PRESENT"
+        return [(dataset.name, presence, sizes.left, sizes.right) for dataset, sizes in zip(datasets, batch.sizes())]
+
+    rows = chain.from_iterable(in_parallel(spark, describe, alike_batches(opened, BATCH_SIZE)))
     return metadata_frame(spark, sorted(rows), "dataset string, presence string, left_count long, right_count long")

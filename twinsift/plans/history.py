@@ -31,7 +31,7 @@ class History:
         """Start the history from many snapshots in one pass."""
         if self._open.version() is not None:
             raise ValueError("The history has been started already")
-        self._store(series.validity_periods(), series.dates[-1].toordinal() if series.dates else 0)
+        self._store(series.validity_periods(), max(series.dates, default=date.min).toordinal())
 
     def merge(self, snapshot: DataFrame, taken_on: date) -> None:
         """Extend the history by the next snapshot. Merging the latest one again changes nothing."""
@@ -53,6 +53,9 @@ class History:
         self._store(merged, version)
 
     def _store(self, periods: DataFrame, version: int) -> None:
+        begun = self._ended.version()
+        if begun not in (self._open.version(), version):
+            raise ValueError(f"Repeat the interrupted step for {date.fromordinal(begun)} first")
         periods = checkpointed(periods)
         self._ended.append(periods.where("valid_to IS NOT NULL"), version)
         self._open.replace(periods.where("valid_to IS NULL"), version)

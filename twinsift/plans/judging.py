@@ -3,106 +3,95 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.names import all_quoted, working_name
 from twinsift.operators.comparison import Comparison
 from twinsift.operators.first_differences import first_differences
 from twinsift.operators.key_counts import DIFF_ROWS, differing_keys
 from twinsift.operators.row_diff import diff_rows
 from twinsift.operators.rules import Rules
-from twinsift.operators.validation import schema_problem
-from twinsift.sources.datasets import Dataset
+from twinsift.operators.validation import SchemaProblem, schema_problem
+from twinsift.sources.datasets import DATASET_NO, Dataset, read_together
 from twinsift.sources.frames import union_all
 from twinsift.sources.scratch import checkpointed
 from twinsift.verdicts import Status, Verdict
 
-DATASET_NO = working_name("dataset_no")
-
 _log = logging.getLogger(__name__)
 
 
-def missing_status(dataset: Dataset) -> Status | None:
-    """Which sides of a dataset are missing, or ``None`` if both are there."""
-    if dataset.left is None:
-        return Status.BOTH_MISSING if dataset.right is None else Status.LEFT_MISSING
-    return Status.RIGHT_MISSING if dataset.right is None else None
-
+class Sizes(NamedTuple):
+    """The rows of a dataset's sides and of its diff; ``None`` for what is missing or was not compared."""
 
-def count_rows(datasets: Sequence[Dataset], differing: DataFrame | None = None) -> Counter[tuple[int, str]]:
-    """Rows by position in the list and part (``left``, ``right``, or ``diff`` from ``differing``), in one job."""
-    parts = [
-        rows.selectExpr(f"{number} AS number", f"'{side}' AS part", "1L AS size")
-        for number, dataset in enumerate(datasets)
-        for side, rows in (("left", dataset.left), ("right", dataset.right))
-        if rows is not None
-    ]
-    if differing is not None:
-        parts.append(differing.selectExpr(f"{DATASET_NO} AS number", "'diff' AS part", f"{DIFF_ROWS} AS size"))
-    totals = union_all(parts).groupBy("number", "part").agg(F.sum("size")).collect() if parts else []
-    return Counter({(number, part): size for number, part, size in totals})
+    left: int | None
+    right: int | None
+    diff: int | None
 
 
 class DatasetBatch:
-    """Datasets of one ``shape``, compared in the same Spark jobs with their position as an extra key.
+    """One dataset, or one of the ``alike_batches``, compared with the dataset's position as an extra key.
 
     A thousand daily folders thus cost a few large jobs instead of thousands of small ones. No diff is ever
     listed: verdicts come from counts per key, and samples from the rows of the first few keys.
     """
 
-    def __init__(self, datasets: Sequence[Dataset], rules: Rules) -> None:
+    def __init__(self, datasets: Sequence[Dataset], rules: Rules = Rules()) -> None:
         self.datasets = datasets
         self.rules = rules
-        first = datasets[0]
-        self._missing = missing_status(first)
-        self._problem = None if self._missing else schema_problem(first.left.columns, first.right.columns, rules)
+        self._left, self._right = read_together(datasets, "left"), read_together(datasets, "right")
+
+    @property
+    def missing(self) -> Status | None:
+        """Which sides are missing, or ``None`` if both are there."""
+        if self._left is None:
+            return Status.BOTH_MISSING if self._right is None else Status.LEFT_MISSING
+        return Status.RIGHT_MISSING if self._right is None else None
+
+    @cached_property
+    def _problem(self) -> SchemaProblem | None:
+        return schema_problem(self.datasets[0].left.columns, self.datasets[0].right.columns, self.rules)
 
     @cached_property
     def _comparison(self) -> Comparison:
         keys, values = self.rules.keys_and_values(self.datasets[0].left.columns)
-
-        def numbered(sides: list[DataFrame]) -> DataFrame:
-            columns = all_quoted(keys + values)
-            return union_all(side.selectExpr(f"{no} AS {DATASET_NO}", *columns) for no, side in enumerate(sides))
-
-        left = numbered([dataset.left for dataset in self.datasets])
-        right = numbered([dataset.right for dataset in self.datasets])
-        return Comparison.of_columns(left, right, [DATASET_NO, *keys], values)
+        return Comparison.of_columns(self._left, self._right, [DATASET_NO, *keys], values)
 
     @cached_property
     def _differing(self) -> DataFrame:
         return checkpointed(differing_keys(self._comparison))
 
-    def verdicts(self) -> list[Verdict]:
-        """One verdict per dataset, in order. Raises if any of them cannot be read or compared."""
-        counts = count_rows(self.datasets, None if self._missing or self._problem else self._differing)
+    def sizes(self, *, compare: bool = False) -> list[Sizes]:
+        """The sizes of each dataset, in order, from one job."""
+        parts = [(self._left, "1L"), (self._right, "1L"), (self._differing if compare else None, DIFF_ROWS)]
+        terms = [
+            rows.selectExpr(DATASET_NO, f"{part} AS part", f"{term} AS term")
+            for part, (rows, term) in enumerate(parts)
+            if rows is not None
+        ]
+        sums = union_all(terms).groupBy(DATASET_NO, "part").agg(F.sum("term")).collect() if terms else []
+        totals = {(number, part): total for number, part, total in sums}
         return [
-            Verdict(
-                dataset.name,
-                left_count=None if dataset.left is None else counts[number, "left"],
-                right_count=None if dataset.right is None else counts[number, "right"],
-                **self._finding(dataset, counts[number, "diff"]),
-            )
-            for number, dataset in enumerate(self.datasets)
+            Sizes(*(None if rows is None else totals.get((number, part), 0) for part, (rows, _) in enumerate(parts)))
+            for number in range(len(self.datasets))
         ]
 
-    def _finding(self, dataset: Dataset, diff_count: int) -> dict:
-        if self._missing:
-            return {"status": self._missing}
+    def verdicts(self) -> list[Verdict]:
+        """One verdict per dataset, in order. Raises if any of them cannot be read or compared."""
+        all_sizes = self.sizes(compare=not (self.missing or self._problem))
+        return [self._verdict(dataset, sizes) for dataset, sizes in zip(self.datasets, all_sizes)]
+
+    def _verdict(self, dataset: Dataset, sizes: Sizes) -> Verdict:
+        if self.missing:
+            return Verdict(dataset.name, self.missing, *sizes)
         if self._problem:
-            return {
-                "status": Status.SCHEMA_MISMATCH,
-                "left_columns": dataset.left.columns,
-                "right_columns": dataset.right.columns,
-                "message": self._problem.message,
-            }
-        return {"status": Status.DIFFERENT if diff_count else Status.MATCH, "diff_count": diff_count}
+            columns = dataset.left.columns, dataset.right.columns
+            return Verdict(dataset.name, Status.SCHEMA_MISMATCH, *sizes, *columns, self._problem.message)
+        return Verdict(dataset.name, Status.DIFFERENT if sizes.diff else Status.MATCH, *sizes)
 
     def samples(self, count: int) -> DataFrame:
         """The first ``count`` diff rows of each dataset, whose position is in the column ``DATASET_NO``."""

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from twinsift.functions.names import literal, working_name
 from twinsift.sources.files import Files, join_path, without_wildcards
 
+DATASET_NO = working_name("dataset_no")
+
 _PARQUET_SUFFIX = ".parquet"
 
 
@@ -23,16 +30,15 @@ class DatasetPaths:
 
 @dataclass(frozen=True)
 class Dataset:
-    """The two sides of a dataset; ``None`` for a missing side. A side without rows is not missing."""
+    """The two sides of a dataset; ``None`` for a missing side. A side without rows is not missing.
+
+    ``flat_folders`` is set if the sides were read from unpartitioned folders, which can be read along with others.
+    """
 
     name: str
     left: DataFrame | None
     right: DataFrame | None
-
-    @property
-    def shape(self) -> tuple[str | None, ...]:
-        """A value that is equal for datasets with the same schemas and the same missing sides."""
-        return tuple(None if side is None else side.schema.json() for side in (self.left, self.right))
+    flat_folders: DatasetPaths | None = None
 
 
 def find_datasets(
@@ -74,4 +80,32 @@ def read_if_present(spark: SparkSession, path: str | None) -> DataFrame | None:
 
 def open_dataset(spark: SparkSession, paths: DatasetPaths) -> Dataset:
     """Open both sides of a dataset."""
-    return Dataset(paths.name, read_if_present(spark, paths.left), read_if_present(spark, paths.right))
+    left, right = read_if_present(spark, paths.left), read_if_present(spark, paths.right)
+    present = [path for path, rows in ((paths.left, left), (paths.right, right)) if rows is not None]
+    return Dataset(paths.name, left, right, paths if all(map(Files(spark).is_flat_folder, present)) else None)
+
+
+def alike_batches(datasets: Iterable[Dataset], size: int) -> Iterator[list[Dataset]]:
+    """Groups of at most ``size`` datasets that can be read together: flat folders with the same schemas."""
+    by_shape = defaultdict(list)
+    for dataset in sorted(datasets, key=lambda dataset: dataset.name):
+        schemas = tuple(None if side is None else side.schema.json() for side in (dataset.left, dataset.right))
+        by_shape[schemas if dataset.flat_folders else dataset.name].append(dataset)
+    for alike in by_shape.values():
+        yield from (alike[start : start + size] for start in range(0, len(alike), size))
+
+
+def read_together(batch: Sequence[Dataset], side: Literal["left", "right"]) -> DataFrame | None:
+    """One side of a batch in a single scan, with the position of each row's dataset in ``DATASET_NO``."""
+    first = getattr(batch[0], side)
+    if first is None:
+        return None
+    if len(batch) == 1:
+        return first.selectExpr(f"0 AS {DATASET_NO}", "*")
+    spark = first.sparkSession
+    files, folders = Files(spark), [getattr(dataset.flat_folders, side) for dataset in batch]
+    rows = spark.read.schema(first.schema).parquet(*map(without_wildcards, folders))
+    folder = F.substring_index(F.substring_index(rows.metadataColumn("_metadata")["file_path"], "/", -2), "/", 1)
+    numbers = ", ".join(f"{literal(files.name_in_urls(path))}, {number}" for number, path in enumerate(folders))
+    number = F.coalesce(F.expr(f"map({numbers})")[folder], F.raise_error("A file lies outside the listed datasets"))
+    return rows.select(number.alias(DATASET_NO), "*")

@@ -52,6 +52,16 @@ class Files:
         found = system.listStatus(location)
         return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in found)
 
+    def is_flat_folder(self, path: str) -> bool:
+        """Whether the path is a folder without partition folders such as ``day=1``."""
+        system, location = self._locate(path)
+        partitions = self._path(join_path(without_wildcards(path), "*=*"))
+        return system.getFileStatus(location).isDirectory() and not system.globStatus(partitions)
+
+    def name_in_urls(self, path: str) -> str:
+        """The last part of a path, encoded as in the file URLs that Spark reports."""
+        return self._path(path).toUri().getRawPath().rpartition("/")[2]
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         system, location = self._locate(path)

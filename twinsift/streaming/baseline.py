@@ -46,9 +46,13 @@ class BaselineIndex:
                 raise IncomparableTypes(f"Column {field.name} arrives as {found}, but the baseline has {expected}")
         return rows.selectExpr("*", *self._digests)
 
-    def judged(self, batch: Batch) -> DataFrame:
-        """The batch with a ``finding`` per row: 'match', 'mismatch' if only its key is known, or 'unknown_key'."""
-        known = batch.narrow_down(self._table.read(), _both_digests(batch.rows))
+    def judged(self, batch: Batch, accepted: DataFrame | None = None) -> DataFrame:
+        """The batch with a ``finding`` per row: 'match', 'mismatch' if only its key is known, or 'unknown_key'.
+
+        ``accepted`` holds the distinct digests of further rows that are to pass as matches.
+        """
+        stored = self._table.read() if accepted is None else self._table.read().union(accepted)
+        known = batch.narrow_down(stored, _both_digests(batch.rows))
         rows = look_up(batch.rows, known.withColumn(_HAS_ROW, F.lit(True)), DIGEST)
         rows = look_up(rows, known.toDF(*_KEY_DIGEST).withColumn(_HAS_KEY, F.lit(True)), _KEY_DIGEST)
         finding = f"CASE WHEN {_HAS_ROW} THEN 'match' WHEN {_HAS_KEY} THEN 'mismatch' ELSE 'unknown_key' END"
@@ -82,10 +86,8 @@ class BaselineCheck(StreamingJob):
         return self._index.with_digests(stream.select(self._columns))
 
     def _apply(self, batch: Batch) -> None:
-        unconfirmed = self._index.judged(batch).where("finding != 'match'")
-        reported = batch.narrow_down(self._findings.read().select(*DIGEST), batch.rows.select(*DIGEST))
-        fresh = look_up(unconfirmed, reported, DIGEST, "left_anti").select("finding", *self._columns, *DIGEST)
-        self._findings.append(fresh.distinct(), batch.version)
+        fresh = self._index.judged(batch, accepted=self._findings.read().select(*DIGEST)).where("finding != 'match'")
+        self._findings.append(fresh.select("finding", *self._columns, *DIGEST).distinct(), batch.version)
 
     def result(self) -> DataFrame:
         """The ``finding``, 'mismatch' or 'unknown_key', and the values of every distinct unconfirmed row."""

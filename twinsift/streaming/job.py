@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +40,16 @@ class Batch:
     rows: DataFrame
     size: int
     version: int
+    cleanup: ExitStack
 
     def narrow_down(self, stored: DataFrame, digests: DataFrame) -> DataFrame:
         """The stored rows whose ``DIGEST`` is among ``digests``, of which there are at most two per batch row.
 
         The digests of a small batch are broadcast, so that the large stored table is scanned but not shuffled.
+        The result is cached until the batch is done.
         """
         wanted = F.broadcast(digests) if self.size <= _BROADCAST_BATCH_ROWS else digests.distinct()
-        return look_up(stored, wanted, DIGEST, "left_semi")
+        return _cached(look_up(stored, wanted, DIGEST, "left_semi"), self.cleanup)
 
     def merge_into(
         self, table: StoredTable, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame], compact_every: int
@@ -58,6 +61,11 @@ class Batch:
             table.replace(resolve(table.read().unionByName(updates)), self.version)
 
 
+def _cached(rows: DataFrame, cleanup: ExitStack) -> DataFrame:
+    cleanup.callback(rows.unpersist)
+    return rows.persist()
+
+
 class StreamingJob(ABC):
     """A streaming job with its progress and its tables in one folder on shared storage.
 
@@ -97,10 +105,7 @@ class StreamingJob(ABC):
         return StoredTable(self.spark, join_path(self.folder, name))
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # Counting also makes stateful operators save their state when all writes turn out to be skipped.
-        rows.persist()
-        try:
-            if size := rows.count():
-                self._apply(Batch(rows, size, version=batch_id + 1))
-        finally:
-            rows.unpersist()
+        with ExitStack() as cleanup:
+            # Counting also makes stateful operators save their state when all writes turn out to be skipped.
+            if size := _cached(rows, cleanup).count():
+                self._apply(Batch(rows, size, batch_id + 1, cleanup))
