@@ -121,7 +121,9 @@ def test_text_changes_are_classified_over_whole_texts(spark):
         (long_text + "ab", long_text + "ba", "other", 40_002, 40_002, 40_000),
         ("ab", "abc", "other", 2, 3, 2),
     ]
-    left, right = ([(key, case[side], side) for key, case in enumerate(cases)] + [(99, "same", side)] for side in (0, 1))
+    left, right = (
+        [(key, case[side], side) for key, case in enumerate(cases)] + [(99, "same", side)] for side in (0, 1)
+    )
     found = contents.text_changes(compared(spark, "k int, memo string, other int", left, right), "memo")
     assert_rows(found, [(key, *case[2:]) for key, case in enumerate(cases)])
 

@@ -67,7 +67,8 @@ def test_a_run_gives_verdicts_samples_and_a_report(spark, tmp_path):
         ("same", "MATCH", 2, 1, 0),
         ("void", "BOTH_MISSING", None, None, None),
     ]
-    assert [row.dataset for row in invalid_datasets(summary).collect()] == ["changed", "clash", "drifted", "lost", "new"]
+    invalid = [row.dataset for row in invalid_datasets(summary).collect()]
+    assert invalid == ["changed", "clash", "drifted", "lost", "new"]
     assert "Column v" in failed_datasets(summary).first().message
     assert [folder.name for folder in (tmp_path / "samples").iterdir()] == ["changed"]
     assert sample(tmp_path, "changed") == [
@@ -138,6 +139,22 @@ def test_partition_columns_take_part_in_the_comparison(spark, tmp_path):
     assert outcomes(summary) == [("moved", "DIFFERENT", 1, 1, 1), ("stayed", "MATCH", 1, 1, 0)]
 
 
+def test_a_dataset_can_have_rules_of_its_own(spark, tmp_path):
+    for name in ("by_default", "lenient", "without_key"):
+        put(tmp_path / "left" / name, k=[1], v=[1])
+        put(tmp_path / "right" / name, k=[1], v=[2])
+    own = {"lenient": Rules(["k"], exclude=["v"]), "without_key": Rules()}
+    summary = compare_folders(spark, run_in(tmp_path, dataset_rules=own))
+    assert_rows(summary.select("dataset", "diff_count"), [("by_default", 1), ("lenient", 0), ("without_key", 2)])
+
+
+def test_merged_schemas_bring_in_the_columns_of_later_files(spark, tmp_path):
+    for side, late in (("left", 1), ("right", 2)):
+        first_file = put(tmp_path / side / "grown", k=[1])
+        pq.write_table(pa.table({"k": [2], "late": [late]}), first_file.with_name("part-1.parquet"))
+    assert outcomes(compare_folders(spark, run_in(tmp_path, merge_schemas=True))) == [("grown", "DIFFERENT", 2, 2, 1)]
+
+
 def test_failures_stay_with_the_datasets_at_fault(spark, tmp_path):
     for name in ("damaged", "fine", "not_parquet", "taken"):
         put(tmp_path / "left" / name, k=[1])
@@ -239,3 +256,29 @@ def test_the_exit_code_tells_the_outcome(spark, tmp_path, right, code):
     put(tmp_path / "b" / "t", k=right)
     assert cli.main([path.replace("=", f"={tmp_path}/") for path in PATHS]) == code
     assert (tmp_path / "c" / "comparison_result.txt").exists()
+
+
+def test_a_run_that_cannot_start_is_not_mistaken_for_a_mismatch(spark, tmp_path):
+    assert cli.main([path.replace("=", f"={tmp_path}/") for path in PATHS]) == cli.EXIT_FAILURES
+
+
+def test_a_shell_session_can_hold_the_arguments(spark, tmp_path, configure):
+    put(tmp_path / "a" / "t", k=[1], v=[1])
+    put(tmp_path / "b" / "t", k=[1], v=[2])
+    words = [*(path.replace("=", f"={tmp_path}/") for path in PATHS), "--primaryKeys=k"]
+    configure(cli.ARGUMENTS_SETTING, " \n ".join(words))
+    assert outcomes(cli.run_with_arguments(spark)) == [("t", "DIFFERENT", 1, 1, 1)]
+
+
+def test_rules_by_dataset_come_from_a_file(tmp_path):
+    file = tmp_path / "rules.json"
+    file.write_text('{"ledger": {"keys": ["id"], "exclude": ["note"]}}')
+    assert cli.parse_arguments([*PATHS, f"--rulesFile={file}"]).rules_for("ledger") == Rules(["id"], ["note"])
+    file.write_text('{"ledger": {"key": ["id"]}}')
+    with pytest.raises(ValueError, match="unexpected keyword"):
+        cli.parse_arguments([*PATHS, f"--rulesFile={file}"])
+
+
+def test_a_malformed_pattern_is_refused_at_the_start():
+    with pytest.raises(ValueError, match="not a regular expression"):
+        cli.parse_arguments([*PATHS, "--excluded=*_at"])

@@ -16,7 +16,7 @@ from tests.brute_force import SCHEMA, VALUES, awkward_sides
 from tests.support import INF, NAN, assert_rows, compared, plain
 from twinsift import diff_rows
 from twinsift.operators.as_of import as_of
-from twinsift.operators.equivalence import diff_by_json_value, with_normalized_text
+from twinsift.operators.equivalence import diff_by_json_value, diff_by_normalized_text
 from twinsift.operators.one_to_one import diff_by_position
 from twinsift.operators.tolerance import AbsoluteTolerance, RelativeTolerance, TimeTolerance, diff_within
 
@@ -55,7 +55,8 @@ def test_diff_within_tolerances_equals_brute_force(spark, either_plan):
 
     open_left, open_right = uncleared(left, right), uncleared(right, left)
     assert len(open_left) < len(brute_force.remaining(left, right)[0]) - 10
-    expected = [brute_force.diff_row(*pair, list(TOLERANCES), agree) for pair in brute_force.pairs(open_left, open_right)]
+    pairs = brute_force.pairs(open_left, open_right)
+    expected = [brute_force.diff_row(*pair, list(TOLERANCES), agree) for pair in pairs]
     comparison = compared(spark, "k int, amount decimal(18,2), moment timestamp_ntz, rate double", left, right)
     assert_rows(diff_within(comparison, TOLERANCES), expected)
 
@@ -118,7 +119,7 @@ def test_normalized_text_ignores_case_spacing_and_unicode_form(spark):
     same = [("Ann  Lee", " ann\t\r\nLEE "), ("René", "RENÉ"), (" ", None), ("ΟΔΟΣ", "οδος")]
     different = [("rené", "rene"), ("a b", "a b")]
     left, right = (list(enumerate(side)) for side in zip(*same, *different))
-    rows = diff_rows(with_normalized_text(compared(spark, "k int, v string", left, right)))
+    rows = diff_by_normalized_text(compared(spark, "k int, v string", left, right))
     assert_rows(rows.select("left_v", "right_v"), different)
 
 

@@ -42,7 +42,8 @@ def test_an_empty_sample_has_no_rate(spark):
 
 
 def test_change_sizes_count_finite_unequal_values_of_unambiguous_keys(spark):
-    odd_left, odd_right = [(-1, NAN), (-2, None), (-3, 0.0), (-3, 1.0), (-4, 0.0)], [(-1, 1.0), (-2, 1.0), (-3, 9.0), (-4, INF)]
+    odd_left = [(-1, NAN), (-2, None), (-3, 0.0), (-3, 1.0), (-4, 0.0)]
+    odd_right = [(-1, 1.0), (-2, 1.0), (-3, 9.0), (-4, INF)]
     left = [(key, 0.0) for key in range(10_001)] + odd_left
     right = [(key, -float(key)) for key in range(10_001)] + odd_right
     rows = estimates.change_size_percentiles(compared(spark, "k int, x double", left, right), ["x"]).collect()
@@ -55,7 +56,8 @@ def test_frequent_values_are_found_among_many_rare_ones(spark):
     left = spark.range(300_000).selectExpr(f"{value} AS a", "nullif(id % 50, 0) * id AS b")
     comparison = Comparison.of(left, left.limit(0))
     found = {row[:3]: row.estimated_rows for row in estimates.frequent_values(comparison, ["a", "b"]).collect()}
-    assert found == pytest.approx({("left", "a", -1): 100_000, ("left", "a", -2): 3000, ("left", "b", None): 6000}, abs=750)
+    expected = {("left", "a", -1): 100_000, ("left", "a", -2): 3000, ("left", "b", None): 6000}
+    assert found == pytest.approx(expected, abs=750)
 
 
 def test_the_key_filter_reports_only_and_nearly_all_lost_keys(spark):

@@ -47,7 +47,8 @@ def test_nearest_sources_equal_a_breadth_first_search_in_few_passes(spark, passe
         offers = [(child, frontier[parent]) for parent, child in links if parent in frontier and child not in nearest]
         frontier = {child: (hops + 1, source) for child, (hops, source) in sorted(offers, reverse=True)}
         nearest = nearest | frontier
-    found = graphs.nearest_sources(frame(spark, "node long", zip(sources)), frame(spark, "parent long, node long", links))
+    starts = frame(spark, "node long", zip(sources))
+    found = graphs.nearest_sources(starts, frame(spark, "parent long, node long", links))
     assert_rows(found, [(node, *way) for node, way in nearest.items()])
     assert len(passes) < 15
 

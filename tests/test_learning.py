@@ -76,12 +76,14 @@ def test_conversions_recover_units_and_offsets(spark):
 def test_clusters_follow_the_changed_columns(spark):
     patterns = [(1, 1, 0, 0, 0)] * 30 + [(0, 0, 1, None, 0)] * 15 + [(0, 0, 1, 1, 1)] * 5 + [(0, 0, 0, 0, 0)]
     right = [(key, *pattern) for key, pattern in enumerate(patterns)]
-    comparison = compared(spark, "k int, a int, b int, c int, d int, e int", [(row[0], *[0] * 5) for row in right], right)
+    left = [(key, 0, 0, 0, 0, 0) for key, *_ in right]
+    comparison = compared(spark, "k int, a int, b int, c int, d int, e int", left, right)
     rows = sorted(cluster_changes(comparison, groups=2).collect())
     assert [row.group_no == rows[0].group_no for row in rows] == [True] * 30 + [False] * 20
+    assert [row.description for row in rows] == ["a"] * 30 + ["not a"] * 20
     assert [row.changed_count for row in rows] == [2] * 45 + [3] * 5
     assert [row.squared_distance for row in rows] == pytest.approx([0] * 30 + [0.25**2] * 15 + [0.75**2] * 5)
-    assert_rows(cluster_changes(comparison.where("k IN (0, 50)")), [(0, 2, 0, 0.0)])
+    assert_rows(cluster_changes(comparison.where("k IN (0, 50)")), [(0, 2, 0, 0.0, "")])
     assert cluster_changes(comparison.where("k = 50")).isEmpty()
 
 
@@ -109,14 +111,17 @@ def test_rows_are_linked_despite_typing_errors_and_frequent_values(spark, held_o
 
 def test_planted_rewrites_come_back_as_rules(spark):
     dice = random.Random(3)
-    left = [
-        (key, dice.choice(["fee", "sale", None]), dice.choice("xy"), date(2024, dice.randint(1, 6), 1), dice.uniform(1, 99))
-        for key in range(3000)
-    ]
-    right = [
-        (key, kind, "z" if (kind, unit) == (None, "x") else unit, day, amount * (100 if kind == "fee" and day.month > 4 else 1))
-        for key, kind, unit, day, amount in left
-    ]
+
+    def posting(key: int) -> tuple:
+        kind, unit, day = dice.choice(["fee", "sale", None]), dice.choice("xy"), date(2024, dice.randint(1, 6), 1)
+        return key, kind, unit, day, dice.uniform(1, 99)
+
+    def rewritten(key: int, kind: str | None, unit: str, day: date, amount: float) -> tuple:
+        factor = 100 if kind == "fee" and day.month > 4 else 1
+        return key, kind, "z" if (kind, unit) == (None, "x") else unit, day, amount * factor
+
+    left = [posting(key) for key in range(3000)]
+    right = [rewritten(*row) for row in left]
     odd = [(5000, None, None, None, NAN), (None, "fee", "x", None, 1.0)]
     schema = "k int, kind string, unit string, day date, amount double"
     comparison = compared(spark, schema, left + odd, [*right, (5000, "fee", None, None, INF)])

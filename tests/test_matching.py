@@ -9,6 +9,8 @@ import pytest
 from tests.brute_force import edit_distance
 from tests.support import NAN, assert_rows, compared
 from twinsift.analysis import matching
+from twinsift.operators import similarity
+from twinsift.operators.crowding import ROWS_PER_KEY_SETTING
 
 
 def test_renumbered_rows_are_matched_by_content(spark, either_plan):
@@ -19,7 +21,8 @@ def test_renumbered_rows_are_matched_by_content(spark, either_plan):
 
 
 def test_each_pass_works_on_what_the_earlier_ones_left(spark):
-    left = [(1, "t", "", 0), (2, "t", "m", 0), (3, "twice", "m", 0), (4, "twice", "", 0), (5, "u", "", 0), (5, "u", "", 1)]
+    left = [(1, "t", "", 0), (2, "t", "m", 0), (3, "twice", "m", 0), (4, "twice", "", 0)]
+    left += [(5, "u", "", 0), (5, "u", "", 1)]
     right = [(1, "x", "", 0), (12, "t", None, 0), (13, "twice", "m", 0), (14, None, "", 0), (15, "u", "", 0)]
     comparison = compared(spark, "id int, tax string, mail string, other int", [*left, (None, "t", "m", 0)], right)
     unmatched = [(4, None, None), (5, None, None), (None, 14, None), (None, 15, None)]
@@ -28,7 +31,7 @@ def test_each_pass_works_on_what_the_earlier_ones_left(spark):
 
 
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_no_similar_text_is_missed(spark, max_edits):
+def test_no_similar_text_is_missed(spark, either_plan, max_edits):
     dice = random.Random(max_edits)
     originals = ["".join(dice.choices("ab🧾é ", k=length)) for length in [*range(14), 60] for _ in range(3)]
 
@@ -39,7 +42,7 @@ def test_no_similar_text_is_missed(spark, max_edits):
         return text
 
     left = [(number // 2, text, 1) for number, text in enumerate(originals)] + [(90, None, 1), (91, "ab", None)]
-    right = [(100 + number, mistyped(text), dice.choice([1, 1, 1, 2, None])) for number, text in enumerate(originals * 5)]
+    right = [(key, mistyped(text), dice.choice([1, 1, 1, 2, None])) for key, text in enumerate(originals * 5, 100)]
     closest = {}
     for old_id, old, old_day in left:
         for new_id, new, new_day in right:
@@ -49,3 +52,18 @@ def test_no_similar_text_is_missed(spark, max_edits):
     comparison = compared(spark, "id int, name string, day int", left + kept_id, right + kept_id)
     expected = [(*ids, distance) for ids, distance in closest.items() if distance <= max_edits]
     assert_rows(matching.similar_leftovers(comparison, "name", ["day"], max_edits), expected)
+
+
+def test_texts_with_a_common_part_are_cut_again_and_still_all_found(spark, configure, monkeypatch):
+    configure(ROWS_PER_KEY_SETTING, 40)
+    recut, write = [], similarity.written
+    monkeypatch.setattr(similarity, "written", lambda rows: recut.append(rows.count()) or write(rows))
+    dice = random.Random(4)
+    left, right = ({"no" + "".join(dice.choices("aaabé", k=dice.randint(4, 7))) for _ in range(500)} for _ in range(2))
+    comparison = compared(spark, "day int, name string", *([(1, name) for name in side] for side in (left, right)))
+
+    found = similarity.close_texts(comparison, max_edits=2)
+
+    measured = [(1, old, new, edit_distance(old, new)) for old in left for new in right]
+    assert_rows(found, [pair for pair in measured if pair[3] <= 2])
+    assert len(recut) > 2 and all(recut[:2])

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
 import math
-import pkgutil
 from collections import Counter
 from pathlib import Path
 
@@ -13,17 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import area_under_curve, assert_matches_sql, assert_rows, data_folder, warehouse_database
-from twinsift import queries
-from twinsift.queries import breakdowns, estimates, learned, row_diffs, stored_results
+from twinsift.queries import breakdowns, catalog, causes, estimates, learned, row_diffs, stored_results
 from twinsift.queries import plain_sql as sql
 from twinsift.queries.warehouse import PROFILE_VALUES, USAGE_COLUMNS
 
-MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, "twinsift.queries.")]
 CHECKS_WITH_SQL = [
-    pytest.param(check, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in MODULES
-    for name, check in inspect.getmembers(module, inspect.isfunction)
-    if hasattr(module, f"{name.upper()}_SQL")
+    pytest.param(check, statement, id=name)
+    for name, check in catalog.all_checks().items()
+    if (statement := getattr(inspect.getmodule(check), f"{name.upper()}_SQL", None))
 ]
 
 
@@ -54,7 +49,7 @@ def empty_warehouse(tmp_path_factory) -> str:
 @pytest.mark.parametrize(
     "check",
     [
-        breakdowns.suggest_exclusions,
+        causes.suggest_exclusions,
         estimates.approx_missing_keys,
         learned.learned_change_rules,
         learned.learned_change_triage,
@@ -79,7 +74,8 @@ def test_json_paths_change_exactly_in_the_documents_that_differ(spark):
 
 def test_fingerprints_differ_exactly_on_the_days_with_differences(spark):
     days = exact(
-        f"""{sql.WITH_POSTINGS} SELECT DISTINCT posted_at::DATE FROM (FROM left_only UNION ALL FROM right_only)""", "sf0.01"
+        f"""{sql.WITH_POSTINGS} SELECT DISTINCT posted_at::DATE FROM (FROM left_only UNION ALL FROM right_only)""",
+        "sf0.01",
     )
     prints = stored_results.partition_fingerprints(spark, data_folder("sf0.01"))
     assert_rows(prints.where("NOT same").select("posted_day"), days)
@@ -95,9 +91,8 @@ def test_row_overlap_is_close(spark):
 
 
 def test_sampled_rate_is_close(spark):
-    [(rate,)] = exact(
-        f"{sql.WITH_POSTINGS} SELECT count(state) / count(*) FROM ({sql.key_states(['record_id'])}) WHERE record_id NOTNULL"
-    )
+    states = sql.key_states(["record_id"])
+    [(rate,)] = exact(f"{sql.WITH_POSTINGS} SELECT count(state) / count(*) FROM ({states}) WHERE record_id NOTNULL")
     estimate = estimates.sampled_difference_rate(spark, data_folder("sf0.1")).first()
     assert estimate.rate == pytest.approx(rate, abs=4 * estimate.standard_error)
 
@@ -124,7 +119,8 @@ def test_nearly_all_lost_keys_are_found(spark):
 
 
 def test_hot_keys_are_reported_and_cold_ones_are_not(spark):
-    values = sql.each("SELECT side, '@' AS name, @ AS v FROM stacked", ["record_id", "account_id", "seq_no"], " UNION ALL ")
+    columns = ["record_id", "account_id", "seq_no"]
+    values = sql.each("SELECT side, '@' AS name, @ AS v FROM stacked", columns, " UNION ALL ")
     shares = exact(
         f"""{sql.WITH_POSTINGS} SELECT side, name, v, count(*) / sum(count(*)) OVER (PARTITION BY side, name) AS share
         FROM ({values}) GROUP BY side, name, v QUALIFY share >= 0.005"""
@@ -168,8 +164,22 @@ def test_leading_rules_hold_on_held_out_keys(spark):
 
 def test_suggested_exclusions_close_the_pairs_that_they_claim_to(spark):
     patterns, excluded = changed_profile_columns(), set()
-    steps = sorted(breakdowns.suggest_exclusions(spark, data_folder("sf0.1")).collect())
+    steps = sorted(causes.suggest_exclusions(spark, data_folder("sf0.1")).collect())
     for step in steps:
         excluded.add(step.column_name)
         assert step.open_pairs == sum(not pattern <= excluded for pattern in patterns)
     assert steps[-1].open_pairs == 0
+
+
+def test_the_command_lists_every_check_with_its_purpose(capsys):
+    with pytest.raises(SystemExit):
+        catalog.main(["--help"])
+    shown = capsys.readouterr().out
+    assert all(f"  {name}: " in shown for name in catalog.all_checks())
+    assert "  common_rows: The postings on which both exports agree." in shown
+
+
+def test_the_command_writes_a_checks_whole_result(spark, tmp_path):
+    folder, output = data_folder("sf0.001"), str(tmp_path / "result")
+    catalog.main(["common_rows", folder, f"--output={output}"])
+    assert_matches_sql(spark.read.parquet(output), row_diffs.COMMON_ROWS_SQL, folder)

@@ -17,6 +17,7 @@ from twinsift.operators import joins
 from twinsift.operators.crowding import ROWS_PER_KEY_SETTING, probed
 from twinsift.operators.first_differences import first_differences
 from twinsift.operators.key_counts import diff_counts
+from twinsift.operators.narrowing import narrow_to_differing_keys
 from twinsift.operators.ordered import first_rows, with_running_totals
 from twinsift.queries import breakdowns, row_diffs
 
@@ -35,7 +36,12 @@ def one_hot_key(spark, rows: int) -> Comparison:
 
 @pytest.mark.parametrize(
     "check",
-    [row_diffs.diff_composite_key, row_diffs.diff_without_key, row_diffs.diff_as_of_load_time, row_diffs.diff_one_to_one],
+    [
+        row_diffs.diff_composite_key,
+        row_diffs.diff_without_key,
+        row_diffs.diff_as_of_load_time,
+        row_diffs.diff_one_to_one,
+    ],
 )
 def test_a_diff_over_ordinary_keys_shuffles_once(spark, check):
     plan = final_plan(check(spark, data_folder("sf0.001")))
@@ -92,6 +98,23 @@ def test_crowded_keys_too_many_to_broadcast_are_joined(spark, configure, monkeyp
     assert_rows(rows, brute_force.diff(left, right))
 
 
+@pytest.mark.parametrize("fits", [True, False])
+def test_narrowing_keeps_the_diff_and_broadcasts_only_what_fits(spark, configure, monkeypatch, either_plan, fits):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000 if fits else 100)
+    left, right = brute_force.awkward_sides(seed=2)
+    listed = brute_force.diff(left, right)
+    narrowed = narrow_to_differing_keys(compared(spark, brute_force.SCHEMA, left, right))
+    assert ("Broadcast" in final_plan(narrowed.rows)) == fits
+    assert_rows(narrowed.rows.select("k").distinct(), {(row[2],) for row in listed})
+    assert_rows(diff_rows(narrowed), listed)
+
+
+def test_long_values_count_towards_the_size_of_a_broadcast(spark):
+    rows = frame(spark, "k int, text string, items array<string>", [(1, "é" * 500, ["x" * 1000]), (None, None, None)])
+    assert 2000 < rows.selectExpr(joins.total_bytes(rows.schema)).first()[0] < 2200
+
+
 def test_forty_billion_pairs_are_counted_and_sampled_without_being_formed(spark):
     comparison, pairs = one_hot_key(spark, 200_000), 200_000**2
     assert_rows(diff_counts(comparison), [("C", pairs)])

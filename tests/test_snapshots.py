@@ -39,7 +39,12 @@ def series(spark):
 
 
 def test_churn_compares_neighbouring_snapshots_across_gaps(series):
-    expected = [(TUE, MON, 5, 0, 0, 2, 2), (FRI, TUE, 3, 1, 1, 2, 1), (SAT, FRI, 3, 1, 1, 1, 1), (SUN, SAT, 3, 0, 0, 0, 3)]
+    expected = [
+        (TUE, MON, 5, 0, 0, 2, 2),
+        (FRI, TUE, 3, 1, 1, 2, 1),
+        (SAT, FRI, 3, 1, 1, 1, 1),
+        (SUN, SAT, 3, 0, 0, 0, 3),
+    ]
     assert_rows(series.churn(), expected)
 
 

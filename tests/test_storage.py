@@ -134,5 +134,10 @@ def test_trends_after_logged_repairs(spark, tmp_path):
     invalid = [(1, "z", 10, "UPSERT"), (1, "z", 11, None), (None, "d", 12, "upsert")]
     changes = frame(spark, f"{PAIR}, change_no long, op string", log + invalid)
     repaired = ChangeLog(["k"], ["v"]).applied(frame(spark, PAIR, right), changes).collect()
-    expected = [(1, "C", None, "resolved"), (2, "C", "D", "persisting"), (3, None, "C", "new"), (None, "D", "D", "persisting")]
+    expected = [
+        (1, "C", None, "resolved"),
+        (2, "C", "D", "persisting"),
+        (3, None, "C", "new"),
+        (None, "D", "D", "persisting"),
+    ]
     assert_rows(trends_since(compared(spark, PAIR, left, repaired), findings), expected)

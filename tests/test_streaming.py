@@ -15,7 +15,7 @@ from twinsift import IncomparableTypes, Rules, SchemaMismatch
 from twinsift.operators.change_log import ChangeLog
 from twinsift.streaming.baseline import BaselineCheck, MismatchMonitor
 from twinsift.streaming.change_diffs import ChangeDiffs
-from twinsift.streaming.job import StreamingJob, landed_files
+from twinsift.streaming.job import Batch, StreamingJob, landed_files
 from twinsift.streaming.replica import Replica
 from twinsift.streaming.two_sided import LiveDiff
 
@@ -50,7 +50,10 @@ def crash_after_next_batch(job: StreamingJob, *streams) -> None:
         job.catch_up(*streams)
 
 
-def test_unconfirmed_rows_are_recorded_once(spark, tmp_path):
+@pytest.mark.parametrize("small_batches", [True, False])
+def test_unconfirmed_rows_are_recorded_once(spark, tmp_path, monkeypatch, small_batches):
+    monkeypatch.setattr(Batch, "is_small", small_batches)
+
     def job() -> BaselineCheck:
         baseline = frame(spark, ROWS, [(1, NAN), (1, 0.0), (None, 1.0), (9, 1.0)])
         return BaselineCheck(spark, str(tmp_path / "job"), baseline, Rules(["k"], exclude=["load"]))
@@ -71,9 +74,10 @@ def test_a_stream_must_fit_its_baseline(spark, tmp_path, schema, error):
         job.start(Inbox(spark, tmp_path / "in", schema).stream)
 
 
-def test_differences_are_withdrawn_when_their_counterpart_arrives(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [2, 32])
+def test_differences_are_withdrawn_when_their_counterpart_arrives(spark, tmp_path, compact_every):
     def job() -> LiveDiff:
-        return LiveDiff(spark, str(tmp_path / "job"), Rules(["k"]))
+        return LiveDiff(spark, str(tmp_path / "job"), Rules(["k"]), compact_every)
 
     left, right = Inbox(spark, tmp_path / "left", ROWS), Inbox(spark, tmp_path / "right", ROWS)
     left.land((1, NAN), (2, 1.0), (2, 1.0), (None, None))

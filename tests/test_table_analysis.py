@@ -11,7 +11,7 @@ from twinsift import Dataset, Rules, SchemaMismatch
 from twinsift.analysis import keys, totals
 from twinsift.analysis.fingerprints import compare_fingerprints, fingerprints
 from twinsift.analysis.profiles import distribution_distances, side_by_side_statistics
-from twinsift.analysis.schemas import drifted_columns, rename_candidates
+from twinsift.analysis.schemas import drifted_columns, lossy_conversions, rename_candidates
 from twinsift.plans.scorecard import scorecard
 
 HUGE = Decimal("9999999999999999.99")
@@ -83,12 +83,31 @@ def test_each_column_gets_its_first_kind_of_drift(spark):
 
 def test_renamed_columns_are_recognized_by_their_values(spark):
     left = frame(spark, "k int, old string", [(1, "a"), (2, "b"), (3, None), (4, "x"), (4, "y")])
-    right = frame(spark, "k int, new string, other string", [(1, "a", "a"), (2, "b", None), (3, None, "c"), (4, "", "")])
+    right = frame(
+        spark, "k int, new string, other string", [(1, "a", "a"), (2, "b", None), (3, None, "c"), (4, "", "")]
+    )
     expected = [("old", "new", 2, 2, 1.0, True), ("old", "other", 3, 1, 1 / 3, False)]
     assert_rows(rename_candidates(left, right, ["k"]), expected)
     assert rename_candidates(left, left, ["k"]).isEmpty()
 
 
+def test_a_conversion_is_lossy_unless_the_value_comes_back(spark):
+    left = frame(spark, "code int, price double, odd array<int>, same int", [(42, 0.125, [1], 1), (7, NAN, None, 1)])
+    codes = ("42", "042", "")
+    right = frame(spark, "code string, price int, odd int, same int", [(code, 1, None, 1) for code in codes])
+    expected = [("code", "left", 2, 0), ("price", "left", 2, 2), ("odd", "left", 1, 1)]
+    expected += [("code", "right", 3, 2), ("price", "right", 3, 0), ("odd", "right", 0, 0)]
+    assert_rows(lossy_conversions(left, right), expected)
+    assert lossy_conversions(left, left).isEmpty()
+
+
+def test_respellings_are_sought_among_one_sided_keys(spark):
+    left = [("a b", 1), ("A b", 1), ("A b", 1), (None, 1), ("kept", 1), ("c", 1)]
+    right = [(" a\tB", 1), ("", 1), ("kept", 1), ("KEPT", 1), ("C", 2)]
+    found = keys.respellings(compared(spark, "name string, n int", left, right).keyed_by("name", "n"))
+    assert_rows(found, [("A b", " a\tB", 1, 1, 2, 1), (None, "", 1, 1, 1, 1)])
+
+
 def test_repeated_and_null_keys_are_audited_per_side(spark, either_plan):
     left = [(1, NAN, "a"), (1, NAN, None), (1, NAN, None), (2, 0.0, "a"), (2, -0.0, "a"), (3, 1.0, "a")]
     right = [(1, 1.0, "a"), (1, NAN, "b"), (3, 1.0, "a"), (None, 1.0, "a")]
@@ -141,7 +160,8 @@ def test_fingerprints_ignore_order_and_repeats_but_not_where_a_value_stands(spar
 def test_the_scorecard_applies_and_validates_each_datasets_own_rules(spark):
     left = frame(spark, "a int, b int", [(1, 1), (2, 2), (3, 3)])
     right = frame(spark, "a int, b int", [(1, 1), (2, 3), (4, 2)])
-    datasets = [Dataset("by_a", left, right), Dataset("by_b", left, right), Dataset("void", left.limit(0), left.limit(0))]
+    no_rows = left.limit(0)
+    datasets = [Dataset("by_a", left, right), Dataset("by_b", left, right), Dataset("void", no_rows, no_rows)]
     rules = {"by_a": Rules(["a"]), "by_b": Rules(["b"], exclude=["a"]), "void": Rules()}
     expected = [("by_a", 1, 1, 1, 1, 0.25), ("by_b", 0, 0, 3, 0, 1.0), ("void", 0, 0, 0, 0, None)]
     assert_rows(scorecard(datasets, rules), expected)

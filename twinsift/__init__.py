@@ -2,6 +2,7 @@
 
 from twinsift.functions.types import IncomparableTypes
 from twinsift.operators.comparison import Comparison
+from twinsift.operators.narrowing import narrow_to_differing_keys
 from twinsift.operators.row_diff import diff, diff_rows
 from twinsift.operators.rules import Labels, Rules
 from twinsift.operators.validation import SchemaMismatch, schema_problem
@@ -26,5 +27,6 @@ __all__ = [
     "diff",
     "diff_rows",
     "judge_dataset",
+    "narrow_to_differing_keys",
     "schema_problem",
 ]

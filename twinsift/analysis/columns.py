@@ -125,7 +125,7 @@ def transitions(comparison: Comparison, categories: Sequence[str]) -> DataFrame:
     ``share`` relates ``pair_count`` to all changes away from the same ``left_value``. A key's rows are first
     reduced to counts per value, so only its distinct values are paired.
     """
-    remaining = leftovers(comparison)
+    remaining = leftovers(comparison.digested(keep=categories))
     keys = all_quoted(remaining.keys)
     column, value, weight = map(working_name, ("column", "value", "weight"))
     cells = array_of(

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from twinsift.functions.json_values import changed_leaves
-from twinsift.functions.names import all_quoted, exprs, literal
+from twinsift.functions.names import all_quoted, array_of, exprs, literal
 from twinsift.functions.pairs import left_value, right_value
 from twinsift.functions.text import common_prefix_length, text_change_kind
-from twinsift.functions.types import as_text
+from twinsift.functions.types import as_text, is_text
 from twinsift.operators.comparison import Comparison
 from twinsift.operators.pairing import changed_pairs, unambiguous_changes
 from twinsift.operators.rules import Labels
 
+_MOVES_TYPE = "array<struct<from_column: string, to_column: string, moved_text: string>>"
+
 
 def text_changes(comparison: Comparison, column: str) -> DataFrame:
     """Per pair that differs in a text column: the ``change_kind``, both lengths and where the change starts."""
@@ -30,6 +33,26 @@ def text_changes(comparison: Comparison, column: str) -> DataFrame:
     )
 
 
+def slid_text(comparison: Comparison) -> DataFrame:
+    """Text that crossed the border between two neighbouring columns, as after a misplaced delimiter.
+
+    For keys with one row per side: the ``moved_text``, its ``from_column`` and its ``to_column``. The two columns
+    read the same when joined, null being empty.
+    """
+
+    def move(first: str, second: str) -> str:
+        before, after = (f"coalesce({side(first)}, '')" for side in (left_value, right_value))
+        joined = (f"concat_ws('', {side(first)}, {side(second)})" for side in (left_value, right_value))
+        onward = f"struct({literal(first)}, {literal(second)}, substr({before}, length({after}) + 1))"
+        back = f"struct({literal(second)}, {literal(first)}, substr({after}, length({before}) + 1))"
+        has_slid = f"{' = '.join(joined)} AND {before} != {after}"
+        return f"if({has_slid}, if(startswith({before}, {after}), {onward}, {back}), NULL)"
+
+    borders = [pair for pair in pairwise(comparison.values) if all(is_text(comparison.type_of(name)) for name in pair)]
+    moves = f"array_compact(CAST({array_of(starmap(move, borders))} AS {_MOVES_TYPE}))"
+    return unambiguous_changes(comparison).selectExpr(*all_quoted(comparison.keys), f"inline({moves})")
+
+
 def json_changes(comparison: Comparison, column: str) -> DataFrame:
     """The leaves that were added, removed or changed in a JSON column, for keys with one document per side."""
     keys = all_quoted(comparison.keys)

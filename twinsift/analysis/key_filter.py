@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.digests import DIGEST, digest_of
-from twinsift.functions.names import all_quoted, exprs, working_name
+from twinsift.functions.names import all_filled, all_quoted, exprs, working_name
 
 _WORDS = [working_name(f"word_{number}") for number in range(8)]
 _BLOCK = working_name("block")
@@ -27,7 +27,7 @@ _KEY_BITS = {
 
 def build_key_filter(rows: DataFrame, keys: Sequence[str], bits_per_key: int = 16) -> DataFrame:
     """Summarize the complete keys. At 16 bits per key, about 0.1% of other keys are mistaken for present."""
-    hashed = _complete(rows, keys).selectExpr(*digest_of(rows.schema, keys))
+    hashed = rows.where(all_filled(keys)).selectExpr(*digest_of(rows.schema, keys))
     expected = hashed.agg(F.approx_count_distinct(_BLOCK_HASH)).first()[0]
     blocks = max(math.ceil(expected * bits_per_key / (64 * len(_WORDS))), 1)
     words = (f"bit_or({bit}) AS {word}" for word, bit in _KEY_BITS.items())
@@ -44,7 +44,7 @@ def keys_not_in_filter(rows: DataFrame, keys: Sequence[str], key_filter: DataFra
     blocks = stored[0] if stored else 1
     lacks_a_bit = " OR ".join(f"coalesce({word}, 0) & {bit} = 0" for word, bit in _KEY_BITS.items())
     return (
-        _complete(rows, keys)
+        rows.where(all_filled(keys))
         .groupBy(all_quoted(keys))
         .agg(*exprs("count(*) AS row_count", *digest_of(rows.schema, keys)))
         .withColumn(_BLOCK, F.expr(f"pmod({_BLOCK_HASH}, {blocks}L)"))
@@ -52,7 +52,3 @@ def keys_not_in_filter(rows: DataFrame, keys: Sequence[str], key_filter: DataFra
         .where(lacks_a_bit)
         .select(*all_quoted(keys), "row_count")
     )
-
-
-def _complete(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in all_quoted(keys)))

@@ -1,4 +1,4 @@
-"""The health of keys: repeats, alternatives, gaps, differing ranges and dangling foreign keys."""
+"""The health of keys: repeats, alternatives, respellings, gaps, differing ranges and dangling foreign keys."""
 
 from __future__ import annotations
 
@@ -8,31 +8,38 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.digests import digest_halves
-from twinsift.functions.names import NAME_SEPARATOR, all_quoted, array_of, exprs, literal, quoted, working_name
+from twinsift.functions.names import (
+    NAME_SEPARATOR,
+    all_filled,
+    all_quoted,
+    array_of,
+    exprs,
+    literal,
+    packed,
+    quoted,
+    working_name,
+)
 from twinsift.functions.scalars import varies
-from twinsift.operators.cancellation import COUNT_COPIES, ON_LEFT, ON_ONE_SIDE, ON_RIGHT, row_copies
+from twinsift.functions.text import folded
+from twinsift.functions.types import is_text
+from twinsift.operators.cancellation import ON_LEFT, ON_ONE_SIDE, ON_RIGHT, row_copies
 from twinsift.operators.comparison import IS_LEFT, SIDE_NAME, Comparison
-from twinsift.operators.crowding import LEFT_SIZE, RIGHT_SIZE, probed, with_key_totals
+from twinsift.operators.narrowing import narrow_to_faulty_keys
 from twinsift.operators.ordered import with_running_totals
 from twinsift.operators.rules import Labels
+from twinsift.sources.frames import metadata_frame
 
-_COPIES = working_name("copies")
+_COPIES, _CANDIDATE, _LEFT_ROWS, _RIGHT_ROWS = map(working_name, ("copies", "candidate", "left_rows", "right_rows"))
 
 
 def repeated_keys(comparison: Comparison) -> DataFrame:
     """Per ``side``, the keys that repeat or hold a null: their rows, distinct rows and ``conflicting_columns``."""
-    comparison = probed(comparison)
-    keys = all_quoted(comparison.keys)
-    sizes = {LEFT_SIZE: f"count_if({IS_LEFT})", RIGHT_SIZE: f"count_if(NOT {IS_LEFT})"}
-    is_suspect = [f"if({IS_LEFT}, {LEFT_SIZE}, {RIGHT_SIZE}) > 1", *(f"{key} IS NULL" for key in keys)]
     conflicts = [f"if({varies(quoted(name))}, {literal(name)}, NULL)" for name in comparison.values]
     return (
-        with_key_totals(comparison, sizes)
-        .where(" OR ".join(is_suspect))
-        .groupBy(IS_LEFT, *all_quoted(comparison.columns))
+        narrow_to_faulty_keys(comparison)
+        .rows.groupBy(IS_LEFT, *all_quoted(comparison.columns))
         .agg(F.count("*").alias(_COPIES))
-        .groupBy(F.expr(f"{SIDE_NAME} AS side"), *keys)
+        .groupBy(F.expr(f"{SIDE_NAME} AS side"), *all_quoted(comparison.keys))
         .agg(
             *exprs(
                 f"sum({_COPIES}) AS row_count",
@@ -40,42 +47,75 @@ def repeated_keys(comparison: Comparison) -> DataFrame:
                 f"concat_ws({', '.join([literal(NAME_SEPARATOR), *conflicts])}) AS conflicting_columns",
             )
         )
+        .where(f"row_count > 1 OR NOT {all_filled(comparison.keys)}")
     )
 
 
 def rate_key_candidates(comparison: Comparison, columns: Sequence[str], max_width: int = 2) -> DataFrame:
     """For each combination of up to ``max_width`` columns: its distinct values per side and on both sides.
 
-    Uniqueness is distinct values over distinct rows. The whole row is counted as one more candidate, so that
-    one aggregation answers everything.
+    Uniqueness is distinct values over distinct rows. A row that both sides have is merged into one before it is
+    multiplied by the number of candidates.
     """
     candidates = [chosen for width in range(1, max_width + 1) for chosen in combinations(columns, width)]
-    values = [
-        f"{number}, {', '.join(digest_halves(comparison.rows.schema, chosen))}"
-        for number, chosen in enumerate([*candidates, comparison.columns])
-    ]
+    counts = (
+        row_copies(comparison.digested(keep=columns))
+        .groupingSets([all_quoted(chosen) for chosen in candidates], *all_quoted(columns))
+        .agg(
+            *exprs(
+                f"grouping_id() AS {_CANDIDATE}",
+                f"count_if({ON_LEFT}) AS {_LEFT_ROWS}",
+                f"count_if({ON_RIGHT}) AS {_RIGHT_ROWS}",
+            )
+        )
+        .groupBy(_CANDIDATE)
+        .agg(
+            *exprs(
+                f"count_if({_LEFT_ROWS} > 0) AS left_keys",
+                f"count_if({_RIGHT_ROWS} > 0) AS right_keys",
+                f"count_if({_LEFT_ROWS} > 0 AND {_RIGHT_ROWS} > 0) AS shared_keys",
+                f"try_divide(count_if({_LEFT_ROWS} > 0), sum({_LEFT_ROWS})) AS left_uniqueness",
+                f"try_divide(count_if({_RIGHT_ROWS} > 0), sum({_RIGHT_ROWS})) AS right_uniqueness",
+            )
+        )
+    )
+    names = [(_grouping_id(columns, chosen), NAME_SEPARATOR.join(chosen)) for chosen in candidates]
+    every_candidate = metadata_frame(counts.sparkSession, names, f"{_CANDIDATE} bigint, key_columns string")
+    # The counts have one row per candidate.
+    rated = every_candidate.join(F.broadcast(counts), _CANDIDATE, "left").drop(_CANDIDATE)
+    return rated.fillna(0, ["left_keys", "right_keys", "shared_keys"])
+
+
+def _grouping_id(columns: Sequence[str], chosen: Sequence[str]) -> int:
+    """Spark's number for a grouping set: one binary digit per column, 1 if it is left out."""
+    return int("".join("0" if name in chosen else "1" for name in columns), base=2)
 
-    def count(number: int, condition: str) -> str:
-        return f"coalesce(sum(size) FILTER (WHERE candidate = {number} AND {condition}), 0)"
 
-    def rating(number: int, chosen: Sequence[str]) -> str:
-        whole_row = len(candidates)
-        return f"""struct(
-            {literal(NAME_SEPARATOR.join(chosen))} AS key_columns,
-            {count(number, "on_left")} AS left_keys,
-            {count(number, "on_right")} AS right_keys,
-            {count(number, "on_left AND on_right")} AS shared_keys,
-            try_divide({count(number, "on_left")}, {count(whole_row, "on_left")}) AS left_uniqueness,
-            try_divide({count(number, "on_right")}, {count(whole_row, "on_right")}) AS right_uniqueness)"""
+def respellings(comparison: Comparison) -> DataFrame:
+    """Deleted and inserted keys that are one key but for case, spacing, or empty against null.
 
+    One row per such key, with each side's smallest spelling in ``left_X`` and ``right_X`` for every key column X,
+    and the numbers of ``left_spellings`` and ``right_spellings``. Spellings found on both sides take no part.
+    """
+    loose_key = [
+        folded(F.col(quoted(name))) if is_text(comparison.type_of(name)) else F.col(quoted(name))
+        for name in comparison.keys
+    ]
+    spelling, sides = packed(comparison.keys), {"left": ON_LEFT, "right": ON_RIGHT}
     return (
-        comparison.rows.selectExpr(IS_LEFT, f"stack({len(values)}, {', '.join(values)}) AS (candidate, a, b)")
-        .groupBy("candidate", "a", "b")
-        .agg(*exprs(f"bool_or({IS_LEFT}) AS on_left", f"bool_or(NOT {IS_LEFT}) AS on_right"))
-        .groupBy("candidate", "on_left", "on_right")
-        .agg(F.count("*").alias("size"))
-        .agg(F.expr(f"{array_of(rating(*candidate) for candidate in enumerate(candidates))} AS ratings"))
-        .selectExpr("inline(ratings)")
+        row_copies(comparison.only())
+        .where(ON_ONE_SIDE)
+        .groupBy(F.struct(*loose_key))
+        .agg(
+            *(F.expr(f"min(if({here}, {spelling}, NULL)) AS {side}_key") for side, here in sides.items()),
+            *(F.expr(f"count_if({here}) AS {side}_spellings") for side, here in sides.items()),
+        )
+        .where("left_spellings > 0 AND right_spellings > 0")
+        .select(
+            *(F.col(f"{side}_key")[name].alias(f"{side}_{name}") for name in comparison.keys for side in sides),
+            "left_spellings",
+            "right_spellings",
+        )
     )
 
 

@@ -11,24 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.digests import DIGEST
-from twinsift.functions.names import all_quoted, array_of, exprs, packed, quoted, working_name
+from twinsift.functions.names import all_quoted, exprs, packed, quoted
 from twinsift.functions.pairs import HAS_BOTH_ROWS, left_value, right_value
 from twinsift.functions.types import is_text
 from twinsift.operators.comparison import IS_LEFT, Comparison
-from twinsift.operators.crowding import probed, with_key_totals
 from twinsift.operators.joins import look_up
+from twinsift.operators.narrowing import narrow_to_one_sided_keys
 from twinsift.operators.pairing import pair_rows
+from twinsift.operators.similarity import close_texts
 from twinsift.sources.frames import union_all
 from twinsift.sources.scratch import checkpointed
 
-_ANY_LEFT, _ALL_LEFT, _PIECE = map(working_name, ("any_left", "all_left", "piece"))
-
 
 def _rows_of_one_sided_ids(comparison: Comparison) -> Comparison:
-    comparison = probed(comparison.without_null_keys())
-    sides = {_ANY_LEFT: f"bool_or({IS_LEFT})", _ALL_LEFT: f"bool_and({IS_LEFT})"}
-    rows = with_key_totals(comparison, sides).where(f"{_ANY_LEFT} = {_ALL_LEFT}")
-    return comparison.with_rows(rows.drop(*sides).distinct())
+    one_sided = narrow_to_one_sided_keys(comparison.without_null_keys())
+    return one_sided.with_rows(one_sided.rows.distinct())
 
 
 def _paired_ids(key: str) -> list[str]:
@@ -81,8 +78,8 @@ def match_in_passes(comparison: Comparison, passes: Sequence[Sequence[str]]) ->
         matches = checkpointed(
             unmatched.where(" AND ".join(usable))
             .groupBy(values)
-            .agg(F.expr("if(count(left_id) = 1 AND count(right_id) = 1, array(max(left_id), max(right_id)), NULL) AS ids"))
-            .where("ids IS NOT NULL")
+            .agg(*exprs("array(max(left_id), max(right_id)) AS ids", "count(left_id) * count(right_id) AS choices"))
+            .where("choices = 1")
             .select("ids")
         )
         found.append(matches.selectExpr("ids[0] AS left_id", "ids[1] AS right_id", f"{pass_no} AS pass_no"))
@@ -93,48 +90,18 @@ def match_in_passes(comparison: Comparison, passes: Sequence[Sequence[str]]) ->
 def similar_leftovers(comparison: Comparison, text: str, same: Sequence[str], max_edits: int = 2) -> DataFrame:
     """All deleted and inserted ids with equal values in ``same`` and texts at most ``max_edits`` edits apart.
 
-    ``distance`` is the least number of edits between their rows. A left text is cut into one piece more than
-    edits are allowed, so one piece survives intact in any close right text, near its old place. Only texts that
-    share such a piece are measured, and no match is missed (Li et al., "Pass-Join", 2011).
+    ``distance`` is the least number of edits between their rows. Texts are matched first and given their ids
+    afterwards, so a text that very many ids share is measured once.
     """
     [key] = comparison.keys
-    rows = _rows_of_one_sided_ids(comparison.only(text, *same)).rows
-    filled = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in all_quoted([text, *same])))
-    pieces = filled.selectExpr(
-        quoted(key), quoted(text), IS_LEFT, f"explode({_piece_hashes(text, same, max_edits)}) AS {_PIECE}"
-    )
-    distance = f"levenshtein({left_value(text)}, {right_value(text)}, {max_edits}) AS distance"
+    rows = checkpointed(_rows_of_one_sided_ids(comparison.only(text, *same)).rows)
+    close = close_texts(Comparison(rows.drop(key), tuple(same), (text,)), max_edits)
+    lefts = look_up(rows.where(IS_LEFT).withColumnRenamed(text, "left_text"), close, [*same, "left_text"], "inner")
+    rights = rows.where(f"NOT {IS_LEFT}").withColumnRenamed(text, "right_text").withColumn("distance", F.lit(None))
     return (
-        pair_rows(Comparison(pieces, (_PIECE,), (key, text)))
+        pair_rows(Comparison.of_columns(lefts, rights, [*same, "right_text"], [key, "distance"]))
         .where(HAS_BOTH_ROWS)
-        .selectExpr(*_paired_ids(key), distance)
-        .where("distance >= 0")
+        .selectExpr(*_paired_ids(key), left_value("distance"))
         .groupBy("left_id", "right_id")
         .agg(F.min("distance").alias("distance"))
     )
-
-
-def _piece_hashes(text: str, same: Sequence[str], max_edits: int) -> str:
-    """SQL for the hashes of a left text's pieces, or of every stretch of a right text that could be one.
-
-    If piece i is the first that can be relied on, at most i edits lie before it and the rest after it, which
-    bounds how far it has shifted from either end of the text.
-    """
-    pieces, span = max_edits + 1, range(-max_edits, max_edits + 1)
-    own = [(0, piece, 0) for piece in range(pieces)]
-    sought = [
-        (growth, piece, shift)
-        for growth in span
-        for piece in range(pieces)
-        for shift in span
-        if abs(shift) <= piece and abs(growth - shift) <= max_edits - piece
-    ]
-    own_cuts, sought_cuts = (
-        array_of(f"struct({growth} AS growth, {piece} AS piece, {shift} AS shift)" for growth, piece, shift in cuts)
-        for cuts in (own, sought)
-    )
-    left_length = f"(length({quoted(text)}) - cut.growth)"
-    start, end = (f"int({left_length} * (cut.piece + {edge}L) div {pieces})" for edge in (0, 1))
-    stretch = f"substr({quoted(text)}, 1 + {start} + cut.shift, {end} - {start})"
-    piece_hash = f"xxhash64({', '.join([*all_quoted(same), left_length, 'cut.piece', stretch])})"
-    return f"array_distinct(transform(if({IS_LEFT}, {own_cuts}, {sought_cuts}), cut -> {piece_hash}))"

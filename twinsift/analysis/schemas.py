@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from twinsift.functions.names import array_of, exprs, literal, quoted
 from twinsift.functions.pairs import left_value, right_value
-from twinsift.functions.types import as_text
+from twinsift.functions.types import as_text, comparable
 from twinsift.operators.comparison import Comparison
 from twinsift.operators.pairing import unambiguous_pairs
 from twinsift.operators.rules import Rules
@@ -20,6 +21,7 @@ from twinsift.sources.frames import empty_frame, union_all
 
 _DRIFT_SCHEMA = """dataset string, column_name string, drift string, left_position int, right_position int,
     left_filled bigint, right_filled bigint"""
+_LOSSES_TYPE = "array<struct<column_name: string, side: string, filled_values: bigint, lossy_values: bigint>>"
 _AGREEMENT_TYPE = "array<struct<left_column: string, right_column: string, compared: bigint, agreeing: bigint>>"
 
 
@@ -60,6 +62,39 @@ def drifted_columns(spark: SparkSession, datasets: Iterable[Dataset]) -> DataFra
     return union_all(parts).groupBy("dataset", "column_name", "drift").agg(*exprs(*merged))
 
 
+def lossy_conversions(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Per retyped column and ``side``: its ``filled_values``, and the ``lossy_values`` that the other type cannot hold.
+
+    A value is lossy unless converting it to the other side's type and back gives the same value.
+    """
+    retyped = [name for name, drift in drifts(left.schema, right.schema).items() if drift == "retyped"]
+
+    def losses(side: str, rows: DataFrame, other: DataFrame) -> DataFrame:
+        figures = [
+            F.struct(
+                F.lit(name),
+                F.lit(side),
+                F.count(quoted(name)),
+                F.count(quoted(name)) - F.count_if(_survives(rows, name, other.schema[name].dataType)),
+            )
+            for name in retyped
+        ]
+        return rows.agg(F.array(*figures).cast(_LOSSES_TYPE).alias("losses")).select(F.inline("losses"))
+
+    return losses("left", left, right).union(losses("right", right, left))
+
+
+def _survives(rows: DataFrame, name: str, other_type: DataType) -> Column:
+    """Whether a value comes back unchanged from another type; false if Spark has no such conversion."""
+    value, own_type = F.col(quoted(name)), rows.schema[name].dataType
+    returned = value.try_cast(other_type).try_cast(own_type)
+    try:
+        rows.select(returned)
+    except AnalysisException:
+        return F.lit(False)
+    return comparable(returned, own_type) == comparable(value, own_type)
+
+
 def rename_candidates(left: DataFrame, right: DataFrame, keys: Sequence[str], threshold: float = 0.9) -> DataFrame:
     """How often each left-only column holds the same value as each right-only one, over keys with one row a side.
 
@@ -77,7 +112,8 @@ def rename_candidates(left: DataFrame, right: DataFrame, keys: Sequence[str], th
     def agreement(old: str, new: str) -> str:
         before = as_text(left_value(old), comparison.type_of(old))
         after = as_text(right_value(new), comparison.type_of(new))
-        return f"struct({literal(old)}, {literal(new)}, count(coalesce({before}, {after})), count_if({before} = {after}))"
+        compared, agreeing = f"count(coalesce({before}, {after}))", f"count_if({before} = {after})"
+        return f"struct({literal(old)}, {literal(new)}, {compared}, {agreeing})"
 
     agreements = array_of(agreement(old, new) for old, new in product(lost, gained))
     return (

@@ -17,8 +17,9 @@ from twinsift.operators.cancellation import (
     cancel_equal_rows,
     row_copies,
 )
-from twinsift.operators.comparison import Comparison
+from twinsift.operators.comparison import IS_LEFT, SIDE_NAME, Comparison
 from twinsift.operators.key_counts import LEFT_ONLY, RIGHT_ONLY
+from twinsift.operators.ordered import first_rows
 from twinsift.sources.scratch import checkpointed
 
 
@@ -79,3 +80,46 @@ def concentrations(
         .where(f"dimensions != '' AND row_count >= {min_rows} AND lift >= {min_lift}")
         .select("dimensions", *slices, "row_count", "affected", "lift")
     )
+
+
+def onsets(comparison: Comparison, dimensions: Sequence[str], day: str) -> DataFrame:
+    """Per slice, the ``onset``: the value of the date column ``day`` from which more left rows are lost or changed.
+
+    It is the day before which the affected rows lag furthest behind an even spread, the classic cumulative-sum
+    estimate of a change point; the earliest on a tie. The distinct rows and affected rows before and since are
+    given to judge it by. Slices that never lag have no onset. Only one row per day and slice is sorted.
+    """
+    slices, date = all_quoted(dimensions), quoted(day)
+    whole = Window.partitionBy(slices)
+    earlier = whole.orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
+    figures = {f"{name}_before": F.sum(name).over(earlier) for name in ("rows", "affected")}
+    figures |= {f"{name}_since": F.sum(name).over(whole) - figures[f"{name}_before"] for name in ("rows", "affected")}
+    rows_before, rows_since = (F.col(name).cast("decimal(19, 0)") for name in ("rows_before", "rows_since"))
+    lag = rows_before * F.col("affected_since") - rows_since * F.col("affected_before")
+    splits = (
+        row_copies(comparison.where(f"{date} IS NOT NULL").digested(keep=[*dimensions, day]))
+        .where(ON_LEFT)
+        .groupBy(*slices, date)
+        .agg(*exprs("count(*) AS rows", f"count_if(NOT {ON_RIGHT}) AS affected"))
+        .withColumns(figures)
+        .where(lag > 0)
+    )
+    return first_rows(splits, dimensions, [lag.desc(), day], 1).selectExpr(*slices, f"{date} AS onset", *figures)
+
+
+def faulty_loads(comparison: Comparison, mark: str) -> DataFrame:
+    """Per ``side`` and load, its distinct rows and how many are ``unconfirmed`` by the other side, if any are.
+
+    ``mark`` is a value column that names the load which wrote a row, and is itself not compared. The copies of a
+    row are down to one per load before they meet.
+    """
+    narrow = comparison.digested(keep=[mark])
+    same_row = Window.partitionBy(all_quoted(name for name in narrow.columns if name != mark))
+    return (
+        narrow.rows.distinct()
+        .withColumn("is_unconfirmed", F.bool_and(IS_LEFT).over(same_row) == F.bool_or(IS_LEFT).over(same_row))
+        .groupBy(F.expr(f"{SIDE_NAME} AS side"), quoted(mark))
+        .agg(*exprs("count(*) AS row_count", "count_if(is_unconfirmed) AS unconfirmed"))
+        .where("unconfirmed > 0")
+        .withColumn("share", F.expr("unconfirmed / row_count"))
+    )

@@ -96,6 +96,8 @@ class SnapshotSeries:
                 )
             )
         )
+        counts = ("row_count", "inserted", "deleted", "changed", "unchanged")
+        # The window runs over the calendar, one row per snapshot.
         distinct_rows = F.sum("growth").over(Window.orderBy(_NUMBER))
         return (
             self._calendar()
@@ -104,7 +106,7 @@ class SnapshotSeries:
             .withColumn("unchanged", distinct_rows - F.col("arrived"))
             .where(f"{_NUMBER} > 0")
             .withColumn("previous_date", F.expr(self._date_of(f"{_NUMBER} - 1")))
-            .select(quoted(self.date_column), "previous_date", "row_count", "inserted", "deleted", "changed", "unchanged")
+            .select(quoted(self.date_column), "previous_date", *counts)
         )
 
     def aging(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 import sys
 import time
@@ -20,6 +21,8 @@ from twinsift.session import session_builder
 from twinsift.verdicts import failed_datasets, invalid_datasets
 
 EXIT_MATCH, EXIT_MISMATCH, EXIT_USAGE, EXIT_FAILURES = 0, 1, 2, 3
+# Where a Spark shell, which has no command line of its own, is given the arguments.
+ARGUMENTS_SETTING = "spark.driver.args"
 
 _log = logging.getLogger(__name__)
 
@@ -46,6 +49,14 @@ def _names(text: str) -> list[str]:
     return [name for name in text.split(",") if name.strip()]
 
 
+def _rules_file(path: str) -> dict[str, Rules]:
+    """A local JSON file such as ``{"ledger": {"keys": ["id"], "exclude": ["note"], "exclude_patterns": []}}``."""
+    try:
+        return {dataset: Rules(**rules) for dataset, rules in dict(json.loads(Path(path).read_bytes())).items()}
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = _Parser(prog="twinsift", description=__doc__, allow_abbrev=False)
     add = parser.add_argument
@@ -58,9 +69,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--primaryKeys", type=_names, action="append", metavar="A,B", help="key columns; default: whole rows")
     add("--excluded", type=_names, action="append", metavar="A,B", help="patterns of column names to ignore")
 
+    add("--rulesFile", type=_rules_file, default={}, metavar="FILE", help="JSON with keys and exclusions by dataset")
     add("--sampleRows", type=int, default=SAMPLE_ROWS, metavar="N", help="rows per sample; default: %(default)s")
     add("--statePath", type=_path, metavar="PATH", help="keep progress here, and resume from it")
     add("--includeFiles", action="store_true", help="take single NAME.parquet files for datasets too")
+    add("--mergeSchemas", action="store_true", help="take each dataset's schema from all its files, not from one")
     add("--withReasons", action="store_true", help="explain schema mismatches and failures in the report")
     return parser
 
@@ -75,15 +88,22 @@ def parse_arguments(arguments: Sequence[str]) -> CollectionRun:
         report_folder=given.localResultPath[0],
         sample_folder=given.hdfsResultPath[0],
         rules=Rules(keys, exclude_patterns=patterns),
+        dataset_rules=given.rulesFile,
         sample_rows=given.sampleRows,
         state_folder=given.statePath,
         include_files=given.includeFiles,
+        merge_schemas=given.mergeSchemas,
         with_reasons=given.withReasons,
     )
 
 
-def run_with_arguments(spark: SparkSession, arguments: Sequence[str]) -> DataFrame:
-    """Run the comparison that command-line arguments describe in an existing session; return its summary."""
+def run_with_arguments(spark: SparkSession, arguments: Sequence[str] | None = None) -> DataFrame:
+    """Run the comparison that command-line arguments describe in an existing session; return its summary.
+
+    By default the arguments are the words of the session's ``ARGUMENTS_SETTING``.
+    """
+    if arguments is None:
+        arguments = spark.conf.get(ARGUMENTS_SETTING, "").split()
     return compare_folders(spark, parse_arguments(arguments))
 
 
@@ -98,7 +118,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("twinsift").setLevel(logging.INFO)
 
     started = time.monotonic()
-    summary = compare_folders(session_builder().getOrCreate(), run)
+    try:
+        summary = compare_folders(session_builder().getOrCreate(), run)
+    except Exception:
+        # Left to Python, the exit code would be the one that means a finished run with differences.
+        _log.exception("The run could not be completed")
+        return EXIT_FAILURES
     invalid, failed = invalid_datasets(summary).count(), failed_datasets(summary).count()
     _log.info("Done in %.0f s: %d not matching, %d failed", time.monotonic() - started, invalid - failed, failed)
     if failed:

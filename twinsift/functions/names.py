@@ -26,6 +26,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def all_filled(names: Iterable[str]) -> str:
+    """SQL that tells whether none of the named columns is null."""
+    return f"({' AND '.join(f'{name} IS NOT NULL' for name in all_quoted(names))})"
+
+
 def packed(names: Iterable[str]) -> str:
     """SQL for a struct of the named columns."""
     return f"struct({', '.join(all_quoted(names))})"

@@ -9,7 +9,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.names import all_quoted, array_of, exprs, quoted
+from twinsift.functions.digests import DIGEST, digest_of
+from twinsift.functions.names import all_quoted, array_of, quoted
 from twinsift.functions.pairs import changed_positions
 from twinsift.learning.features import change_features, value_feature
 from twinsift.operators.comparison import SIDE_NAME, Comparison
@@ -44,10 +45,12 @@ def separate_sides(comparison: Comparison, held_out: Column) -> DataFrame:
     """
     keys = all_quoted(comparison.keys)
     features = array_of(value_feature(quoted(name), comparison.type_of(name)) for name in comparison.values)
+    digest = digest_of(comparison.rows.schema, comparison.values)
     examples = checkpointed(
         comparison.without_null_keys()
-        .rows.distinct()
-        .select(*exprs(f"{SIDE_NAME} AS side", *keys, f"{features} AS features"), held_out.alias("held_out"))
+        .rows.selectExpr(f"{SIDE_NAME} AS side", *keys, *digest, f"{features} AS features")
+        .dropDuplicates(["side", *comparison.keys, *DIGEST])
+        .withColumn("held_out", held_out)
     )
     training = examples.where("NOT held_out").withColumn("label", F.expr("int(side = 'right')"))
     return _forest_scores(examples.where("held_out"), training, comparison.keys).select("side", *keys, "score")
@@ -68,5 +71,6 @@ def _forest_scores(examples: DataFrame, training: DataFrame, keys: Sequence[str]
     as_vector = {"features": array_to_vector("features")}
     # Bagging draws by position, so a fixed layout makes the model depend on the training rows only.
     laid_out = spread_out(training, keys).sortWithinPartitions(*all_quoted(keys), "label", "features")
+    laid_out = checkpointed(laid_out.withColumns(as_vector).select("label", "features"))
     forest = RandomForestRegressor(numTrees=32, maxDepth=7, minInstancesPerNode=3, seed=0, predictionCol="score")
-    return forest.fit(laid_out.withColumns(as_vector)).transform(examples.withColumns(as_vector))
+    return forest.fit(laid_out).transform(examples.withColumns(as_vector))

@@ -1,39 +1,107 @@
-"""Grouping the changed rows of a wide table by which columns changed."""
+"""Grouping the changed rows of a wide table by which columns changed.
+
+Each change is a 0/1 vector with one entry per column. Starting from a single group, the split "changed in this
+column or not" that lowers the sum of squared distances the most is made again and again. On such vectors this beats
+k-means from a random start, gives the same groups on every run, and lets each group be put in words.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.names import all_quoted, array_of
-from twinsift.functions.pairs import differs
+from twinsift.functions.names import all_quoted, array_of, literal, working_name
+from twinsift.functions.pairs import changed_positions
 from twinsift.operators.comparison import Comparison
 from twinsift.operators.pairing import unambiguous_changes
 from twinsift.sources.scratch import checkpointed
 
+_PATTERN = working_name("pattern")
+
+
+@dataclass(frozen=True, eq=False)
+class _Group:
+    """The changes that meet some ``conditions``: by column position, whether it must have changed.
+
+    ``together`` counts, for any two columns, the members that changed in both.
+    """
+
+    conditions: dict[int, bool]
+    size: int
+    together: np.ndarray
+
+    @property
+    def mean(self) -> np.ndarray:
+        return self.together.diagonal() / max(self.size, 1)
+
+    @cached_property
+    def gains(self) -> np.ndarray:
+        """By how much splitting on each column would lower the sum of squared distances."""
+        changed = self.together.diagonal()
+        excess = self.together - np.outer(changed, self.mean)
+        balance = changed * (self.size - changed)
+        return np.divide(self.size * (excess**2).sum(axis=1), balance, out=np.zeros_like(balance), where=balance > 0)
+
 
 def cluster_changes(comparison: Comparison, groups: int = 8) -> DataFrame:
-    """Assign every unambiguous change to a ``group_no`` by k-means on its 0/1 vector of changed columns.
+    """Assign every unambiguous change to one of at most ``groups`` groups.
 
-    ``squared_distance``, to the mean vector of the group, tells typical members from outliers.
+    Returns:
+        The keys, ``changed_count``, ``group_no``, the ``squared_distance`` to the group's mean vector, which tells
+        typical members from outliers, and the group's ``description``, such as "price and not tax".
     """
-    flags = array_of(f"double({differs(name)})" for name in comparison.values)
-    keys = all_quoted(comparison.keys)
-    changes = checkpointed(unambiguous_changes(comparison).selectExpr(*keys, f"{flags} AS flags"))
-    changes = changes.withColumn("features", array_to_vector("flags"))
-    if changes.selectExpr("min(flags) < max(flags)").first()[0]:
-        grouped = KMeans(k=groups, seed=0, predictionCol="group_no").fit(changes).transform(changes)
-    else:
-        grouped = changes.withColumn("group_no", F.lit(0))
-    # One row per group. The model's own centres lag one assignment behind, so the means are taken afresh.
-    means = grouped.groupBy("group_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    squares = "zip_with(flags, mean, (flag, centre) -> (flag - centre) * (flag - centre))"
-    return grouped.join(F.broadcast(means), "group_no").selectExpr(
+    names, keys = comparison.values, all_quoted(comparison.keys)
+    pattern = f"{changed_positions(names)} AS {_PATTERN}"
+    changes = checkpointed(unambiguous_changes(comparison).selectExpr(*keys, pattern))
+    found = _divide(checkpointed(changes.groupBy(_PATTERN).count()), len(names), groups)
+
+    def describe(group: _Group) -> str:
+        parts = (names[column] if changed else f"not {names[column]}" for column, changed in group.conditions.items())
+        return literal(" and ".join(parts))
+
+    group_no = f"int(array_position({array_of(_meets(group.conditions) for group in found)}, true) - 1)"
+    means = array_of(array_of(f"{share}D" for share in group.mean) for group in found)
+    squares = f"transform({means}[group_no], (mean, column) -> pow(int(array_contains({_PATTERN}, column)) - mean, 2))"
+    return changes.withColumn("group_no", F.expr(group_no)).selectExpr(
         *keys,
-        "size(array_remove(flags, 0D)) AS changed_count",
+        f"size({_PATTERN}) AS changed_count",
         "group_no",
         f"aggregate({squares}, 0D, (total, square) -> total + square) AS squared_distance",
+        f"{array_of(map(describe, found))}[group_no] AS description",
     )
+
+
+def _divide(patterns: DataFrame, width: int, count: int) -> list[_Group]:
+    """Split until there are ``count`` groups or all are uniform. One half is measured, the other is what is left."""
+    groups = [_measure(patterns, width, {})]
+    while len(groups) < count:
+        whole = max(groups, key=lambda group: group.gains.max())
+        if not whole.gains.any():
+            break
+        column = int(whole.gains.argmax())
+        part = _measure(patterns, width, whole.conditions | {column: True})
+        rest = _Group(whole.conditions | {column: False}, whole.size - part.size, whole.together - part.together)
+        groups = [group for group in groups if group is not whole] + [part, rest]
+    return groups
+
+
+def _measure(patterns: DataFrame, width: int, conditions: dict[int, bool]) -> _Group:
+    """One aggregation, which returns at most one number for any two columns.
+
+    An extra position that is put into every pattern counts the members.
+    """
+    members = patterns.where(_meets(conditions)).select(F.array_append(_PATTERN, width).alias("columns"), "count")
+    cells = members.selectExpr("explode(columns) AS one", "explode(columns) AS other", "count")
+    counts = np.zeros((width + 1, width + 1))
+    for one, other, changes in cells.groupBy("one", "other").agg(F.sum("count")).collect():
+        counts[one, other] = changes
+    return _Group(conditions, int(counts[width, width]), counts[:width, :width])
+
+
+def _meets(conditions: dict[int, bool]) -> str:
+    tests = (f"array_contains({_PATTERN}, {column}) = {changed}" for column, changed in conditions.items())
+    return " AND ".join(["true", *tests])

@@ -11,8 +11,8 @@ from twinsift.functions.types import is_moment, is_text
 
 
 def _number(value: str) -> str:
-    """Null goes below and NaN above all numbers, where one split sets either apart."""
-    return f"coalesce(if(isnan(double({value})), 2e30, signum({value}) * least(abs(double({value})), 1e30)), -2e30)"
+    """Null goes below and NaN above all finite numbers, where one split sets either apart."""
+    return f"least(greatest(double({value}), -1e30), 1e30)"
 
 
 def _category(value: str) -> str:
@@ -23,7 +23,7 @@ def _category(value: str) -> str:
 def value_feature(value: str, data_type: DataType) -> str:
     """A value of any type as one feature."""
     if isinstance(data_type, (NumericType, BooleanType)):
-        return _number(f"double({value})")
+        return _number(value)
     return _number(microseconds_of(value, data_type)) if is_moment(data_type) else _category(value)
 
 

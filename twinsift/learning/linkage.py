@@ -95,9 +95,8 @@ def _candidates(records: DataFrame, columns: list[str]) -> DataFrame:
     every combination of those, and one right row stands for each combination, since all that have it agree
     with the left row in those same columns. So for any right row, some candidate agrees at least as widely.
     """
-    values = array_of(
-        f"if(row.{name} IS NULL, NULL, xxhash64({number}, row.{name}))" for number, name in enumerate(all_quoted(columns))
-    )
+    fields = (f"row.{name}" for name in all_quoted(columns))
+    values = array_of(f"if({field} IS NULL, NULL, xxhash64({number}, {field}))" for number, field in enumerate(fields))
     cells = records.selectExpr("id", IS_LEFT, "xxhash64(row) AS lot", f"explode(array_compact({values})) AS value")
     common = cells.groupBy("value").agg(F.count("*").alias("holders")).where(f"holders > {_RARE_ROWS}")
     combinations = """transform(

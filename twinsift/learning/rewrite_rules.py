@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import DataType, NumericType
 
 from twinsift.functions.digests import digest_halves
 from twinsift.functions.names import array_of, exprs, literal
-from twinsift.functions.pairs import differs, left_value, right_value
+from twinsift.functions.pairs import LEFT_ROW, RIGHT_ROW, differs, left_value, right_value
 from twinsift.functions.scalars import microseconds_of, month_of
 from twinsift.functions.text import text_change_kind
 from twinsift.functions.types import as_text, is_moment, is_text
@@ -44,7 +45,7 @@ def learn_rewrite_rules(
     """
     cells = checkpointed(_cells(comparison, categories, moment))
     months = cells.agg(F.sort_array(F.collect_set("month"))).first()[0]
-    covers = _with_conditions(_with_rewrites(cells, min_support), len(categories), moment, months)
+    covers = checkpointed(_with_conditions(_with_rewrites(cells, min_support), len(categories), moment, months))
     counts = checkpointed(
         covers.groupBy("condition", "width", "column_name", "rewrite").agg(
             *exprs("sum(learned) AS hits", "sum(held_out) AS held_out_hits")
@@ -62,7 +63,7 @@ def learn_rewrite_rules(
     order = [F.desc("explained"), "column_name", "rewrite", "best"]
     return first_rows(credited, [], order, max_rules, "rule_no").selectExpr(
         "rule_no",
-        "concat(if(best.condition = '', '', concat('if ', best.condition, ' then ')), column_name, ' ', rewrite) AS rule",
+        "concat_ws(' ', 'if ' || nullif(best.condition, '') || ' then', column_name, rewrite) AS rule",
         "best.condition",
         "column_name",
         "rewrite",
@@ -78,7 +79,8 @@ def _readings(name: str, data_type: DataType, is_category: bool) -> str:
     """SQL for the rewrites that would each turn a pair's left value into its right one."""
     left, right = left_value(name), right_value(name)
     if is_category:
-        readings = [f"concat('changed from ', quote({as_text(left, data_type)}), ' to ', quote({as_text(right, data_type)}))"]
+        before, after = as_text(left, data_type), as_text(right, data_type)
+        readings = [f"concat('changed from ', quote({before}), ' to ', quote({after}))"]
     elif isinstance(data_type, NumericType):
         factor, shift = f"try_divide(double({right}), double({left}))", f"double({right}) - double({left})"
         is_noise = f"abs({factor} - 1) < 1e-6"
@@ -99,27 +101,30 @@ def _readings(name: str, data_type: DataType, is_category: bool) -> str:
 
 def _cells(comparison: Comparison, categories: Sequence[str], moment: str) -> DataFrame:
     """Pairs counted by their traits, once per change and once, with a null ``column_name``, as a row."""
-    traits = array_of(
-        f"concat({literal(name)}, coalesce(concat(' = ', quote({text})), ' is null'))"
-        for name in categories
-        for text in [as_text(left_value(name), comparison.type_of(name))]
-    )
-    changes = array_of(
-        f"if({differs(name)}, struct({literal(name)} AS column_name, {readings} AS readings), NULL)"
-        for name in comparison.values
-        for readings in [_readings(name, comparison.type_of(name), name in categories)]
-    )
+
+    def change(name: str) -> str:
+        readings = _readings(name, comparison.type_of(name), name in categories)
+        return f"if({differs(name)}, struct({literal(name)} AS column_name, {readings} AS readings), NULL)"
+
+    def trait(name: str, value: str) -> str:
+        text = as_text(value, comparison.type_of(name))
+        return f"concat({literal(name)}, coalesce(concat(' = ', quote({text})), ' is null'))"
+
+    held = {name: f"category_{place}" for place, name in enumerate(categories)}
+    changes = f"if({LEFT_ROW} = {RIGHT_ROW}, array(), array_compact({array_of(map(change, comparison.values))}))"
     key_hash, _ = digest_halves(comparison.rows.schema, comparison.keys)
     return (
         unambiguous_pairs(comparison)
         .selectExpr(
-            f"CAST({traits} AS array<string>) AS traits",
+            *(f"{left_value(name)} AS {value}" for name, value in held.items()),
             f"{month_of(left_value(moment))} AS month",
             f"pmod({key_hash}, {_HELD_OUT_ONE_IN}) = 0 AS is_held_out",
-            f"inline(concat(array_compact({changes}), array(NULL)))",
+            f"inline(concat({changes}, array(NULL)))",
         )
-        .groupBy("traits", "month", "column_name", "readings")
+        .groupBy(*held.values(), "month", "column_name", "readings")
         .agg(*exprs("count_if(NOT is_held_out) AS learned", "count_if(is_held_out) AS held_out"))
+        .withColumn("traits", F.expr(f"CAST({array_of(starmap(trait, held.items()))} AS array<string>)"))
+        .drop(*held.values())
     )
 
 

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from twinsift.functions.names import quoted, working_name
+from twinsift.functions.names import all_quoted, quoted, working_name
 from twinsift.operators.comparison import IS_LEFT, Comparison
-from twinsift.operators.crowding import probed, with_key_totals
+from twinsift.operators.crowding import probed
+from twinsift.operators.joins import look_up
 
-_LEFT_LATEST = working_name("left_latest")
-_RIGHT_LATEST = working_name("right_latest")
+_LATEST = working_name("latest")
 
 
 def as_of(comparison: Comparison, loaded_at: str, cutoff: Column) -> Comparison:
     """Keep, per side and complete key, the rows loaded last up to the cutoff, all of them on a tie.
 
-    The column ``loaded_at`` takes no further part in the comparison.
+    The column ``loaded_at`` takes no further part in the comparison. A window finds the latest load in the shuffle
+    that the diff needs anyway, but brings each key to one task. So if a key is crowded, the latest loads are
+    aggregated apart and joined back.
     """
-    moment = quoted(loaded_at)
-    known = probed(comparison.without_null_keys().where(F.col(moment) <= cutoff))
-    latest = {
-        _LEFT_LATEST: f"max(if({IS_LEFT}, {moment}, NULL))",
-        _RIGHT_LATEST: f"max(if({IS_LEFT}, NULL, {moment}))",
-    }
-    rows = with_key_totals(known, latest).where(f"{moment} = if({IS_LEFT}, {_LEFT_LATEST}, {_RIGHT_LATEST})")
-    return known.with_rows(rows).only(*(name for name in known.values if name != loaded_at))
+    moment, is_left = F.col(quoted(loaded_at)), F.col(IS_LEFT)
+    known = probed(comparison.without_null_keys().where(moment <= cutoff))
+    if known.crowded:
+        key_and_side = [*known.keys, IS_LEFT]
+        latest = known.rows.groupBy(all_quoted(key_and_side)).agg(F.max(moment).alias(_LATEST))
+        rows = look_up(known.rows, latest, key_and_side)
+    else:
+        whole_key = Window.partitionBy(all_quoted(known.keys))
+        on_left, on_right = (F.max(F.when(is_here, moment)).over(whole_key) for is_here in (is_left, ~is_left))
+        rows = known.rows.withColumn(_LATEST, F.when(is_left, on_left).otherwise(on_right))
+    compared = (name for name in known.values if name != loaded_at)
+    return known.with_rows(rows.where(moment >= F.col(_LATEST))).only(*compared)

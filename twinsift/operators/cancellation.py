@@ -14,6 +14,7 @@ from twinsift.operators.comparison import IS_LEFT, Comparison
 LEFT_COPIES = working_name("left_copies")
 RIGHT_COPIES = working_name("right_copies")
 COUNT_COPIES = (f"count_if({IS_LEFT}) AS {LEFT_COPIES}", f"count_if(NOT {IS_LEFT}) AS {RIGHT_COPIES}")
+SUM_COPIES = (f"sum({LEFT_COPIES}) AS {LEFT_COPIES}", f"sum({RIGHT_COPIES}) AS {RIGHT_COPIES}")
 
 ON_LEFT = f"({LEFT_COPIES} > 0)"
 ON_RIGHT = f"({RIGHT_COPIES} > 0)"

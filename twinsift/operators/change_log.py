@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.names import all_quoted, literal, packed, quoted, working_name
+from twinsift.functions.names import all_filled, all_quoted, literal, packed, quoted, working_name
 from twinsift.operators.joins import look_up
 
 _LATEST = working_name("latest")
@@ -46,8 +46,7 @@ class ChangeLog:
     def is_valid(self) -> str:
         """SQL that tells whether an entry has a known operation, a number and a complete key. Never null."""
         known = f"({self.is_upsert} OR {quoted(self.operation)} <=> {literal(self.delete)})"
-        filled = (f"{name} IS NOT NULL" for name in all_quoted([*self.keys, self.sequence]))
-        return f"({' AND '.join([known, *filled])})"
+        return f"({known} AND {all_filled([*self.keys, self.sequence])})"
 
     def valid(self, changes: DataFrame) -> DataFrame:
         """The valid entries, with the table's columns, the sequence number and the operation."""

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from twinsift.functions.digests import DIGEST, digest_of
-from twinsift.functions.names import all_quoted, quoted, working_name
+from twinsift.functions.names import all_filled, all_quoted, quoted, working_name
 from twinsift.functions.types import IncomparableTypes, common_type, with_comparable_types
 from twinsift.operators.rules import Rules
-from twinsift.operators.validation import SchemaMismatch, schema_problem
+from twinsift.operators.validation import validate
 
 IS_LEFT = working_name("is_left")
 SIDE_NAME = f"if({IS_LEFT}, 'left', 'right')"
@@ -42,8 +42,7 @@ class Comparison:
     @classmethod
     def of(cls, left: DataFrame, right: DataFrame, rules: Rules = Rules()) -> Comparison:
         """Validate and line up two tables. Raises ``SchemaMismatch`` or ``IncomparableTypes``."""
-        if problem := schema_problem(left.columns, right.columns, rules):
-            raise SchemaMismatch(problem)
+        validate(left.columns, right.columns, rules)
         return cls.of_columns(left, right, *rules.keys_and_values(left.columns))
 
     @classmethod
@@ -86,7 +85,7 @@ class Comparison:
 
     def without_null_keys(self) -> Comparison:
         """Keep the rows whose key is complete."""
-        return self.where(" AND ".join(f"{key} IS NOT NULL" for key in all_quoted(self.keys)))
+        return self.where(all_filled(self.keys))
 
     def only(self, *values: str) -> Comparison:
         """Compare just these value columns."""

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.names import all_quoted, exprs, working_name
 from twinsift.operators.comparison import IS_LEFT, Comparison
-from twinsift.operators.joins import broadcast_if_small, look_up
+from twinsift.operators.joins import broadcast_if_small, look_up, total_bytes
 from twinsift.sources.scratch import checkpointed
 
 ROWS_PER_KEY_SETTING = "spark.twinsift.rowsPerKey"
@@ -65,29 +65,16 @@ def split_crowded(comparison: Comparison) -> tuple[Comparison, Comparison | None
         *exprs(f"count_if({IS_LEFT}) AS {LEFT_SIZE}", f"count_if(NOT {IS_LEFT}) AS {RIGHT_SIZE}")
     )
     sizes = checkpointed(sizes.where(f"{LEFT_SIZE} + {RIGHT_SIZE} > {rows_per_key(comparison)}"))
-    if sizes.isEmpty():
+    [memory] = sizes.selectExpr(total_bytes(sizes.schema)).first()
+    if not memory:
         return replace(comparison, rows=rows, crowded=False), None
-    sizes = broadcast_if_small(sizes)
+    sizes = broadcast_if_small(sizes, memory)
     return (
         replace(comparison, rows=look_up(rows, sizes, comparison.keys, "left_anti"), crowded=False),
         replace(comparison, rows=look_up(rows, sizes, comparison.keys, "inner"), crowded=True),
     )
 
 
-def with_key_totals(comparison: Comparison, totals: Mapping[str, str]) -> DataFrame:
-    """Add aggregates over all rows of a key, given as SQL by column name, to each of these rows.
-
-    A window does this in one shuffle but brings each key to one task, so it is used only when no key is
-    crowded. Otherwise the aggregates are computed apart, with partial sums, and joined back.
-    """
-    rows, keys = comparison.rows, all_quoted(comparison.keys)
-    if comparison.crowded is False:
-        whole_key = Window.partitionBy(keys)
-        return rows.withColumns({name: F.expr(total).over(whole_key) for name, total in totals.items()})
-    facts = rows.groupBy(keys).agg(*(F.expr(total).alias(name) for name, total in totals.items()))
-    return look_up(rows, facts, comparison.keys)
-
-
 def spread_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Partition rows that are about to multiply. A fixed count keeps Spark from merging them while still small."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

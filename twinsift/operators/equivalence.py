@@ -1,4 +1,7 @@
-"""Diffs under a looser equality than exact values: normalized text and JSON documents."""
+"""Diffs under a looser equality than exact values: normalized text and JSON documents.
+
+Keys that match exactly also match loosely, so they are dropped first, and their texts are never rewritten.
+"""
 
 from __future__ import annotations
 
@@ -9,45 +12,39 @@ from twinsift.functions.json_values import canonical_json
 from twinsift.functions.names import all_quoted, exprs, quoted, working_name
 from twinsift.functions.text import normalized
 from twinsift.functions.types import is_text
-from twinsift.operators.cancellation import LEFT_COPIES, ON_LEFT, ON_ONE_SIDE, RIGHT_COPIES, row_copies
+from twinsift.operators.cancellation import ON_LEFT, ON_ONE_SIDE, SUM_COPIES, row_copies
 from twinsift.operators.comparison import IS_LEFT, Comparison
-from twinsift.operators.crowding import gathered_by_key, with_key_totals
+from twinsift.operators.crowding import gathered_by_key
+from twinsift.operators.narrowing import narrow_to_differing_keys
 from twinsift.operators.pairing import pair_rows
-from twinsift.operators.row_diff import describe_pairs
+from twinsift.operators.row_diff import describe_pairs, diff_rows
 from twinsift.operators.rules import Labels
 
-_KEY_DIFFERS = working_name("key_differs")
 _CANONICAL = working_name("canonical")
 
 
-def with_normalized_text(comparison: Comparison) -> Comparison:
-    """Make case, spacing, Unicode form and empty against null irrelevant in all text outside the key."""
-    texts = [name for name in comparison.values if is_text(comparison.type_of(name))]
-    return comparison.with_values({name: normalized(F.col(quoted(name))) for name in texts})
+def diff_by_normalized_text(comparison: Comparison, labels: Labels = Labels()) -> DataFrame:
+    """The diff when case, spacing, Unicode form and empty against null are irrelevant in all text outside the key.
+
+    The diff shows the normalized texts.
+    """
+    texts = {name: normalized(F.col(quoted(name))) for name in comparison.values if is_text(comparison.type_of(name))}
+    return diff_rows(narrow_to_differing_keys(comparison).with_values(texts), labels)
 
 
 def diff_by_json_value(comparison: Comparison, column: str, labels: Labels = Labels()) -> DataFrame:
     """The diff when a text column is compared as JSON, so that rewriting a document is no change.
 
-    The diff shows original texts; of several spellings of one value, the smallest. Only the keys that differ
-    as plain text have their documents parsed.
+    The diff shows original texts; of several spellings of one value, the smallest.
     """
-    comparison = gathered_by_key(comparison)
-    text = quoted(column)
-    others = all_quoted(name for name in comparison.columns if name != column)
-    distinct = comparison.with_rows(row_copies(comparison))
-    doubtful = with_key_totals(distinct, {_KEY_DIFFERS: f"bool_or({ON_ONE_SIDE})"}).where(_KEY_DIFFERS)
-    by_value = (
-        doubtful.withColumn(_CANONICAL, canonical_json(F.col(text)))
+    doubtful = gathered_by_key(narrow_to_differing_keys(comparison))
+    text, others = quoted(column), all_quoted(name for name in comparison.columns if name != column)
+    remaining = (
+        row_copies(doubtful)
+        .withColumn(_CANONICAL, canonical_json(F.col(text)))
         .groupBy(*others, _CANONICAL)
-        .agg(
-            *exprs(
-                f"min({text}) AS {text}",
-                f"sum({LEFT_COPIES}) AS {LEFT_COPIES}",
-                f"sum({RIGHT_COPIES}) AS {RIGHT_COPIES}",
-            )
-        )
+        .agg(*exprs(f"min({text}) AS {text}", *SUM_COPIES))
+        .where(ON_ONE_SIDE)
+        .selectExpr(*others, text, f"{ON_LEFT} AS {IS_LEFT}")
     )
-    remaining = by_value.where(ON_ONE_SIDE).selectExpr(*others, text, f"{ON_LEFT} AS {IS_LEFT}")
-    pairs = pair_rows(comparison.with_rows(remaining))
-    return describe_pairs(pairs, comparison.keys, comparison.values, labels)
+    return describe_pairs(pair_rows(doubtful.with_rows(remaining)), comparison.keys, comparison.values, labels)

@@ -6,11 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from twinsift.functions.names import quoted, working_name
+from twinsift.functions.types import as_text
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+# What a join's hash table spends on every row and on every field, besides values of variable length.
+_ROW_BYTES, _FIELD_BYTES = 48, 8
+
 
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to facts about their keys, null matching null. ``how`` is any join that the rows lead.
@@ -24,7 +29,23 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(facts.withColumnsRenamed(twins), F.expr(same_key), how).drop(*twins.values())
 
 
-def broadcast_if_small(facts: DataFrame) -> DataFrame:
-    """Measure stored rows and mark them for broadcast if they fit; larger ones get a shuffle join."""
-    size = facts.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+def total_bytes(schema: StructType) -> str:
+    """Aggregate SQL for about the memory that rows take once they are broadcast; 0 if there are none."""
+    fixed = f"{_ROW_BYTES + _FIELD_BYTES * len(schema)}L"
+    lengths = (
+        f"coalesce(octet_length({as_text(quoted(field.name), field.dataType)}), 0)"
+        for field in schema
+        if not isinstance(field.dataType, NumericType)
+    )
+    return f"coalesce(sum({' + '.join([fixed, *lengths])}), 0)"
+
+
+def broadcast_if_small(facts: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark stored rows for broadcast if their ``total_bytes``, measured here unless given, allow it.
+
+    Larger ones get a shuffle join. Adaptive execution would find out too, but only after it has shuffled the
+    large side of the join.
+    """
+    if size is None:
+        [size] = facts.selectExpr(total_bytes(facts.schema)).first()
     return F.broadcast(facts) if size <= BROADCAST_BYTES else facts

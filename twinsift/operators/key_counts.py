@@ -21,25 +21,19 @@ SHARED = working_name("shared")
 KEY_DIFFERS = f"({LEFT_ONLY} + {RIGHT_ONLY} > 0)"
 DIFF_ROWS = f"greatest({LEFT_ONLY} * {RIGHT_ONLY}, {LEFT_ONLY}, {RIGHT_ONLY})"
 
+_COUNT_ONE_SIDED = (f"count_if(NOT {ON_RIGHT}) AS {LEFT_ONLY}", f"count_if(NOT {ON_LEFT}) AS {RIGHT_ONLY}")
+
 
 def key_counts(comparison: Comparison) -> DataFrame:
     """Every key with its numbers of distinct rows that are ``LEFT_ONLY``, ``RIGHT_ONLY`` and ``SHARED``."""
-    return (
-        row_copies(comparison.digested())
-        .groupBy(all_quoted(comparison.keys))
-        .agg(
-            *exprs(
-                f"count_if(NOT {ON_RIGHT}) AS {LEFT_ONLY}",
-                f"count_if(NOT {ON_LEFT}) AS {RIGHT_ONLY}",
-                f"count_if(NOT {ON_ONE_SIDE}) AS {SHARED}",
-            )
-        )
-    )
+    per_key = row_copies(comparison.digested()).groupBy(all_quoted(comparison.keys))
+    return per_key.agg(*exprs(*_COUNT_ONE_SIDED, f"count_if(NOT {ON_ONE_SIDE}) AS {SHARED}"))
 
 
 def differing_keys(comparison: Comparison) -> DataFrame:
-    """The ``key_counts`` of the keys that appear in the diff."""
-    return key_counts(comparison).where(KEY_DIFFERS)
+    """The keys that appear in the diff, with ``LEFT_ONLY`` and ``RIGHT_ONLY``. Shared rows are shuffled only once."""
+    per_key = row_copies(comparison.digested()).where(ON_ONE_SIDE).groupBy(all_quoted(comparison.keys))
+    return per_key.agg(*exprs(*_COUNT_ONE_SIDED))
 
 
 def key_marker(labels: Labels = Labels()) -> str:

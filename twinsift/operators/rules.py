@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -55,6 +56,11 @@ class Rules:
         for names in (self.keys, self.exclude, self.exclude_patterns):
             if isinstance(names, str):
                 raise TypeError(f"Expected a list of names, not the single text {names!r}")
+        for pattern in self.exclude_patterns:
+            try:
+                re.compile(pattern)
+            except re.error as error:
+                raise ValueError(f"{pattern!r} is not a regular expression: {error}") from None
 
     def kept(self, columns: Iterable[str]) -> list[str]:
         """The columns that are not ignored."""

@@ -19,7 +19,7 @@ from twinsift.functions.pairs import differs, left_value, right_value
 from twinsift.functions.scalars import is_finite, microseconds_of
 from twinsift.operators.cancellation import ON_LEFT, ON_ONE_SIDE, ON_RIGHT, row_copies
 from twinsift.operators.comparison import IS_LEFT, Comparison
-from twinsift.operators.crowding import probed
+from twinsift.operators.narrowing import narrow_to_differing_keys
 from twinsift.operators.pairing import pair_rows
 from twinsift.operators.row_diff import describe_pairs
 from twinsift.operators.rules import Labels
@@ -104,25 +104,35 @@ def _grid_cell(position: str, reach: str, shift: int) -> str:
     return f"floor(double({position} + {shift} * {reach}) / ({_CELL_WIDTH} * double({reach})) + 0.5D)"
 
 
-def diff_within(
-    comparison: Comparison, tolerances: Mapping[str, Tolerance], labels: Labels = Labels()
-) -> DataFrame:
+def diff_within(comparison: Comparison, tolerances: Mapping[str, Tolerance], labels: Labels = Labels()) -> DataFrame:
     """The diff after clearing every row with which some row of the other side agrees in all columns.
 
-    Agreement is not transitive, so rows cannot simply be grouped by it. Each row without an exact twin looks
-    for a witness among the rows that share its exact columns and its cell on a grid over the tolerant ones.
-    Witnesses near an edge are entered in the neighbouring cell too, so none is missed, and the rows of a
-    frequent key are not tried against each other.
+    ``tolerances`` are given by column name. ``changed_columns`` names only the columns that disagree.
     """
     if unknown := sorted(set(tolerances) - set(comparison.values)):
         raise ValueError(f"Tolerances apply to compared columns outside the key, not to {unknown}")
 
-    def agree(name: str, left: str, right: str) -> str:
-        close = tolerances[name].accepts(left, right, comparison.type_of(name))
-        return f"({left} <=> {right} OR coalesce({close}, false))"
-
     def disagree(name: str) -> str:
-        return f"NOT {agree(name, left_value(name), right_value(name))}" if name in tolerances else differs(name)
+        if name not in tolerances:
+            return differs(name)
+        return f"NOT {_agree(left_value(name), right_value(name), tolerances[name], comparison.type_of(name))}"
+
+    pairs = pair_rows(_uncleared(narrow_to_differing_keys(comparison), tolerances))
+    return describe_pairs(pairs, comparison.keys, comparison.values, labels, disagree)
+
+
+def _agree(left: str, right: str, tolerance: Tolerance, data_type: DataType) -> str:
+    return f"({left} <=> {right} OR coalesce({tolerance.accepts(left, right, data_type)}, false))"
+
+
+def _uncleared(comparison: Comparison, tolerances: Mapping[str, Tolerance]) -> Comparison:
+    """The distinct rows with which no row of the other side agrees.
+
+    Agreement is not transitive, so rows cannot simply be grouped by it. Each row without an exact twin looks
+    for a witness among the rows that share its exact columns and its cell on a grid over the tolerant ones.
+    Witnesses near an edge are entered in the neighbouring cell too, so none is missed, and the rows of a
+    frequent key are not tried against each other.
+    """
 
     def cell(name: str, shift: int) -> str:
         return f"coalesce({tolerances[name].cell(quoted(name), comparison.type_of(name), shift)}, 0)"
@@ -141,11 +151,11 @@ def diff_within(
         "*",
         *(f"explode(sequence({cell(name, -1)}, {cell(name, 1)})) AS {column}" for name, column in cells.items()),
     )
-    clears = [
-        f"if({IS_LEFT}, {ON_RIGHT}, {ON_LEFT})",
-        *(f"doubtful.{column} = witness.{column}" for column in (*DIGEST, *cells.values())),
-        *(agree(name, f"doubtful.{quoted(name)}", f"witness.{quoted(name)}") for name in tolerances),
+    clears = [f"if({IS_LEFT}, {ON_RIGHT}, {ON_LEFT})"]
+    clears += [f"doubtful.{column} = witness.{column}" for column in (*DIGEST, *cells.values())]
+    clears += [
+        _agree(f"doubtful.{quoted(name)}", f"witness.{quoted(name)}", tolerance, comparison.type_of(name))
+        for name, tolerance in tolerances.items()
     ]
     uncleared = doubtful.alias("doubtful").join(witnesses.alias("witness"), F.expr(" AND ".join(clears)), "left_anti")
-    pairs = pair_rows(probed(comparison).with_rows(uncleared.drop(*DIGEST, *cells.values())))
-    return describe_pairs(pairs, comparison.keys, comparison.values, labels, disagree)
+    return comparison.with_rows(uncleared.drop(*DIGEST, *cells.values()))

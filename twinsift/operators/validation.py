@@ -42,9 +42,13 @@ class SchemaMismatch(ValueError):
         self.problem = problem
 
 
-def schema_problem(
-    left_columns: Sequence[str], right_columns: Sequence[str], rules: Rules
-) -> SchemaProblem | None:
+def validate(left_columns: Sequence[str], right_columns: Sequence[str], rules: Rules) -> None:
+    """Raise ``SchemaMismatch`` if there is a ``schema_problem``."""
+    if problem := schema_problem(left_columns, right_columns, rules):
+        raise SchemaMismatch(problem)
+
+
+def schema_problem(left_columns: Sequence[str], right_columns: Sequence[str], rules: Rules) -> SchemaProblem | None:
     """The first problem with the columns that the rules keep, or ``None``. Order and case matter."""
     return next(_problems(rules.kept(left_columns), rules.kept(right_columns), rules), None)
 

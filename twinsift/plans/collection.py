@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Generator
+from collections.abc import Callable, Generator, Mapping
 from contextlib import closing
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
@@ -39,10 +39,13 @@ class CollectionRun:
         left_folder, right_folder: Parent folders; each sub-folder is one Parquet dataset.
         report_folder: Gets the text report and the JSON summary.
         sample_folder: Gets a sub-folder of JSON lines for each dataset that differs.
-        rules: Key and exclusions, the same for all datasets.
+        rules: Key and exclusions of all datasets that have none of their own.
+        dataset_rules: Key and exclusions by dataset name.
         sample_rows: Diff rows per sample.
         state_folder: If given, progress is kept there and a run with the same settings resumes it.
         include_files: Whether single ``NAME.parquet`` files are datasets too.
+        merge_schemas: Whether a dataset's schema is taken from all its files. By default one file decides, and
+            columns that only other files have are not compared.
         with_reasons: Whether the report spells out why schemas mismatch and datasets fail.
         batch_size: The most datasets of one shape to compare in the same Spark jobs.
         concurrency: The most batches in flight.
@@ -53,9 +56,11 @@ class CollectionRun:
     report_folder: str
     sample_folder: str
     rules: Rules = Rules()
+    dataset_rules: Mapping[str, Rules] = field(default_factory=dict)
     sample_rows: int = SAMPLE_ROWS
     state_folder: str | None = None
     include_files: bool = False
+    merge_schemas: bool = False
     with_reasons: bool = False
     batch_size: int = BATCH_SIZE
     concurrency: int = CONCURRENT_JOBS
@@ -66,10 +71,20 @@ class CollectionRun:
         if min(self.batch_size, self.concurrency) < 1:
             raise ValueError("Batch size and concurrency must be positive")
 
+    def rules_for(self, dataset: str) -> Rules:
+        """The rules that apply to a dataset."""
+        return self.dataset_rules.get(dataset, self.rules)
+
     def result_settings(self) -> dict:
         """The settings that stored verdicts and samples depend on."""
         folders = [folder.removesuffix("/") for folder in (self.left_folder, self.right_folder, self.sample_folder)]
-        return {"folders": folders, "rules": asdict(self.rules), "sample_rows": self.sample_rows}
+        return {
+            "folders": folders,
+            "rules": asdict(self.rules),
+            "dataset_rules": {name: asdict(rules) for name, rules in self.dataset_rules.items()},
+            "sample_rows": self.sample_rows,
+            "merge_schemas": self.merge_schemas,
+        }
 
 
 class _Outcome(NamedTuple):
@@ -89,6 +104,8 @@ def compare_folders(
     shared_folder(spark)
     files = Files(spark)
     found = find_datasets(spark, run.left_folder, run.right_folder, include_files=run.include_files)
+    if unused := sorted(run.dataset_rules.keys() - {paths.name for paths in found}):
+        _log.warning("There are rules for %s, but neither folder has such a dataset", ", ".join(unused))
     journal = None
     if run.state_folder:
         journal = Journal(files, run.state_folder, run.result_settings(), run.sample_folder)
@@ -111,13 +128,15 @@ def compare_folders(
 def _outcomes(spark: SparkSession, run: CollectionRun, pending: list[DatasetPaths]) -> Generator[_Outcome, None, None]:
     def open_or_fail(paths: DatasetPaths) -> Dataset | Verdict:
         try:
-            return open_dataset(spark, paths)
+            return open_dataset(spark, paths, merge_schemas=run.merge_schemas)
         except Exception as error:
             return failed(paths.name, error)
 
     opened = list(in_parallel(spark, open_or_fail, pending, run.concurrency))
     yield from (_Outcome(item) for item in opened if isinstance(item, Verdict))
-    batches = alike_batches([item for item in opened if isinstance(item, Dataset)], run.batch_size)
+    datasets = [item for item in opened if isinstance(item, Dataset)]
+    batches = [[dataset] for dataset in datasets if dataset.name in run.dataset_rules]
+    batches += alike_batches((dataset for dataset in datasets if dataset.name not in run.dataset_rules), run.batch_size)
     with closing(in_parallel(spark, partial(_judge, run), batches, run.concurrency)) as results:
         for outcomes in results:
             yield from outcomes
@@ -126,7 +145,7 @@ def _outcomes(spark: SparkSession, run: CollectionRun, pending: list[DatasetPath
 def _judge(run: CollectionRun, datasets: list[Dataset]) -> list[_Outcome]:
     """Judge a batch. If that fails, judge its halves, so that only the datasets at fault end up as failed."""
     try:
-        batch = DatasetBatch(datasets, run.rules)
+        batch = DatasetBatch(datasets, run.rules_for(datasets[0].name))
         verdicts, staged = batch.verdicts(), {}
         if any(verdict.status == Status.DIFFERENT for verdict in verdicts):
             staged = stage_samples(batch.samples(run.sample_rows), DATASET_NO)

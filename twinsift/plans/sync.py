@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.names import all_quoted
 from twinsift.functions.types import with_comparable_types
-from twinsift.operators.cancellation import ON_LEFT, ON_ONE_SIDE, ON_RIGHT, cancel_equal_rows, row_copies
-from twinsift.operators.comparison import Comparison
-from twinsift.operators.crowding import gathered_by_key, with_key_totals
-from twinsift.operators.joins import look_up
+from twinsift.operators.cancellation import cancel_equal_rows
+from twinsift.operators.comparison import IS_LEFT, Comparison
+from twinsift.operators.joins import broadcast_if_small, look_up
+from twinsift.operators.key_counts import key_states
 from twinsift.operators.rules import Rules
+from twinsift.sources.scratch import checkpointed
 from twinsift.sources.stored_table import StoredTable
 
 ACTION = "sync_action"
@@ -43,23 +44,19 @@ def change_set(comparison: Comparison) -> DataFrame:
     A key that is 'inserted' or 'updated' comes with all its distinct right rows, one that is 'deleted' with the
     left rows that are lost.
     """
-    comparison = gathered_by_key(comparison)
-    action = f"""CASE
-        WHEN NOT key_on_right THEN 'deleted' WHEN NOT key_on_left THEN 'inserted' ELSE 'updated'
-    END AS {ACTION}"""
-    totals = {
-        "key_differs": f"bool_or({ON_ONE_SIDE})",
-        "key_on_left": f"bool_or({ON_LEFT})",
-        "key_on_right": f"bool_or({ON_RIGHT})",
-    }
+    keys = all_quoted(comparison.keys)
+    action = f"CASE state WHEN 'D' THEN 'deleted' WHEN 'I' THEN 'inserted' ELSE 'updated' END AS {ACTION}"
+    actions = checkpointed(key_states(comparison).where("state IS NOT NULL").selectExpr(*keys, action))
     return (
-        with_key_totals(comparison.with_rows(row_copies(comparison)), totals)
-        .where(f"key_differs AND ({ON_RIGHT} OR NOT key_on_right)")
-        .selectExpr(*all_quoted(comparison.columns), action)
+        look_up(comparison.rows, broadcast_if_small(actions), comparison.keys, "inner")
+        .where(f"NOT {IS_LEFT} OR {ACTION} = 'deleted'")
+        .drop(IS_LEFT)
+        .distinct()
     )
 
 
 def merge_changes(target: StoredTable, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Replace all rows of the keys in a change set. Merging the same set again alters nothing."""
-    untouched = look_up(target.read(), changes.select(all_quoted(keys)).distinct(), keys, "left_anti")
+    """Replace all rows of the keys in a stored change set. Merging the same set again alters nothing."""
+    touched = broadcast_if_small(changes.select(all_quoted(keys)).distinct())
+    untouched = look_up(target.read(), touched, keys, "left_anti")
     target.replace(untouched.unionByName(changes.where(f"{ACTION} != 'deleted'")))

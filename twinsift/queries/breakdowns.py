@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.analysis import columns, contents, segments
-from twinsift.analysis.exclusions import greedy_exclusions
 from twinsift.analysis.patterns import common_patterns
 from twinsift.operators.key_counts import diff_counts, diff_sizes
 from twinsift.operators.rules import Rules
+from twinsift.plans.judging import judge_dataset
+from twinsift.plans.parallel import in_parallel
 from twinsift.plans.scorecard import scorecard
 from twinsift.queries import plain_sql as sql
 from twinsift.queries import warehouse
@@ -21,7 +22,35 @@ from twinsift.queries.warehouse import (
     POSTING_VALUES,
     USAGE_COLUMNS,
 )
+from twinsift.sources.datasets import Dataset
 from twinsift.sources.frames import union_all
+from twinsift.verdicts import summary_of
+
+
+def dataset_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the postings with both sides, against themselves, and with either or both sides withheld."""
+    left, right = warehouse.sides(spark, folder, "postings")
+    scenarios = [
+        Dataset("both", left, right),
+        Dataset("same", left, left),
+        Dataset("no_left", None, right),
+        Dataset("no_right", left, None),
+        Dataset("neither", None, None),
+    ]
+    verdicts = in_parallel(spark, lambda dataset: judge_dataset(dataset, warehouse.BY_RECORD_ID).verdict, scenarios)
+    summary = summary_of(spark, verdicts).withColumnRenamed("dataset", "scenario")
+    return summary.select("scenario", "status", "is_valid", "left_count", "right_count", "diff_count")
+
+
+DATASET_VERDICT_SQL = f"""{sql.WITH_POSTINGS},
+    sizes AS (
+        SELECT (SELECT count(*) FROM lefts) AS a, (SELECT count(*) FROM rights) AS b, (SELECT count(*) FROM diff) AS d)
+FROM (SELECT 'both' AS scenario, if(d > 0, 'DIFFERENT', 'MATCH') AS status, d = 0 AS is_valid,
+        a AS left_count, b AS right_count, d AS diff_count FROM sizes
+    UNION ALL SELECT 'same', 'MATCH', true, a, a, 0 FROM sizes
+    UNION ALL SELECT 'no_left', 'LEFT_MISSING', false, NULL, b, NULL FROM sizes
+    UNION ALL SELECT 'no_right', 'RIGHT_MISSING', false, a, NULL, NULL FROM sizes
+    UNION ALL SELECT 'neither', 'BOTH_MISSING', true, NULL, NULL, NULL)"""
 
 
 def diff_type_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +94,8 @@ def compare_with_dataset_rules(spark: SparkSession, folder: str) -> DataFrame:
     return scorecard([warehouse.dataset(spark, folder, name) for name in MIGRATION_RULES], MIGRATION_RULES)
 
 
-_SCORES = """AS dataset, count(*) FILTER (state = 'D') AS left_only_keys, count(*) FILTER (state = 'I') AS right_only_keys,
+_SCORES = """AS dataset, count(*) FILTER (state = 'D') AS left_only_keys,
+    count(*) FILTER (state = 'I') AS right_only_keys,
     count(*) FILTER (state IS NULL) AS matching_keys, count(*) FILTER (state = 'C') AS changed_keys,
     matching_keys / nullif(count(*), 0) AS match_rate"""
 COMPARE_WITH_DATASET_RULES_SQL = f"""
@@ -200,27 +230,3 @@ SELECT record_id,
     ) - 1) AS common_prefix
 FROM (SELECT record_id, left_memo AS a, right_memo AS b FROM diff WHERE diff_type = 'C')"""
 )
-
-
-def suspect_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """The kinds, currencies and months in which lost or changed postings are concentrated."""
-    comparison = warehouse.postings_with_month(spark, folder)
-    return segments.concentrations(comparison, ["kind", "currency", "posted_month"], min_rows=10, min_lift=2)
-
-
-SUSPECT_SEGMENTS_SQL = f"""{sql.WITH_POSTINGS},
-    judged AS (
-        SELECT kind, currency, strftime(posted_at, '%Y-%m') AS posted_month, here AS is_affected
-        FROM (FROM left_only UNION ALL SELECT *, false FROM (FROM lefts INTERSECT FROM rights))),
-    slices AS (
-        SELECT concat_ws('::', if(grouping(kind) = 0, 'kind', NULL), if(grouping(currency) = 0, 'currency', NULL),
-                if(grouping(posted_month) = 0, 'posted_month', NULL)) AS dimensions,
-            kind, currency, posted_month, count(*) AS row_count, count(*) FILTER (is_affected) AS affected
-        FROM judged GROUP BY CUBE (kind, currency, posted_month))
-SELECT *, affected / row_count / (SELECT nullif(affected, 0) / row_count FROM slices WHERE dimensions = '') AS lift
-FROM slices WHERE row_count >= 10 AND lift >= 2"""
-
-
-def suggest_exclusions(spark: SparkSession, folder: str) -> DataFrame:
-    """The order in which ignoring profile columns would remove the most differences."""
-    return greedy_exclusions(warehouse.profiles(spark, folder))

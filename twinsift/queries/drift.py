@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.analysis.profiles import distribution_distances, side_by_side_statistics
-from twinsift.analysis.schemas import drifted_columns, rename_candidates
+from twinsift.analysis.schemas import drifted_columns, lossy_conversions, rename_candidates
 from twinsift.queries import plain_sql as sql
 from twinsift.queries import warehouse
 from twinsift.queries.warehouse import CODE_COLUMNS, FLAG_COLUMNS, USAGE_COLUMNS
@@ -58,7 +58,8 @@ DISTRIBUTION_DRIFT_SQL = f"""{sql.WITH_PROFILES},
 SELECT column_name, if(column_name LIKE 'usage%', 'ks', 'tv') AS measure,
     coalesce(sum(a), 0)::BIGINT AS left_values, coalesce(sum(b), 0)::BIGINT AS right_values,
     if(column_name LIKE 'usage%', max(abs(running_gap)), sum(abs(gap)) / 2) AS distance
-FROM (VALUES {sql.each("('@')", warehouse.PROFILE_VALUES)}) every_column (column_name) LEFT JOIN gaps USING (column_name)
+FROM (VALUES {sql.each("('@')", warehouse.PROFILE_VALUES)}) every_column (column_name)
+    LEFT JOIN gaps USING (column_name)
 GROUP BY column_name"""
 
 
@@ -90,6 +91,27 @@ FROM ({_described("left")}) l FULL JOIN ({_described("right")}) r USING (dataset
 QUALIFY drift IS NOT NULL"""
 
 
+def conversion_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """How many values of the retyped device columns would not survive a move to the other export's type."""
+    return lossy_conversions(*warehouse.sides(spark, folder, "devices"))
+
+
+_DEVICE_TYPES = {
+    "slots": ("INTEGER", "BIGINT"),
+    "price": ("DOUBLE", "DECIMAL(18, 2)"),
+    "installed": ("DATE", "TIMESTAMP"),
+    "zone_code": ("INTEGER", "VARCHAR"),
+    "in_service": ("BOOLEAN", "INTEGER"),
+}
+CONVERSION_LOSSES_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, '{side}' AS side, count({name}) AS filled_values,
+        count(*) FILTER ({name} IS DISTINCT FROM try_cast(try_cast({name} AS {other}) AS {own})) AS lossy_values
+    FROM devices_{side}"""
+    for name, (old, new) in _DEVICE_TYPES.items()
+    for side, own, other in (("left", old, new), ("right", new, old))
+)
+
+
 def renamed_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the profile columns that only one export has are the same column under a new name."""
     return rename_candidates(*warehouse.sides(spark, folder, "profiles"), ["record_id"], threshold=0.9)

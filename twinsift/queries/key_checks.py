@@ -1,4 +1,4 @@
-"""Whether the postings' keys can be trusted, and where in the key space the exports part."""
+"""Whether the keys can be trusted, and where in the key space the exports part."""
 
 from __future__ import annotations
 
@@ -44,6 +44,26 @@ _UNIQUENESS = "@_keys / (SELECT nullif(count(*), 0) FROM (SELECT DISTINCT * FROM
 KEY_CANDIDATES_SQL = f"{sql.WITH_POSTINGS} SELECT *, {sql.each(_UNIQUENESS, ['left', 'right'])} FROM ({_RATINGS})"
 
 
+def respelled_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The settings that look deleted and inserted only because their key changed in case or spacing."""
+    return keys.respellings(warehouse.entries(spark, folder).keyed_by("main_key", "another_key"))
+
+
+_SETTING_KEYS = ["main_key", "another_key"]
+_FOLDED = r"nullif(trim(regexp_replace(lower(@), '[ \t\r\n]+', ' ', 'g'), ' '), '') AS folded_@"
+_FOLDED_KEYS = [f"folded_{name}" for name in _SETTING_KEYS]
+RESPELLED_KEYS_SQL = f"""{sql.with_sides("entries", _SETTING_KEYS)},
+    spellings AS (
+        SELECT *, {sql.each(_FOLDED, _SETTING_KEYS)}
+        FROM (SELECT *, true AS is_left FROM left_only UNION ALL SELECT *, false FROM right_only)),
+    smallest AS (
+        SELECT *, count(*) OVER alike AS n FROM spellings
+        WINDOW alike AS (PARTITION BY is_left, {", ".join(_FOLDED_KEYS)})
+        QUALIFY row_number() OVER (alike ORDER BY {sql.each("@ NULLS FIRST", _SETTING_KEYS)}) = 1)
+SELECT {sql.each("l.@ AS left_@, r.@ AS right_@", _SETTING_KEYS)}, l.n AS left_spellings, r.n AS right_spellings
+FROM smallest l JOIN smallest r ON {sql.same(_FOLDED_KEYS)} WHERE l.is_left AND NOT r.is_left"""
+
+
 def missing_key_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The one-sided posting ids as unbroken runs, which tells lost or extra batches from scattered rows."""
     return keys.one_sided_runs(warehouse.postings(spark, folder))

@@ -55,7 +55,7 @@ def learned_record_linkage(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_change_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster the changed profiles by their changed columns, so that each group has to be examined only once."""
-    return cluster_changes(warehouse.profiles(spark, folder), groups=8)
+    return cluster_changes(warehouse.profiles(spark, folder), groups=8).drop("description")
 
 
 def learned_change_rules(spark: SparkSession, folder: str) -> DataFrame:

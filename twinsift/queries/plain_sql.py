@@ -84,3 +84,9 @@ WITH_PROFILES = with_diff("profiles", ["record_id"], PROFILE_VALUES)
 SOLE_PAIRS = f"{sole_rows('lefts')} l JOIN {sole_rows('rights')} r USING (record_id)"
 VALID_CHANGES = "(SELECT DISTINCT * FROM posting_feed WHERE record_id IS NOT NULL AND op IN ('upsert', 'delete'))"
 LATEST_CHANGES = f"(FROM {VALID_CHANGES} QUALIFY change_no = max(change_no) OVER (PARTITION BY record_id))"
+
+
+def after_changes(postings: str) -> str:
+    """Postings with each key's latest logged change applied."""
+    return f"""(FROM (FROM {postings} ANTI JOIN {LATEST_CHANGES} USING (record_id)
+        UNION ALL SELECT {", ".join(POSTING_COLUMNS)} FROM {LATEST_CHANGES} WHERE op = 'upsert'))"""

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from twinsift.operators import cancellation
 from twinsift.operators.as_of import as_of
-from twinsift.operators.comparison import Comparison
-from twinsift.operators.equivalence import diff_by_json_value, with_normalized_text
+from twinsift.operators.equivalence import diff_by_json_value, diff_by_normalized_text
 from twinsift.operators.one_to_one import diff_by_position
 from twinsift.operators.row_diff import diff, diff_outline, diff_rows
-from twinsift.operators.rules import Rules
+from twinsift.operators.three_way import edit_outcomes
 from twinsift.operators.tolerance import AbsoluteTolerance, RelativeTolerance, TimeTolerance, diff_within
 from twinsift.queries import plain_sql as sql
 from twinsift.queries import warehouse
@@ -170,7 +169,7 @@ DIFF_WITH_TOLERANCE_SQL = f"""{sql.WITH_POSTINGS},
 
 def diff_normalized_text(spark: SparkSession, folder: str) -> DataFrame:
     """Diff the accounts' names and addresses, ignoring case, spacing, Unicode form and empty against null."""
-    return diff_rows(with_normalized_text(warehouse.accounts(spark, folder).only("holder", "email", "city")))
+    return diff_by_normalized_text(warehouse.accounts(spark, folder).only("holder", "email", "city"))
 
 
 _TEXTS = ["holder", "email", "city"]
@@ -193,8 +192,7 @@ DIFF_ONE_TO_ONE_SQL = f"""{sql.WITH_ENTRIES},
 
 def diff_as_of_load_time(spark: SparkSession, folder: str) -> DataFrame:
     """Diff the postings as both loaders had them when the old export was taken, a week before the new one."""
-    rules = Rules(["record_id"], exclude_patterns=["etl_(?!loaded_at$).*"])
-    with_load_time = Comparison.of(*sides(spark, folder, "postings"), rules)
+    with_load_time = warehouse.postings_with_mark(spark, folder, "etl_loaded_at")
     return diff_rows(as_of(with_load_time, "etl_loaded_at", F.expr("TIMESTAMP_NTZ '2025-01-01 00:00:00'")))
 
 
@@ -202,3 +200,20 @@ _LOADED_LAST = """WHERE record_id IS NOT NULL AND etl_loaded_at <= TIMESTAMP '20
     QUALIFY etl_loaded_at = max(etl_loaded_at) OVER (PARTITION BY record_id)"""
 DIFF_AS_OF_LOAD_TIME_SQL = f"""
 {sql.with_sides("postings", sql.POSTING_COLUMNS, _LOADED_LAST)} {sql.row_diff(["record_id"], POSTING_VALUES)}"""
+
+
+def repair_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the new loader (left) and the logged repairs (right) each depart from the old export, and collide."""
+    old, new = sides(spark, folder, "postings")
+    repaired = warehouse.POSTING_FEED.applied(old, warehouse.table(spark, folder, "posting_feed"))
+    return edit_outcomes(old, new, repaired, warehouse.BY_RECORD_ID)
+
+
+_UNEQUAL_IDS = " UNION ".join(
+    f"SELECT record_id, '{name}' AS pair FROM ((FROM {one} EXCEPT FROM {other}) UNION (FROM {other} EXCEPT FROM {one}))"
+    for name, one, other in [("a", "lefts", "rights"), ("b", "lefts", "repaired"), ("c", "rights", "repaired")]
+)
+REPAIR_CONFLICTS_SQL = f"""{sql.WITH_POSTINGS}, repaired AS {sql.after_changes("lefts")}
+SELECT record_id, CASE string_agg(pair, '' ORDER BY pair)
+    WHEN 'ac' THEN 'left_edit' WHEN 'bc' THEN 'right_edit' WHEN 'ab' THEN 'same_edit' ELSE 'conflict' END AS outcome
+FROM ({_UNEQUAL_IDS}) GROUP BY record_id"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from twinsift.analysis.fingerprints import compare_fingerprints, fingerprints
 from twinsift.operators.comparison import Comparison
 from twinsift.operators.first_differences import first_differences
+from twinsift.operators.patch import revert_diff
 from twinsift.plans.sync import start_copy, synchronize
 from twinsift.plans.trends import store_findings, trends_since
 from twinsift.queries import plain_sql as sql
@@ -43,6 +44,15 @@ def publish_full_diff(spark: SparkSession, folder: str) -> DataFrame:
 PUBLISH_FULL_DIFF_SQL = f"{sql.WITH_POSTINGS} FROM diff"
 
 
+def restore_from_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll the new postings back to the old ones with the published diff, so the old export need not be kept."""
+    new = warehouse.table(spark, folder, "postings_right")
+    return revert_diff(new, publish_full_diff(spark, folder), BY_RECORD_ID)
+
+
+RESTORE_FROM_DIFF_SQL = f"{sql.WITH_POSTINGS} SELECT DISTINCT * FROM lefts"
+
+
 def partition_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Store a fingerprint per day of each ledger export, and tell from those alone which days need a diff."""
 
@@ -78,10 +88,7 @@ def diff_between_runs(spark: SparkSession, folder: str) -> DataFrame:
     return trends_since(Comparison.of(left, repaired, BY_RECORD_ID), findings)
 
 
-DIFF_BETWEEN_RUNS_SQL = f"""{sql.WITH_POSTINGS},
-    repaired AS (FROM (
-        FROM rights ANTI JOIN {sql.LATEST_CHANGES} USING (record_id)
-        UNION ALL SELECT {", ".join(sql.POSTING_COLUMNS)} FROM {sql.LATEST_CHANGES} WHERE op = 'upsert'))
+DIFF_BETWEEN_RUNS_SQL = f"""{sql.WITH_POSTINGS}, repaired AS {sql.after_changes("rights")}
 SELECT coalesce(l.record_id, r.record_id) AS record_id, l.state AS first_state, r.state AS second_state,
     CASE WHEN r.state IS NULL THEN 'resolved' WHEN l.state IS NULL THEN 'new' ELSE 'persisting' END AS trend
 FROM ({sql.key_states(["record_id"])}) l

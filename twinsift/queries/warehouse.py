@@ -57,6 +57,12 @@ def postings(spark: SparkSession, folder: str) -> Comparison:
     return Comparison.of(*sides(spark, folder, "postings"), BY_RECORD_ID)
 
 
+def postings_with_mark(spark: SparkSession, folder: str, mark: str) -> Comparison:
+    """The ledger postings with one of their load marks as a further value."""
+    other_marks = [f"(?!{mark}$){pattern}" for pattern in LOAD_MARKS]
+    return Comparison.of(*sides(spark, folder, "postings"), Rules(["record_id"], exclude_patterns=other_marks))
+
+
 def posted_month() -> Column:
     """The month of a posting's business time."""
     return F.expr(month_of("posted_at"))

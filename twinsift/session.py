@@ -10,6 +10,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles longer methods, and the code generated for wide tables easily gets there.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Intermediate results are checkpointed; Spark removes them once no frame refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No row is too late for the streaming jobs, so their state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -66,21 +66,21 @@ def _dataset_paths(files: Files, parent: str, include_files: bool) -> dict[str,
     return paths
 
 
-def read_if_present(spark: SparkSession, path: str | None) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str | None, *, merge_schemas: bool = False) -> DataFrame | None:
     """A Parquet dataset with its stored schema, or ``None`` if the path is absent or holds no data file."""
     if path is None:
         return None
     try:
-        return spark.read.parquet(without_wildcards(path))
+        return spark.read.parquet(without_wildcards(path), mergeSchema=merge_schemas or None)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
-def open_dataset(spark: SparkSession, paths: DatasetPaths) -> Dataset:
-    """Open both sides of a dataset."""
-    left, right = read_if_present(spark, paths.left), read_if_present(spark, paths.right)
+def open_dataset(spark: SparkSession, paths: DatasetPaths, *, merge_schemas: bool = False) -> Dataset:
+    """Open both sides of a dataset, each with the schema of one of its files or, merged, of all."""
+    left, right = (read_if_present(spark, path, merge_schemas=merge_schemas) for path in (paths.left, paths.right))
     present = [path for path, rows in ((paths.left, left), (paths.right, right)) if rows is not None]
     return Dataset(paths.name, left, right, paths if all(map(Files(spark).is_flat_folder, present)) else None)
 

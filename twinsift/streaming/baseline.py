@@ -8,26 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.digests import DIGEST, digest_halves, digest_of
-from twinsift.functions.names import all_quoted, exprs, quoted, working_name
+from twinsift.functions.names import all_quoted, quoted, working_name
 from twinsift.functions.types import IncomparableTypes, with_comparable_types
 from twinsift.operators.change_log import ChangeLog
 from twinsift.operators.joins import look_up
 from twinsift.operators.rules import Rules
-from twinsift.operators.validation import SchemaMismatch, schema_problem
+from twinsift.operators.validation import validate
+from twinsift.sources.files import join_path
 from twinsift.sources.frames import empty_frame
 from twinsift.sources.stored_table import StoredTable
 from twinsift.streaming.job import Batch, StreamingJob
 
 _KEY_DIGEST = (working_name("key_digest_a"), working_name("key_digest_b"))
-_HAS_ROW, _HAS_KEY = working_name("has_row"), working_name("has_key")
 
 
 class BaselineIndex:
     """The digests of a snapshot's rows and keys. Batches are checked against these, never against the snapshot."""
 
-    def __init__(self, baseline: DataFrame, keys: Sequence[str], table: StoredTable) -> None:
+    def __init__(self, baseline: DataFrame, keys: Sequence[str], folder: str) -> None:
         self._rows = with_comparable_types(baseline)
-        self._table = table
+        self._known_rows = StoredTable(baseline.sparkSession, join_path(folder, "baseline_rows"))
+        self._known_keys = StoredTable(baseline.sparkSession, join_path(folder, "baseline_keys"))
         schema = self._rows.schema
         key_halves = digest_halves(schema, keys, salt=1)
         self._digests = digest_of(schema, schema.names)
@@ -35,10 +36,12 @@ class BaselineIndex:
 
     def build(self) -> None:
         """Store the index, unless an earlier start has."""
-        self._table.replace(_both_digests(self._rows.selectExpr(*self._digests)).distinct(), version=0)
+        digests = self._rows.selectExpr(*self._digests)
+        self._known_rows.replace(digests.select(*DIGEST).distinct(), version=0)
+        self._known_keys.replace(digests.select(*_KEY_DIGEST).distinct(), version=0)
 
     def with_digests(self, rows: DataFrame) -> DataFrame:
-        """Add the digests that ``judged`` needs. The rows must have the snapshot's columns, in the same types."""
+        """Add the digests that ``unconfirmed`` needs. The rows must have the snapshot's columns and types."""
         rows = with_comparable_types(rows)
         for field in self._rows.schema:
             expected, found = field.dataType.simpleString(), rows.schema[field.name].dataType.simpleString()
@@ -46,21 +49,24 @@ class BaselineIndex:
                 raise IncomparableTypes(f"Column {field.name} arrives as {found}, but the baseline has {expected}")
         return rows.selectExpr("*", *self._digests)
 
-    def judged(self, batch: Batch, accepted: DataFrame | None = None) -> DataFrame:
-        """The batch with a ``finding`` per row: 'match', 'mismatch' if only its key is known, or 'unknown_key'.
+    def unconfirmed(self, batch: Batch, accepted: DataFrame | None = None) -> DataFrame:
+        """The rows that the snapshot lacks, with a ``finding``: 'mismatch' if it has their key, else 'unknown_key'.
 
-        ``accepted`` holds the distinct digests of further rows that are to pass as matches.
+        ``accepted`` holds the digests of further rows that are to pass as confirmed.
         """
-        stored = self._table.read() if accepted is None else self._table.read().union(accepted)
-        known = batch.narrow_down(stored, _both_digests(batch.rows))
-        rows = look_up(batch.rows, known.withColumn(_HAS_ROW, F.lit(True)), DIGEST)
-        rows = look_up(rows, known.toDF(*_KEY_DIGEST).withColumn(_HAS_KEY, F.lit(True)), _KEY_DIGEST)
-        finding = f"CASE WHEN {_HAS_ROW} THEN 'match' WHEN {_HAS_KEY} THEN 'mismatch' ELSE 'unknown_key' END"
-        return rows.withColumn("finding", F.expr(finding)).drop(_HAS_ROW, _HAS_KEY, *_KEY_DIGEST)
+        known_rows = self._known_rows.read() if accepted is None else self._known_rows.read().union(accepted)
+        known_keys = self._known_keys.read().withColumn("finding", F.lit("mismatch"))
+        rows = look_up(batch.rows, _relevant(known_rows, batch), DIGEST, "left_anti")
+        rows = look_up(rows, _relevant(known_keys, batch), _KEY_DIGEST)
+        return rows.withColumn("finding", F.coalesce("finding", F.lit("unknown_key"))).drop(*_KEY_DIGEST)
 
 
-def _both_digests(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(f"stack(2, {', '.join(DIGEST + _KEY_DIGEST)}) AS ({', '.join(DIGEST)})")
+def _relevant(digests: DataFrame, batch: Batch) -> DataFrame:
+    """For a small batch, the distinct digests that begin like one of its own, marked for broadcast; else all."""
+    if not batch.is_small:
+        return digests
+    first_half = digests.columns[0]
+    return F.broadcast(digests.join(F.broadcast(batch.rows.select(first_half)), first_half, "left_semi"))
 
 
 class BaselineCheck(StreamingJob):
@@ -74,19 +80,18 @@ class BaselineCheck(StreamingJob):
         self._baseline, self._rules = baseline, rules
         keys, values = rules.keys_and_values(baseline.columns)
         self._columns = all_quoted(keys + values)
-        self._index = BaselineIndex(baseline.select(self._columns), keys, self._table("baseline_index"))
+        self._index = BaselineIndex(baseline.select(self._columns), keys, folder)
         self._findings = self._table("findings")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        if problem := schema_problem(self._baseline.columns, stream.columns, self._rules):
-            raise SchemaMismatch(problem)
+        validate(self._baseline.columns, stream.columns, self._rules)
         self._index.build()
         no_rows = self._index.with_digests(self._baseline.limit(0))
         self._findings.replace(no_rows.selectExpr("'' AS finding", *self._columns, *DIGEST), version=0)
         return self._index.with_digests(stream.select(self._columns))
 
     def _apply(self, batch: Batch) -> None:
-        fresh = self._index.judged(batch, accepted=self._findings.read().select(*DIGEST)).where("finding != 'match'")
+        fresh = self._index.unconfirmed(batch, accepted=self._findings.read().select(*DIGEST))
         self._findings.append(fresh.select("finding", *self._columns, *DIGEST).distinct(), batch.version)
 
     def result(self) -> DataFrame:
@@ -101,14 +106,14 @@ class MismatchMonitor(StreamingJob):
     upsert, to recognize repeated deliveries.
     """
 
-    _COUNTS = {"matching": "match", "mismatching": "mismatch", "unknown_keys": "unknown_key"}
+    _COUNTS = ("matching", "mismatching", "unknown_keys")
 
     def __init__(
         self, spark: SparkSession, folder: str, baseline: DataFrame, log: ChangeLog, moment: str, window: str = "1 hour"
     ) -> None:
         super().__init__(spark, folder)
         self._log, self._moment, self._window = log, moment, window
-        self._index = BaselineIndex(baseline.select(all_quoted(log.columns)), log.keys, self._table("baseline_index"))
+        self._index = BaselineIndex(baseline.select(all_quoted(log.columns)), log.keys, folder)
         self._windows = self._table("windows")
 
     def _prepare(self, changes: DataFrame) -> DataFrame:
@@ -123,11 +128,17 @@ class MismatchMonitor(StreamingJob):
         return narrow.dropDuplicates([self._log.sequence])
 
     def _apply(self, batch: Batch) -> None:
-        arrived = self._index.judged(batch).select(
-            F.window(F.col(quoted(self._moment)), self._window)["start"].alias("window_start"),
-            *exprs(*(f"bigint(finding = '{finding}') AS {name}" for name, finding in self._COUNTS.items())),
+        """Count every upsert as matching, then move the unconfirmed ones over to their finding."""
+        start = F.window(F.col(quoted(self._moment)), self._window)["start"].alias("window_start")
+        arrived = batch.rows.select(start, F.lit(1).alias("matching"))
+        corrections = self._index.unconfirmed(batch).select(
+            start,
+            F.lit(-1).alias("matching"),
+            F.expr("int(finding = 'mismatch') AS mismatching"),
+            F.expr("int(finding = 'unknown_key') AS unknown_keys"),
         )
-        merged = self._windows.read().drop("mismatch_rate").unionByName(arrived).groupBy("window_start")
+        counts = arrived.unionByName(corrections, allowMissingColumns=True).fillna(0, self._COUNTS)
+        merged = counts.unionByName(self._windows.read().drop("mismatch_rate")).groupBy("window_start")
         self._store(merged.agg(*(F.sum(name).alias(name) for name in self._COUNTS)), batch.version)
 
     def _store(self, counts: DataFrame, version: int) -> None:
@@ -135,5 +146,5 @@ class MismatchMonitor(StreamingJob):
         self._windows.replace(counts.selectExpr("*", rate), version)
 
     def result(self) -> DataFrame:
-        """Per ``window_start``: upserts ``matching``, ``mismatching``, with ``unknown_keys``, and ``mismatch_rate``."""
+        """Per ``window_start``: ``matching``, ``mismatching``, ``unknown_keys`` and the ``mismatch_rate``."""
         return self._windows.read()

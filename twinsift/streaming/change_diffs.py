@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinsift.functions.digests import DIGEST, digest_of
-from twinsift.functions.names import all_quoted, packed, quoted, working_name
+from twinsift.functions.names import all_quoted, packed, working_name
 from twinsift.functions.pairs import LEFT_ROW, RIGHT_ROW
 from twinsift.functions.types import with_comparable_types
 from twinsift.operators.change_log import ChangeLog
@@ -61,10 +61,11 @@ class ChangeDiffs(StreamingJob):
 
     def _apply(self, batch: Batch) -> None:
         self._versions.append(batch.rows, batch.version)
-        touched = batch.narrow_down(self._versions.read(), batch.rows.select(*DIGEST))
         earliest = batch.rows.groupBy(*DIGEST).agg(F.min(_NUMBER).alias(_SINCE))
-        diffs = self._diffs_of(look_up(touched, earliest, DIGEST))
-        batch.merge_into(self._diffs, diffs, self._current, self._compact_every)
+        if batch.is_small:
+            earliest = F.broadcast(earliest)
+        touched = batch.cached(look_up(self._versions.read(), earliest, DIGEST, "inner"))
+        batch.merge_into(self._diffs, self._diffs_of(touched), self._current, self._compact_every)
 
     def _diffs_of(self, versions: DataFrame) -> DataFrame:
         """The diff of every version from ``_SINCE`` on; the marker is null if it changes nothing."""
@@ -109,7 +110,7 @@ class ChangeDiffs(StreamingJob):
         )
 
     def _current(self, diffs: DataFrame) -> DataFrame:
-        latest = F.expr(f"max(struct({self._previous}, {quoted(Labels.diff_column)}, {quoted(Labels.changed_column)}))")
+        latest = F.max(F.struct(self._previous, Labels.diff_column, Labels.changed_column))
         per_change = diffs.groupBy(self._sequence, *self._keys).agg(latest.alias(_ENTRY))
         return per_change.select(self._sequence, *self._keys, f"{_ENTRY}.*")
 

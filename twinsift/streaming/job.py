@@ -8,19 +8,17 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from twinsift.functions.digests import DIGEST
-from twinsift.operators.joins import look_up
+from twinsift.operators.joins import BROADCAST_BYTES
 from twinsift.sources.files import join_path
 from twinsift.sources.stored_table import StoredTable
 
 COMPACT_EVERY = 32
 
-# At up to two digests of 16 bytes per row, a broadcast stays under 32 MB of data.
-_BROADCAST_BATCH_ROWS = 1_000_000
+# A digest and one more value, with their share of a join's hash table.
+_BROADCAST_BYTES_PER_ROW = 128
 
 
 def landed_files(
@@ -42,14 +40,14 @@ class Batch:
     version: int
     cleanup: ExitStack
 
-    def narrow_down(self, stored: DataFrame, digests: DataFrame) -> DataFrame:
-        """The stored rows whose ``DIGEST`` is among ``digests``, of which there are at most two per batch row.
+    @property
+    def is_small(self) -> bool:
+        """Whether a digest per row can be broadcast, so that large stored tables are scanned but not shuffled."""
+        return self.size * _BROADCAST_BYTES_PER_ROW <= BROADCAST_BYTES
 
-        The digests of a small batch are broadcast, so that the large stored table is scanned but not shuffled.
-        The result is cached until the batch is done.
-        """
-        wanted = F.broadcast(digests) if self.size <= _BROADCAST_BATCH_ROWS else digests.distinct()
-        return _cached(look_up(stored, wanted, DIGEST, "left_semi"), self.cleanup)
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """Cache rows until the batch is done."""
+        return _cached(rows, self.cleanup)
 
     def merge_into(
         self, table: StoredTable, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame], compact_every: int

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinsift.functions.digests import DIGEST, digest_of
 from twinsift.functions.names import all_quoted, exprs, quoted
@@ -10,21 +11,22 @@ from twinsift.operators.cancellation import LEFT_COPIES, ON_LEFT, ON_ONE_SIDE, O
 from twinsift.operators.comparison import IS_LEFT, Comparison
 from twinsift.operators.rules import Rules
 from twinsift.sources.frames import empty_frame
-from twinsift.streaming.job import Batch, StreamingJob
+from twinsift.streaming.job import COMPACT_EVERY, Batch, StreamingJob
 
 
 class LiveDiff(StreamingJob):
     """Keeps the rows that have arrived on one side only. Takes two streams, left and right.
 
     A row is closed for good once both sides have delivered it. No row is too late, so Spark's state holds the
-    key and digest of every distinct row, spread evenly by digest; the stored table holds the open ones only.
+    key and digest of every distinct row, spread evenly by digest. A batch stores only the rows that it opened or
+    closed, and every ``compact_every`` batches the table is rewritten without the closed ones.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules, compact_every: int = COMPACT_EVERY) -> None:
         super().__init__(spark, folder)
-        self._rules = rules
+        self._rules, self._compact_every = rules, compact_every
         self._open_rows = self._table("open_rows")
 
     def _prepare(self, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -35,12 +37,11 @@ class LiveDiff(StreamingJob):
         return arrivals
 
     def _apply(self, batch: Batch) -> None:
-        untouched = self._open_rows.read().join(batch.rows, list(DIGEST), "left_anti")
-        self._open_rows.replace(untouched.unionByName(batch.rows.where(ON_ONE_SIDE)), batch.version)
+        batch.merge_into(self._open_rows, batch.rows, _still_open, self._compact_every)
 
     def result(self) -> DataFrame:
         """Per key with open rows: its marker, and their numbers ``left_open`` and ``right_open``."""
-        rows, labels = self._open_rows.read(), self._rules.labels
+        rows, labels = _still_open(self._open_rows.read()), self._rules.labels
         keys = [name for name in rows.columns if name not in (*DIGEST, LEFT_COPIES, RIGHT_COPIES)]
         marker = labels.marker(f"bool_or({ON_LEFT})", f"bool_or({ON_RIGHT})")
         return rows.groupBy(all_quoted(keys)).agg(
@@ -50,3 +51,10 @@ class LiveDiff(StreamingJob):
                 f"count_if({ON_RIGHT}) AS right_open",
             )
         )
+
+
+def _still_open(updates: DataFrame) -> DataFrame:
+    """Counts only grow, so a row's greatest counts are its current ones."""
+    counts = (LEFT_COPIES, RIGHT_COPIES)
+    per_row = updates.groupBy(all_quoted(name for name in updates.columns if name not in counts))
+    return per_row.agg(*(F.max(name).alias(name) for name in counts)).where(ON_ONE_SIDE)
