@@ -118,7 +118,7 @@ def test_keys_come_in_the_order_given(spark):
 
 
 def test_any_column_name_and_own_labels(spark, either_plan):
-    names = ["entry.key", "it's `odd`\\", "diff", "count"]
+    names = ["entry.key", "it's {`odd`}\\", "diff", "count"]
     left = frame(spark, "a int, b int, c int, d int", [(1, n, 0, 0) for n in range(5)] + [(2, 0, 0, 0)]).toDF(*names)
     right = frame(spark, "a int, b int, c int, d int", [(1, 9, 1, 0), (3, 0, 0, 0)]).toDF(*names)
     rows = diff(left, right, names[:1], labels=Labels("diff", "what.changed", "old", "new", "+", "-", "'"))

@@ -50,13 +50,13 @@ def crash_after_next_batch(job: StreamingJob, *streams) -> None:
         job.catch_up(*streams)
 
 
-@pytest.mark.parametrize("small_batches", [True, False])
-def test_unconfirmed_rows_are_recorded_once(spark, tmp_path, monkeypatch, small_batches):
+@pytest.mark.parametrize(("small_batches", "compact_every"), [(True, 32), (False, 1)])
+def test_unconfirmed_rows_are_recorded_once(spark, tmp_path, monkeypatch, small_batches, compact_every):
     monkeypatch.setattr(Batch, "is_small", small_batches)
 
     def job() -> BaselineCheck:
         baseline = frame(spark, ROWS, [(1, NAN), (1, 0.0), (None, 1.0), (9, 1.0)])
-        return BaselineCheck(spark, str(tmp_path / "job"), baseline, Rules(["k"], exclude=["load"]))
+        return BaselineCheck(spark, str(tmp_path / "job"), baseline, Rules(["k"], exclude=["load"]), compact_every)
 
     inbox = Inbox(spark, tmp_path / "in", f"{ROWS}, load int")
     inbox.land((1, NAN, 1), (1, 2.0, 1), (1, 2.0, 2), (2, None, 1))

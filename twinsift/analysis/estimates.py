@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.digests import digest_halves
-from twinsift.functions.names import array_of, exprs, literal, quoted
+from twinsift.functions.names import all_quoted, array_of, exprs, literal
 from twinsift.functions.pairs import left_value, right_value
 from twinsift.functions.scalars import is_finite
 from twinsift.functions.types import with_comparable_types
@@ -19,6 +19,13 @@ from twinsift.operators.pairing import unambiguous_changes
 
 WHOLE_TABLE = "all"
 
+# Every task leaves one sketch per group. They are merged in this many lanes first, so no task has to read them all.
+_MERGE_LANES = 256
+
+
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+
 
 def row_sketches(rows: DataFrame, period: Column, size_bits: int = 14) -> DataFrame:
     """A Theta ``sketch`` of the distinct rows per ``period``, a text that is never null, and one for 'all'.
@@ -28,8 +35,9 @@ def row_sketches(rows: DataFrame, period: Column, size_bits: int = 14) -> DataFr
     rows = with_comparable_types(rows)
     row_hash, _ = digest_halves(rows.schema, rows.columns)
     return (
-        rows.groupBy(period.alias("period"))
-        .agg(F.expr(f"theta_sketch_agg({row_hash}, {size_bits}) AS sketch"))
+        _in_lanes(rows.select(period.alias("period"), F.expr(row_hash).alias("row_hash")))
+        .groupBy("period", "lane")
+        .agg(F.expr(f"theta_sketch_agg(row_hash, {size_bits}) AS sketch"))
         .selectExpr(f"explode(array(period, '{WHOLE_TABLE}')) AS period", "sketch")
         .groupBy("period")
         .agg(F.expr(f"theta_union_agg(sketch, {size_bits}) AS sketch"))
@@ -82,11 +90,12 @@ def change_size_percentiles(
     """
     shares = array_of(f"{percentile / 100}D" for percentile in percentiles)
     by_percentile = f"arrays_zip({array_of(map(str, percentiles))}, sizes)"
+    changes = finite_value_pairs(unambiguous_changes(comparison.digested(keep=columns)), columns).where("old != new")
     return (
-        finite_value_pairs(unambiguous_changes(comparison.digested(keep=columns)), columns)
-        .where("old != new")
+        _in_lanes(changes.selectExpr("column_name", "abs(new - old) AS size"))
+        .repartition("column_name", "lane")
         .groupBy("column_name")
-        .agg(*exprs("count(*) AS change_count", f"percentile_approx(abs(new - old), {shares}, 2000) AS sizes"))
+        .agg(*exprs("count(*) AS change_count", f"percentile_approx(size, {shares}, 2000) AS sizes"))
         .selectExpr("*", f"inline({by_percentile}) AS (percentile, change_size)")
         .select("column_name", "percentile", "change_count", "change_size")
     )
@@ -99,13 +108,16 @@ def frequent_values(comparison: Comparison, columns: Sequence[str], share: float
     only these are shuffled. ``estimated_rows`` is off by less than a quarter of ``share`` times the rows.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    cells = ", ".join(f"{literal(name)}, {quoted(name)}" for name in columns)
-    nulls = "named_struct('item', NULL, 'count', count_if(value IS NULL))"
-    sketch = f"approx_top_k(value, {reported}, {tracked}) FILTER (WHERE value IS NOT NULL)"
+    values = comparison.rows.unpivot(F.expr(SIDE_NAME).alias("side"), all_quoted(columns), "column_name", "value")
+    sketch = f"approx_top_k_accumulate(value, {tracked}) FILTER (WHERE value IS NOT NULL) AS sketch"
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
+    null_value = "named_struct('item', NULL, 'count', sum(null_rows))"
     return (
-        comparison.rows.selectExpr(f"{SIDE_NAME} AS side", f"stack({len(columns)}, {cells}) AS (column_name, value)")
+        _in_lanes(values)
+        .groupBy("side", "column_name", "lane")
+        .agg(*exprs("count(*) AS rows", "count_if(value IS NULL) AS null_rows", sketch))
         .groupBy("side", "column_name")
-        .agg(*exprs("count(*) AS rows", f"concat({sketch}, array({nulls})) AS frequent"))
+        .agg(*exprs("sum(rows) AS rows", f"concat({top}, array({null_value})) AS frequent"))
         .selectExpr("side", "column_name", "rows", "inline(frequent) AS (key_value, estimated_rows)")
         .where(f"estimated_rows >= {0.75 * share}D * rows")
         .drop("rows")

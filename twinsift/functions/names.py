@@ -22,8 +22,8 @@ def all_quoted(names: Iterable[str]) -> list[str]:
 
 
 def literal(text: str) -> str:
-    """The SQL string literal for a text."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """The SQL string literal for a text. Braces are escaped too, or Spark would substitute ``${variables}``."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def all_filled(names: Iterable[str]) -> str:

@@ -21,6 +21,8 @@ def fit_conversions(comparison: Comparison, columns: Sequence[str]) -> DataFrame
     """
     pairs = unambiguous_pairs(comparison.digested(keep=columns))
     every_column = metadata_frame(pairs.sparkSession, [(name,) for name in columns], "column_name string")
+    # Spark's own function multiplies the two variances, which overflows long before the slopes do.
+    r_squared = "least(regr_slope(new, old) * regr_slope(old, new), 1D)"
     return (
         finite_value_pairs(pairs, columns)
         .unionByName(every_column, allowMissingColumns=True)
@@ -30,7 +32,7 @@ def fit_conversions(comparison: Comparison, columns: Sequence[str]) -> DataFrame
                 "count(old) AS pair_count",
                 "if(min(old) < max(old), regr_slope(new, old), NULL) AS slope",
                 "if(min(old) < max(old), regr_intercept(new, old), NULL) AS intercept",
-                "if(min(old) < max(old) AND min(new) < max(new), least(regr_r2(new, old), 1D), NULL) AS r_squared",
+                f"if(min(old) < max(old) AND min(new) < max(new), {r_squared}, NULL) AS r_squared",
             )
         )
     )

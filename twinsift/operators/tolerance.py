@@ -42,7 +42,7 @@ class Tolerance(Protocol):
 class AbsoluteTolerance:
     """Numbers agree if they differ by at most ``limit``."""
 
-    limit: Decimal
+    limit: Decimal | float
 
     def __post_init__(self) -> None:
         if not self.limit > 0:

@@ -10,6 +10,7 @@ from twinsift.functions.scalars import month_of
 from twinsift.operators.change_log import ChangeLog
 from twinsift.operators.comparison import Comparison
 from twinsift.operators.rules import Rules
+from twinsift.plans.parallel import in_parallel
 from twinsift.sources.datasets import Dataset
 from twinsift.sources.files import join_path
 from twinsift.sources.scratch import scratch_folder
@@ -44,7 +45,8 @@ def business_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def sides(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
     """A dataset as the old loader (left) and the new one (right) exported it."""
-    return table(spark, folder, f"{name}_left"), table(spark, folder, f"{name}_right")
+    opened = dict(in_parallel(spark, lambda side: (side, table(spark, folder, f"{name}_{side}")), ("left", "right")))
+    return opened["left"], opened["right"]
 
 
 def dataset(spark: SparkSession, folder: str, name: str) -> Dataset:

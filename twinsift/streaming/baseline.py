@@ -17,7 +17,7 @@ from twinsift.operators.validation import validate
 from twinsift.sources.files import join_path
 from twinsift.sources.frames import empty_frame
 from twinsift.sources.stored_table import StoredTable
-from twinsift.streaming.job import Batch, StreamingJob
+from twinsift.streaming.job import COMPACT_EVERY, Batch, StreamingJob
 
 _KEY_DIGEST = (working_name("key_digest_a"), working_name("key_digest_b"))
 
@@ -75,8 +75,10 @@ class BaselineCheck(StreamingJob):
     The stored findings themselves tell which rows were reported before, so the stream keeps no state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, baseline: DataFrame, rules: Rules) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, baseline: DataFrame, rules: Rules, compact_every: int = COMPACT_EVERY
+    ) -> None:
+        super().__init__(spark, folder, compact_every)
         self._baseline, self._rules = baseline, rules
         keys, values = rules.keys_and_values(baseline.columns)
         self._columns = all_quoted(keys + values)
@@ -92,7 +94,7 @@ class BaselineCheck(StreamingJob):
 
     def _apply(self, batch: Batch) -> None:
         fresh = self._index.unconfirmed(batch, accepted=self._findings.read().select(*DIGEST))
-        self._findings.append(fresh.select("finding", *self._columns, *DIGEST).distinct(), batch.version)
+        self._merge(self._findings, fresh.select("finding", *self._columns, *DIGEST).distinct(), batch)
 
     def result(self) -> DataFrame:
         """The ``finding``, 'mismatch' or 'unknown_key', and the values of every distinct unconfirmed row."""

@@ -39,8 +39,8 @@ class ChangeDiffs(StreamingJob):
         compact_every: int = COMPACT_EVERY,
         block_size: int = 1 << 18,
     ) -> None:
-        super().__init__(spark, folder)
-        self._log, self._compact_every, self._block_size = log, compact_every, block_size
+        super().__init__(spark, folder, compact_every)
+        self._log, self._block_size = log, block_size
         self._keys = all_quoted(log.keys)
         self._sequence, self._previous = all_quoted([log.sequence, f"previous_{log.sequence}"])
         self._versions = self._table("versions")
@@ -60,12 +60,12 @@ class ChangeDiffs(StreamingJob):
         return versions
 
     def _apply(self, batch: Batch) -> None:
-        self._versions.append(batch.rows, batch.version)
+        self._merge(self._versions, batch.rows, batch)
         earliest = batch.rows.groupBy(*DIGEST).agg(F.min(_NUMBER).alias(_SINCE))
         if batch.is_small:
             earliest = F.broadcast(earliest)
         touched = batch.cached(look_up(self._versions.read(), earliest, DIGEST, "inner"))
-        batch.merge_into(self._diffs, self._diffs_of(touched), self._current, self._compact_every)
+        self._merge(self._diffs, self._diffs_of(touched), batch, self._current)
 
     def _diffs_of(self, versions: DataFrame) -> DataFrame:
         """The diff of every version from ``_SINCE`` on; the marker is null if it changes nothing."""

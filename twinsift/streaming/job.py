@@ -20,6 +20,8 @@ COMPACT_EVERY = 32
 # A digest and one more value, with their share of a join's hash table.
 _BROADCAST_BYTES_PER_ROW = 128
 
+_Resolver = Callable[[DataFrame], DataFrame]
+
 
 def landed_files(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
@@ -49,15 +51,6 @@ class Batch:
         """Cache rows until the batch is done."""
         return _cached(rows, self.cleanup)
 
-    def merge_into(
-        self, table: StoredTable, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame], compact_every: int
-    ) -> None:
-        """Append updates to a table whose readers ``resolve`` it, and now and then store it resolved instead."""
-        if len(table.folders()) < compact_every:
-            table.append(updates, self.version)
-        else:
-            table.replace(resolve(table.read().unionByName(updates)), self.version)
-
 
 def _cached(rows: DataFrame, cleanup: ExitStack) -> DataFrame:
     cleanup.callback(rows.unpersist)
@@ -69,13 +62,16 @@ class StreamingJob(ABC):
 
     After a stop or crash, a new object on the same folder carries on. Spark may then deliver the last batch
     again; its writes carry the batch's version and are skipped where they had already succeeded.
+
+    A batch appends only its own effects to a table. Once a table has ``compact_every`` parts, it is rewritten as one.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY) -> None:
         self.spark = spark
         self.folder = folder
+        self.compact_every = compact_every
 
     def start(self, *streams: DataFrame, trigger: Mapping | None = None) -> StreamingQuery:
         """Start in the background. ``trigger`` holds arguments for ``DataStreamWriter.trigger``."""
@@ -102,6 +98,15 @@ class StreamingJob(ABC):
     def _table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, join_path(self.folder, name))
 
+    def _merge(
+        self, table: StoredTable, updates: DataFrame, batch: Batch, resolve: _Resolver = lambda rows: rows
+    ) -> None:
+        """Add a batch's updates to a table. ``resolve`` is how its readers drop the rows that later ones supersede."""
+        if len(table.folders()) < self.compact_every:
+            table.append(updates, batch.version)
+        else:
+            table.replace(resolve(table.read().unionByName(updates)), batch.version)
+
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         with ExitStack() as cleanup:
             # Counting also makes stateful operators save their state when all writes turn out to be skipped.

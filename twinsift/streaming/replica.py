@@ -18,14 +18,14 @@ class Replica(StreamingJob):
 
     Per key, the change with the greatest number decides, whenever it arrives; deletes are kept as tombstones so
     that a late, older upsert cannot revive a key. A batch writes only its own latest changes, which readers
-    resolve against the rest, and every ``compact_every`` batches the table is rewritten in resolved form.
+    resolve against the rest, and compaction stores the table in resolved form.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, snapshot: DataFrame, log: ChangeLog, compact_every: int = COMPACT_EVERY
     ) -> None:
-        super().__init__(spark, folder)
-        self._snapshot, self._log, self._compact_every = snapshot, log, compact_every
+        super().__init__(spark, folder, compact_every)
+        self._snapshot, self._log = snapshot, log
         self._target = self._table("target")
         self._quarantine = self._table("quarantine")
 
@@ -39,8 +39,8 @@ class Replica(StreamingJob):
         return changes
 
     def _apply(self, batch: Batch) -> None:
-        self._quarantine.append(batch.rows.where(f"NOT {self._log.is_valid}"), batch.version)
-        batch.merge_into(self._target, self._log.latest(batch.rows), self._resolved, self._compact_every)
+        self._merge(self._quarantine, batch.rows.where(f"NOT {self._log.is_valid}"), batch)
+        self._merge(self._target, self._log.latest(batch.rows), batch, self._resolved)
 
     def _resolved(self, stored: DataFrame) -> DataFrame:
         """Each changed key's latest change, and the snapshot's own rows, which have no number, for all others."""

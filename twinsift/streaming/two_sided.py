@@ -19,14 +19,14 @@ class LiveDiff(StreamingJob):
 
     A row is closed for good once both sides have delivered it. No row is too late, so Spark's state holds the
     key and digest of every distinct row, spread evenly by digest. A batch stores only the rows that it opened or
-    closed, and every ``compact_every`` batches the table is rewritten without the closed ones.
+    closed, and compaction drops the closed ones.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules, compact_every: int = COMPACT_EVERY) -> None:
-        super().__init__(spark, folder)
-        self._rules, self._compact_every = rules, compact_every
+        super().__init__(spark, folder, compact_every)
+        self._rules = rules
         self._open_rows = self._table("open_rows")
 
     def _prepare(self, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ class LiveDiff(StreamingJob):
         return arrivals
 
     def _apply(self, batch: Batch) -> None:
-        batch.merge_into(self._open_rows, batch.rows, _still_open, self._compact_every)
+        self._merge(self._open_rows, batch.rows, batch, _still_open)
 
     def result(self) -> DataFrame:
         """Per key with open rows: its marker, and their numbers ``left_open`` and ``right_open``."""
