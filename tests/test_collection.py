@@ -131,6 +131,14 @@ def test_datasets_in_one_batch_stay_apart_whatever_their_names(spark, tmp_path,
     assert [[row["k"] for row in sample(tmp_path, name)] for name in names[1:]] == [[1], [1, 2], [1, 2]]
 
 
+def test_sides_of_the_same_size_may_match_or_differ(spark, tmp_path):
+    for name, right in {"identical": [2, 1, 1], "other_repeats": [1, 2, 2], "other_rows": [3, 3, 2]}.items():
+        put(tmp_path / "left" / name, k=[1, 1, 2])
+        put(tmp_path / "right" / name, k=right)
+    summary = compare_folders(spark, run_in(tmp_path))
+    assert_rows(summary.select("dataset", "diff_count"), [("identical", 0), ("other_repeats", 0), ("other_rows", 2)])
+
+
 def test_partition_columns_take_part_in_the_comparison(spark, tmp_path):
     for name, day in (("moved", 2), ("stayed", 1)):
         put(tmp_path / "left" / name / "day=1", k=[1])

@@ -109,6 +109,12 @@ def test_rows_are_linked_despite_typing_errors_and_frequent_values(spark, held_o
     assert links[1000][1:] == links[1001][1:] == (None, None)
 
 
+def test_a_link_needs_one_value_that_is_equal_as_written(spark, held_out):
+    left, right = [(5, "ab", None), (10, "cd", "ef")], [(1, "AB", None), (2, "CD", "ef")]
+    links = link_by_content(compared(spark, "k int, x string, y string", left, right), ["x", "y"], held_out)
+    assert_rows(links.drop("score"), [(5, None), (10, 2)])
+
+
 def test_planted_rewrites_come_back_as_rules(spark):
     dice = random.Random(3)
 

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, compared, data_folder, final_plan, frame
+from tests.support import NAN, assert_rows, compared, data_folder, final_plan, frame
 from twinsift import Comparison, Rules, diff, diff_rows
 from twinsift.analysis.columns import change_counts
 from twinsift.analysis.patterns import common_patterns
 from twinsift.operators import joins
+from twinsift.operators.checksums import unequal_groups
 from twinsift.operators.crowding import ROWS_PER_KEY_SETTING, probed
 from twinsift.operators.first_differences import first_differences
 from twinsift.operators.key_counts import diff_counts
@@ -115,6 +116,13 @@ def test_long_values_count_towards_the_size_of_a_broadcast(spark):
     assert 2000 < rows.selectExpr(joins.total_bytes(rows.schema)).first()[0] < 2200
 
 
+def test_checksums_clear_exactly_the_identical_groups(spark):
+    left = [("same", NAN), ("same", 0.0), ("same", None), ("twice", 1.0), ("twice", 1.0), (None, 1.0), ("lost", 1.0)]
+    right = [("same", None), ("same", -0.0), ("same", NAN), ("twice", 2.0), ("twice", 2.0), (None, None)]
+    unequal = unequal_groups(compared(spark, "part string, v double", left, right), ["part"])
+    assert_rows(unequal, [("twice",), (None,), ("lost",)])
+
+
 def test_forty_billion_pairs_are_counted_and_sampled_without_being_formed(spark):
     comparison, pairs = one_hot_key(spark, 200_000), 200_000**2
     assert_rows(diff_counts(comparison), [("C", pairs)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -19,6 +20,9 @@ from twinsift.operators.joins import look_up
 from twinsift.operators.pairing import unambiguous_changes
 from twinsift.sources.scratch import checkpointed
 
+# Each task sends histograms for every node of the forest, which is not worth it for fewer rows.
+_MIN_ROWS_PER_TASK = 10_000
+
 
 def triage_changes(comparison: Comparison, labels: DataFrame, held_out: Column) -> DataFrame:
     """Give every unambiguous change a ``score``: the chance that it is a defect, judged by its two rows.
@@ -56,9 +60,9 @@ def separate_sides(comparison: Comparison, held_out: Column) -> DataFrame:
     return _forest_scores(examples.where("held_out"), training, comparison.keys).select("side", *keys, "score")
 
 
-def has_both_labels(training: DataFrame) -> bool:
-    """Whether there is anything to learn from the column ``label``."""
-    return bool(training.selectExpr("min(label) < max(label)").first()[0])
+def usable_examples(training: DataFrame) -> int:
+    """The number of training rows, or 0 if their ``label`` never varies and there is nothing to learn."""
+    return training.selectExpr("if(min(label) < max(label), count(*), 0)").first()[0]
 
 
 def _forest_scores(examples: DataFrame, training: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,11 +70,16 @@ def _forest_scores(examples: DataFrame, training: DataFrame, keys: Sequence[str]
 
     A regression forest on 0/1 labels splits as a classifying one does, and predicts that chance directly.
     """
-    if not has_both_labels(training):
+    size = usable_examples(training)
+    if not size:
         return examples.withColumn("score", F.lit(0.5))
     as_vector = {"features": array_to_vector("features")}
     # Bagging draws by position, so a fixed layout makes the model depend on the training rows only.
-    laid_out = spread_out(training, keys).sortWithinPartitions(*all_quoted(keys), "label", "features")
-    laid_out = checkpointed(laid_out.withColumns(as_vector).select("label", "features"))
+    laid_out = checkpointed(
+        spread_out(training, keys, max_tasks=math.ceil(size / _MIN_ROWS_PER_TASK))
+        .sortWithinPartitions(*all_quoted(keys), "label", "features")
+        .select("label", "features")
+        .withColumns(as_vector)
+    )
     forest = RandomForestRegressor(numTrees=32, maxDepth=7, minInstancesPerNode=3, seed=0, predictionCol="score")
     return forest.fit(laid_out).transform(examples.withColumns(as_vector))

@@ -11,7 +11,7 @@ from twinsift.functions.names import all_quoted, array_of, exprs, packed, quoted
 from twinsift.functions.pairs import LEFT_ROW, RIGHT_ROW, left_value, right_value
 from twinsift.functions.text import folded
 from twinsift.functions.types import is_text
-from twinsift.learning.classifiers import has_both_labels
+from twinsift.learning.classifiers import usable_examples
 from twinsift.operators.comparison import IS_LEFT, Comparison
 from twinsift.operators.joins import look_up
 from twinsift.sources.scratch import checkpointed
@@ -27,19 +27,22 @@ def link_by_content(comparison: Comparison, columns: list[str], held_out: Column
     """For each ``left_id`` not used for learning, the most convincing ``right_id`` and its ``score``, or nulls.
 
     Only ids with a single distinct row on their side take part. Those on both sides that are not ``held_out``
-    teach a logistic model how much agreement in each of the ``columns`` is worth; ids play no other role.
+    teach a logistic model how much agreement in each of the ``columns`` is worth; ids play no other role. Case
+    and spacing are ignored, but linked rows have at least one value in common exactly as written.
     """
     if not 1 <= len(columns) <= _MAX_COLUMNS:
         raise ValueError(f"Link by 1 to {_MAX_COLUMNS} columns")
     records = checkpointed(_records(comparison, columns, held_out))
-    lefts = records.where(IS_LEFT).selectExpr("id AS left_id", f"row AS {LEFT_ROW}", "teaches")
-    rights = records.where(f"NOT {IS_LEFT}").selectExpr("id AS right_id", f"row AS {RIGHT_ROW}")
+    lefts = records.where(IS_LEFT).selectExpr("id AS left_id", f"row AS {LEFT_ROW}", "exact AS left_exact", "teaches")
+    rights = records.where(f"NOT {IS_LEFT}").selectExpr("id AS right_id", f"row AS {RIGHT_ROW}", "exact AS right_exact")
 
-    pairs = look_up(look_up(_candidates(records, columns), rights, ["right_id"]), lefts, ["left_id"])
     features = array_of(_agreement(name, is_text(comparison.type_of(name))) for name in columns)
     pairs = checkpointed(
-        pairs.selectExpr("left_id", "right_id", "teaches", f"{features} AS features", f"xxhash64({RIGHT_ROW}) AS lot")
+        look_up(look_up(_candidates(records, columns), rights, ["right_id"]), lefts, ["left_id"])
+        .where("arrays_overlap(left_exact, right_exact)")
+        .selectExpr("left_id", "right_id", "teaches", f"{features} AS features", f"xxhash64({RIGHT_ROW}) AS lot")
     )
+    # Among equally good candidates the lot, a hash of the content, decides, so that the ids give nothing away.
     links = (
         pairs.where("NOT teaches")
         .withColumn("score", _fitted_score(pairs.where("teaches"), len(columns)))
@@ -57,7 +60,7 @@ def _fitted_score(pairs: DataFrame, feature_count: int) -> Column:
     """
     training = checkpointed(pairs.groupBy("features", F.expr("int(left_id = right_id) AS label")).count())
     weights, intercept = [1.0] * feature_count, 0.0
-    if has_both_labels(training):
+    if usable_examples(training):
         regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=20, tol=1e-4)
         model = regression.fit(training.withColumn("features", array_to_vector("features")))
         weights, intercept = model.coefficients.toArray().tolist(), model.intercept
@@ -66,7 +69,10 @@ def _fitted_score(pairs: DataFrame, feature_count: int) -> Column:
 
 
 def _records(comparison: Comparison, columns: list[str], held_out: Column) -> DataFrame:
-    """Per side and id with one distinct row: that ``row``, its text folded, and whether the id ``teaches``."""
+    """Per side and id with one distinct row: that ``row``, its text folded, and whether the id ``teaches``.
+
+    ``exact`` holds the hashes of the values before folding.
+    """
     [key] = all_quoted(comparison.keys)
     narrow = comparison.without_null_keys().digested(keep=columns)
     sole_rows = []
@@ -84,10 +90,17 @@ def _records(comparison: Comparison, columns: list[str], held_out: Column) -> Da
         .withColumn("teaches", F.expr(f"{LEFT_ROW} IS NOT NULL AND {RIGHT_ROW} IS NOT NULL") & ~held_out)
         .selectExpr(f"{key} AS id", "teaches", f"stack(2, true, {LEFT_ROW}, false, {RIGHT_ROW}) AS ({IS_LEFT}, row)")
         .where("row IS NOT NULL")
-        .withColumn("row", F.struct(*map(content, columns)))
+        .withColumns({"exact": F.expr(_value_hashes(columns)), "row": F.struct(*map(content, columns))})
     )
 
 
+def _value_hashes(columns: list[str]) -> str:
+    """SQL for one hash per filled field of ``row``; equal values of different fields get different hashes."""
+    fields = (f"row.{name}" for name in all_quoted(columns))
+    hashes = (f"if({field} IS NULL, NULL, xxhash64({number}, {field}))" for number, field in enumerate(fields))
+    return f"array_compact({array_of(hashes)})"
+
+
 def _candidates(records: DataFrame, columns: list[str]) -> DataFrame:
     """The pairs of ids worth scoring, a bounded number per row, without giving up on frequent values.
 
@@ -95,9 +108,7 @@ def _candidates(records: DataFrame, columns: list[str]) -> DataFrame:
     every combination of those, and one right row stands for each combination, since all that have it agree
     with the left row in those same columns. So for any right row, some candidate agrees at least as widely.
     """
-    fields = (f"row.{name}" for name in all_quoted(columns))
-    values = array_of(f"if({field} IS NULL, NULL, xxhash64({number}, {field}))" for number, field in enumerate(fields))
-    cells = records.selectExpr("id", IS_LEFT, "xxhash64(row) AS lot", f"explode(array_compact({values})) AS value")
+    cells = records.selectExpr("id", IS_LEFT, "xxhash64(row) AS lot", f"explode({_value_hashes(columns)}) AS value")
     common = cells.groupBy("value").agg(F.count("*").alias("holders")).where(f"holders > {_RARE_ROWS}")
     combinations = """transform(
         sequence(1, shiftleft(1, size(common)) - 1, 1),

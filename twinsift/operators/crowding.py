@@ -75,7 +75,7 @@ def split_crowded(comparison: Comparison) -> tuple[Comparison, Comparison | None
     )
 
 
-def spread_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def spread_out(rows: DataFrame, by: Sequence[str], max_tasks: int | None = None) -> DataFrame:
     """Partition rows that are about to multiply. A fixed count keeps Spark from merging them while still small."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *all_quoted(by))
+    return rows.repartition(min(tasks, max_tasks or tasks), *all_quoted(by))

@@ -47,7 +47,7 @@ def first_differences(
     leading = with_running_totals(leading, per, [RANK], {_ROWS_SO_FAR: DIFF_ROWS}, small_groups=True)
     needed = leading.where(f"{_ROWS_SO_FAR} - {DIFF_ROWS} < {count}").select(all_quoted(keys))
 
-    # At most ``count`` keys per sample are broadcast, and once trimmed they have under four times as many rows.
+    # At most ``count`` keys per sample are broadcast, and once trimmed they have at most four times as many rows.
     fetched = comparison.with_rows(look_up(comparison.rows, F.broadcast(needed), keys, "inner"))
     remaining = cancel_equal_rows(fetched)
     if values:

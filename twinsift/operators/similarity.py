@@ -2,25 +2,31 @@
 
 A left text is cut into one piece more than edits are allowed, so one piece survives intact in any close right
 text, near its old place (Li et al., "Pass-Join", 2011). Texts that share a piece form a block, and only the texts of
-a block are measured against each other. A block that is crowded, as by a prefix that all names have, is not
-paired: the shared piece is taken out of its texts, and what remains of them is cut in the same way. Removing a
-surviving piece keeps close texts close, so no match is lost at any depth.
+a block are measured against each other.
+
+A block that is crowded, as by a prefix that many names have, is not paired. The shared piece is taken out of its
+texts and the rest is cut again, this time where the texts vary. Removing a surviving piece keeps close texts close,
+so no match is lost at any depth.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from twinsift.functions.names import all_filled, all_quoted, array_of, working_name
 from twinsift.functions.pairs import HAS_BOTH_ROWS, left_value, right_value
 from twinsift.operators.comparison import IS_LEFT, Comparison
 from twinsift.operators.crowding import LEFT_SIZE, RIGHT_SIZE, split_crowded
+from twinsift.operators.joins import look_up
 from twinsift.operators.pairing import pair_in_tiles, pair_rows
 from twinsift.sources.frames import union_all
 from twinsift.sources.scratch import written
 
+# ``_REST`` is what has not been taken out of ``_TEXT``; all left texts of a block have ``_LEFT_LENGTH`` of it.
 _BLOCK, _TEXT, _REST, _LEFT_LENGTH = map(working_name, ("block", "text", "rest", "left_length"))
-_PIECE, _START, _SIZE = map(working_name, ("piece", "start", "size"))
+_EDGES, _PIECE, _START, _SIZE = map(working_name, ("edges", "piece", "start", "size"))
+_PLACE, _LETTER, _USES, _VARIETY, _SHARE = map(working_name, ("place", "letter", "uses", "variety", "share"))
 
 
 def close_texts(comparison: Comparison, max_edits: int) -> DataFrame:
@@ -28,41 +34,73 @@ def close_texts(comparison: Comparison, max_edits: int) -> DataFrame:
 
     Returns the keys, ``left_text``, ``right_text`` and their ``distance``, once each. Nulls match nothing.
     """
-    [text], keys = all_quoted(comparison.values), all_quoted(comparison.keys)
-    # A right text tries every length that a close left text can have.
-    reach = f"if({IS_LEFT}, 0, {max_edits})"
-    rows = comparison.rows.where(all_filled(comparison.columns)).selectExpr(
-        *keys,
-        IS_LEFT,
-        f"{text} AS {_TEXT}",
-        f"{text} AS {_REST}",
-        f"0L AS {_BLOCK}",
-        f"explode(sequence(greatest(length({text}) - {reach}, 0), length({text}) + {reach})) AS {_LEFT_LENGTH}",
-    )
-    candidates = []
+    keys, block = all_quoted(comparison.keys), (*comparison.keys, _BLOCK, _LEFT_LENGTH)
+    rows, candidates = _whole_texts(comparison, max_edits), []
     while True:
-        pieces = _cut(rows, keys, max_edits)
-        ordinary, crowded = split_crowded(Comparison(pieces, (*comparison.keys, _BLOCK), (_TEXT,)))
+        ordinary, crowded = split_crowded(Comparison(_cut(rows, keys, max_edits), block, (_TEXT,)))
         candidates.append(pair_rows(ordinary).where(HAS_BOTH_ROWS))
         if crowded is None:
             break
-        # Cutting a text to the end can make nearly as many rows as its length squared, and gains nothing once all
-        # that is left of it may be edited.
+        # Cutting a text to the end can make as many rows as its length squared, and gains nothing once all that
+        # is left of it may be edited.
         pairs_per_row = f"double({LEFT_SIZE}) * {RIGHT_SIZE} / ({LEFT_SIZE} + {RIGHT_SIZE})"
         worth_cutting = f"({pairs_per_row} > pow({_LEFT_LENGTH}, 2) AND {_LEFT_LENGTH} > {max_edits})"
         candidates.append(pair_in_tiles(crowded.where(f"NOT {worth_cutting}")))
         rows = written(crowded.rows.where(worth_cutting))
+        rows = look_up(rows, _balanced_edges(rows, all_quoted(block), max_edits + 1), block)
+
+    return (
+        union_all(candidates)
+        .selectExpr(*keys, f"{left_value(_TEXT)} AS left_text", f"{right_value(_TEXT)} AS right_text")
+        .withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
+        .where("distance >= 0")
+        .distinct()
+    )
+
 
-    texts = union_all(candidates).selectExpr(
-        *keys, f"{left_value(_TEXT)} AS left_text", f"{right_value(_TEXT)} AS right_text"
+def _whole_texts(comparison: Comparison, max_edits: int) -> DataFrame:
+    """The texts with the ``_EDGES`` of equal pieces; a right text once for every length of a close left one."""
+    [text], pieces = all_quoted(comparison.values), max_edits + 1
+    reach = f"if({IS_LEFT}, 0, {max_edits})"
+    edges = array_of(f"int({_LEFT_LENGTH} * {edge}L div {pieces})" for edge in range(pieces + 1))
+    rows = comparison.rows.where(all_filled(comparison.columns)).selectExpr(
+        *all_quoted(comparison.keys),
+        IS_LEFT,
+        f"{text} AS {_TEXT}",
+        f"{text} AS {_REST}",
+        f"0L AS {_BLOCK}",
+        f"explode(sequence(greatest(length({text}) - {reach}, 0), length({text}) + {reach})) AS {_LEFT_LENGTH}",
+    )
+    return rows.withColumn(_EDGES, F.expr(edges))
+
+
+def _balanced_edges(rows: DataFrame, block: list[str], pieces: int) -> DataFrame:
+    """Per block, the ``_EDGES`` of pieces, none empty, over which its left texts vary about equally.
+
+    The variety of a place is how unlikely two texts are to have the same letter there, as a logarithm.
+    """
+    whole_block = Window.partitionBy(block)
+    up_to_middle = F.sum(_VARIETY).over(whole_block.orderBy(_PLACE)) - F.col(_VARIETY) / 2
+    edges = ["0"]
+    for piece in range(1, pieces):
+        balanced = f"int(count_if({_SHARE} < {piece / pieces}))"
+        edges.append(f"least(greatest({balanced}, {edges[-1]} + 1), {_LEFT_LENGTH} - {pieces - piece})")
+    return (
+        rows.where(IS_LEFT)
+        .selectExpr(*block, f"posexplode(split({_REST}, '')) AS ({_PLACE}, {_LETTER})")
+        .groupBy(*block, _PLACE, _LETTER)
+        .agg(F.count("*").alias(_USES))
+        .groupBy(*block, _PLACE)
+        .agg(F.expr(f"ln(pow(sum({_USES}), 2) / sum(pow({_USES}, 2))) AS {_VARIETY}"))
+        .withColumn(_SHARE, F.try_divide(up_to_middle, F.sum(_VARIETY).over(whole_block)))
+        .groupBy(block)
+        .agg(F.expr(f"{array_of([*edges, _LEFT_LENGTH])} AS {_EDGES}"))
     )
-    measured = texts.selectExpr("*", f"levenshtein(left_text, right_text, {max_edits}) AS distance")
-    return measured.where("distance >= 0").distinct()
 
 
 def _cut(rows: DataFrame, keys: list[str], max_edits: int) -> DataFrame:
     """Each left text once per piece, and each right text once per stretch that could be one, without that part."""
-    start, end = (f"int({_LEFT_LENGTH} * (cut.piece + {edge}L) div {max_edits + 1})" for edge in (0, 1))
+    start, end = f"{_EDGES}[cut.piece]", f"{_EDGES}[cut.piece + 1]"
     fits = f"cut.growth = length({_REST}) - {_LEFT_LENGTH} AND (cut.shift = 0 OR NOT {IS_LEFT})"
     places = f"""transform(
         filter({_possible_shifts(max_edits)}, cut -> {fits}),

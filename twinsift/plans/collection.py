@@ -181,7 +181,7 @@ def list_datasets(
     def describe(datasets: list[Dataset]) -> list[tuple]:
         batch = DatasetBatch(datasets)
         presence = batch.missing or "BOTH_PRESENT"
-        return [(dataset.name, presence, sizes.left, sizes.right) for dataset, sizes in zip(datasets, batch.sizes())]
+        return [(dataset.name, presence, sizes.left, sizes.right) for dataset, sizes in zip(datasets, batch.sizes)]
 
     rows = chain.from_iterable(in_parallel(spark, describe, alike_batches(opened, BATCH_SIZE)))
     return metadata_frame(spark, sorted(rows), "dataset string, presence string, left_count long, right_count long")

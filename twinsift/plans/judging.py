@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.operators.checksums import unequal_groups
 from twinsift.operators.comparison import Comparison
 from twinsift.operators.first_differences import first_differences
 from twinsift.operators.key_counts import DIFF_ROWS, differing_keys
@@ -26,18 +27,18 @@ _log = logging.getLogger(__name__)
 
 
 class Sizes(NamedTuple):
-    """The rows of a dataset's sides and of its diff; ``None`` for what is missing or was not compared."""
+    """The rows of a dataset's sides, repeats included; ``None`` for a missing side."""
 
     left: int | None
     right: int | None
-    diff: int | None
 
 
 class DatasetBatch:
     """One dataset, or one of the ``alike_batches``, compared with the dataset's position as an extra key.
 
     A thousand daily folders thus cost a few large jobs instead of thousands of small ones. No diff is ever
-    listed: verdicts come from counts per key, and samples from the rows of the first few keys.
+    listed: identical sides are cleared by checksums, other verdicts come from counts per key, and samples from
+    the rows of the first few keys.
     """
 
     def __init__(self, datasets: Sequence[Dataset], rules: Rules = Rules()) -> None:
@@ -62,41 +63,53 @@ class DatasetBatch:
         return Comparison.of_columns(self._left, self._right, [DATASET_NO, *keys], values)
 
     @cached_property
-    def _differing(self) -> DataFrame:
-        return checkpointed(differing_keys(self._comparison))
-
-    def sizes(self, *, compare: bool = False) -> list[Sizes]:
-        """The sizes of each dataset, in order, from one job."""
-        parts = [(self._left, "1L"), (self._right, "1L"), (self._differing if compare else None, DIFF_ROWS)]
-        terms = [
-            rows.selectExpr(DATASET_NO, f"{part} AS part", f"{term} AS term")
-            for part, (rows, term) in enumerate(parts)
-            if rows is not None
-        ]
-        sums = union_all(terms).groupBy(DATASET_NO, "part").agg(F.sum("term")).collect() if terms else []
-        totals = {(number, part): total for number, part, total in sums}
+    def sizes(self) -> list[Sizes]:
+        """The sizes of each dataset, in order, from one job that reads no column."""
+        sides = list(enumerate([self._left, self._right]))
+        present = [rows.selectExpr(DATASET_NO, f"{side} AS side") for side, rows in sides if rows is not None]
+        counted = union_all(present).groupBy(DATASET_NO, "side").count().collect() if present else []
+        counts = {(number, side): count for number, side, count in counted}
         return [
-            Sizes(*(None if rows is None else totals.get((number, part), 0) for part, (rows, _) in enumerate(parts)))
+            Sizes(*(None if rows is None else counts.get((number, side), 0) for side, rows in sides))
             for number in range(len(self.datasets))
         ]
 
+    def _only(self, numbers: set[int]) -> Comparison:
+        """The comparison of some datasets. The files of the others are not opened."""
+        if len(numbers) == len(self.datasets):
+            return self._comparison
+        return self._comparison.where(F.col(DATASET_NO).isin(sorted(numbers)))
+
+    @cached_property
+    def _differing(self) -> DataFrame:
+        """The differing keys. Checksums cost a scan, so they are tried only on sides of the same size."""
+        identical = {number for number, sizes in enumerate(self.sizes) if sizes.left == sizes.right}
+        if identical:
+            identical -= {number for [number] in unequal_groups(self._only(identical), [DATASET_NO]).collect()}
+        return checkpointed(differing_keys(self._only(set(range(len(self.datasets))) - identical)))
+
     def verdicts(self) -> list[Verdict]:
         """One verdict per dataset, in order. Raises if any of them cannot be read or compared."""
-        all_sizes = self.sizes(compare=not (self.missing or self._problem))
-        return [self._verdict(dataset, sizes) for dataset, sizes in zip(self.datasets, all_sizes)]
+        return [self._verdict(number) for number in range(len(self.datasets))]
+
+    @cached_property
+    def _diff_counts(self) -> dict[int, int]:
+        return dict(self._differing.groupBy(DATASET_NO).agg(F.expr(f"sum({DIFF_ROWS})")).collect())
 
-    def _verdict(self, dataset: Dataset, sizes: Sizes) -> Verdict:
+    def _verdict(self, number: int) -> Verdict:
+        dataset, sizes = self.datasets[number], self.sizes[number]
         if self.missing:
             return Verdict(dataset.name, self.missing, *sizes)
         if self._problem:
-            columns = dataset.left.columns, dataset.right.columns
-            return Verdict(dataset.name, Status.SCHEMA_MISMATCH, *sizes, *columns, self._problem.message)
-        return Verdict(dataset.name, Status.DIFFERENT if sizes.diff else Status.MATCH, *sizes)
+            columns = {"left_columns": dataset.left.columns, "right_columns": dataset.right.columns}
+            return Verdict(dataset.name, Status.SCHEMA_MISMATCH, *sizes, **columns, message=self._problem.message)
+        diff_count = self._diff_counts.get(number, 0)
+        return Verdict(dataset.name, Status.DIFFERENT if diff_count else Status.MATCH, *sizes, diff_count)
 
     def samples(self, count: int) -> DataFrame:
         """The first ``count`` diff rows of each dataset, whose position is in the column ``DATASET_NO``."""
-        labels = self.rules.labels
-        return first_differences(self._comparison, count, labels, per=[DATASET_NO], differing=self._differing)
+        different = self._only(set(self._diff_counts))
+        return first_differences(different, count, self.rules.labels, per=[DATASET_NO], differing=self._differing)
 
 
 @dataclass(frozen=True)
