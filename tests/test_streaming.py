@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -123,6 +124,22 @@ def test_late_and_repeated_changes_count_once_in_their_own_hour(spark, tmp_path,
     assert_rows(job().result(), [(early, 1, 1, 0, 0.5), (late, 0, 0, 1, None)])
 
 
+def test_a_crash_between_a_batchs_two_writes_counts_nothing_twice(spark, tmp_path):
+    def job() -> MismatchMonitor:
+        return MismatchMonitor(spark, str(tmp_path / "job"), frame(spark, ROWS, [(1, 1.0)]), LOG, "at")
+
+    change = (1, "upsert", 1, 2.0, datetime(2025, 1, 1))
+    inbox = Inbox(spark, tmp_path / "in", f"{CHANGES}, at timestamp_ntz")
+    inbox.land(change, change)
+    interrupted = job()
+    interrupted._merge = Mock(side_effect=OSError("simulated crash"))
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        interrupted.catch_up(inbox.stream)
+    inbox.land(change)
+    job().catch_up(inbox.stream)
+    assert_rows(job().result(), [(change[-1], 0, 1, 0, 1.0)])
+
+
 def version_diffs(changes: list[tuple]) -> list[tuple]:
     diffs, latest = [], {}
     for number, operation, key, value in sorted(set(changes)):

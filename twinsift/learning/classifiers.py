@@ -76,7 +76,7 @@ def _forest_scores(examples: DataFrame, training: DataFrame, keys: Sequence[str]
     as_vector = {"features": array_to_vector("features")}
     # Bagging draws by position, so a fixed layout makes the model depend on the training rows only.
     laid_out = checkpointed(
-        spread_out(training, keys, max_tasks=math.ceil(size / _MIN_ROWS_PER_TASK))
+        spread_out(training, [*keys, "features"], max_tasks=math.ceil(size / _MIN_ROWS_PER_TASK))
         .sortWithinPartitions(*all_quoted(keys), "label", "features")
         .select("label", "features")
         .withColumns(as_vector)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.names import all_filled, all_quoted, literal, packed, quoted, working_name
-from twinsift.operators.joins import look_up
+from twinsift.operators.joins import broadcast_if_small, look_up
 
 _LATEST = working_name("latest")
 
@@ -59,8 +59,14 @@ class ChangeLog:
         newest = F.expr(f"max_by({entry}, {quoted(self.sequence)}) AS {_LATEST}")
         return self.valid(changes).groupBy(keys).agg(newest).select(*keys, f"{_LATEST}.*")
 
-    def applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """The table after the changes: each key's latest entry replaces or removes all its rows."""
-        latest, columns = self.latest(changes), all_quoted(self.columns)
-        untouched = look_up(rows.select(columns), latest.select(all_quoted(self.keys)), self.keys, "left_anti")
-        return untouched.unionByName(latest.where(self.is_upsert).select(columns))
+    def applied(self, rows: DataFrame, changes: DataFrame, *, with_sequence: bool = False) -> DataFrame:
+        """The table after some stored changes: each key's latest entry replaces or removes all its rows.
+
+        ``with_sequence`` adds the number of the change that wrote each row, or null. The table is not shuffled
+        if the changed keys are few enough to broadcast.
+        """
+        changed_keys = broadcast_if_small(self.valid(changes).select(all_quoted(self.keys)).distinct())
+        untouched = look_up(rows.select(all_quoted(self.columns)), changed_keys, self.keys, "left_anti")
+        upserted = self.latest(changes).where(self.is_upsert).drop(self.operation)
+        current = untouched.unionByName(upserted, allowMissingColumns=True)
+        return current if with_sequence else current.drop(self.sequence)

@@ -47,7 +47,7 @@ def close_texts(comparison: Comparison, max_edits: int) -> DataFrame:
         worth_cutting = f"({pairs_per_row} > pow({_LEFT_LENGTH}, 2) AND {_LEFT_LENGTH} > {max_edits})"
         candidates.append(pair_in_tiles(crowded.where(f"NOT {worth_cutting}")))
         rows = written(crowded.rows.where(worth_cutting))
-        rows = look_up(rows, _balanced_edges(rows, all_quoted(block), max_edits + 1), block)
+        rows = look_up(rows, written(_balanced_edges(rows, all_quoted(block), max_edits + 1)), block)
 
     return (
         union_all(candidates)

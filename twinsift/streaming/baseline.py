@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from twinsift.sources.stored_table import StoredTable
 from twinsift.streaming.job import COMPACT_EVERY, Batch, StreamingJob
 
 _KEY_DIGEST = (working_name("key_digest_a"), working_name("key_digest_b"))
+_NUMBER = working_name("number")
 
 
 class BaselineIndex:
@@ -61,12 +63,15 @@ class BaselineIndex:
         return rows.withColumn("finding", F.coalesce("finding", F.lit("unknown_key"))).drop(*_KEY_DIGEST)
 
 
-def _relevant(digests: DataFrame, batch: Batch) -> DataFrame:
-    """For a small batch, the distinct digests that begin like one of its own, marked for broadcast; else all."""
+def _relevant(stored: DataFrame, batch: Batch) -> DataFrame:
+    """For a small batch, the stored rows that it can meet, marked for broadcast; for a large one, all of them.
+
+    The first column decides. Its values do not repeat, so no more rows are left than the batch has.
+    """
     if not batch.is_small:
-        return digests
-    first_half = digests.columns[0]
-    return F.broadcast(digests.join(F.broadcast(batch.rows.select(first_half)), first_half, "left_semi"))
+        return stored
+    column = stored.columns[0]
+    return F.broadcast(stored.join(F.broadcast(batch.rows.select(column)), column, "left_semi"))
 
 
 class BaselineCheck(StreamingJob):
@@ -104,8 +109,8 @@ class BaselineCheck(StreamingJob):
 class MismatchMonitor(StreamingJob):
     """Counts, per time window, how the upserts of a change log compare with the baseline. Takes one stream.
 
-    Late changes count in their own window, however late, so there is no watermark; the state is one number per
-    upsert, to recognize repeated deliveries.
+    Late changes count in their own window, however late, so no watermark could ever clear the stream's state.
+    The stream therefore keeps none, and a stored table of change numbers tells the repeated deliveries.
     """
 
     _COUNTS = ("matching", "mismatching", "unknown_keys")
@@ -117,6 +122,7 @@ class MismatchMonitor(StreamingJob):
         self._log, self._moment, self._window = log, moment, window
         self._index = BaselineIndex(baseline.select(all_quoted(log.columns)), log.keys, folder)
         self._windows = self._table("windows")
+        self._counted = self._table("counted")
 
     def _prepare(self, changes: DataFrame) -> DataFrame:
         self._index.build()
@@ -124,13 +130,23 @@ class MismatchMonitor(StreamingJob):
         schema = f"window_start {changes.schema[self._moment].dataType.simpleString()}, {counts}"
         self._store(empty_frame(self.spark, schema), version=0)
         upserts = changes.where(f"{self._log.is_valid} AND {self._log.is_upsert}")
-        narrow = self._index.with_digests(upserts).select(
-            *all_quoted([self._log.sequence, self._moment]), *DIGEST, *_KEY_DIGEST
+        narrow = self._index.with_digests(upserts).selectExpr(
+            f"{quoted(self._log.sequence)} AS {_NUMBER}", quoted(self._moment), *DIGEST, *_KEY_DIGEST
         )
-        return narrow.dropDuplicates([self._log.sequence])
+        self._counted.replace(empty_frame(self.spark, narrow.schema).select(_NUMBER), version=0)
+        return narrow
 
     def _apply(self, batch: Batch) -> None:
-        """Count every upsert as matching, then move the unconfirmed ones over to their finding."""
+        """The numbers are stored last, so a batch that comes again after a crash still finds its changes fresh."""
+        counted = _relevant(self._counted.read(), batch)
+        fresh = replace(batch, rows=batch.cached(look_up(batch.rows.distinct(), counted, [_NUMBER], "left_anti")))
+        counts = self._windows.read().drop("mismatch_rate").unionByName(self._counts_of(fresh))
+        totals = counts.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+        self._store(totals, batch.version)
+        self._merge(self._counted, fresh.rows.select(_NUMBER), batch)
+
+    def _counts_of(self, batch: Batch) -> DataFrame:
+        """Terms that count every upsert as matching, and then move the unconfirmed ones over to their finding."""
         start = F.window(F.col(quoted(self._moment)), self._window)["start"].alias("window_start")
         arrived = batch.rows.select(start, F.lit(1).alias("matching"))
         corrections = self._index.unconfirmed(batch).select(
@@ -139,9 +155,7 @@ class MismatchMonitor(StreamingJob):
             F.expr("int(finding = 'mismatch') AS mismatching"),
             F.expr("int(finding = 'unknown_key') AS unknown_keys"),
         )
-        counts = arrived.unionByName(corrections, allowMissingColumns=True).fillna(0, self._COUNTS)
-        merged = counts.unionByName(self._windows.read().drop("mismatch_rate")).groupBy("window_start")
-        self._store(merged.agg(*(F.sum(name).alias(name) for name in self._COUNTS)), batch.version)
+        return arrived.unionByName(corrections, allowMissingColumns=True).fillna(0, self._COUNTS)
 
     def _store(self, counts: DataFrame, version: int) -> None:
         rate = "try_divide(mismatching, matching + mismatching) AS mismatch_rate"

@@ -60,7 +60,7 @@ class ChangeDiffs(StreamingJob):
         return versions
 
     def _apply(self, batch: Batch) -> None:
-        self._merge(self._versions, batch.rows, batch)
+        self._merge(self._versions, batch.rows.distinct(), batch)
         earliest = batch.rows.groupBy(*DIGEST).agg(F.min(_NUMBER).alias(_SINCE))
         if batch.is_small:
             earliest = F.broadcast(earliest)

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from twinsift.functions.names import all_quoted, quoted
+from twinsift.functions.names import all_quoted
 from twinsift.functions.types import with_comparable_types
 from twinsift.operators.change_log import ChangeLog
-from twinsift.operators.joins import look_up
 from twinsift.sources.frames import empty_frame
 from twinsift.streaming.job import COMPACT_EVERY, Batch, StreamingJob
 
@@ -17,8 +15,8 @@ class Replica(StreamingJob):
     """Merges a change log into a stored copy of a snapshot. Takes one stream.
 
     Per key, the change with the greatest number decides, whenever it arrives; deletes are kept as tombstones so
-    that a late, older upsert cannot revive a key. A batch writes only its own latest changes, which readers
-    resolve against the rest, and compaction stores the table in resolved form.
+    that a late, older upsert cannot revive a key. The stored copy has two layers: the snapshot, and over it each
+    changed key's latest change. Batches are merged into the upper layer, so the snapshot is never rewritten.
     """
 
     def __init__(
@@ -26,32 +24,26 @@ class Replica(StreamingJob):
     ) -> None:
         super().__init__(spark, folder, compact_every)
         self._snapshot, self._log = snapshot, log
-        self._target = self._table("target")
+        self._base = self._table("target/base")
+        self._overlay = self._table("target/overlay")
         self._quarantine = self._table("quarantine")
 
     def _prepare(self, changes: DataFrame) -> DataFrame:
-        log, changes = self._log, with_comparable_types(changes)
-        start = with_comparable_types(self._snapshot.select(all_quoted(log.columns))).distinct()
-        start = start.withColumns({log.sequence: F.lit(None), log.operation: F.lit(log.upsert)})
-        types = {field.name: F.col(quoted(field.name)).cast(field.dataType) for field in log.valid(changes).schema}
-        self._target.replace(start.withColumns(types), version=0)
-        self._quarantine.replace(empty_frame(self.spark, changes.schema), version=0)
+        changes = with_comparable_types(changes)
+        start = with_comparable_types(self._snapshot.select(all_quoted(self._log.columns)))
+        no_changes = empty_frame(self.spark, changes.schema)
+        self._base.replace(start.distinct(), version=0)
+        self._overlay.replace(self._log.valid(no_changes), version=0)
+        self._quarantine.replace(no_changes, version=0)
         return changes
 
     def _apply(self, batch: Batch) -> None:
         self._merge(self._quarantine, batch.rows.where(f"NOT {self._log.is_valid}"), batch)
-        self._merge(self._target, self._log.latest(batch.rows), batch, self._resolved)
-
-    def _resolved(self, stored: DataFrame) -> DataFrame:
-        """Each changed key's latest change, and the snapshot's own rows, which have no number, for all others."""
-        log = self._log
-        latest = log.latest(stored)
-        original = stored.where(f"{quoted(log.sequence)} IS NULL")
-        return look_up(original, latest.select(all_quoted(log.keys)), log.keys, "left_anti").unionByName(latest)
+        self._merge(self._overlay, self._log.latest(batch.rows), batch, self._log.latest)
 
     def result(self) -> DataFrame:
         """The current rows, each with the number of the change that wrote it, or null if none did."""
-        return self._resolved(self._target.read()).where(self._log.is_upsert).drop(self._log.operation)
+        return self._log.applied(self._base.read(), self._overlay.read(), with_sequence=True)
 
     def quarantined(self) -> DataFrame:
         """The invalid changes, as they were delivered."""
