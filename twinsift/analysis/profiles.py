@@ -22,14 +22,21 @@ from twinsift.sources.scratch import checkpointed
 
 def _cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each value of the named columns, with the column's ``position``, as a ``number`` if floating, else ``text``."""
-    cells = []
+    numbers, texts = [], []
     for position, name in enumerate(names):
         if name in rows.columns:
             value, data_type = quoted(name), rows.schema[name].dataType
-            number = value if is_floating(data_type) else "NULL"
-            text = "NULL" if is_floating(data_type) else as_text(value, data_type)
-            cells.append(f"{position}, double({number}), string({text})")
-    return rows.selectExpr(IS_LEFT, f"stack({len(cells)}, {', '.join(cells)}) AS (position, number, text)")
+            if is_floating(data_type):
+                numbers.append(f"struct({position} AS position, double({value}) AS number)")
+            else:
+                texts.append(f"struct({position} AS position, {as_text(value, data_type)} AS text)")
+
+    # Each half reads only its own columns. The casts give a half without columns its type.
+    number_cells, text_cells = (
+        rows.selectExpr(IS_LEFT, f"inline(CAST({array_of(cells)} AS array<struct<position int, {field}>>))")
+        for cells, field in ((numbers, "number double"), (texts, "text string"))
+    )
+    return number_cells.unionByName(text_cells, allowMissingColumns=True)
 
 
 def _value_counts(cells: DataFrame) -> DataFrame:

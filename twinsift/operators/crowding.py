@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.names import all_quoted, exprs, working_name
 from twinsift.operators.comparison import IS_LEFT, Comparison
 from twinsift.operators.joins import broadcast_if_small, look_up, total_bytes
+from twinsift.session import shuffle_partitions
 from twinsift.sources.scratch import checkpointed
 
 ROWS_PER_KEY_SETTING = "spark.twinsift.rowsPerKey"
@@ -77,5 +78,5 @@ def split_crowded(comparison: Comparison) -> tuple[Comparison, Comparison | None
 
 def spread_out(rows: DataFrame, by: Sequence[str], max_tasks: int | None = None) -> DataFrame:
     """Partition rows that are about to multiply. A fixed count keeps Spark from merging them while still small."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     return rows.repartition(min(tasks, max_tasks or tasks), *all_quoted(by))

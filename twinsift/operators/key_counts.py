@@ -59,11 +59,11 @@ def diff_counts(comparison: Comparison, labels: Labels = Labels()) -> DataFrame:
 
 
 def key_states(comparison: Comparison) -> DataFrame:
-    """Every key with its ``state``: ``D`` only left, ``I`` only right, ``C`` with unequal rows, else null.
+    """Every key with its ``key_state``: ``D`` only left, ``I`` only right, ``C`` with unequal rows, else null.
 
     Unlike the marker of a diff row, the state looks at cancelled rows too: a key that keeps its row and gains
     another has changed.
     """
     marker = Labels().marker(f"{LEFT_ONLY} + {SHARED} > 0", f"{RIGHT_ONLY} + {SHARED} > 0")
-    state = f"if({KEY_DIFFERS}, {marker}, NULL) AS state"
+    state = f"if({KEY_DIFFERS}, {marker}, NULL) AS key_state"
     return key_counts(comparison).selectExpr(*all_quoted(comparison.keys), state)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.names import all_quoted, quoted, working_name
 from twinsift.operators.joins import look_up
+from twinsift.session import shuffle_partitions
 from twinsift.sources.scratch import checkpointed
 
 # Up to this rank, Spark by default trims every group within each task before the shuffle.
@@ -58,7 +59,9 @@ def with_running_totals(
     # Only the first group of a slice can have begun earlier, so at most one row per slice is broadcast.
     carried = F.broadcast(carried.dropna(subset=list(carries.values())))
 
-    summed = look_up(_summed_up(sliced, part, order, totals), carried, part)
+    # Hashing would give some tasks several slices and others none.
+    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+    summed = look_up(_summed_up(one_per_task, part, order, totals), carried, part)
     raised = {name: F.expr(f"{quoted(name)} + coalesce({carry}, 0)") for name, carry in carries.items()}
     return summed.withColumns(raised).drop(_SLICE, *carries.values())
 

@@ -22,11 +22,11 @@ def scorecard(datasets: Iterable[Dataset], rules: Mapping[str, Rules]) -> DataFr
     return union_all(
         key_states(Comparison.of(dataset.left, dataset.right, rules[dataset.name])).selectExpr(
             f"{literal(dataset.name)} AS dataset",
-            "count_if(state = 'D') AS left_only_keys",
-            "count_if(state = 'I') AS right_only_keys",
-            "count_if(state IS NULL) AS matching_keys",
-            "count_if(state = 'C') AS changed_keys",
-            "try_divide(count_if(state IS NULL), count(*)) AS match_rate",
+            "count_if(key_state = 'D') AS left_only_keys",
+            "count_if(key_state = 'I') AS right_only_keys",
+            "count_if(key_state IS NULL) AS matching_keys",
+            "count_if(key_state = 'C') AS changed_keys",
+            "try_divide(count_if(key_state IS NULL), count(*)) AS match_rate",
         )
         for dataset in datasets
     )

@@ -45,8 +45,8 @@ def change_set(comparison: Comparison) -> DataFrame:
     left rows that are lost.
     """
     keys = all_quoted(comparison.keys)
-    action = f"CASE state WHEN 'D' THEN 'deleted' WHEN 'I' THEN 'inserted' ELSE 'updated' END AS {ACTION}"
-    actions = checkpointed(key_states(comparison).where("state IS NOT NULL").selectExpr(*keys, action))
+    action = f"CASE key_state WHEN 'D' THEN 'deleted' WHEN 'I' THEN 'inserted' ELSE 'updated' END AS {ACTION}"
+    actions = checkpointed(key_states(comparison).where("key_state IS NOT NULL").selectExpr(*keys, action))
     return (
         look_up(comparison.rows, broadcast_if_small(actions), comparison.keys, "inner")
         .where(f"NOT {IS_LEFT} OR {ACTION} = 'deleted'")

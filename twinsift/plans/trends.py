@@ -17,8 +17,8 @@ def store_findings(comparison: Comparison, findings: StoredTable) -> None:
 
 def trends_since(comparison: Comparison, findings: StoredTable) -> DataFrame:
     """Keys that differed then or differ now: ``first_state``, ``second_state`` and their ``trend``."""
-    then = findings.read().withColumnRenamed("state", "first_state")
-    now = _findings(comparison).withColumnRenamed("state", "second_state")
+    then = findings.read().withColumnRenamed("key_state", "first_state")
+    now = _findings(comparison).withColumnRenamed("key_state", "second_state")
     trend = "CASE WHEN second_state IS NULL THEN 'resolved' WHEN first_state IS NULL THEN 'new' ELSE 'persisting' END"
     return (
         then.unionByName(now, allowMissingColumns=True)
@@ -29,4 +29,4 @@ def trends_since(comparison: Comparison, findings: StoredTable) -> DataFrame:
 
 
 def _findings(comparison: Comparison) -> DataFrame:
-    return key_states(comparison).where("state IS NOT NULL")
+    return key_states(comparison).where("key_state IS NOT NULL")

@@ -23,3 +23,8 @@ RECOMMENDED_SETTINGS = {
 def session_builder(name: str = "twinsift") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and resources are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
