@@ -15,10 +15,12 @@ from tests import brute_force
 from tests.brute_force import SCHEMA, VALUES, awkward_sides
 from tests.support import INF, NAN, assert_rows, compared, plain
 from twinsift import diff_rows
+from twinsift.functions.tolerances import AbsoluteTolerance, RelativeTolerance, TimeTolerance
 from twinsift.operators.as_of import as_of
+from twinsift.operators.crowding import ROWS_PER_KEY_SETTING
 from twinsift.operators.equivalence import diff_by_json_value, diff_by_normalized_text
 from twinsift.operators.one_to_one import diff_by_position
-from twinsift.operators.tolerance import AbsoluteTolerance, RelativeTolerance, TimeTolerance, diff_within
+from twinsift.operators.tolerance import diff_within
 
 TOLERANCES = {
     "amount": AbsoluteTolerance(Decimal("0.01")),
@@ -87,6 +89,26 @@ def test_tolerances_hold_at_the_extremes(spark, kind, tolerance, close, apart):
     assert_rows(rows.select("k"), [(len(close) + number,) for number in range(len(apart))])
 
 
+def test_thinning_out_a_crowded_cell_clears_the_same_rows(spark, configure):
+    configure(ROWS_PER_KEY_SETTING, 50)
+    dice = random.Random(2)
+    rates = [None, NAN, -1.0, 1.0, 1.01, 1.02, 1.12, 1.13]
+    left, right = ([(0, start + dice.randrange(40), dice.choice(rates)) for _ in range(200)] for start in (0, 28))
+
+    def is_close(name: str, old, new) -> bool:
+        if name == "n":
+            return abs(old - new) <= 20
+        return old == new or (isinstance(old, float) and isinstance(new, float) and math.isclose(old, new, rel_tol=0.1))
+
+    def uncleared(rows, others) -> set:
+        return {one for one in rows if not any(all(map(is_close, "nr", one[1:], other[1:])) for other in others)}
+
+    pairs = brute_force.pairs(uncleared(plain(left), plain(right)), uncleared(plain(right), plain(left)))
+    tolerances = {"n": AbsoluteTolerance(20), "r": RelativeTolerance(0.1)}
+    rows = diff_within(compared(spark, "k int, n int, r double", left, right), tolerances)
+    assert_rows(rows, [brute_force.diff_row(*pair, "nr", is_close) for pair in pairs])
+
+
 def test_a_key_cannot_have_a_tolerance(spark):
     with pytest.raises(ValueError, match="outside the key"):
         diff_within(compared(spark, "k double, v int", [], []), {"k": RelativeTolerance(0.1)})

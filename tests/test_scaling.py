@@ -13,6 +13,7 @@ from tests.support import NAN, assert_rows, compared, data_folder, final_plan, f
 from twinsift import Comparison, Rules, diff, diff_rows
 from twinsift.analysis.columns import change_counts
 from twinsift.analysis.patterns import common_patterns
+from twinsift.functions.tolerances import AbsoluteTolerance
 from twinsift.operators import joins
 from twinsift.operators.checksums import unequal_groups
 from twinsift.operators.crowding import ROWS_PER_KEY_SETTING, probed
@@ -20,6 +21,7 @@ from twinsift.operators.first_differences import first_differences
 from twinsift.operators.key_counts import diff_counts
 from twinsift.operators.narrowing import narrow_to_differing_keys
 from twinsift.operators.ordered import first_rows, with_running_totals
+from twinsift.operators.tolerance import diff_within
 from twinsift.queries import breakdowns, row_diffs
 
 
@@ -123,6 +125,13 @@ def test_checksums_clear_exactly_the_identical_groups(spark):
     assert_rows(unequal, [("twice",), (None,), ("lost",)])
 
 
+def test_masses_of_rows_in_one_tolerance_cell_are_not_tried_against_each_other(spark):
+    left, right = (spark.range(200_000).selectExpr("0 AS k", f"id + {start} AS v") for start in (0, 1_000_003))
+    rows = diff_within(Comparison.of(left, right, Rules(["k"])), {"v": AbsoluteTolerance(1_000_000)})
+    out_of_reach = [(old, 1_200_000 + new) for old in range(3) for new in range(3)]
+    assert_rows(rows.select("left_v", "right_v"), out_of_reach)
+
+
 def test_forty_billion_pairs_are_counted_and_sampled_without_being_formed(spark):
     comparison, pairs = one_hot_key(spark, 200_000), 200_000**2
     assert_rows(diff_counts(comparison), [("C", pairs)])

@@ -93,6 +93,15 @@ def test_differences_are_withdrawn_when_their_counterpart_arrives(spark, tmp_pat
     assert_rows(job().result(), [(2, "I", 0, 2), (None, "D", 1, 0)])
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", ROWS)
+    inbox.land((1, 1.0))
+    settings = spark.conf.getAll
+    LiveDiff(spark, str(tmp_path / "job"), Rules(["k"])).catch_up(inbox.stream, inbox.stream)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job" / "progress" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("compact_every", [1, 32])
 def test_a_replica_follows_the_greatest_change_number(spark, tmp_path, compact_every):
     def job() -> Replica:

@@ -1,107 +1,55 @@
-"""A diff that accepts small deviations in numbers and times."""
+"""A diff that accepts small deviations in numbers and times.
+
+Agreement is not transitive, so rows cannot simply be grouped by it. Each row without an exact twin looks for a
+witness among the rows that share its exact columns and its cell on a grid over the tolerant ones. Witnesses near an
+edge are entered in the neighbouring cell too, so none is missed, and the rows of a frequent key are not tried
+against each other.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
-from decimal import Decimal
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType
+from pyspark.sql.types import DataType
 
 from twinsift.functions.digests import DIGEST, digest_of
-from twinsift.functions.names import all_quoted, quoted, working_name
+from twinsift.functions.names import all_quoted, exprs, quoted, working_name
 from twinsift.functions.pairs import differs, left_value, right_value
-from twinsift.functions.scalars import is_finite, microseconds_of
-from twinsift.operators.cancellation import ON_LEFT, ON_ONE_SIDE, ON_RIGHT, row_copies
+from twinsift.functions.tolerances import Tolerance
+from twinsift.operators.cancellation import ON_LEFT, ON_ONE_SIDE, row_copies
 from twinsift.operators.comparison import IS_LEFT, Comparison
+from twinsift.operators.crowding import split_crowded
+from twinsift.operators.joins import look_up
 from twinsift.operators.narrowing import narrow_to_differing_keys
 from twinsift.operators.pairing import pair_rows
 from twinsift.operators.row_diff import describe_pairs
 from twinsift.operators.rules import Labels
+from twinsift.sources.scratch import written
 
-# Width of a grid cell in tolerances. Wider cells mean fewer rows near an edge, but more rows per cell.
-_CELL_WIDTH = 16
-
-
-class Tolerance(Protocol):
-    """When two unequal values of a column still agree. All methods take and return SQL."""
-
-    def accepts(self, left: str, right: str, data_type: DataType) -> str:
-        """Whether the two values are close enough."""
-
-    def cell(self, value: str, data_type: DataType, shift: int) -> str:
-        """The grid cell of the value moved by ``shift`` tolerances; null if it agrees only with itself."""
-
-
-@dataclass(frozen=True)
-class AbsoluteTolerance:
-    """Numbers agree if they differ by at most ``limit``."""
-
-    limit: Decimal | float
-
-    def __post_init__(self) -> None:
-        if not self.limit > 0:
-            raise ValueError("An absolute tolerance must be positive")
-
-    def accepts(self, left: str, right: str, data_type: DataType) -> str:
-        if isinstance(data_type, IntegralType):
-            left = f"CAST({left} AS decimal(20, 0))"
-        return f"abs({left} - {right}) <= {self.limit}BD"
-
-    def cell(self, value: str, data_type: DataType, shift: int) -> str:
-        return _grid_cell(f"if({is_finite(value)}, {value}, NULL)", f"{2 * self.limit}BD", shift)
-
-
-@dataclass(frozen=True)
-class RelativeTolerance:
-    """Finite numbers agree if they differ by at most ``limit`` times the larger magnitude."""
-
-    limit: float
-
-    def __post_init__(self) -> None:
-        if not 0 < self.limit < 1:
-            raise ValueError("A relative tolerance must lie between 0 and 1")
-
-    def accepts(self, left: str, right: str, data_type: DataType) -> str:
-        left, right = f"double({left})", f"double({right})"
-        close = f"abs({left} - {right}) <= {self.limit}D * greatest(abs({left}), abs({right}))"
-        return f"{is_finite(left)} AND {is_finite(right)} AND {close}"
-
-    def cell(self, value: str, data_type: DataType, shift: int) -> str:
-        reach = max(-2 * math.log1p(-self.limit), 1e-12)
-        return _grid_cell(f"if({is_finite(value)}, ln(abs(double({value}))), NULL)", f"{reach}D", shift)
+# Widths of grid cells, in reaches. Wider cells mean fewer rows near an edge, but more rows per cell.
+_CELL_WIDTH, _FINE_CELL_WIDTH = 16, 0.4
+_IS_SHARED, _FINE_CELL, _LOW, _HIGH = map(working_name, ("is_shared", "fine_cell", "low", "high"))
 
 
 @dataclass(frozen=True)
-class TimeTolerance:
-    """Dates or timestamps agree if they lie less than ``under`` apart."""
-
-    under: timedelta
-
-    def __post_init__(self) -> None:
-        if not self.under > timedelta(0):
-            raise ValueError("A time tolerance must be positive")
-
-    @property
-    def _microseconds(self) -> str:
-        return f"{self.under // timedelta(microseconds=1)}L"
-
-    def accepts(self, left: str, right: str, data_type: DataType) -> str:
-        gap = f"{microseconds_of(left, data_type)} - {microseconds_of(right, data_type)}"
-        return f"abs({gap}) < {self._microseconds}"
+class _Axis:
+    """A tolerant column as one dimension of the grid. All methods return SQL."""
 
-    def cell(self, value: str, data_type: DataType, shift: int) -> str:
-        return _grid_cell(microseconds_of(value, data_type), self._microseconds, shift)
+    name: str
+    data_type: DataType
+    tolerance: Tolerance
+    cell_column: str
 
+    def agree(self, left: str, right: str) -> str:
+        return f"({left} <=> {right} OR coalesce({self.tolerance.accepts(left, right, self.data_type)}, false))"
 
-def _grid_cell(position: str, reach: str, shift: int) -> str:
-    """Cells are centred on zero, a frequent position. ``reach`` must leave room for floating-point error."""
-    return f"floor(double({position} + {shift} * {reach}) / ({_CELL_WIDTH} * double({reach})) + 0.5D)"
+    def cell(self, shift: int = 0, width: float = _CELL_WIDTH) -> str:
+        """The cell of the value moved by ``shift`` reaches. Cells are centred on zero, a frequent position."""
+        position, reach = self.tolerance.position(quoted(self.name), self.data_type), self.tolerance.reach
+        return f"coalesce(floor(double({position} + {shift} * {reach}) / ({width}D * {reach}) + 0.5D), 0)"
 
 
 def diff_within(comparison: Comparison, tolerances: Mapping[str, Tolerance], labels: Labels = Labels()) -> DataFrame:
@@ -111,51 +59,60 @@ def diff_within(comparison: Comparison, tolerances: Mapping[str, Tolerance], lab
     """
     if unknown := sorted(set(tolerances) - set(comparison.values)):
         raise ValueError(f"Tolerances apply to compared columns outside the key, not to {unknown}")
+    axes = {
+        name: _Axis(name, comparison.type_of(name), tolerance, working_name(f"cell_{number}"))
+        for number, (name, tolerance) in enumerate(tolerances.items())
+    }
 
     def disagree(name: str) -> str:
-        if name not in tolerances:
-            return differs(name)
-        return f"NOT {_agree(left_value(name), right_value(name), tolerances[name], comparison.type_of(name))}"
+        return f"NOT {axes[name].agree(left_value(name), right_value(name))}" if name in axes else differs(name)
 
-    pairs = pair_rows(_uncleared(narrow_to_differing_keys(comparison), tolerances))
+    pairs = pair_rows(_uncleared(narrow_to_differing_keys(comparison), list(axes.values())))
     return describe_pairs(pairs, comparison.keys, comparison.values, labels, disagree)
 
 
-def _agree(left: str, right: str, tolerance: Tolerance, data_type: DataType) -> str:
-    return f"({left} <=> {right} OR coalesce({tolerance.accepts(left, right, data_type)}, false))"
-
-
-def _uncleared(comparison: Comparison, tolerances: Mapping[str, Tolerance]) -> Comparison:
-    """The distinct rows with which no row of the other side agrees.
-
-    Agreement is not transitive, so rows cannot simply be grouped by it. Each row without an exact twin looks
-    for a witness among the rows that share its exact columns and its cell on a grid over the tolerant ones.
-    Witnesses near an edge are entered in the neighbouring cell too, so none is missed, and the rows of a
-    frequent key are not tried against each other.
-    """
-
-    def cell(name: str, shift: int) -> str:
-        return f"coalesce({tolerances[name].cell(quoted(name), comparison.type_of(name), shift)}, 0)"
-
-    cells = {name: working_name(f"cell_{position}") for position, name in enumerate(tolerances)}
-    exact = [name for name in comparison.columns if name not in tolerances]
+def _uncleared(comparison: Comparison, axes: Sequence[_Axis]) -> Comparison:
+    """The distinct rows with which no row of the other side agrees."""
+    tolerant, cell = tuple(axis.name for axis in axes), (*DIGEST, *(axis.cell_column for axis in axes))
+    exact = [name for name in comparison.columns if name not in tolerant]
     rows = row_copies(comparison).selectExpr("*", *digest_of(comparison.rows.schema, exact))
 
     doubtful = rows.where(ON_ONE_SIDE).selectExpr(
         *all_quoted(comparison.columns),
         f"{ON_LEFT} AS {IS_LEFT}",
         *DIGEST,
-        *(f"{cell(name, 0)} AS {column}" for name, column in cells.items()),
+        *(f"{axis.cell()} AS {axis.cell_column}" for axis in axes),
     )
-    witnesses = rows.drop(*exact).selectExpr(
-        "*",
-        *(f"explode(sequence({cell(name, -1)}, {cell(name, 1)})) AS {column}" for name, column in cells.items()),
+    witnesses = rows.selectExpr(
+        *all_quoted(tolerant),
+        f"{ON_LEFT} AS {IS_LEFT}",
+        f"NOT {ON_ONE_SIDE} AS {_IS_SHARED}",
+        *DIGEST,
+        *(f"explode(sequence({axis.cell(-1)}, {axis.cell(1)})) AS {axis.cell_column}" for axis in axes),
     )
-    clears = [f"if({IS_LEFT}, {ON_RIGHT}, {ON_LEFT})"]
-    clears += [f"doubtful.{column} = witness.{column}" for column in (*DIGEST, *cells.values())]
-    clears += [
-        _agree(f"doubtful.{quoted(name)}", f"witness.{quoted(name)}", tolerance, comparison.type_of(name))
-        for name, tolerance in tolerances.items()
+    sparse, dense = split_crowded(Comparison(witnesses, cell, (*tolerant, _IS_SHARED), comparison.crowded))
+    witnesses = sparse.rows.unionByName(_thinned(dense, axes)) if dense else sparse.rows
+
+    clears = [
+        f"(witness.{_IS_SHARED} OR witness.{IS_LEFT} != doubtful.{IS_LEFT})",
+        *(f"doubtful.{column} = witness.{column}" for column in cell),
+        *(axis.agree(f"doubtful.{quoted(axis.name)}", f"witness.{quoted(axis.name)}") for axis in axes),
     ]
     uncleared = doubtful.alias("doubtful").join(witnesses.alias("witness"), F.expr(" AND ".join(clears)), "left_anti")
-    return comparison.with_rows(uncleared.drop(*DIGEST, *cells.values()))
+    return comparison.with_rows(uncleared.drop(*cell))
+
+
+def _thinned(witnesses: Comparison, axes: Sequence[_Axis]) -> DataFrame:
+    """The witnesses of crowded cells, without those that lie between two others which agree with each other.
+
+    Whatever agrees with such a witness also agrees with one of the two, so the same rows are cleared.
+    """
+    columns = [*witnesses.columns, IS_LEFT]
+    rows = witnesses.rows.select(all_quoted(columns))
+    for axis in axes:
+        value, line = quoted(axis.name), [*(name for name in columns if name != axis.name), _FINE_CELL]
+        placed = rows.withColumn(_FINE_CELL, F.expr(axis.cell(width=_FINE_CELL_WIDTH)))
+        ends = placed.groupBy(all_quoted(line)).agg(*exprs(f"min({value}) AS {_LOW}", f"max({value}) AS {_HIGH}"))
+        is_needed = f"{value} <=> {_LOW} OR {value} <=> {_HIGH} OR NOT {axis.agree(_LOW, _HIGH)}"
+        rows = written(look_up(placed, ends, line).where(is_needed).select(all_quoted(columns)))
+    return rows

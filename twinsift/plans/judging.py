@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.operators.checksums import unequal_groups
@@ -74,44 +74,45 @@ class DatasetBatch:
             for number in range(len(self.datasets))
         ]
 
-    def _only(self, numbers: set[int]) -> Comparison:
-        """The comparison of some datasets. The files of the others are not opened."""
-        if len(numbers) == len(self.datasets):
-            return self._comparison
-        return self._comparison.where(F.col(DATASET_NO).isin(sorted(numbers)))
-
     @cached_property
     def _differing(self) -> DataFrame:
         """The differing keys. Checksums cost a scan, so they are tried only on sides of the same size."""
-        identical = {number for number, sizes in enumerate(self.sizes) if sizes.left == sizes.right}
-        if identical:
-            identical -= {number for [number] in unequal_groups(self._only(identical), [DATASET_NO]).collect()}
-        return checkpointed(differing_keys(self._only(set(range(len(self.datasets))) - identical)))
-
-    def verdicts(self) -> list[Verdict]:
-        """One verdict per dataset, in order. Raises if any of them cannot be read or compared."""
-        return [self._verdict(number) for number in range(len(self.datasets))]
+        doubtful = self._comparison
+        if same_size := {number for number, sizes in enumerate(self.sizes) if sizes.left == sizes.right}:
+            unequal = unequal_groups(doubtful.where(_is_among(same_size)), [DATASET_NO]).collect()
+            doubtful = doubtful.where(~_is_among(same_size - {number for [number] in unequal}))
+        return checkpointed(differing_keys(doubtful))
 
     @cached_property
     def _diff_counts(self) -> dict[int, int]:
         return dict(self._differing.groupBy(DATASET_NO).agg(F.expr(f"sum({DIFF_ROWS})")).collect())
 
+    def verdicts(self) -> list[Verdict]:
+        """One verdict per dataset, in order. Raises if any of them cannot be read or compared."""
+        return [self._verdict(number) for number in range(len(self.datasets))]
+
     def _verdict(self, number: int) -> Verdict:
-        dataset, sizes = self.datasets[number], self.sizes[number]
+        dataset = self.datasets[number]
         if self.missing:
-            return Verdict(dataset.name, self.missing, *sizes)
+            return Verdict(dataset.name, self.missing, *self.sizes[number])
         if self._problem:
             columns = {"left_columns": dataset.left.columns, "right_columns": dataset.right.columns}
-            return Verdict(dataset.name, Status.SCHEMA_MISMATCH, *sizes, **columns, message=self._problem.message)
+            message = self._problem.message
+            return Verdict(dataset.name, Status.SCHEMA_MISMATCH, *self.sizes[number], **columns, message=message)
         diff_count = self._diff_counts.get(number, 0)
-        return Verdict(dataset.name, Status.DIFFERENT if diff_count else Status.MATCH, *sizes, diff_count)
+        return Verdict(dataset.name, Status.DIFFERENT if diff_count else Status.MATCH, *self.sizes[number], diff_count)
 
     def samples(self, count: int) -> DataFrame:
         """The first ``count`` diff rows of each dataset, whose position is in the column ``DATASET_NO``."""
-        different = self._only(set(self._diff_counts))
+        different = self._comparison.where(_is_among(self._diff_counts))
         return first_differences(different, count, self.rules.labels, per=[DATASET_NO], differing=self._differing)
 
 
+def _is_among(numbers: Iterable[int]) -> Column:
+    """Picks some datasets of a batch by position. Spark does not open the files of the others."""
+    return F.col(DATASET_NO).isin(sorted(numbers))
+
+
 @dataclass(frozen=True)
 class Judgement:
     """A verdict together with the diff behind it."""

@@ -8,13 +8,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsift.functions.tolerances import AbsoluteTolerance, RelativeTolerance, TimeTolerance
 from twinsift.operators import cancellation
 from twinsift.operators.as_of import as_of
 from twinsift.operators.equivalence import diff_by_json_value, diff_by_normalized_text
 from twinsift.operators.one_to_one import diff_by_position
 from twinsift.operators.row_diff import diff, diff_outline, diff_rows
 from twinsift.operators.three_way import edit_outcomes
-from twinsift.operators.tolerance import AbsoluteTolerance, RelativeTolerance, TimeTolerance, diff_within
+from twinsift.operators.tolerance import diff_within
 from twinsift.queries import plain_sql as sql
 from twinsift.queries import warehouse
 from twinsift.queries.warehouse import ENTRY_VALUES, EXPORT_MARKS, LOAD_MARKS, POSTING_VALUES, sides

@@ -12,11 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Intermediate results are checkpointed; Spark removes them once no frame refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # No row is too late for a live diff, so its state outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

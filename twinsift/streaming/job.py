@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,15 @@ COMPACT_EVERY = 32
 # A digest and one more value, with their share of a join's hash table.
 _BROADCAST_BYTES_PER_ROW = 128
 
+# No row is too late, so a job's state outgrows the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _Resolver = Callable[[DataFrame], DataFrame]
 
 
@@ -57,6 +66,17 @@ def _cached(rows: DataFrame, cleanup: ExitStack) -> DataFrame:
     return rows.persist()
 
 
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session the settings that it lacks. A query that starts meanwhile keeps its own copy of them."""
+    with ExitStack() as restore:
+        for name, value in defaults.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
+        yield
+
+
 class StreamingJob(ABC):
     """A streaming job with its progress and its tables in one folder on shared storage.
 
@@ -77,7 +97,8 @@ class StreamingJob(ABC):
         """Start in the background. ``trigger`` holds arguments for ``DataStreamWriter.trigger``."""
         writer = self._prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", join_path(self.folder, "progress"))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _unless_set(self.spark, _STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Work through everything that has arrived so far, then stop."""
