@@ -73,6 +73,12 @@ def test_conversions_recover_units_and_offsets(spark):
     assert_close_rows(fit_conversions(comparison, names), expected)
 
 
+def test_an_unchanged_column_fits_exactly_however_large_its_values(spark):
+    dice = random.Random(4)
+    rows = [(key, dice.uniform(0, 1e150)) for key in range(200)]
+    assert_rows(fit_conversions(compared(spark, "k int, x double", rows, rows), ["x"]), [("x", 200, 1.0, 0.0, 1.0)])
+
+
 def test_clusters_follow_the_changed_columns(spark):
     patterns = [(1, 1, 0, 0, 0)] * 30 + [(0, 0, 1, None, 0)] * 15 + [(0, 0, 1, 1, 1)] * 5 + [(0, 0, 0, 0, 0)]
     right = [(key, *pattern) for key, pattern in enumerate(patterns)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from twinsift.analysis.estimates import finite_value_pairs
 from twinsift.functions.names import exprs
@@ -21,8 +22,7 @@ def fit_conversions(comparison: Comparison, columns: Sequence[str]) -> DataFrame
     """
     pairs = unambiguous_pairs(comparison.digested(keep=columns))
     every_column = metadata_frame(pairs.sparkSession, [(name,) for name in columns], "column_name string")
-    # Spark's own function multiplies the two variances, which overflows long before the slopes do.
-    r_squared = "least(regr_slope(new, old) * regr_slope(old, new), 1D)"
+    slope, inverse_slope = _slope("new", "old"), _slope("old", "new")
     return (
         finite_value_pairs(pairs, columns)
         .unionByName(every_column, allowMissingColumns=True)
@@ -30,9 +30,18 @@ def fit_conversions(comparison: Comparison, columns: Sequence[str]) -> DataFrame
         .agg(
             *exprs(
                 "count(old) AS pair_count",
-                "if(min(old) < max(old), regr_slope(new, old), NULL) AS slope",
-                "if(min(old) < max(old), regr_intercept(new, old), NULL) AS intercept",
-                f"if(min(old) < max(old) AND min(new) < max(new), {r_squared}, NULL) AS r_squared",
+                f"{slope} AS slope",
+                f"avg(new) - {slope} * avg(old) AS intercept",
+                f"{slope} * {inverse_slope} AS r_squared",
             )
         )
+        .withColumn("r_squared", F.expr("if(r_squared > 1, 1, r_squared)"))
     )
+
+
+def _slope(y: str, x: str) -> str:
+    """Aggregate SQL for the slope of y over x; null unless x varies.
+
+    ``regr_slope`` rounds its numerator and denominator differently, so an unchanged column would not get exactly 1.
+    """
+    return f"if(min({x}) < max({x}), try_divide(covar_pop({x}, {y}), covar_pop({x}, {x})), NULL)"
