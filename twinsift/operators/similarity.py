@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.names import all_filled, all_quoted, array_of, working_name
 from twinsift.functions.pairs import HAS_BOTH_ROWS, left_value, right_value
 from twinsift.operators.comparison import IS_LEFT, Comparison
-from twinsift.operators.crowding import LEFT_SIZE, RIGHT_SIZE, split_crowded
+from twinsift.operators.crowding import LEFT_SIZE, RIGHT_SIZE, split_crowded, spread_out
 from twinsift.operators.joins import look_up
 from twinsift.operators.pairing import pair_in_tiles, pair_rows
 from twinsift.sources.frames import union_all
@@ -63,7 +63,8 @@ def _whole_texts(comparison: Comparison, max_edits: int) -> DataFrame:
     [text], pieces = all_quoted(comparison.values), max_edits + 1
     reach = f"if({IS_LEFT}, 0, {max_edits})"
     edges = array_of(f"int({_LEFT_LENGTH} * {edge}L div {pieces})" for edge in range(pieces + 1))
-    rows = comparison.rows.where(all_filled(comparison.columns)).selectExpr(
+    texts = comparison.rows.where(all_filled(comparison.columns)).distinct()
+    rows = spread_out(texts, comparison.columns).selectExpr(
         *all_quoted(comparison.keys),
         IS_LEFT,
         f"{text} AS {_TEXT}",

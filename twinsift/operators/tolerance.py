@@ -27,7 +27,7 @@ from twinsift.operators.narrowing import narrow_to_differing_keys
 from twinsift.operators.pairing import pair_rows
 from twinsift.operators.row_diff import describe_pairs
 from twinsift.operators.rules import Labels
-from twinsift.sources.scratch import written
+from twinsift.sources.scratch import checkpointed, written
 
 # Widths of grid cells, in reaches. Wider cells mean fewer rows near an edge, but more rows per cell.
 _CELL_WIDTH, _FINE_CELL_WIDTH = 16, 0.4
@@ -75,7 +75,7 @@ def _uncleared(comparison: Comparison, axes: Sequence[_Axis]) -> Comparison:
     """The distinct rows with which no row of the other side agrees."""
     tolerant, cell = tuple(axis.name for axis in axes), (*DIGEST, *(axis.cell_column for axis in axes))
     exact = [name for name in comparison.columns if name not in tolerant]
-    rows = row_copies(comparison).selectExpr("*", *digest_of(comparison.rows.schema, exact))
+    rows = checkpointed(row_copies(comparison)).selectExpr("*", *digest_of(comparison.rows.schema, exact))
 
     doubtful = rows.where(ON_ONE_SIDE).selectExpr(
         *all_quoted(comparison.columns),
