@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,12 +92,25 @@ class Ragged:
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
 
+def struct_lists(offsets: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
+    """An Arrow column of lists of structs, from the flat values of each field."""
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.record_batch(fields).to_struct_array())
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each start and length, one range after the other."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
+def sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Combine every ``width`` consecutive values in about log2(width) passes. The combined parts may overlap."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one."""
     values = values + _GOLDEN
@@ -107,14 +121,18 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def prefixes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """Up to eight bytes from each start, as one integer."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))[starts] & _LOW_BYTES[sizes]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``data[start:end]``, read eight bytes at a time. It does not resist an adversary."""
     lengths = ends - starts
     limb_counts = (lengths + 7) >> 3
     place = ranges(0, limb_counts)
     at = np.repeat(starts, limb_counts) + (place << 3)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    limbs = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))[at]
-    limbs &= _LOW_BYTES[np.minimum(np.repeat(ends, limb_counts) - at, 8)]
+    limbs = prefixes(data, at, np.minimum(np.repeat(ends, limb_counts) - at, 8))
     limbs += place.view(np.uint64) * _GOLDEN
     return Ragged.of_lengths(mixed(limbs), limb_counts).sums() + lengths.astype(np.uint64) * _MIX_FIRST

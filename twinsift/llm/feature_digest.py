@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.arrays import Ragged, mixed, ranges, span_hashes
+from twinsift.llm.arrays import Ragged, mixed, ranges, sliding, span_hashes
 from twinsift.llm.batches import over_texts, text_portions
 
 WINDOW_BYTES = 64
@@ -92,9 +92,7 @@ def selected_windows(texts: Ragged, ranks: np.ndarray) -> np.ndarray:
     position_bits, no_window = 40, ENTROPY_CLASSES
     margin = np.full(WINDOW_BYTES - 1, no_window << position_bits)
     keys = (np.append(ranks, no_window) << position_bits).take(_window_classes(texts)) + np.arange(len(texts.values))
-    winners = np.concatenate([margin, keys, margin])
-    for doubling in range(WINDOW_BYTES.bit_length() - 1):
-        winners = np.minimum(winners[1 << doubling :], winners[: -(1 << doubling)])
+    winners = sliding(np.concatenate([margin, keys, margin]), WINDOW_BYTES, np.minimum)
     streaks = np.concatenate([[0], np.flatnonzero(winners[1:] != winners[:-1]) + 1])
     popular = winners[streaks[np.diff(streaks, append=len(winners)) >= MIN_WINS]]
     return popular[popular >> position_bits < no_window] & ((1 << position_bits) - 1)

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.llm import mixing, unigram
+from twinsift.llm import mixing, quality, toxicity, unigram
 from twinsift.llm.corpus import corpus_table
+from twinsift.llm.embedding_duplicates import embedding_groups
+from twinsift.llm.minhash import Similarity
+from twinsift.llm.near_duplicates import near_duplicate_groups
+from twinsift.llm.passages import remove_repeated_passages
+from twinsift.llm.training import fold, known_labels
 from twinsift.llm.words import word_count
 from twinsift.sources.scratch import written
 
+SCORE_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET_SHARE, MIX_MAX_COPIES = 1.5, 2
 
@@ -22,10 +28,64 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return tokenized.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))
 
 
+def held_out_from_quality() -> Column:
+    """Whether a document is in the fifth whose quality labels are kept for evaluation."""
+    return fold(5) == 0
+
+
+def corpus_quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
+    """The quality classifier, trained on the corpus's labels that are not held out."""
+    labels = corpus_table(spark, folder, "labels").where(~held_out_from_quality())
+    return quality.train_quality_model(corpus_table(spark, folder, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the probability that it is of good quality."""
+    score = quality.quality_score("text", corpus_quality_model(spark, folder))
+    return _scored(corpus_table(spark, folder, "documents"), held_out_from_quality(), score)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the probability that it is toxic. A quarter of the labels is kept for evaluation.
+
+    Only documents labelled toxic serve as examples. The other labels just tell how common toxic documents are.
+    """
+    documents, held_out = corpus_table(spark, folder, "documents"), fold(4) == 2
+    labels = known_labels(corpus_table(spark, folder, "labels").where(~held_out), "toxic")
+    [prior] = labels.selectExpr("(coalesce(sum(label), 0) + 0.1D) / (count(*) + 1)").first()
+    model = toxicity.train_toxicity_model(documents, labels.where("label = 1"), prior)
+    return _scored(documents, held_out, toxicity.toxicity_score("text", model))
+
+
+def _scored(documents: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has too, and what was cut."""
+    return remove_repeated_passages(corpus_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document, where linked documents share at least 85% of their three-word shingles."""
+    return near_duplicate_groups(corpus_table(spark, folder, "documents"), Similarity(shingle_words=3, threshold=0.85))
+
+
+def planned_source_mix(documents: DataFrame, size: Column) -> DataFrame:
+    """A mix of one and a half times the documents, none more than twice, whose sources weigh 5, 2, 1, 5, ..."""
+    weights = mixing.cyclic_weights(documents, SOURCE_WEIGHTS)
+    return mixing.plan_mix(documents, weights, size, budget_share=MIX_BUDGET_SHARE, max_copies=MIX_MAX_COPIES)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of one and a half times the corpus takes, no document more than twice."""
+    """How many words of each document the mix takes."""
     documents = corpus_table(spark, folder, "documents")
     sized = written(documents.select("doc_id", "source", word_count("text").alias("size")))
-    weights = mixing.cyclic_weights(sized, SOURCE_WEIGHTS)
-    planned = mixing.plan_mix(sized, weights, F.col("size"), budget_share=MIX_BUDGET_SHARE, max_copies=MIX_MAX_COPIES)
+    planned = planned_source_mix(sized, F.col("size"))
     return planned.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every embedding, where linked embeddings have a cosine of at least 0.95."""
+    return embedding_groups(corpus_table(spark, folder, "embeddings"), min_cosine=0.95)

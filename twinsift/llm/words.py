@@ -28,10 +28,15 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
 
+def located_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+    """For each text the hashes of its lower-cased words in order, and where in ``texts.values`` each word starts."""
+    starts, ends = runs(not_white_space(texts.values), texts.offsets)
+    return Ragged(span_hashes(lower_cased(texts.values), starts, ends), np.searchsorted(starts, texts.offsets)), starts
+
+
 def word_hashes(texts: Ragged) -> Ragged:
     """For each text, the hashes of its lower-cased words in order."""
-    starts, ends = runs(not_white_space(texts.values), texts.offsets)
-    return Ragged(span_hashes(lower_cased(texts.values), starts, ends), np.searchsorted(starts, texts.offsets))
+    return located_words(texts)[0]
 
 
 def shingle_sets(words: Ragged, width: int) -> Ragged:
