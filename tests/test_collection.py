@@ -14,6 +14,7 @@ from tests.support import assert_rows, frame
 from twinsift import CollectionRun, Dataset, Rules, Status, Verdict, cli, compare_folders, judge_dataset
 from twinsift.plans.collection import list_datasets
 from twinsift.sinks.report import report_lines
+from twinsift.sources.datasets import DatasetPaths, alike_batches
 from twinsift.verdicts import failed_datasets, invalid_datasets
 
 STARS = "*" * 82
@@ -70,6 +71,7 @@ def test_a_run_gives_verdicts_samples_and_a_report(spark, tmp_path):
     invalid = [row.dataset for row in invalid_datasets(summary).collect()]
     assert invalid == ["changed", "clash", "drifted", "lost", "new"]
     assert "Column v" in failed_datasets(summary).first().message
+    assert summary.where("dataset = 'same'").first().ignored_columns == ["etl_run"]
     assert [folder.name for folder in (tmp_path / "samples").iterdir()] == ["changed"]
     assert sample(tmp_path, "changed") == [
         {"diff_type": "C", "changed_columns": "v", "k": 1, "left_v": "a"},
@@ -156,11 +158,45 @@ def test_a_dataset_can_have_rules_of_its_own(spark, tmp_path):
     assert_rows(summary.select("dataset", "diff_count"), [("by_default", 1), ("lenient", 0), ("without_key", 2)])
 
 
-def test_merged_schemas_bring_in_the_columns_of_later_files(spark, tmp_path):
-    for side, late in (("left", 1), ("right", 2)):
-        first_file = put(tmp_path / side / "grown", k=[1])
-        pq.write_table(pa.table({"k": [2], "late": [late]}), first_file.with_name("part-1.parquet"))
-    assert outcomes(compare_folders(spark, run_in(tmp_path, merge_schemas=True))) == [("grown", "DIFFERENT", 2, 2, 1)]
+def test_no_layout_hides_a_difference(spark, tmp_path):
+    for side, value, zone in (("left", 1, "0042"), ("right", 2, "42")):
+        parent = tmp_path / side
+        first_file = put(parent / "grown", k=[1])
+        pq.write_table(pa.table({"k": [2], "late": [value]}), first_file.with_name("part-1.parquet"))
+        put(parent / "late", k=[1], v=[0])
+        put(parent / "late" / "more", k=[2], v=[value])
+        put(parent / "mixed", k=[1])
+        put(parent / "mixed" / "plain" / f"zone={zone}" / "deeper", k=[2])
+        put(parent / "nested" / "2024" / "01", k=[1], v=[value])
+        put(parent / "retyped", k=[1], v=[1])
+        put(parent / "retyped" / "later", k=[2], v=[str(value)])
+        put(parent / "zoned" / f"zone={zone}", k=[1])
+    assert outcomes(compare_folders(spark, run_in(tmp_path))) == [
+        ("grown", "DIFFERENT", 2, 2, 1),
+        ("late", "DIFFERENT", 2, 2, 1),
+        ("mixed", "DIFFERENT", 2, 2, 1),
+        ("nested", "DIFFERENT", 1, 1, 1),
+        ("retyped", "FAILED", None, None, None),
+        ("zoned", "DIFFERENT", 1, 1, 1),
+    ]
+
+
+def test_values_in_folder_names_equal_the_same_values_in_files(spark, tmp_path):
+    root = tmp_path / "the zone=above"
+    rows = frame(spark, "k int, `the zone` string", enumerate(["0042", "n/a", "a b+c", "100%", "x=y:%41", None]))
+    rows.write.partitionBy("the zone").parquet(str(root / "left" / "t"))
+    rows.write.parquet(str(root / "right" / "t"))
+    for side in ("left", "right"):
+        frame(spark, "k int", [(9,)]).write.parquet(str(root / side / "t" / "unzoned"))
+    assert outcomes(compare_folders(spark, run_in(root))) == [("t", "MATCH", 7, 7, 0)]
+
+
+def test_batches_are_bounded_by_their_bytes(spark):
+    rows = frame(spark, "k int", [])
+    sizes = {"a": 40, "b": 50, "c": 500, "d": 1, "e": 1, "f": 1, "g": 1}
+    datasets = [Dataset(name, rows, rows, DatasetPaths(name, name, name), size) for name, size in sizes.items()]
+    batches = ["".join(dataset.name for dataset in batch) for batch in alike_batches(datasets, count=3, size=100)]
+    assert batches == ["ab", "c", "def", "g"]
 
 
 def test_failures_stay_with_the_datasets_at_fault(spark, tmp_path):
@@ -213,12 +249,13 @@ def test_a_stopped_run_resumes_from_its_stored_state(spark, tmp_path):
 def test_listing_tells_absent_datasets_from_those_without_rows(spark, tmp_path):
     left, right = tmp_path / "left", tmp_path / "right"
     put(left / "nested" / "day=1", k=[1, 1])
+    put(left / "nested" / "2024" / "01", k=[2])
     put(right / "nested", k=[])
     put(left / "marker", k=[1])
     (right / "marker").mkdir()
     (right / "marker" / "_SUCCESS").touch()
     put(left, k=[1])
-    expected = [("marker", "RIGHT_MISSING", 1, None), ("nested", "BOTH_PRESENT", 2, 0)]
+    expected = [("marker", "RIGHT_MISSING", 1, None), ("nested", "BOTH_PRESENT", 3, 0)]
     assert_rows(list_datasets(spark, f"{left}/", str(right)), expected)
     with_files = list_datasets(spark, str(left), str(right), include_files=True)
     assert_rows(with_files, [*expected, ("part-0", "RIGHT_MISSING", 1, None)])
@@ -274,10 +311,19 @@ def test_a_shell_session_can_hold_the_arguments(spark, tmp_path, configure):
     put(tmp_path / "a" / "t", k=[1], v=[1])
     put(tmp_path / "b" / "t", k=[1], v=[2])
     words = [*(path.replace("=", f"={tmp_path}/") for path in PATHS), "--primaryKeys=k"]
-    configure(cli.ARGUMENTS_SETTING, " \n ".join(words))
+    configure(cli.ARGUMENTS_SETTING, " \n ".join(["nightly", *words, "--queue=etl"]))
     assert outcomes(cli.run_with_arguments(spark)) == [("t", "DIFFERENT", 1, 1, 1)]
 
 
+def test_a_launch_setting_may_hold_words_for_other_tools(caplog):
+    # The token is made up.
+    setting = "-h -- --primaryKeys --token=abc123 --primaryKeys=k --withReasons --firstPath=a --firstPath= --help"
+    assert cli.arguments_in(setting) == ["--primaryKeys=k", "--withReasons", "--firstPath=a"]
+    assert "--token" in caplog.text and "abc123" not in caplog.text
+    with pytest.raises(ValueError, match="unrecognized"):
+        cli.parse_arguments([*PATHS, "--queue=etl"])
+
+
 def test_rules_by_dataset_come_from_a_file(tmp_path):
     file = tmp_path / "rules.json"
     file.write_text('{"ledger": {"keys": ["id"], "exclude": ["note"]}}')
@@ -287,6 +333,6 @@ def test_rules_by_dataset_come_from_a_file(tmp_path):
         cli.parse_arguments([*PATHS, f"--rulesFile={file}"])
 
 
-def test_a_malformed_pattern_is_refused_at_the_start():
-    with pytest.raises(ValueError, match="not a regular expression"):
-        cli.parse_arguments([*PATHS, "--excluded=*_at"])
+def test_a_malformed_pattern_is_refused_at_the_start(spark, capsys):
+    assert cli.main([*PATHS, "--excluded=*_at"]) == cli.EXIT_USAGE
+    assert "not a regular expression" in capsys.readouterr().err

@@ -6,6 +6,8 @@ import pytest
 
 from twinsift import Labels, Rules, SchemaMismatch, diff, schema_problem
 
+pytestmark = pytest.mark.usefixtures("spark")
+
 
 @pytest.mark.parametrize(
     ("left", "right", "rules", "summary"),
@@ -61,6 +63,11 @@ def test_patterns_match_whole_names_and_mind_case():
     assert rules.kept(["etl_batch", "my_etl_", "status", "kind", "a", "ab"]) == ["my_etl_", "status", "kind", "ab"]
 
 
+def test_patterns_have_java_syntax():
+    rules = Rules(exclude_patterns=[r"\Qa.b\E", r"\p{Alpha}+_\p{Digit}", "[a-z&&[^e]]"])
+    assert rules.kept(["a.b", "axb", "code_1", "cöde_1", "d", "e"]) == ["axb", "cöde_1", "e"]
+
+
 def test_excluded_names_are_not_patterns():
     assert Rules(exclude=["a.c"]).kept(["abc", "a.c"]) == ["abc"]
 

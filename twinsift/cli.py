@@ -14,6 +14,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twinsift.functions.patterns import MalformedPattern
 from twinsift.operators.first_differences import SAMPLE_ROWS
 from twinsift.operators.rules import Rules
 from twinsift.plans.collection import CollectionRun, compare_folders
@@ -30,6 +31,12 @@ _log = logging.getLogger(__name__)
 class _Parser(argparse.ArgumentParser):
     """Raises instead of ending the process, which may be somebody's notebook."""
 
+    def knows(self, word: str) -> bool:
+        """Whether a word is one of the switches, or one of the other parameters with its ``=value``."""
+        name, has_value, _ = word.partition("=")
+        option = self._option_string_actions.get(name)
+        return option is not None and option.dest != "help" and bool(has_value) == (option.nargs != 0)
+
     def error(self, message: str) -> NoReturn:
         raise ValueError(f"{message}\n{self.format_usage()}")
 
@@ -67,13 +74,12 @@ def _parser() -> argparse.ArgumentParser:
     add("--localResultPath", type=_local_path, help="folder for the report", **mandatory)
     add("--hdfsResultPath", type=_path, help="folder for the samples of differences", **mandatory)
     add("--primaryKeys", type=_names, action="append", metavar="A,B", help="key columns; default: whole rows")
-    add("--excluded", type=_names, action="append", metavar="A,B", help="patterns of column names to ignore")
+    add("--excluded", type=_names, action="append", metavar="A,B", help="Java patterns of column names to ignore")
 
     add("--rulesFile", type=_rules_file, default={}, metavar="FILE", help="JSON with keys and exclusions by dataset")
     add("--sampleRows", type=int, default=SAMPLE_ROWS, metavar="N", help="rows per sample; default: %(default)s")
     add("--statePath", type=_path, metavar="PATH", help="keep progress here, and resume from it")
     add("--includeFiles", action="store_true", help="take single NAME.parquet files for datasets too")
-    add("--mergeSchemas", action="store_true", help="take each dataset's schema from all its files, not from one")
     add("--withReasons", action="store_true", help="explain schema mismatches and failures in the report")
     return parser
 
@@ -92,7 +98,6 @@ def parse_arguments(arguments: Sequence[str]) -> CollectionRun:
         sample_rows=given.sampleRows,
         state_folder=given.statePath,
         include_files=given.includeFiles,
-        merge_schemas=given.mergeSchemas,
         with_reasons=given.withReasons,
     )
 
@@ -100,13 +105,28 @@ def parse_arguments(arguments: Sequence[str]) -> CollectionRun:
 def run_with_arguments(spark: SparkSession, arguments: Sequence[str] | None = None) -> DataFrame:
     """Run the comparison that command-line arguments describe in an existing session; return its summary.
 
-    By default the arguments are the words of the session's ``ARGUMENTS_SETTING``.
+    By default the arguments come from the session's ``ARGUMENTS_SETTING``.
     """
     if arguments is None:
-        arguments = spark.conf.get(ARGUMENTS_SETTING, "").split()
+        arguments = arguments_in(spark.conf.get(ARGUMENTS_SETTING, ""))
     return compare_folders(spark, parse_arguments(arguments))
 
 
+def arguments_in(setting: str) -> list[str]:
+    """The first occurrence of each parameter in a launch setting. Words meant for other tools get a warning."""
+    parser, own, foreign = _parser(), {}, []
+    for word in setting.split():
+        if parser.knows(word):
+            own.setdefault(word.partition("=")[0], word)
+        else:
+            foreign.append(word)
+    if foreign:
+        # Their values may be secrets.
+        names = (word.partition("=")[0] if word.startswith("--") else "..." for word in foreign)
+        _log.warning("Ignoring words in %s: %s", ARGUMENTS_SETTING, " ".join(names))
+    return list(own.values())
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run from the command line and return the exit code."""
     try:
@@ -120,6 +140,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     started = time.monotonic()
     try:
         summary = compare_folders(session_builder().getOrCreate(), run)
+    except MalformedPattern as error:
+        print(error, file=sys.stderr)
+        return EXIT_USAGE
     except Exception:
         # Left to Python, the exit code would be the one that means a finished run with differences.
         _log.exception("The run could not be completed")

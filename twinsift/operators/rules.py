@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from twinsift.functions.names import kept_columns, literal
+from twinsift.functions.names import literal
+from twinsift.functions.patterns import matches_whole
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Rules:
     Attributes:
         keys: Columns that identify a row. They may be null or repeat. Without any, the whole row is the key.
         exclude: Exact names of columns to ignore; a side need not have them.
-        exclude_patterns: Regular expressions; a column is ignored if one matches its whole name.
+        exclude_patterns: Java regular expressions; a column is ignored if one matches its whole name.
         labels: Names and markers of the diff.
     """
 
@@ -56,15 +56,14 @@ class Rules:
         for names in (self.keys, self.exclude, self.exclude_patterns):
             if isinstance(names, str):
                 raise TypeError(f"Expected a list of names, not the single text {names!r}")
-        for pattern in self.exclude_patterns:
-            try:
-                re.compile(pattern)
-            except re.error as error:
-                raise ValueError(f"{pattern!r} is not a regular expression: {error}") from None
+
+    def ignores(self, name: str) -> bool:
+        """Whether a column is excluded by its name or by a pattern."""
+        return name in self.exclude or any(matches_whole(pattern, name) for pattern in self.exclude_patterns)
 
     def kept(self, columns: Iterable[str]) -> list[str]:
         """The columns that are not ignored."""
-        return kept_columns(columns, self.exclude, self.exclude_patterns)
+        return [name for name in columns if not self.ignores(name)]
 
     def keys_and_values(self, columns: Iterable[str]) -> tuple[list[str], list[str]]:
         """The kept columns by role: keys in the order given, values in table order."""

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twinsift.functions.patterns import check_patterns
 from twinsift.operators.first_differences import SAMPLE_ROWS
 from twinsift.operators.ordered import MAX_RANK
 from twinsift.operators.rules import Rules
@@ -26,7 +27,7 @@ from twinsift.sources.frames import metadata_frame
 from twinsift.sources.scratch import shared_folder
 from twinsift.verdicts import Status, Verdict, summary_of
 
-BATCH_SIZE = 32
+BATCH_SIZE, BATCH_BYTES = 32, 64 << 30
 
 _log = logging.getLogger(__name__)
 
@@ -44,10 +45,9 @@ class CollectionRun:
         sample_rows: Diff rows per sample.
         state_folder: If given, progress is kept there and a run with the same settings resumes it.
         include_files: Whether single ``NAME.parquet`` files are datasets too.
-        merge_schemas: Whether a dataset's schema is taken from all its files. By default one file decides, and
-            columns that only other files have are not compared.
         with_reasons: Whether the report spells out why schemas mismatch and datasets fail.
-        batch_size: The most datasets of one shape to compare in the same Spark jobs.
+        batch_size, batch_bytes: The most datasets of one shape, and their most bytes, to compare in the same Spark
+            jobs. A stop loses the work on the batches in flight.
         concurrency: The most batches in flight.
     """
 
@@ -60,9 +60,9 @@ class CollectionRun:
     sample_rows: int = SAMPLE_ROWS
     state_folder: str | None = None
     include_files: bool = False
-    merge_schemas: bool = False
     with_reasons: bool = False
     batch_size: int = BATCH_SIZE
+    batch_bytes: int = BATCH_BYTES
     concurrency: int = CONCURRENT_JOBS
 
     def __post_init__(self) -> None:
@@ -83,7 +83,6 @@ class CollectionRun:
             "rules": asdict(self.rules),
             "dataset_rules": {name: asdict(rules) for name, rules in self.dataset_rules.items()},
             "sample_rows": self.sample_rows,
-            "merge_schemas": self.merge_schemas,
         }
 
 
@@ -100,7 +99,10 @@ def compare_folders(
     A dataset that cannot be read, compared or sampled is reported as failed and the run goes on. An existing
     sample folder is such a failure and stays untouched, unless an interrupted start of this run left it.
     ``on_verdict`` hears of each dataset once it is finished; an exception that it raises stops the run.
+    A ``MalformedPattern`` among the rules is raised before anything is read.
     """
+    for rules in (run.rules, *run.dataset_rules.values()):
+        check_patterns(rules.exclude_patterns)
     shared_folder(spark)
     files = Files(spark)
     found = find_datasets(spark, run.left_folder, run.right_folder, include_files=run.include_files)
@@ -128,7 +130,7 @@ def compare_folders(
 def _outcomes(spark: SparkSession, run: CollectionRun, pending: list[DatasetPaths]) -> Generator[_Outcome, None, None]:
     def open_or_fail(paths: DatasetPaths) -> Dataset | Verdict:
         try:
-            return open_dataset(spark, paths, merge_schemas=run.merge_schemas)
+            return open_dataset(spark, paths)
         except Exception as error:
             return failed(paths.name, error)
 
@@ -136,7 +138,8 @@ def _outcomes(spark: SparkSession, run: CollectionRun, pending: list[DatasetPath
     yield from (_Outcome(item) for item in opened if isinstance(item, Verdict))
     datasets = [item for item in opened if isinstance(item, Dataset)]
     batches = [[dataset] for dataset in datasets if dataset.name in run.dataset_rules]
-    batches += alike_batches((dataset for dataset in datasets if dataset.name not in run.dataset_rules), run.batch_size)
+    by_default = (dataset for dataset in datasets if dataset.name not in run.dataset_rules)
+    batches += alike_batches(by_default, run.batch_size, run.batch_bytes)
     with closing(in_parallel(spark, partial(_judge, run), batches, run.concurrency)) as results:
         for outcomes in results:
             yield from outcomes
@@ -183,5 +186,5 @@ def list_datasets(
         presence = batch.missing or "BOTH_PRESENT"
         return [(dataset.name, presence, sizes.left, sizes.right) for dataset, sizes in zip(datasets, batch.sizes)]
 
-    rows = chain.from_iterable(in_parallel(spark, describe, alike_batches(opened, BATCH_SIZE)))
+    rows = chain.from_iterable(in_parallel(spark, describe, alike_batches(opened, BATCH_SIZE, BATCH_BYTES)))
     return metadata_frame(spark, sorted(rows), "dataset string, presence string, left_count long, right_count long")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -89,7 +89,9 @@ class DatasetBatch:
 
     def verdicts(self) -> list[Verdict]:
         """One verdict per dataset, in order. Raises if any of them cannot be read or compared."""
-        return [self._verdict(number) for number in range(len(self.datasets))]
+        sides = (side for side in (self.datasets[0].left, self.datasets[0].right) if side is not None)
+        ignored = sorted({name for side in sides for name in side.columns if self.rules.ignores(name)})
+        return [replace(self._verdict(number), ignored_columns=ignored) for number in range(len(self.datasets))]
 
     def _verdict(self, number: int) -> Verdict:
         dataset = self.datasets[number]

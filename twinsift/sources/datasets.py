@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
+from urllib.parse import urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.names import literal, working_name
 from twinsift.sources.files import Files, join_path, without_wildcards
+from twinsift.sources.partition_folders import with_partition_values
 
 DATASET_NO = working_name("dataset_no")
 
@@ -32,13 +35,15 @@ class DatasetPaths:
 class Dataset:
     """The two sides of a dataset; ``None`` for a missing side. A side without rows is not missing.
 
-    ``flat_folders`` is set if the sides were read from unpartitioned folders, which can be read along with others.
+    ``flat_folders`` is set if the sides were read from folders without sub-folders, which can be read along with
+    others; ``size`` is then the bytes of their files.
     """
 
     name: str
     left: DataFrame | None
     right: DataFrame | None
     flat_folders: DatasetPaths | None = None
+    size: int = 0
 
 
 def find_datasets(
@@ -66,33 +71,52 @@ def _dataset_paths(files: Files, parent: str, include_files: bool) -> dict[str,
     return paths
 
 
-def read_if_present(spark: SparkSession, path: str | None, *, merge_schemas: bool = False) -> DataFrame | None:
-    """A Parquet dataset with its stored schema, or ``None`` if the path is absent or holds no data file."""
+def open_dataset(spark: SparkSession, paths: DatasetPaths) -> Dataset:
+    """Open both sides of a dataset so that nothing stored in them goes unread.
+
+    Files at every depth count, but for those whose name or folder begins with ``_`` or ``.``. The columns are those
+    of all files together, null where a file lacks one, followed by the values in folder names as text. A side is
+    missing if it has no such file. Files that disagree about a column's type raise an error.
+    """
+    (left, left_is_flat), (right, right_is_flat) = (_open_side(spark, path) for path in (paths.left, paths.right))
+    if not (left_is_flat and right_is_flat):
+        return Dataset(paths.name, left, right)
+    size = sum(map(Files(spark).total_size, filter(None, (paths.left, paths.right))))
+    return Dataset(paths.name, left, right, paths, size)
+
+
+def _open_side(spark: SparkSession, path: str | None) -> tuple[DataFrame | None, bool]:
+    """The rows at a path, and whether it is a folder that holds all its data files directly."""
     if path is None:
-        return None
+        return None, True
     try:
-        return spark.read.parquet(without_wildcards(path), mergeSchema=merge_schemas or None)
+        rows = spark.read.parquet(without_wildcards(path), mergeSchema=True, recursiveFileLookup=True)
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None, True
         raise
+    root = Files(spark).path_in_urls(path)
+    folders = sorted({posixpath.dirname(urlsplit(file).path.removeprefix(root)) for file in rows.inputFiles()})
+    return (rows, True) if folders == ["/"] else (with_partition_values(rows, root, folders), False)
 
 
-def open_dataset(spark: SparkSession, paths: DatasetPaths, *, merge_schemas: bool = False) -> Dataset:
-    """Open both sides of a dataset, each with the schema of one of its files or, merged, of all."""
-    left, right = (read_if_present(spark, path, merge_schemas=merge_schemas) for path in (paths.left, paths.right))
-    present = [path for path, rows in ((paths.left, left), (paths.right, right)) if rows is not None]
-    return Dataset(paths.name, left, right, paths if all(map(Files(spark).is_flat_folder, present)) else None)
-
+def alike_batches(datasets: Iterable[Dataset], count: int, size: int) -> Iterator[list[Dataset]]:
+    """Groups of datasets that can be read together: flat folders with the same schemas.
 
-def alike_batches(datasets: Iterable[Dataset], size: int) -> Iterator[list[Dataset]]:
-    """Groups of at most ``size`` datasets that can be read together: flat folders with the same schemas."""
+    A group has at most ``count`` datasets and, unless it is a single one, at most ``size`` bytes.
+    """
     by_shape = defaultdict(list)
     for dataset in sorted(datasets, key=lambda dataset: dataset.name):
         schemas = tuple(None if side is None else side.schema.json() for side in (dataset.left, dataset.right))
         by_shape[schemas if dataset.flat_folders else dataset.name].append(dataset)
-    for alike in by_shape.values():
-        yield from (alike[start : start + size] for start in range(0, len(alike), size))
+    for first, *others in by_shape.values():
+        batch = [first]
+        for dataset in others:
+            if len(batch) == count or sum(member.size for member in batch) + dataset.size > size:
+                yield batch
+                batch = []
+            batch.append(dataset)
+        yield batch
 
 
 def read_together(batch: Sequence[Dataset], side: Literal["left", "right"]) -> DataFrame | None:
@@ -106,6 +130,7 @@ def read_together(batch: Sequence[Dataset], side: Literal["left", "right"]) -> D
     files, folders = Files(spark), [getattr(dataset.flat_folders, side) for dataset in batch]
     rows = spark.read.schema(first.schema).parquet(*map(without_wildcards, folders))
     folder = F.substring_index(F.substring_index(rows.metadataColumn("_metadata")["file_path"], "/", -2), "/", 1)
-    numbers = ", ".join(f"{literal(files.name_in_urls(path))}, {number}" for number, path in enumerate(folders))
+    names = (posixpath.basename(files.path_in_urls(path)) for path in folders)
+    numbers = ", ".join(f"{literal(name)}, {number}" for number, name in enumerate(names))
     number = F.coalesce(F.expr(f"map({numbers})")[folder], F.raise_error("A file lies outside the listed datasets"))
     return rows.select(number.alias(DATASET_NO), "*")

@@ -15,6 +15,7 @@ class Entry(NamedTuple):
 
     name: str
     is_folder: bool
+    size: int
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -50,17 +51,21 @@ class Files:
         if not system.exists(location):
             return []
         found = system.listStatus(location)
-        return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in found)
+        return sorted(Entry(status.getPath().getName(), status.isDirectory(), status.getLen()) for status in found)
 
-    def is_flat_folder(self, path: str) -> bool:
-        """Whether the path is a folder without partition folders such as ``day=1``."""
+    def total_size(self, path: str) -> int:
+        """The bytes of all files at or below a path."""
         system, location = self._locate(path)
-        partitions = self._path(join_path(without_wildcards(path), "*=*"))
-        return system.getFileStatus(location).isDirectory() and not system.globStatus(partitions)
+        return system.getContentSummary(location).getLength()
 
-    def name_in_urls(self, path: str) -> str:
-        """The last part of a path, encoded as in the file URLs that Spark reports."""
-        return self._path(path).toUri().getRawPath().rpartition("/")[2]
+    def qualified(self, path: str) -> str:
+        """The path made absolute, with its file system and without a slash at the end."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def path_in_urls(self, path: str) -> str:
+        """The absolute path without its file system, encoded as in the file URLs that Spark reports."""
+        return self._path(self.qualified(path)).toUri().getRawPath()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

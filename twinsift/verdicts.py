@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, field
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from twinsift.sources.frames import metadata_frame
 SUMMARY_SCHEMA = """
     dataset string, status string, left_count bigint, right_count bigint, diff_count bigint,
     left_columns array<string>, right_columns array<string>, message string, sample_path string, attempt int,
-    is_valid boolean
+    ignored_columns array<string>, is_valid boolean
 """
 
 
@@ -41,6 +41,7 @@ class Verdict:
         message: The reason for a schema mismatch or a failure.
         sample_path: The folder with a sample of the diff, if one was written.
         attempt: Which start of a resumable run finished the dataset, from 1.
+        ignored_columns: The names that the rules exclude on either side, in ascending order; none after a failure.
     """
 
     dataset: str
@@ -53,6 +54,7 @@ class Verdict:
     message: str | None = None
     sample_path: str | None = None
     attempt: int = 1
+    ignored_columns: list[str] = field(default_factory=list)
 
     @classmethod
     def failure(cls, dataset: str, error: Exception) -> Verdict:
