@@ -37,6 +37,7 @@ def test_types_widen_either_way(spark, left, right, expected):
     [
         ("true", "1"),
         ("array(1)", "1"),
+        ("array(1L)", "array(1D)"),
         ("array(1)", "'[1]'"),
         ("struct(1 AS a)", "struct(1 AS b)"),
         ("INTERVAL 1 DAY", "INTERVAL 1 MONTH"),
@@ -58,6 +59,11 @@ def one_row_each(spark, cases: list[tuple[str, str]]) -> Comparison:
 EQUAL = [
     ("1", "1L"),
     ("1.5D", "1.50BD"),
+    ("9007199254740992L", "9007199254740992D"),
+    ("0L", "-0.0F"),
+    ("CAST(100 AS decimal(38,0))", "CAST(100 AS decimal(38,18))"),
+    ("CAST(0 AS decimal(38,2))", "CAST(0 AS decimal(38,18))"),
+    ("CAST(1e-8 AS decimal(38,8))", "CAST(1e-8 AS decimal(38,18))"),
     ("42", "'42'"),
     ("DATE '2024-03-31'", "TIMESTAMP_NTZ '2024-03-31 00:00:00'"),
     ("array(0.0D, double('NaN'))", "array(-0.0D, -double('NaN'))"),
@@ -69,6 +75,11 @@ EQUAL = [
     ("INTERVAL 1 DAY", "INTERVAL 1 DAY"),
 ]
 UNEQUAL = [
+    ("9007199254740993L", "9007199254740992D"),
+    ("9223372036854775807L", "9223372036854775808D"),
+    ("1L", "double('NaN')"),
+    (f"{10**37}BD", "CAST(1 AS decimal(38,18))"),
+    ("CAST(1 AS decimal(38,0))", "CAST(1.000000000000000001BD AS decimal(38,18))"),
     ("42", "'0042'"),
     ("42", "'n/a'"),
     ("''", "string(NULL)"),
@@ -84,7 +95,9 @@ UNEQUAL = [
 ]
 
 
-def test_equal_values_are_equal_as_rows_and_as_digests(spark):
+@pytest.mark.parametrize("ansi", [True, False])
+def test_equal_values_are_equal_as_rows_and_as_digests(spark, configure, ansi):
+    configure("spark.sql.ansi.enabled", ansi)
     comparison = one_row_each(spark, EQUAL)
     assert diff_rows(comparison).isEmpty()
     assert diff_counts(comparison).isEmpty()

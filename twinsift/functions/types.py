@@ -23,15 +23,16 @@ def common_type(left: T.DataType, right: T.DataType) -> T.DataType:
     """The narrowest type that both sides convert to.
 
     Numbers widen, dates become timestamps, and a scalar set against text is written as text. Spark's own
-    coercion would parse the text instead, and fail on the first value that is not a number.
+    coercion would parse the text instead, and fail on the first value that is not a number. The only rounding is
+    that of a decimal to the nearest double, when it is set against a floating-point number.
     """
     sides = (left, right)
     if left == right or isinstance(right, T.NullType):
         return left
     if isinstance(left, T.NullType):
         return right
-    if all(isinstance(side, T.NumericType) for side in sides):
-        return _common_number(left, right)
+    if all(isinstance(side, T.NumericType) for side in sides) and (number := _common_number(left, right)):
+        return number
     if all(side in _MOMENTS for side in sides):
         return max(sides, key=_MOMENTS.index)
     if all(isinstance(side, T.AtomicType) for side in sides) and any(map(is_text, sides)):
@@ -47,16 +48,32 @@ def common_type(left: T.DataType, right: T.DataType) -> T.DataType:
     raise IncomparableTypes(f"{left.simpleString()} cannot be compared with {right.simpleString()}")
 
 
-def _common_number(left: T.NumericType, right: T.NumericType) -> T.NumericType:
+def _common_number(left: T.NumericType, right: T.NumericType) -> T.NumericType | None:
     sides = (left, right)
     if any(map(is_floating, sides)):
-        return T.DoubleType()
+        return None if T.LongType() in sides else T.DoubleType()
     if all(side in _INTEGER_DIGITS for side in sides):
         return max(sides, key=_INTEGER_DIGITS.get)
     decimals = [T.DecimalType(_INTEGER_DIGITS[side]) if side in _INTEGER_DIGITS else side for side in sides]
     scale = max(side.scale for side in decimals)
-    whole_digits = max(side.precision - side.scale for side in decimals)
-    return T.DecimalType(min(whole_digits + scale, _MAX_DECIMAL_DIGITS), scale)
+    digits = max(side.precision - side.scale for side in decimals) + scale
+    return T.DecimalType(digits, scale) if digits <= _MAX_DECIMAL_DIGITS else None
+
+
+def converted(value: Column, own: T.DataType, other: T.DataType) -> Column:
+    """A value of one type in the form in which it is compared with values of another.
+
+    That is their ``common_type``, except for numbers that no numeric type holds together, such as bigint and double.
+    Those are written as text, in such a way that two texts are equal exactly if the numbers are.
+    """
+    if not all(isinstance(side, T.NumericType) for side in (own, other)) or _common_number(own, other):
+        return value.cast(common_type(own, other))
+    if is_floating(own):
+        value = value.cast("double")
+        is_whole = (value == F.rint(value)) & (value >= -(2.0**63)) & (value < 2.0**63)
+        return F.when(is_whole, value.try_cast("long").cast("string")).otherwise(value.cast("string"))
+    digits = value.try_cast("string")
+    return F.regexp_replace(digits, r"\.?0*$", "") if isinstance(own, T.DecimalType) and own.scale else digits
 
 
 def is_text(data_type: T.DataType) -> bool:
@@ -115,6 +132,14 @@ def with_comparable_types(rows: DataFrame) -> DataFrame:
     return rows.withColumns(rewritten) if rewritten else rows
 
 
+def require_same_types(rows: DataFrame, stored: DataFrame) -> None:
+    """Raise ``IncomparableTypes`` unless arriving rows have every column of stored ones in the same type."""
+    for field in stored.schema:
+        expected, found = field.dataType.simpleString(), rows.schema[field.name].dataType.simpleString()
+        if expected != found:
+            raise IncomparableTypes(f"Column {field.name} arrives as {found}, but is stored as {expected}")
+
+
 def as_text(value: str, data_type: T.DataType) -> str:
     """SQL that writes a comparable value as text, such that different values give different texts."""
     if isinstance(data_type, (T.ArrayType, T.StructType)):

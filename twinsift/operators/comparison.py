@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType
 
 from twinsift.functions.digests import DIGEST, digest_of
 from twinsift.functions.names import all_filled, all_quoted, quoted, working_name
-from twinsift.functions.types import IncomparableTypes, common_type, with_comparable_types
+from twinsift.functions.types import IncomparableTypes, converted, with_comparable_types
 from twinsift.operators.rules import Rules
 from twinsift.operators.validation import validate
 
@@ -57,13 +57,8 @@ class Comparison:
         cls, left: DataFrame, right: DataFrame, keys: Sequence[str], values: Sequence[str]
     ) -> Comparison:
         """Line up the named columns, whatever else the tables hold."""
-        types = {}
-        for name in (*keys, *values):
-            try:
-                types[name] = common_type(left.schema[name].dataType, right.schema[name].dataType)
-            except IncomparableTypes as error:
-                raise IncomparableTypes(f"Column {name}: {error}") from None
-        rows = _converted(left, types, is_left=True).union(_converted(right, types, is_left=False))
+        names = (*keys, *values)
+        rows = _lined_up(left, right, names, is_left=True).union(_lined_up(right, left, names, is_left=False))
         return cls(rows, tuple(keys), tuple(values))
 
     @property
@@ -112,11 +107,14 @@ class Comparison:
         return replace(self, rows=rows, values=kept + DIGEST)
 
 
-def _converted(side: DataFrame, types: Mapping[str, DataType], is_left: bool) -> DataFrame:
-    casts = {
-        name: F.col(quoted(name)).cast(data_type)
-        for name, data_type in types.items()
-        if data_type != side.schema[name].dataType
-    }
-    rows = side.selectExpr(*all_quoted(types), f"{is_left} AS {IS_LEFT}")
+def _lined_up(side: DataFrame, other: DataFrame, names: Sequence[str], is_left: bool) -> DataFrame:
+    casts = {}
+    for name in names:
+        own_type, other_type = side.schema[name].dataType, other.schema[name].dataType
+        try:
+            if own_type != other_type:
+                casts[name] = converted(F.col(quoted(name)), own_type, other_type)
+        except IncomparableTypes as error:
+            raise IncomparableTypes(f"Column {name}: {error}") from None
+    rows = side.selectExpr(*all_quoted(dict.fromkeys(names)), f"{is_left} AS {IS_LEFT}")
     return with_comparable_types(rows.withColumns(casts) if casts else rows)
