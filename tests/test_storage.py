@@ -6,6 +6,7 @@ from datetime import datetime
 from decimal import Decimal
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
@@ -16,6 +17,8 @@ from twinsift.plans import sync
 from twinsift.plans.trends import store_findings, trends_since
 from twinsift.sinks.publication import publish_diff
 from twinsift.sinks.samples import read_sample, write_sample
+from twinsift.sources import stored_table
+from twinsift.sources.files import Files
 from twinsift.sources.scratch import shared_folder
 
 PAIR = "k int, v string"
@@ -40,6 +43,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster_session(None))
 
 
+def failing_rows(spark):
+    return spark.range(9).where("assert_true(id < 8, 'lost executor') IS NULL")
+
+
 def test_a_table_is_its_last_replacement_and_the_appends_since(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "odd [name]"))
     with pytest.raises(FileNotFoundError):
@@ -48,27 +55,69 @@ def test_a_table_is_its_last_replacement_and_the_appends_since(spark, tmp_path):
     table.replace(table.read().selectExpr("id + 10 AS id"))
     table.append(spark.range(2, 3))
     assert_rows(table.read(), [(10,), (2,)])
-    assert_rows(table.read(up_to=1), [(10,)])
+    assert sorted(pq.read_table(tmp_path / "odd [name]")["id"].to_pylist()) == [2, 10]
 
 
 def test_a_version_is_written_once_and_a_failed_write_does_not_count(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
+    table = StoredTable(spark, str(tmp_path / "t"))
     table.append(spark.range(1), version=1)
     table.append(spark.range(1), version=1)
     with pytest.raises(Exception, match="lost executor"):
-        table.replace(spark.range(9).where("assert_true(id < 8, 'lost executor') IS NULL"), version=2)
+        table.replace(failing_rows(spark), version=2)
     assert table.version() == 1
     table.append(spark.range(5, 6), version=2)
     assert_rows(table.read(), [(0,), (5,)])
 
 
-def test_a_table_removes_only_folders_that_it_wrote_itself(spark, tmp_path):
-    StoredTable(spark, str(tmp_path)).replace(spark.range(1))
-    (tmp_path / "notes.txt").write_text("mine")
-    table = StoredTable(spark, str(tmp_path))
-    for _ in range(4):
+def test_only_the_named_partitions_are_replaced(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "t"))
+    table.replace(frame(spark, PAIR, enumerate(["0042", "a/b: 1%[*]", None, "stays"])), partition_by="v")
+    table.replace_partitions(frame(spark, PAIR, [(7, "a/b: 1%[*]"), (8, "new")]), ["a/b: 1%[*]", None, "new"])
+    assert_rows(table.read(), [(0, "0042"), (7, "a/b: 1%[*]"), (3, "stays"), (8, "new")])
+    assert_rows(table.read(["0042", None, "absent"]), [(0, "0042")])
+    with pytest.raises(ValueError, match="not being replaced"):
+        table.replace_partitions(frame(spark, PAIR, [(9, "stays")]), ["new"])
+
+
+@pytest.mark.parametrize("renames_made", range(1, 5))
+def test_a_swap_that_broke_off_is_completed_by_the_next_run(spark, tmp_path, monkeypatch, renames_made):
+    table, move, chances = StoredTable(spark, str(tmp_path / "t")), Files.move, iter(range(renames_made))
+    table.replace(frame(spark, PAIR, [(1, "a"), (2, "b"), (3, "c")]), partition_by="v")
+
+    def move_for_a_while(*arguments) -> None:
+        if next(chances, None) is None:
+            raise OSError("simulated crash")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(Files, "move", move_for_a_while)
+        table.replace_partitions(frame(spark, PAIR, [(4, "a"), (5, "b")]), ["a", "b"])
+    assert StoredTable(spark, table.path).version() == 1
+    assert_rows(spark.read.parquet(table.path), [(4, "a"), (5, "b"), (3, "c")])
+
+
+def test_appends_merge_small_files_and_leave_large_ones_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_SMALL_FILES", 3)
+    monkeypatch.setattr(stored_table, "SMALL_FILE_BYTES", 2_000)
+    table = StoredTable(spark, str(tmp_path / "t"))
+    table.append(spark.range(-5_000, 0, numPartitions=1))
+    [large] = (tmp_path / "t").glob("*.parquet")
+    for number in range(7):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert large.exists() and len(list((tmp_path / "t").glob("*.parquet"))) <= 4
+    assert_rows(table.read(), spark.range(-5_000, 7))
+
+
+def test_a_table_removes_only_what_it_wrote_itself(spark, tmp_path):
+    StoredTable(spark, str(tmp_path / "t")).replace(frame(spark, PAIR, [(0, "a")]), partition_by="v")
+    (tmp_path / "t" / "_notes.txt").write_text("mine")
+    table = StoredTable(spark, str(tmp_path / "t"))
+    for number in range(1, 5):
+        table.replace_partitions(frame(spark, PAIR, [(number, "a")]), ["a"])
+    assert sorted(pq.read_table(file)["k"][0].as_py() for file in tmp_path.rglob("*.parquet")) == [0, 3, 4]
+    for _ in range(3):
         table.replace(table.read())
-    assert sorted(path.name[:8] for path in tmp_path.iterdir()) == ["00000000", "00000003", "00000004", "notes.tx"]
+    assert [file.read_text() for file in tmp_path.rglob("_notes.txt")] == ["mine"]
 
 
 def test_values_survive_a_sample_file(spark, tmp_path):
@@ -91,19 +140,23 @@ def test_an_empty_sample_writes_nothing(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_publication_replaces_the_earlier_one_completely(spark, tmp_path):
+def test_a_publication_is_a_plain_table_that_replaces_the_earlier_one_completely(spark, tmp_path):
+    path = str(tmp_path / "diff")
+
     def publish(left, right, rules=Rules(["k"])):
-        table = StoredTable(spark, str(tmp_path))
-        publish_diff(frame(spark, PAIR, left), frame(spark, PAIR, right), rules, table)
-        return table.read()
+        publish_diff(frame(spark, PAIR, left), frame(spark, PAIR, right), rules, StoredTable(spark, path))
+        return spark.read.parquet(path).select(StoredTable(spark, path).read().columns)
 
     left, right = [(1, "a"), (2, "b")], [(1, "x"), (3, "c")]
+    assert publish(left, left).isEmpty()
     assert_rows(publish(left, right), brute_force.diff(left, right, ["v"]))
-    assert sorted(path.name for path in tmp_path.glob("*/diff_type=*")) == [f"diff_type={mark}" for mark in "CDI"]
+    assert sorted(found.name for found in tmp_path.glob("diff/*=*")) == [f"diff_type={mark}" for mark in "CDI"]
     assert_rows(publish(left, left[:1]), [("D", "", 2, "b", None)])
-    assert publish(left, left).isEmpty()
     with pytest.raises(SchemaMismatch):
         publish(left, right, Rules(["absent"]))
+    with pytest.raises(Exception, match="lost executor"):
+        publish_diff(failing_rows(spark), spark.range(1), Rules(), StoredTable(spark, path))
+    assert_rows(spark.read.parquet(path, recursiveFileLookup=True), [("", 2, "b", None)])
 
 
 def test_a_copy_is_repaired_by_its_differing_keys_only(spark, tmp_path, either_plan):
@@ -128,7 +181,7 @@ def test_a_repair_that_leaves_differences_is_an_error(spark, tmp_path, monkeypat
 
 def test_trends_after_logged_repairs(spark, tmp_path):
     left, right = [(1, "a"), (2, "b"), (3, "c"), (None, "d")], [(1, "x"), (2, "x"), (3, "c")]
-    findings = StoredTable(spark, str(tmp_path))
+    findings = StoredTable(spark, str(tmp_path / "findings"))
     store_findings(compared(spark, PAIR, left, right), findings)
     log = [(1, "a", 9, "upsert"), (1, None, 2, "delete"), (2, None, 3, "delete"), (3, "y", 4, "upsert")]
     invalid = [(1, "z", 10, "UPSERT"), (1, "z", 11, None), (None, "d", 12, "upsert")]

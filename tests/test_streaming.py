@@ -14,15 +14,18 @@ from pyspark.errors import StreamingQueryException
 from tests.support import NAN, assert_rows, frame
 from twinsift import IncomparableTypes, Rules, SchemaMismatch
 from twinsift.operators.change_log import ChangeLog
+from twinsift.sources import stored_table
 from twinsift.streaming.baseline import BaselineCheck, MismatchMonitor
+from twinsift.streaming.buckets import KeyHashes, KeyRanges
 from twinsift.streaming.change_diffs import ChangeDiffs
-from twinsift.streaming.job import Batch, StreamingJob, landed_files
+from twinsift.streaming.job import Batch, BucketedTable, StreamingJob, landed_files
 from twinsift.streaming.replica import Replica
 from twinsift.streaming.two_sided import LiveDiff
 
 ROWS = "k int, v double"
 CHANGES = f"change_no long, op string, {ROWS}"
 LOG = ChangeLog(["k"], ["v"])
+EITHER_LAYOUT = pytest.mark.parametrize("buckets", [KeyHashes(), KeyRanges(2)], ids=["hashes", "ranges"])
 
 
 class Inbox:
@@ -38,6 +41,11 @@ class Inbox:
         pq.write_table(frame(self.spark, self.schema, rows).toArrow(), file)
 
 
+def stored(spark, tmp_path: Path, table: str):
+    """One of the job's tables, as any reader sees it."""
+    return spark.read.parquet(str(tmp_path / "job" / table))
+
+
 def crash_after_next_batch(job: StreamingJob, *streams) -> None:
     """Let a job store a batch's effects and fail before Spark notes its progress, so that the batch comes again."""
     apply = job._apply
@@ -51,13 +59,14 @@ def crash_after_next_batch(job: StreamingJob, *streams) -> None:
         job.catch_up(*streams)
 
 
-@pytest.mark.parametrize(("small_batches", "compact_every"), [(True, 32), (False, 1)])
-def test_unconfirmed_rows_are_recorded_once(spark, tmp_path, monkeypatch, small_batches, compact_every):
+@pytest.mark.parametrize(("small_batches", "max_small_files"), [(True, 32), (False, 1)])
+def test_unconfirmed_rows_are_recorded_once(spark, tmp_path, monkeypatch, small_batches, max_small_files):
     monkeypatch.setattr(Batch, "is_small", small_batches)
+    monkeypatch.setattr(stored_table, "MAX_SMALL_FILES", max_small_files)
 
     def job() -> BaselineCheck:
         baseline = frame(spark, ROWS, [(1, NAN), (1, 0.0), (None, 1.0), (9, 1.0)])
-        return BaselineCheck(spark, str(tmp_path / "job"), baseline, Rules(["k"], exclude=["load"]), compact_every)
+        return BaselineCheck(spark, str(tmp_path / "job"), baseline, Rules(["k"], exclude=["load"]))
 
     inbox = Inbox(spark, tmp_path / "in", f"{ROWS}, load int")
     inbox.land((1, NAN, 1), (1, 2.0, 1), (1, 2.0, 2), (2, None, 1))
@@ -75,10 +84,10 @@ def test_a_stream_must_fit_its_baseline(spark, tmp_path, schema, error):
         job.start(Inbox(spark, tmp_path / "in", schema).stream)
 
 
-@pytest.mark.parametrize("compact_every", [2, 32])
-def test_differences_are_withdrawn_when_their_counterpart_arrives(spark, tmp_path, compact_every):
+@EITHER_LAYOUT
+def test_differences_are_withdrawn_when_their_counterpart_arrives(spark, tmp_path, buckets):
     def job() -> LiveDiff:
-        return LiveDiff(spark, str(tmp_path / "job"), Rules(["k"]), compact_every)
+        return LiveDiff(spark, str(tmp_path / "job"), Rules(["k"]), buckets)
 
     left, right = Inbox(spark, tmp_path / "left", ROWS), Inbox(spark, tmp_path / "right", ROWS)
     left.land((1, NAN), (2, 1.0), (2, 1.0), (None, None))
@@ -91,6 +100,7 @@ def test_differences_are_withdrawn_when_their_counterpart_arrives(spark, tmp_pat
     left.land((1, NAN))
     job().catch_up(left.stream, right.stream)
     assert_rows(job().result(), [(2, "I", 0, 2), (None, "D", 1, 0)])
+    assert_rows(stored(spark, tmp_path, "open_rows").select("k"), [(2,), (2,), (None,)])
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
@@ -102,11 +112,11 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("compact_every", [1, 32])
-def test_a_replica_follows_the_greatest_change_number(spark, tmp_path, compact_every):
+@EITHER_LAYOUT
+def test_a_replica_follows_the_greatest_change_number(spark, tmp_path, buckets):
     def job() -> Replica:
         snapshot = frame(spark, ROWS, [(1, 1.0), (1, 1.5), (2, 2.0), (3, 3.0), (3, 3.0), (None, 0.0)])
-        return Replica(spark, str(tmp_path / "job"), snapshot, LOG, compact_every)
+        return Replica(spark, str(tmp_path / "job"), snapshot, LOG, buckets)
 
     inbox = Inbox(spark, tmp_path / "in", CHANGES)
     invalid = [(20, "UPSERT", 3, 9.0), (21, None, 3, 9.0), (22, "delete", None, None)]
@@ -115,9 +125,57 @@ def test_a_replica_follows_the_greatest_change_number(spark, tmp_path, compact_e
     inbox.land((5, "upsert", 1, 7.0), (1, "upsert", 1, 8.0), (2, "upsert", 2, 8.0), (8, "upsert", 4, 4.0))
     job().catch_up(inbox.stream)
     assert_rows(job().result(), [(1, 7.0, 5), (3, 3.0, None), (4, 4.0, 8), (None, 0.0, None)])
+    assert_rows(stored(spark, tmp_path, "target").drop(buckets.column), job().result())
     assert_rows(job().quarantined(), invalid)
 
 
+def test_a_crash_before_the_target_is_merged_loses_no_change(spark, tmp_path):
+    def job() -> Replica:
+        return Replica(spark, str(tmp_path / "job"), frame(spark, ROWS, [(1, 1.0), (2, 2.0)]), LOG)
+
+    inbox = Inbox(spark, tmp_path / "in", CHANGES)
+    inbox.land((5, "upsert", 1, 7.0), (6, "delete", 2, None))
+    interrupted = job()
+    interrupted._target = Mock(wraps=interrupted._target, rewrite=Mock(side_effect=OSError("simulated crash")))
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        interrupted.catch_up(inbox.stream)
+    job().catch_up(inbox.stream)
+    assert_rows(job().result(), [(1, 7.0, 5)])
+
+
+@pytest.mark.parametrize("kind", ["check", "monitor", "live diff", "replica", "change diffs"])
+def test_a_small_batch_neither_reads_nor_rewrites_the_buckets_of_other_keys(spark, tmp_path, kind):
+    folder, buckets, at = str(tmp_path / "job"), KeyRanges(10), datetime(2025, 1, 1)
+    snapshot = frame(spark, ROWS, [(key, 0.0) for key in range(30)])
+    rules = Rules(["k"], exclude=["change_no", "op", "at"])
+    job = {
+        "check": lambda: BaselineCheck(spark, folder, snapshot, rules, buckets),
+        "monitor": lambda: MismatchMonitor(spark, folder, snapshot, LOG, "at", buckets=buckets),
+        "live diff": lambda: LiveDiff(spark, folder, rules, buckets),
+        "replica": lambda: Replica(spark, folder, snapshot, LOG, buckets),
+        "change diffs": lambda: ChangeDiffs(spark, folder, LOG, buckets),
+    }[kind]
+    inbox, idle = (Inbox(spark, tmp_path / name, f"{CHANGES}, at timestamp_ntz") for name in ("in", "idle"))
+    streams = [inbox.stream, idle.stream] if kind == "live diff" else [inbox.stream]
+    inbox.land(*((key, "upsert", key, 1.0, at) for key in range(30)))
+    job().catch_up(*streams)
+
+    # Corrupted on purpose: reading any of these files would fail the batch.
+    others = list(tmp_path.glob(f"job/[!_]*/{buckets.column}=[02]/*.parquet"))
+    for file in others:
+        file.write_text("made-up junk")
+    inbox.land((99, "upsert", 15, 2.0, at))
+    job().catch_up(*streams)
+    assert others and all(file.read_text() == "made-up junk" for file in others)
+
+
+def test_a_job_cannot_change_its_buckets(spark, tmp_path):
+    stream = Inbox(spark, tmp_path / "in", CHANGES).stream
+    ChangeDiffs(spark, str(tmp_path / "job"), LOG, KeyHashes(2)).catch_up(stream)
+    with pytest.raises(ValueError, match="started with the buckets"):
+        ChangeDiffs(spark, str(tmp_path / "job"), LOG, KeyHashes(3)).catch_up(stream)
+
+
 def test_late_and_repeated_changes_count_once_in_their_own_hour(spark, tmp_path, configure):
     configure("spark.sql.session.timeZone", "Asia/Kolkata")
 
@@ -133,17 +191,16 @@ def test_late_and_repeated_changes_count_once_in_their_own_hour(spark, tmp_path,
     assert_rows(job().result(), [(early, 1, 1, 0, 0.5), (late, 0, 0, 1, None)])
 
 
-def test_a_crash_between_a_batchs_two_writes_counts_nothing_twice(spark, tmp_path):
+def test_a_crash_between_a_batchs_two_writes_counts_nothing_twice(spark, tmp_path, monkeypatch):
     def job() -> MismatchMonitor:
         return MismatchMonitor(spark, str(tmp_path / "job"), frame(spark, ROWS, [(1, 1.0)]), LOG, "at")
 
     change = (1, "upsert", 1, 2.0, datetime(2025, 1, 1))
     inbox = Inbox(spark, tmp_path / "in", f"{CHANGES}, at timestamp_ntz")
     inbox.land(change, change)
-    interrupted = job()
-    interrupted._merge = Mock(side_effect=OSError("simulated crash"))
-    with pytest.raises(StreamingQueryException, match="simulated crash"):
-        interrupted.catch_up(inbox.stream)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
+        patch.setattr(BucketedTable, "append", Mock(side_effect=OSError("simulated crash")))
+        job().catch_up(inbox.stream)
     inbox.land(change)
     job().catch_up(inbox.stream)
     assert_rows(job().result(), [(change[-1], 0, 1, 0, 1.0)])
@@ -162,9 +219,11 @@ def version_diffs(changes: list[tuple]) -> list[tuple]:
     return diffs
 
 
-def test_late_changes_correct_earlier_diffs(spark, tmp_path):
+def test_late_changes_correct_earlier_diffs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_SMALL_FILES", 2)
+
     def job() -> ChangeDiffs:
-        return ChangeDiffs(spark, str(tmp_path / "job"), LOG, compact_every=2, block_size=16)
+        return ChangeDiffs(spark, str(tmp_path / "job"), LOG, KeyHashes(3), block_size=16)
 
     dice = random.Random(1)
     operations, keys = ["upsert"] * 4 + ["delete"] * 2 + ["noop", None], [None, *range(8)] + [0] * 4
@@ -180,3 +239,4 @@ def test_late_changes_correct_earlier_diffs(spark, tmp_path):
     inbox.land(*arrivals[160:])
     job().catch_up(inbox.stream)
     assert_rows(job().result(), version_diffs(log))
+    assert_rows(stored(spark, tmp_path, "diffs").drop(KeyHashes(3).column), version_diffs(log))

@@ -62,11 +62,10 @@ class ChangeLog:
     def applied(self, rows: DataFrame, changes: DataFrame, *, with_sequence: bool = False) -> DataFrame:
         """The table after some stored changes: each key's latest entry replaces or removes all its rows.
 
-        ``with_sequence`` adds the number of the change that wrote each row, or null. The table is not shuffled
+        With ``with_sequence``, the table also holds the number of the change that wrote each row. It is not shuffled
         if the changed keys are few enough to broadcast.
         """
+        columns = all_quoted([*self.columns, self.sequence] if with_sequence else self.columns)
         changed_keys = broadcast_if_small(self.valid(changes).select(all_quoted(self.keys)).distinct())
-        untouched = look_up(rows.select(all_quoted(self.columns)), changed_keys, self.keys, "left_anti")
-        upserted = self.latest(changes).where(self.is_upsert).drop(self.operation)
-        current = untouched.unionByName(upserted, allowMissingColumns=True)
-        return current if with_sequence else current.drop(self.sequence)
+        untouched = look_up(rows.select(columns), changed_keys, self.keys, "left_anti")
+        return untouched.unionByName(self.latest(changes).where(self.is_upsert).select(columns))

@@ -62,4 +62,5 @@ class History:
 
     def read(self) -> DataFrame:
         """All periods. ``valid_to`` is the first snapshot without the row, or null while the row is there."""
-        return self._open.read().unionByName(self._ended.read(up_to=self._open.version()))
+        still_open, reached = self._open.read(), date.fromordinal(self._open.version())
+        return still_open.unionByName(self._ended.read().where(F.col("valid_to") <= reached))

@@ -97,4 +97,4 @@ def profiles(spark: SparkSession, folder: str) -> Comparison:
 
 def scratch_table(spark: SparkSession, purpose: str) -> StoredTable:
     """A table on shared storage that lasts as long as the application. Scheduled jobs name their own."""
-    return StoredTable(spark, scratch_folder(spark, purpose))
+    return StoredTable(spark, join_path(scratch_folder(spark, purpose), "table"))

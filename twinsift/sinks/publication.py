@@ -13,7 +13,8 @@ from twinsift.sources.stored_table import StoredTable
 def publish_diff(left: DataFrame, right: DataFrame, rules: Rules, table: StoredTable) -> None:
     """Validate, compare and make the diff the table's whole content, with one Parquet folder per marker.
 
-    Readers see the earlier publication until the new one is complete, and nothing of it afterwards.
+    Any Parquet reader can open the table's path. It holds the earlier publication until the new one is complete,
+    also if this one fails, and nothing of it afterwards.
     """
     rows = diff_rows(Comparison.of(left, right, rules), rules.labels)
-    table.replace(rows, partition_by=[rules.labels.diff_column])
+    table.replace(rows, partition_by=rules.labels.diff_column)

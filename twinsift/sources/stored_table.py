@@ -1,98 +1,185 @@
-"""A Parquet table that jobs can update and restart on without a table format or a metastore."""
+"""A plain Parquet folder that a job can update and restart on, without a table format or a metastore."""
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Collection, Sequence
+from threading import RLock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinsift.functions.names import all_quoted
+from twinsift.functions.names import all_quoted, quoted
 from twinsift.sources.files import Files, OwnFolder, join_path, without_wildcards
+from twinsift.sources.frames import empty_frame
+from twinsift.sources.partition_folders import partition_folder
 
-_MARKER = "_schema.json"
-_FOLDER_NAME = re.compile(r"(\d+)-(full|added)-\w+")
+# An append merges the files below this size once a folder has so many of them. Larger files are never rewritten.
+SMALL_FILE_BYTES, MAX_SMALL_FILES = 16 << 20, 32
 
+_PLAN, _DONE = "plan.json", "done"
 
-class _Commit(NamedTuple):
+
+def in_few_files(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Shuffle rows so that a small partition becomes a single file, while many tasks share a large one."""
+    return rows.hint("rebalance", *([F.col(quoted(partition_by))] if partition_by else []))
+
+
+class _Write(NamedTuple):
     version: int
-    is_full: bool
-    path: str
+    folder: str
+    schema: StructType
+    partition_by: str | None
 
 
 class StoredTable:
-    """A folder with one numbered sub-folder per write, for one writer at a time.
+    """A folder that holds exactly the table's current rows, for any Parquet reader, and is kept by one job.
 
-    Overwriting a Parquet folder destroys the old rows before the new ones are safe, and cannot be done by a
-    job that reads the same folder. Here every write goes to a new sub-folder and counts only once its marker
-    file is there. A write whose ``version`` the table has already reached is skipped, so a job that passes
-    its batch number can be repeated after a crash without applying anything twice.
+    Overwriting a folder destroys the old rows before the new ones are safe, and cannot be done by a job that reads
+    it. Here rows are first written beside the table, so a failed write changes nothing. They are then swapped in by
+    a few renames, which are noted down beforehand and completed by the next use of this class after a crash. A write
+    whose ``version`` the table has reached is skipped, so a job that passes its batch number applies nothing twice.
 
-    An object removes the folders that it wrote itself once they are two replacements old. Superseded folders
-    of earlier runs are never read again and are left to the owner's retention rules.
+    What a write supersedes goes to ``_NAME.retired`` beside the table and is left to the owner's retention rules.
+    Only partitions and files that this very object wrote are removed instead, one write later.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path
         self._files = Files(spark)
+        self.path = self._files.qualified(path)
+        parent, name = posixpath.split(self.path)
+        self._writes, self._retired = join_path(parent, f"_{name}.writes"), join_path(parent, f"_{name}.retired")
         self._own_folders: list[OwnFolder] = []
-        self._superseded_folders: list[OwnFolder] = []
+        self._own_parts: set[str] = set()
+        self._swapping = RLock()
 
     def version(self) -> int | None:
         """The number of the latest complete write, or ``None`` if there is none."""
-        commits = self._live_commits()
-        return commits[0].version if commits else None
-
-    def folders(self) -> list[str]:
-        """The plain Parquet folders that make up the table now, for readers that do not use this class."""
-        return [commit.path for commit in self._live_commits()]
-
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The rows of the latest replacement and of all appends since, leaving out versions after ``up_to``."""
-        commits = self._live_commits(up_to)
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        schema = StructType.fromJson(json.loads(self._files.read_text(join_path(commits[0].path, _MARKER))))
-        rows = self.spark.read.schema(schema).parquet(*(without_wildcards(commit.path) for commit in commits))
-        return rows.selectExpr(*all_quoted(schema.names))
-
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows to a table that is not partitioned."""
-        self._write(rows, "added", version, ())
-
-    def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
+        return latest.version if (latest := self._latest()) else None
+
+    def partition_column(self) -> str | None:
+        """The column that has a sub-folder for each of its values, if any."""
+        return self._current().partition_by
+
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """All rows, or those with some values of the partition column; the other folders are then not even listed."""
+        current = self._current()
+        if partitions is None:
+            return self._scan(current, [""])
+        folders = (partition_folder(current.partition_by, value) for value in partitions)
+        return self._scan(current, [name for name in folders if self._files.exists(join_path(self.path, name))])
+
+    def replace(self, rows: DataFrame, version: int | None = None, partition_by: str | None = None) -> None:
         """Make ``rows``, which may be computed from this very table, its whole content."""
-        earlier = list(self._own_folders)
-        if self._write(rows, "full", version, partition_by):
-            for folder in self._superseded_folders:
-                folder.remove()
-            self._superseded_folders = earlier
-            del self._own_folders[: len(earlier)]
-
-    def _write(self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str]) -> bool:
-        reached = self.version()
+        if folder := self._begin(version):
+            staged = self._stage(folder, rows, partition_by)
+            if not staged:
+                # Readers need a file to tell them the columns.
+                empty_frame(self.spark, rows.schema).write.parquet(join_path(folder.path, "new"), mode="append")
+            self._swap(folder, rows.schema, partition_by, going=[""], coming=[""])
+            self._own_parts = set(staged)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection, version: int | None = None) -> None:
+        """Make ``rows`` the whole content of some partitions, and leave the others untouched."""
+        current = self._current()
+        if folder := self._begin(version):
+            names = [partition_folder(current.partition_by, value) for value in partitions]
+            staged = self._stage(folder, rows.select(all_quoted(current.schema.names)), current.partition_by)
+            if strays := sorted(set(staged) - set(names)):
+                raise ValueError(f"There are rows for partitions that are not being replaced: {strays}")
+            self._swap(folder, current.schema, current.partition_by, going=names, coming=staged)
+
+    def append(self, rows: DataFrame, version: int | None = None, partitions: Collection = ()) -> None:
+        """Add rows. Small files that have piled up, in the given partitions if the table has any, are merged in."""
+        current = self._latest()
+        if current is None:
+            self.replace(rows, version)
+        elif folder := self._begin(version):
+            column = current.partition_by
+            places = [partition_folder(column, value) for value in partitions] if column else [""]
+            small = [name for place in places for name in self._piled_up_files(place)]
+            staged = self._stage(folder, in_few_files(self._scan(current, small).unionByName(rows), column), column)
+            if column:
+                staged = [name for place in staged for name in self._data_files(join_path(folder.path, "new"), place)]
+            self._swap(folder, current.schema, column, going=small, coming=staged)
+
+    def _scan(self, current: _Write, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return empty_frame(self.spark, current.schema)
+        paths = (without_wildcards(join_path(self.path, name)) for name in names)
+        rows = self.spark.read.schema(current.schema).option("basePath", self.path).parquet(*paths)
+        return rows.selectExpr(*all_quoted(current.schema.names))
+
+    def _data_files(self, root: str, place: str) -> dict[str, int]:
+        """The sizes of the Parquet files in a folder, by their paths from the root."""
+        entries = self._files.entries(join_path(root, place))
+        return {posixpath.join(place, entry.name): entry.size for entry in entries if entry.name.endswith(".parquet")}
+
+    def _piled_up_files(self, place: str) -> list[str]:
+        small = [name for name, size in self._data_files(self.path, place).items() if size < SMALL_FILE_BYTES]
+        return small if len(small) >= MAX_SMALL_FILES else []
+
+    def _begin(self, version: int | None) -> OwnFolder | None:
+        """The folder for a new write, or ``None`` if the table has reached its version."""
+        latest = self._latest()
         if version is None:
-            version = 0 if reached is None else reached + 1
-        elif reached is not None and version <= reached:
-            return False
-        folder = self._files.new_folder(self.path, f"{version:08d}-{kind}")
+            version = latest.version + 1 if latest else 0
+        elif latest and version <= latest.version:
+            return None
+        if latest and latest.folder not in (folder.path for folder in self._own_folders):
+            self._own_parts.clear()
+        return self._files.new_folder(self._writes, f"{version:019d}")
+
+    def _stage(self, folder: OwnFolder, rows: DataFrame, partition_by: str | None) -> list[str]:
+        """Write rows beside the table, and name the partition folders or else the files that they fill."""
+        rows.write.parquet(staging := join_path(folder.path, "new"), partitionBy=partition_by)
+        entries = self._files.entries(staging)
+        return [entry.name for entry in entries if entry.is_folder or entry.name.endswith(".parquet")]
+
+    def _swap(
+        self, folder: OwnFolder, schema: StructType, partition_by: str | None, going: list[str], coming: list[str]
+    ) -> None:
+        def aside(name: str) -> str:
+            if self._own_parts & {name, posixpath.dirname(name)}:
+                return join_path(folder.path, "old", name)
+            return join_path(self._retired, posixpath.basename(folder.path), name)
+
+        present = [name for name in going if self._files.exists(join_path(self.path, name))]
+        moves = [(join_path(self.path, name), aside(name)) for name in present]
+        moves += [(join_path(folder.path, "new", name), join_path(self.path, name)) for name in coming]
+        plan = {"schema": schema.jsonValue(), "partition_by": partition_by, "moves": moves}
+        with self._swapping:
+            self._files.commit_text(folder.path, _PLAN, json.dumps(plan))
+            self._complete(folder.path, moves)
+        self._own_parts = self._own_parts - set(going) | set(coming)
         self._own_folders.append(folder)
-        rows.write.parquet(folder.path, mode="append", partitionBy=list(partition_by))
-        self._files.commit_text(folder.path, _MARKER, rows.schema.json())
-        return True
-
-    def _live_commits(self, up_to: int | None = None) -> list[_Commit]:
-        """The complete writes back to the latest replacement, newest first."""
-        names = (_FOLDER_NAME.fullmatch(entry.name) for entry in self._files.entries(self.path))
-        found = [_Commit(int(name[1]), name[2] == "full", join_path(self.path, name[0])) for name in names if name]
-        live = []
-        for commit in sorted(found, reverse=True):
-            if (up_to is None or commit.version <= up_to) and self._files.exists(join_path(commit.path, _MARKER)):
-                live.append(commit)
-                if commit.is_full:
-                    break
-        return live
+        if len(self._own_folders) > 1:
+            self._own_folders.pop(0).remove()
+
+    def _complete(self, folder: str, moves: Sequence[tuple[str, str]]) -> None:
+        """Make the renames that are still due. Each has a target of its own, which tells whether it has been made."""
+        for source, target in moves:
+            if not self._files.exists(target):
+                self._files.move(source, target)
+        self._files.write_text(join_path(folder, _DONE), "")
+
+    def _current(self) -> _Write:
+        if latest := self._latest():
+            return latest
+        raise FileNotFoundError(f"Nothing has been written to {self.path}")
+
+    def _latest(self) -> _Write | None:
+        with self._swapping:
+            for entry in reversed(self._files.entries(self._writes)):
+                folder = join_path(self._writes, entry.name)
+                if self._files.exists(join_path(folder, _PLAN)):
+                    plan = json.loads(self._files.read_text(join_path(folder, _PLAN)))
+                    if not self._files.exists(join_path(folder, _DONE)):
+                        self._complete(folder, plan["moves"])
+                    version = int(entry.name.partition("-")[0])
+                    return _Write(version, folder, StructType.fromJson(plan["schema"]), plan["partition_by"])
+        return None

@@ -10,54 +10,51 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.digests import DIGEST, digest_halves, digest_of
 from twinsift.functions.names import all_quoted, quoted, working_name
-from twinsift.functions.types import IncomparableTypes, with_comparable_types
+from twinsift.functions.types import require_same_types, with_comparable_types
 from twinsift.operators.change_log import ChangeLog
 from twinsift.operators.joins import look_up
 from twinsift.operators.rules import Rules
 from twinsift.operators.validation import validate
-from twinsift.sources.files import join_path
 from twinsift.sources.frames import empty_frame
-from twinsift.sources.stored_table import StoredTable
-from twinsift.streaming.job import COMPACT_EVERY, Batch, StreamingJob
+from twinsift.streaming.buckets import Buckets, KeyHashes, KeyRanges
+from twinsift.streaming.job import Batch, StreamingJob
 
 _KEY_DIGEST = (working_name("key_digest_a"), working_name("key_digest_b"))
 _NUMBER = working_name("number")
 
 
-class BaselineIndex:
-    """The digests of a snapshot's rows and keys. Batches are checked against these, never against the snapshot."""
+class _BaselineJob(StreamingJob):
+    """Stores the digests of a snapshot's rows and keys. Batches are checked against these, never the snapshot."""
 
-    def __init__(self, baseline: DataFrame, keys: Sequence[str], folder: str) -> None:
-        self._rows = with_comparable_types(baseline)
-        self._known_rows = StoredTable(baseline.sparkSession, join_path(folder, "baseline_rows"))
-        self._known_keys = StoredTable(baseline.sparkSession, join_path(folder, "baseline_keys"))
-        schema = self._rows.schema
-        key_halves = digest_halves(schema, keys, salt=1)
-        self._digests = digest_of(schema, schema.names)
-        self._digests += [f"{half} AS {name}" for half, name in zip(key_halves, _KEY_DIGEST)]
-
-    def build(self) -> None:
-        """Store the index, unless an earlier start has."""
-        digests = self._rows.selectExpr(*self._digests)
-        self._known_rows.replace(digests.select(*DIGEST).distinct(), version=0)
-        self._known_keys.replace(digests.select(*_KEY_DIGEST).distinct(), version=0)
-
-    def with_digests(self, rows: DataFrame) -> DataFrame:
-        """Add the digests that ``unconfirmed`` needs. The rows must have the snapshot's columns and types."""
+    def __init__(
+        self, spark: SparkSession, folder: str, baseline: DataFrame, keys: Sequence[str], buckets: Buckets
+    ) -> None:
+        super().__init__(spark, folder, buckets)
+        self._baseline = with_comparable_types(baseline)
+        self._known_rows, self._known_keys = self._table("baseline_rows"), self._table("baseline_keys")
+        schema = self._baseline.schema
+        key_digest = (f"{half} AS {name}" for half, name in zip(digest_halves(schema, keys, salt=1), _KEY_DIGEST))
+        self._digests = [*digest_of(schema, schema.names), *key_digest, buckets.of(keys)]
+
+    def _store_baseline(self) -> None:
+        digests = self._baseline.selectExpr(*self._digests)
+        self._known_rows.create(digests.drop(*_KEY_DIGEST).distinct())
+        self._known_keys.create(digests.drop(*DIGEST).distinct())
+
+    def _with_digests(self, rows: DataFrame) -> DataFrame:
+        """Add the digests and the bucket. The rows must have the snapshot's columns and types."""
         rows = with_comparable_types(rows)
-        for field in self._rows.schema:
-            expected, found = field.dataType.simpleString(), rows.schema[field.name].dataType.simpleString()
-            if expected != found:
-                raise IncomparableTypes(f"Column {field.name} arrives as {found}, but the baseline has {expected}")
+        require_same_types(rows, self._baseline)
         return rows.selectExpr("*", *self._digests)
 
-    def unconfirmed(self, batch: Batch, accepted: DataFrame | None = None) -> DataFrame:
+    def _unconfirmed(self, batch: Batch, accepted: DataFrame | None = None) -> DataFrame:
         """The rows that the snapshot lacks, with a ``finding``: 'mismatch' if it has their key, else 'unknown_key'.
 
         ``accepted`` holds the digests of further rows that are to pass as confirmed.
         """
-        known_rows = self._known_rows.read() if accepted is None else self._known_rows.read().union(accepted)
-        known_keys = self._known_keys.read().withColumn("finding", F.lit("mismatch"))
+        known_rows = self._known_rows.read(batch).select(*DIGEST)
+        known_rows = known_rows if accepted is None else known_rows.union(accepted.select(*DIGEST))
+        known_keys = self._known_keys.read(batch).select(*_KEY_DIGEST, F.lit("mismatch").alias("finding"))
         rows = look_up(batch.rows, _relevant(known_rows, batch), DIGEST, "left_anti")
         rows = look_up(rows, _relevant(known_keys, batch), _KEY_DIGEST)
         return rows.withColumn("finding", F.coalesce("finding", F.lit("unknown_key"))).drop(*_KEY_DIGEST)
@@ -74,82 +71,94 @@ def _relevant(stored: DataFrame, batch: Batch) -> DataFrame:
     return F.broadcast(stored.join(F.broadcast(batch.rows.select(column)), column, "left_semi"))
 
 
-class BaselineCheck(StreamingJob):
-    """Records, once each, the arriving rows that the baseline does not confirm. Takes one stream.
+class BaselineCheck(_BaselineJob):
+    """Appends to ``findings``, once each, the arriving rows that the baseline does not confirm. Takes one stream.
 
     The stored findings themselves tell which rows were reported before, so the stream keeps no state.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, baseline: DataFrame, rules: Rules, compact_every: int = COMPACT_EVERY
+        self, spark: SparkSession, folder: str, baseline: DataFrame, rules: Rules, buckets: Buckets = KeyHashes()
     ) -> None:
-        super().__init__(spark, folder, compact_every)
-        self._baseline, self._rules = baseline, rules
         keys, values = rules.keys_and_values(baseline.columns)
-        self._columns = all_quoted(keys + values)
-        self._index = BaselineIndex(baseline.select(self._columns), keys, folder)
+        self._all_columns, self._columns, self._rules = baseline.columns, all_quoted(keys + values), rules
+        super().__init__(spark, folder, baseline.select(self._columns), keys, buckets)
         self._findings = self._table("findings")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        validate(self._baseline.columns, stream.columns, self._rules)
-        self._index.build()
-        no_rows = self._index.with_digests(self._baseline.limit(0))
-        self._findings.replace(no_rows.selectExpr("'' AS finding", *self._columns, *DIGEST), version=0)
-        return self._index.with_digests(stream.select(self._columns))
+        validate(self._all_columns, stream.columns, self._rules)
+        arrivals = self._with_digests(stream.select(self._columns))
+        self._store_baseline()
+        no_rows = empty_frame(self.spark, arrivals.schema).drop(*_KEY_DIGEST)
+        self._findings.create(no_rows.selectExpr("'' AS finding", "*"))
+        return arrivals
 
     def _apply(self, batch: Batch) -> None:
-        fresh = self._index.unconfirmed(batch, accepted=self._findings.read().select(*DIGEST))
-        self._merge(self._findings, fresh.select("finding", *self._columns, *DIGEST).distinct(), batch)
+        self._findings.append(self._unconfirmed(batch, accepted=self._findings.read(batch)).distinct(), batch)
 
     def result(self) -> DataFrame:
         """The ``finding``, 'mismatch' or 'unknown_key', and the values of every distinct unconfirmed row."""
         return self._findings.read().drop(*DIGEST)
 
 
-class MismatchMonitor(StreamingJob):
-    """Counts, per time window, how the upserts of a change log compare with the baseline. Takes one stream.
+class MismatchMonitor(_BaselineJob):
+    """Counts in ``windows``, per time window, how a change log's upserts compare with the baseline. Takes one stream.
 
     Late changes count in their own window, however late, so no watermark could ever clear the stream's state.
     The stream therefore keeps none, and a stored table of change numbers tells the repeated deliveries.
     """
 
     _COUNTS = ("matching", "mismatching", "unknown_keys")
+    _NUMBER_BUCKETS, _WINDOW_BUCKETS = KeyRanges(1 << 24), KeyHashes(4)
 
     def __init__(
-        self, spark: SparkSession, folder: str, baseline: DataFrame, log: ChangeLog, moment: str, window: str = "1 hour"
+        self,
+        spark: SparkSession,
+        folder: str,
+        baseline: DataFrame,
+        log: ChangeLog,
+        moment: str,
+        window: str = "1 hour",
+        buckets: Buckets = KeyHashes(),
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, baseline.select(all_quoted(log.columns)), log.keys, buckets)
         self._log, self._moment, self._window = log, moment, window
-        self._index = BaselineIndex(baseline.select(all_quoted(log.columns)), log.keys, folder)
-        self._windows = self._table("windows")
-        self._counted = self._table("counted")
+        self._windows = self._table("windows", self._WINDOW_BUCKETS)
+        self._counted = self._table("counted", self._NUMBER_BUCKETS)
 
     def _prepare(self, changes: DataFrame) -> DataFrame:
-        self._index.build()
+        upserts = self._with_digests(changes.where(f"{self._log.is_valid} AND {self._log.is_upsert}")).selectExpr(
+            f"{quoted(self._log.sequence)} AS {_NUMBER}",
+            self._NUMBER_BUCKETS.of([self._log.sequence]),
+            quoted(self._moment),
+            *DIGEST,
+            *_KEY_DIGEST,
+            self.buckets.column,
+        )
+        self._store_baseline()
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
         schema = f"window_start {changes.schema[self._moment].dataType.simpleString()}, {counts}"
-        self._store(empty_frame(self.spark, schema), version=0)
-        upserts = changes.where(f"{self._log.is_valid} AND {self._log.is_upsert}")
-        narrow = self._index.with_digests(upserts).selectExpr(
-            f"{quoted(self._log.sequence)} AS {_NUMBER}", quoted(self._moment), *DIGEST, *_KEY_DIGEST
-        )
-        self._counted.replace(empty_frame(self.spark, narrow.schema).select(_NUMBER), version=0)
-        return narrow
+        self._windows.create(self._totals(empty_frame(self.spark, schema)))
+        self._counted.create(self._numbers(empty_frame(self.spark, upserts.schema)))
+        return upserts
 
     def _apply(self, batch: Batch) -> None:
         """The numbers are stored last, so a batch that comes again after a crash still finds its changes fresh."""
-        counted = _relevant(self._counted.read(), batch)
+        numbers = Batch.of(self._numbers(batch.rows), self._NUMBER_BUCKETS, batch.version, batch.cleanup)
+        counted = _relevant(self._counted.read(numbers).select(_NUMBER), batch)
         fresh = replace(batch, rows=batch.cached(look_up(batch.rows.distinct(), counted, [_NUMBER], "left_anti")))
-        counts = self._windows.read().drop("mismatch_rate").unionByName(self._counts_of(fresh))
-        totals = counts.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
-        self._store(totals, batch.version)
-        self._merge(self._counted, fresh.rows.select(_NUMBER), batch)
+        gains = Batch.of(self._totals(self._terms(fresh)), self._WINDOW_BUCKETS, batch.version, batch.cleanup)
+        self._windows.rewrite(self._totals(self._windows.read(gains).unionByName(gains.rows)), gains)
+        self._counted.append(self._numbers(fresh.rows), numbers)
+
+    def _numbers(self, upserts: DataFrame) -> DataFrame:
+        return upserts.select(_NUMBER, self._NUMBER_BUCKETS.column)
 
-    def _counts_of(self, batch: Batch) -> DataFrame:
+    def _terms(self, batch: Batch) -> DataFrame:
         """Terms that count every upsert as matching, and then move the unconfirmed ones over to their finding."""
         start = F.window(F.col(quoted(self._moment)), self._window)["start"].alias("window_start")
         arrived = batch.rows.select(start, F.lit(1).alias("matching"))
-        corrections = self._index.unconfirmed(batch).select(
+        corrections = self._unconfirmed(batch).select(
             start,
             F.lit(-1).alias("matching"),
             F.expr("int(finding = 'mismatch') AS mismatching"),
@@ -157,9 +166,10 @@ class MismatchMonitor(StreamingJob):
         )
         return arrived.unionByName(corrections, allowMissingColumns=True).fillna(0, self._COUNTS)
 
-    def _store(self, counts: DataFrame, version: int) -> None:
+    def _totals(self, terms: DataFrame) -> DataFrame:
+        totals = terms.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
         rate = "try_divide(mismatching, matching + mismatching) AS mismatch_rate"
-        self._windows.replace(counts.selectExpr("*", rate), version)
+        return totals.selectExpr("*", rate, self._WINDOW_BUCKETS.of(["window_start"]))
 
     def result(self) -> DataFrame:
         """Per ``window_start``: ``matching``, ``mismatching``, ``unknown_keys`` and the ``mismatch_rate``."""

@@ -14,7 +14,8 @@ from twinsift.operators.joins import look_up
 from twinsift.operators.row_diff import label_columns
 from twinsift.operators.rules import Labels
 from twinsift.sources.frames import empty_frame
-from twinsift.streaming.job import COMPACT_EVERY, Batch, StreamingJob
+from twinsift.streaming.buckets import Buckets, KeyHashes
+from twinsift.streaming.job import Batch, StreamingJob
 
 _NUMBER, _ROW, _SINCE, _BLOCK, _ENTRY, _IS_CONTEXT = map(
     working_name, ("number", "row", "since", "block", "entry", "is_context")
@@ -22,11 +23,10 @@ _NUMBER, _ROW, _SINCE, _BLOCK, _ENTRY, _IS_CONTEXT = map(
 
 
 class ChangeDiffs(StreamingJob):
-    """Compares every change with its key's preceding one and drops those that change nothing. Takes one stream.
+    """Keeps in ``diffs`` how every change differs from its key's preceding one, if it does. Takes one stream.
 
     A late change also alters the diff of its successor. So for each key in a batch, everything from its earliest
-    new change on is judged again. A change's predecessor can only move closer, which tells readers which of its
-    stored diffs is the current one.
+    new change on is judged again and replaces what was stored.
 
     ``block_size`` bounds the changes of one key that a task has to order, however busy the key is.
     """
@@ -36,15 +36,14 @@ class ChangeDiffs(StreamingJob):
         spark: SparkSession,
         folder: str,
         log: ChangeLog,
-        compact_every: int = COMPACT_EVERY,
+        buckets: Buckets = KeyHashes(),
         block_size: int = 1 << 18,
     ) -> None:
-        super().__init__(spark, folder, compact_every)
+        super().__init__(spark, folder, buckets)
         self._log, self._block_size = log, block_size
         self._keys = all_quoted(log.keys)
         self._sequence, self._previous = all_quoted([log.sequence, f"previous_{log.sequence}"])
-        self._versions = self._table("versions")
-        self._diffs = self._table("diffs")
+        self._versions, self._diffs = self._table("versions"), self._table("diffs")
 
     def _prepare(self, changes: DataFrame) -> DataFrame:
         valid = with_comparable_types(self._log.valid(changes))
@@ -53,22 +52,24 @@ class ChangeDiffs(StreamingJob):
             *digest_of(valid.schema, self._log.keys),
             f"{self._sequence} AS {_NUMBER}",
             f"if({self._log.is_upsert}, {packed(self._log.values)}, NULL) AS {_ROW}",
+            self.buckets.of(self._log.keys),
         )
         no_versions = empty_frame(self.spark, versions.schema)
-        self._versions.replace(no_versions, version=0)
-        self._diffs.replace(self._diffs_of(no_versions.withColumn(_SINCE, F.col(_NUMBER))), version=0)
+        self._versions.create(no_versions)
+        self._diffs.create(self._diffs_of(no_versions.withColumn(_SINCE, F.col(_NUMBER))))
         return versions
 
     def _apply(self, batch: Batch) -> None:
-        self._merge(self._versions, batch.rows.distinct(), batch)
-        earliest = batch.rows.groupBy(*DIGEST).agg(F.min(_NUMBER).alias(_SINCE))
-        if batch.is_small:
-            earliest = F.broadcast(earliest)
-        touched = batch.cached(look_up(self._versions.read(), earliest, DIGEST, "inner"))
-        self._merge(self._diffs, self._diffs_of(touched), batch, self._current)
+        self._versions.append(batch.rows.distinct(), batch)
+        earliest = batch.broadcast_if_small(batch.rows.groupBy(*DIGEST).agg(F.min(_NUMBER).alias(_SINCE)))
+        touched = batch.cached(look_up(self._versions.read(batch), earliest, DIGEST, "inner"))
+        stored = self._diffs.read(batch)
+        dated = look_up(stored.selectExpr("*", *digest_of(stored.schema, self._log.keys)), earliest, DIGEST)
+        standing = dated.where(f"{_SINCE} IS NULL OR {self._sequence} < {_SINCE}").drop(*DIGEST, _SINCE)
+        self._diffs.rewrite(standing.unionByName(self._diffs_of(touched)), batch)
 
     def _diffs_of(self, versions: DataFrame) -> DataFrame:
-        """The diff of every version from ``_SINCE`` on; the marker is null if it changes nothing."""
+        """The diff of every version from ``_SINCE`` on, but for those that change nothing."""
         labels = Labels()
         pairs = self._with_predecessors(versions).selectExpr(
             f"{_ENTRY}.{_NUMBER} AS {self._sequence}",
@@ -77,11 +78,9 @@ class ChangeDiffs(StreamingJob):
             f"previous.{_ROW} AS {LEFT_ROW}",
             f"{_ENTRY}.{_ROW} AS {RIGHT_ROW}",
         )
-        marker = f"""CASE
-            WHEN {self._previous} IS NULL AND {RIGHT_ROW} IS NULL THEN '{labels.deleted}'
-            WHEN NOT {LEFT_ROW} <=> {RIGHT_ROW} THEN {labels.diff_column}
-        END"""
-        labelled = pairs.selectExpr("*", *label_columns(self._log.values, labels))
+        effective = pairs.where(f"{self._previous} IS NULL OR NOT {LEFT_ROW} <=> {RIGHT_ROW}")
+        labelled = effective.selectExpr("*", *label_columns(self._log.values, labels), self.buckets.of(self._log.keys))
+        marker = f"if({RIGHT_ROW} IS NULL, '{labels.deleted}', {labels.diff_column})"
         return labelled.withColumn(labels.diff_column, F.expr(marker)).drop(LEFT_ROW, RIGHT_ROW)
 
     def _with_predecessors(self, versions: DataFrame) -> DataFrame:
@@ -109,11 +108,6 @@ class ChangeDiffs(StreamingJob):
             .where(f"NOT ({_IS_CONTEXT} OR {is_repeat})")
         )
 
-    def _current(self, diffs: DataFrame) -> DataFrame:
-        latest = F.max(F.struct(self._previous, Labels.diff_column, Labels.changed_column))
-        per_change = diffs.groupBy(self._sequence, *self._keys).agg(latest.alias(_ENTRY))
-        return per_change.select(self._sequence, *self._keys, f"{_ENTRY}.*")
-
     def result(self) -> DataFrame:
         """Per effective change: its number, the keys, its predecessor's number, the marker and ``changed_columns``."""
-        return self._current(self._diffs.read()).where(f"{Labels.diff_column} IS NOT NULL")
+        return self._diffs.read()

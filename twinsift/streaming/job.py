@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from twinsift.operators.joins import BROADCAST_BYTES
 from twinsift.sources.files import join_path
-from twinsift.sources.stored_table import StoredTable
-
-COMPACT_EVERY = 32
+from twinsift.sources.stored_table import StoredTable, in_few_files
+from twinsift.streaming.buckets import Buckets
 
 # A digest and one more value, with their share of a join's hash table.
 _BROADCAST_BYTES_PER_ROW = 128
@@ -29,8 +29,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_Resolver = Callable[[DataFrame], DataFrame]
-
 
 def landed_files(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
@@ -44,18 +42,29 @@ def landed_files(
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows of one micro-batch, their number, and the table version under which their effects are stored."""
+    """The rows of one micro-batch, their number, their keys' buckets, and the version that their effects get."""
 
     rows: DataFrame
     size: int
+    buckets: list[int | None]
     version: int
     cleanup: ExitStack
 
+    @classmethod
+    def of(cls, rows: DataFrame, buckets: Buckets, version: int, cleanup: ExitStack) -> Batch:
+        """Cache rows that have their bucket, and count them by it."""
+        sizes = dict(_cached(rows, cleanup).groupBy(buckets.column).count().collect())
+        return cls(rows, sum(sizes.values()), list(sizes), version, cleanup)
+
     @property
     def is_small(self) -> bool:
-        """Whether a digest per row can be broadcast, so that large stored tables are scanned but not shuffled."""
+        """Whether a digest per row can be broadcast, so that the stored buckets are scanned but not shuffled."""
         return self.size * _BROADCAST_BYTES_PER_ROW <= BROADCAST_BYTES
 
+    def broadcast_if_small(self, facts: DataFrame) -> DataFrame:
+        """Mark facts for broadcast if the batch is small; they must be no more than a digest and a value per row."""
+        return F.broadcast(facts) if self.is_small else facts
+
     def cached(self, rows: DataFrame) -> DataFrame:
         """Cache rows until the batch is done."""
         return _cached(rows, self.cleanup)
@@ -66,6 +75,32 @@ def _cached(rows: DataFrame, cleanup: ExitStack) -> DataFrame:
     return rows.persist()
 
 
+@dataclass(frozen=True)
+class BucketedTable:
+    """One of a job's tables, with a folder for each value of ``column``."""
+
+    stored: StoredTable
+    column: str
+
+    def create(self, rows: DataFrame) -> None:
+        """Store the first rows, unless an earlier start has."""
+        self.stored.replace(in_few_files(rows, self.column), version=0, partition_by=self.column)
+        if (found := self.stored.partition_column()) != self.column:
+            raise ValueError(f"{self.stored.path} was started with the buckets {found}, not {self.column}")
+
+    def read(self, batch: Batch | None = None) -> DataFrame:
+        """The rows in a batch's buckets, with their bucket; or all rows, without it."""
+        return self.stored.read(batch.buckets) if batch else self.stored.read().drop(self.column)
+
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add rows to a batch's buckets."""
+        self.stored.append(rows, batch.version, batch.buckets)
+
+    def rewrite(self, rows: DataFrame, batch: Batch) -> None:
+        """Make rows the whole content of a batch's buckets."""
+        self.stored.replace_partitions(in_few_files(rows, self.column), batch.buckets, batch.version)
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Lend the session the settings that it lacks. A query that starts meanwhile keeps its own copy of them."""
@@ -83,15 +118,16 @@ class StreamingJob(ABC):
     After a stop or crash, a new object on the same folder carries on. Spark may then deliver the last batch
     again; its writes carry the batch's version and are skipped where they had already succeeded.
 
-    A batch appends only its own effects to a table. Once a table has ``compact_every`` parts, it is rewritten as one.
+    The tables are plain Parquet folders that are up to date after every batch. They are cut into ``buckets`` by key,
+    and a batch touches only the buckets of its own keys.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: Buckets) -> None:
         self.spark = spark
         self.folder = folder
-        self.compact_every = compact_every
+        self.buckets = buckets
 
     def start(self, *streams: DataFrame, trigger: Mapping | None = None) -> StreamingQuery:
         """Start in the background. ``trigger`` holds arguments for ``DataStreamWriter.trigger``."""
@@ -110,26 +146,17 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def _prepare(self, *streams: DataFrame) -> DataFrame:
-        """Create the tables as version 0 unless they exist, and return the stream to be applied."""
+        """Create the tables unless they exist, and return the stream to be applied, with each row's bucket."""
 
     @abstractmethod
     def _apply(self, batch: Batch) -> None:
         """Bring the stored tables up to date with a batch that has rows."""
 
-    def _table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, join_path(self.folder, name))
-
-    def _merge(
-        self, table: StoredTable, updates: DataFrame, batch: Batch, resolve: _Resolver = lambda rows: rows
-    ) -> None:
-        """Add a batch's updates to a table. ``resolve`` is how its readers drop the rows that later ones supersede."""
-        if len(table.folders()) < self.compact_every:
-            table.append(updates, batch.version)
-        else:
-            table.replace(resolve(table.read().unionByName(updates)), batch.version)
+    def _table(self, name: str, buckets: Buckets | None = None) -> BucketedTable:
+        return BucketedTable(StoredTable(self.spark, join_path(self.folder, name)), (buckets or self.buckets).column)
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         with ExitStack() as cleanup:
             # Counting also makes stateful operators save their state when all writes turn out to be skipped.
-            if size := _cached(rows, cleanup).count():
-                self._apply(Batch(rows, size, batch_id + 1, cleanup))
+            if (batch := Batch.of(rows, self.buckets, batch_id + 1, cleanup)).size:
+                self._apply(batch)

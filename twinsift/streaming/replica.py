@@ -3,47 +3,65 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from twinsift.functions.names import all_quoted
-from twinsift.functions.types import with_comparable_types
+from twinsift.functions.names import all_quoted, quoted
+from twinsift.functions.types import require_same_types, with_comparable_types
 from twinsift.operators.change_log import ChangeLog
+from twinsift.operators.joins import look_up
+from twinsift.sources.files import join_path
 from twinsift.sources.frames import empty_frame
-from twinsift.streaming.job import COMPACT_EVERY, Batch, StreamingJob
+from twinsift.sources.stored_table import StoredTable
+from twinsift.streaming.buckets import Buckets, KeyHashes
+from twinsift.streaming.job import Batch, StreamingJob
 
 
 class Replica(StreamingJob):
-    """Merges a change log into a stored copy of a snapshot. Takes one stream.
+    """Merges each batch of a change log into ``target``, a stored copy of a snapshot. Takes one stream.
 
-    Per key, the change with the greatest number decides, whenever it arrives; deletes are kept as tombstones so
-    that a late, older upsert cannot revive a key. The stored copy has two layers: the snapshot, and over it each
-    changed key's latest change. Batches are merged into the upper layer, so the snapshot is never rewritten.
+    Per key, the change with the greatest number decides, whenever it arrives. A second table remembers that number,
+    also for deleted keys, so that a late, older upsert cannot revive them. Invalid changes go to ``quarantine``.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, snapshot: DataFrame, log: ChangeLog, compact_every: int = COMPACT_EVERY
+        self, spark: SparkSession, folder: str, snapshot: DataFrame, log: ChangeLog, buckets: Buckets = KeyHashes()
     ) -> None:
-        super().__init__(spark, folder, compact_every)
-        self._snapshot, self._log = snapshot, log
-        self._base = self._table("target/base")
-        self._overlay = self._table("target/overlay")
-        self._quarantine = self._table("quarantine")
+        super().__init__(spark, folder, buckets)
+        self._snapshot, self._log = with_comparable_types(snapshot.select(all_quoted(log.columns))), log
+        self._target, self._newest = self._table("target"), self._table("newest")
+        self._quarantine = StoredTable(spark, join_path(folder, "quarantine"))
 
     def _prepare(self, changes: DataFrame) -> DataFrame:
-        changes = with_comparable_types(changes)
-        start = with_comparable_types(self._snapshot.select(all_quoted(self._log.columns)))
+        log, bucket = self._log, self.buckets.of(self._log.keys)
+        changes = with_comparable_types(changes).selectExpr("*", bucket)
+        require_same_types(changes, self._snapshot)
         no_changes = empty_frame(self.spark, changes.schema)
-        self._base.replace(start.distinct(), version=0)
-        self._overlay.replace(self._log.valid(no_changes), version=0)
-        self._quarantine.replace(no_changes, version=0)
+        no_number = F.lit(None).cast(changes.schema[log.sequence].dataType)
+        self._target.create(self._snapshot.distinct().withColumn(log.sequence, no_number).selectExpr("*", bucket))
+        self._newest.create(self._numbers(no_changes))
+        self._quarantine.replace(no_changes.drop(self.buckets.column), version=0)
         return changes
 
     def _apply(self, batch: Batch) -> None:
-        self._merge(self._quarantine, batch.rows.where(f"NOT {self._log.is_valid}"), batch)
-        self._merge(self._overlay, self._log.latest(batch.rows), batch, self._log.latest)
+        """The numbers are stored first and pick the deciding changes, the same ones if the batch comes again."""
+        log, bucket = self._log, self.buckets.column
+        self._quarantine.append(batch.rows.where(f"NOT {log.is_valid}").drop(bucket), batch.version)
+        numbers = self._newest.read(batch).unionByName(self._numbers(batch.rows))
+        greatest = F.max(quoted(log.sequence)).alias(log.sequence)
+        self._newest.rewrite(numbers.groupBy(*all_quoted(log.keys), bucket).agg(greatest), batch)
+
+        deciding = look_up(batch.rows, self._newest.read(batch).drop(bucket), [*log.keys, log.sequence], "left_semi")
+        deciding = Batch.of(deciding, self.buckets, batch.version, batch.cleanup)
+        merged = log.applied(self._target.read(deciding), deciding.rows, with_sequence=True)
+        self._target.rewrite(merged.selectExpr("*", self.buckets.of(log.keys)), deciding)
+
+    def _numbers(self, changes: DataFrame) -> DataFrame:
+        log = self._log
+        return changes.where(log.is_valid).select(*all_quoted([*log.keys, log.sequence]), self.buckets.column)
 
     def result(self) -> DataFrame:
         """The current rows, each with the number of the change that wrote it, or null if none did."""
-        return self._log.applied(self._base.read(), self._overlay.read(), with_sequence=True)
+        return self._target.read()
 
     def quarantined(self) -> DataFrame:
         """The invalid changes, as they were delivered."""

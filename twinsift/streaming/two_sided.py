@@ -3,58 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twinsift.functions.digests import DIGEST, digest_of
 from twinsift.functions.names import all_quoted, exprs, quoted
-from twinsift.operators.cancellation import LEFT_COPIES, ON_LEFT, ON_ONE_SIDE, ON_RIGHT, RIGHT_COPIES, row_copies
+from twinsift.operators.cancellation import ON_LEFT, ON_ONE_SIDE, row_copies
 from twinsift.operators.comparison import IS_LEFT, Comparison
+from twinsift.operators.joins import look_up
 from twinsift.operators.rules import Rules
 from twinsift.sources.frames import empty_frame
-from twinsift.streaming.job import COMPACT_EVERY, Batch, StreamingJob
+from twinsift.streaming.buckets import Buckets, KeyHashes
+from twinsift.streaming.job import Batch, StreamingJob
 
 
 class LiveDiff(StreamingJob):
-    """Keeps the rows that have arrived on one side only. Takes two streams, left and right.
+    """Keeps in ``open_rows`` the rows that have arrived on one side only. Takes two streams, left and right.
 
-    A row is closed for good once both sides have delivered it. No row is too late, so Spark's state holds the
-    key and digest of every distinct row, spread evenly by digest. A batch stores only the rows that it opened or
-    closed, and compaction drops the closed ones.
+    A row is closed for good once both sides have delivered it, and the batch that closes it takes it out of the
+    table. No row is too late, so Spark's state holds the key and digest of every distinct row, spread evenly by digest.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules, compact_every: int = COMPACT_EVERY) -> None:
-        super().__init__(spark, folder, compact_every)
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules, buckets: Buckets = KeyHashes()) -> None:
+        super().__init__(spark, folder, buckets)
         self._rules = rules
         self._open_rows = self._table("open_rows")
 
     def _prepare(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Each row that a batch delivers comes out once; its side is null if it is closed."""
         both = Comparison.of(left, right, self._rules)
-        narrow = both.rows.selectExpr(*all_quoted(both.keys), *digest_of(both.rows.schema, both.columns), IS_LEFT)
-        arrivals = row_copies(Comparison(narrow, both.keys, DIGEST))
-        self._open_rows.replace(empty_frame(self.spark, arrivals.schema), version=0)
+        keys = all_quoted(both.keys)
+        narrow = both.rows.selectExpr(*keys, *digest_of(both.rows.schema, both.columns), IS_LEFT)
+        arrivals = row_copies(Comparison(narrow, both.keys, DIGEST)).selectExpr(
+            *keys, *DIGEST, f"if({ON_ONE_SIDE}, {ON_LEFT}, NULL) AS {IS_LEFT}", self.buckets.of(both.keys)
+        )
+        self._open_rows.create(empty_frame(self.spark, arrivals.schema))
         return arrivals
 
     def _apply(self, batch: Batch) -> None:
-        self._merge(self._open_rows, batch.rows, batch, _still_open)
+        delivered = batch.broadcast_if_small(batch.rows.select(*DIGEST))
+        others = look_up(self._open_rows.read(batch), delivered, DIGEST, "left_anti")
+        self._open_rows.rewrite(others.unionByName(batch.rows.where(f"{IS_LEFT} IS NOT NULL")), batch)
 
     def result(self) -> DataFrame:
         """Per key with open rows: its marker, and their numbers ``left_open`` and ``right_open``."""
-        rows, labels = _still_open(self._open_rows.read()), self._rules.labels
-        keys = [name for name in rows.columns if name not in (*DIGEST, LEFT_COPIES, RIGHT_COPIES)]
-        marker = labels.marker(f"bool_or({ON_LEFT})", f"bool_or({ON_RIGHT})")
-        return rows.groupBy(all_quoted(keys)).agg(
+        rows, labels = self._open_rows.read(), self._rules.labels
+        marker = labels.marker(f"bool_or({IS_LEFT})", f"bool_or(NOT {IS_LEFT})")
+        return rows.groupBy(all_quoted(rows.drop(*DIGEST, IS_LEFT).columns)).agg(
             *exprs(
                 f"{marker} AS {quoted(labels.diff_column)}",
-                f"count_if({ON_LEFT}) AS left_open",
-                f"count_if({ON_RIGHT}) AS right_open",
+                f"count_if({IS_LEFT}) AS left_open",
+                f"count_if(NOT {IS_LEFT}) AS right_open",
             )
         )
-
-
-def _still_open(updates: DataFrame) -> DataFrame:
-    """Counts only grow, so a row's greatest counts are its current ones."""
-    counts = (LEFT_COPIES, RIGHT_COPIES)
-    per_row = updates.groupBy(all_quoted(name for name in updates.columns if name not in counts))
-    return per_row.agg(*(F.max(name).alias(name) for name in counts)).where(ON_ONE_SIDE)
