@@ -89,7 +89,7 @@ def test_tolerances_hold_at_the_extremes(spark, kind, tolerance, close, apart):
     assert_rows(rows.select("k"), [(len(close) + number,) for number in range(len(apart))])
 
 
-def test_thinning_out_a_crowded_cell_clears_the_same_rows(spark, configure):
+def test_the_search_in_a_crowded_cell_clears_the_same_rows(spark, configure):
     configure(ROWS_PER_KEY_SETTING, 50)
     dice = random.Random(2)
     rates = [None, NAN, -1.0, 1.0, 1.01, 1.02, 1.12, 1.13]
@@ -109,6 +109,21 @@ def test_thinning_out_a_crowded_cell_clears_the_same_rows(spark, configure):
     assert_rows(rows, [brute_force.diff_row(*pair, "nr", is_close) for pair in pairs])
 
 
+def test_rows_along_the_border_of_a_crowd_are_cleared_exactly(spark, configure):
+    configure(ROWS_PER_KEY_SETTING, 16)
+    dice = random.Random(3)
+    left, right = ({(0, (x := dice.randrange(900)) + gap, gap - x + dice.randrange(3)) for _ in range(300)} for gap in (0, 1000))
+
+    def uncleared(rows, others) -> set:
+        return {(x, y) for _, x, y in rows if all(max(abs(x - a), abs(y - b)) > 1000 for _, a, b in others)}
+
+    tolerances = dict.fromkeys("xy", AbsoluteTolerance(1000))
+    rows = diff_within(compared(spark, "k int, x int, y int", left, right), tolerances).collect()
+    assert 20 < len(uncleared(left, right)) < len(left) - 20
+    assert {(row.left_x, row.left_y) for row in rows} == uncleared(left, right)
+    assert {(row.right_x, row.right_y) for row in rows} == uncleared(right, left)
+
+
 def test_a_key_cannot_have_a_tolerance(spark):
     with pytest.raises(ValueError, match="outside the key"):
         diff_within(compared(spark, "k double, v int", [], []), {"k": RelativeTolerance(0.1)})

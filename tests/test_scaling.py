@@ -132,6 +132,16 @@ def test_masses_of_rows_in_one_tolerance_cell_are_not_tried_against_each_other(s
     assert_rows(rows.select("left_v", "right_v"), out_of_reach)
 
 
+def test_masses_of_rows_that_vary_in_two_tolerant_columns_are_not_tried_against_each_other(spark):
+    """Each row agrees with a single one of the other side, at the very corner of its tolerance."""
+    left, right = (
+        spark.range(first, first + 100_000).selectExpr("0 AS k", f"{gap} + id AS x", f"{gap} - id AS y")
+        for first, gap in ((0, 0), (1, 1_000_000))
+    )
+    rows = diff_within(Comparison.of(left, right, Rules(["k"])), dict.fromkeys("xy", AbsoluteTolerance(1_000_000)))
+    assert_rows(rows.select("left_x", "right_x"), [(0, 1_100_000)])
+
+
 def test_forty_billion_pairs_are_counted_and_sampled_without_being_formed(spark):
     comparison, pairs = one_hot_key(spark, 200_000), 200_000**2
     assert_rows(diff_counts(comparison), [("C", pairs)])

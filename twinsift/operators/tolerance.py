@@ -2,54 +2,33 @@
 
 Agreement is not transitive, so rows cannot simply be grouped by it. Each row without an exact twin looks for a
 witness among the rows that share its exact columns and its cell on a grid over the tolerant ones. Witnesses near an
-edge are entered in the neighbouring cell too, so none is missed, and the rows of a frequent key are not tried
-against each other.
+edge are entered in the neighbouring cell too, so none is missed. The rows of a frequent key are thus not tried against
+each other, and those of a crowded cell are left to ``witness_search``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from twinsift.functions.digests import DIGEST, digest_of
-from twinsift.functions.names import all_quoted, exprs, quoted, working_name
+from twinsift.functions.names import all_quoted, working_name
 from twinsift.functions.pairs import differs, left_value, right_value
 from twinsift.functions.tolerances import Tolerance
-from twinsift.operators.cancellation import ON_LEFT, ON_ONE_SIDE, row_copies
+from twinsift.operators.cancellation import ON_LEFT, ON_ONE_SIDE, ON_RIGHT, row_copies
 from twinsift.operators.comparison import IS_LEFT, Comparison
-from twinsift.operators.crowding import split_crowded
+from twinsift.operators.crowding import rows_per_key, split_crowded
 from twinsift.operators.joins import look_up
 from twinsift.operators.narrowing import narrow_to_differing_keys
 from twinsift.operators.pairing import pair_rows
 from twinsift.operators.row_diff import describe_pairs
 from twinsift.operators.rules import Labels
-from twinsift.sources.scratch import checkpointed, written
+from twinsift.operators.witness_search import Axis, by_witness, witnessed
+from twinsift.sources.scratch import checkpointed
 
-# Widths of grid cells, in reaches. Wider cells mean fewer rows near an edge, but more rows per cell.
-_CELL_WIDTH, _FINE_CELL_WIDTH = 16, 0.4
-_IS_SHARED, _FINE_CELL, _LOW, _HIGH = map(working_name, ("is_shared", "fine_cell", "low", "high"))
-
-
-@dataclass(frozen=True)
-class _Axis:
-    """A tolerant column as one dimension of the grid. All methods return SQL."""
-
-    name: str
-    data_type: DataType
-    tolerance: Tolerance
-    cell_column: str
-
-    def agree(self, left: str, right: str) -> str:
-        return f"({left} <=> {right} OR coalesce({self.tolerance.accepts(left, right, self.data_type)}, false))"
-
-    def cell(self, shift: int = 0, width: float = _CELL_WIDTH) -> str:
-        """The cell of the value moved by ``shift`` reaches. Cells are centred on zero, a frequent position."""
-        position, reach = self.tolerance.position(quoted(self.name), self.data_type), self.tolerance.reach
-        return f"coalesce(floor(double({position} + {shift} * {reach}) / ({width}D * {reach}) + 0.5D), 0)"
+# The width of grid cells, in reaches. Wider cells mean fewer rows near an edge, but more rows per cell.
+_CELL_WIDTH = 16
 
 
 def diff_within(comparison: Comparison, tolerances: Mapping[str, Tolerance], labels: Labels = Labels()) -> DataFrame:
@@ -59,10 +38,7 @@ def diff_within(comparison: Comparison, tolerances: Mapping[str, Tolerance], lab
     """
     if unknown := sorted(set(tolerances) - set(comparison.values)):
         raise ValueError(f"Tolerances apply to compared columns outside the key, not to {unknown}")
-    axes = {
-        name: _Axis(name, comparison.type_of(name), tolerance, working_name(f"cell_{number}"))
-        for number, (name, tolerance) in enumerate(tolerances.items())
-    }
+    axes = {name: Axis(name, comparison.type_of(name), tolerance) for name, tolerance in tolerances.items()}
 
     def disagree(name: str) -> str:
         return f"NOT {axes[name].agree(left_value(name), right_value(name))}" if name in axes else differs(name)
@@ -71,9 +47,17 @@ def diff_within(comparison: Comparison, tolerances: Mapping[str, Tolerance], lab
     return describe_pairs(pairs, comparison.keys, comparison.values, labels, disagree)
 
 
-def _uncleared(comparison: Comparison, axes: Sequence[_Axis]) -> Comparison:
+def _cell(axis: Axis, shift: int = 0) -> str:
+    """SQL for the cell of the value moved by ``shift`` reaches. Cells are centred on zero, a frequent position."""
+    reach = axis.tolerance.reach
+    return f"coalesce(floor(double({axis.position} + {shift} * {reach}) / ({_CELL_WIDTH}D * {reach}) + 0.5D), 0)"
+
+
+def _uncleared(comparison: Comparison, axes: Sequence[Axis]) -> Comparison:
     """The distinct rows with which no row of the other side agrees."""
-    tolerant, cell = tuple(axis.name for axis in axes), (*DIGEST, *(axis.cell_column for axis in axes))
+    tolerant = tuple(axis.name for axis in axes)
+    grid = {working_name(f"cell_{number}"): axis for number, axis in enumerate(axes)}
+    cell = (*DIGEST, *grid)
     exact = [name for name in comparison.columns if name not in tolerant]
     rows = checkpointed(row_copies(comparison)).selectExpr("*", *digest_of(comparison.rows.schema, exact))
 
@@ -81,38 +65,18 @@ def _uncleared(comparison: Comparison, axes: Sequence[_Axis]) -> Comparison:
         *all_quoted(comparison.columns),
         f"{ON_LEFT} AS {IS_LEFT}",
         *DIGEST,
-        *(f"{axis.cell()} AS {axis.cell_column}" for axis in axes),
+        *(f"{_cell(axis)} AS {column}" for column, axis in grid.items()),
     )
+    # A witness is entered for the side whose rows it can clear.
     witnesses = rows.selectExpr(
         *all_quoted(tolerant),
-        f"{ON_LEFT} AS {IS_LEFT}",
-        f"NOT {ON_ONE_SIDE} AS {_IS_SHARED}",
+        f"explode(if({ON_ONE_SIDE}, array({ON_RIGHT}), array(true, false))) AS {IS_LEFT}",
         *DIGEST,
-        *(f"explode(sequence({axis.cell(-1)}, {axis.cell(1)})) AS {axis.cell_column}" for axis in axes),
+        *(f"explode(sequence({_cell(axis, -1)}, {_cell(axis, 1)})) AS {column}" for column, axis in grid.items()),
     )
-    sparse, dense = split_crowded(Comparison(witnesses, cell, (*tolerant, _IS_SHARED), comparison.crowded))
-    witnesses = sparse.rows.unionByName(_thinned(dense, axes)) if dense else sparse.rows
-
-    clears = [
-        f"(witness.{_IS_SHARED} OR witness.{IS_LEFT} != doubtful.{IS_LEFT})",
-        *(f"doubtful.{column} = witness.{column}" for column in cell),
-        *(axis.agree(f"doubtful.{quoted(axis.name)}", f"witness.{quoted(axis.name)}") for axis in axes),
-    ]
-    uncleared = doubtful.alias("doubtful").join(witnesses.alias("witness"), F.expr(" AND ".join(clears)), "left_anti")
-    return comparison.with_rows(uncleared.drop(*cell))
-
-
-def _thinned(witnesses: Comparison, axes: Sequence[_Axis]) -> DataFrame:
-    """The witnesses of crowded cells, without those that lie between two others which agree with each other.
-
-    Whatever agrees with such a witness also agrees with one of the two, so the same rows are cleared.
-    """
-    columns = [*witnesses.columns, IS_LEFT]
-    rows = witnesses.rows.select(all_quoted(columns))
-    for axis in axes:
-        value, line = quoted(axis.name), [*(name for name in columns if name != axis.name), _FINE_CELL]
-        placed = rows.withColumn(_FINE_CELL, F.expr(axis.cell(width=_FINE_CELL_WIDTH)))
-        ends = placed.groupBy(all_quoted(line)).agg(*exprs(f"min({value}) AS {_LOW}", f"max({value}) AS {_HIGH}"))
-        is_needed = f"{value} <=> {_LOW} OR {value} <=> {_HIGH} OR NOT {axis.agree(_LOW, _HIGH)}"
-        rows = written(look_up(placed, ends, line).where(is_needed).select(all_quoted(columns)))
-    return rows
+    sparse, dense = split_crowded(Comparison(witnesses, cell, tolerant, comparison.crowded))
+    if dense:
+        in_crowds = look_up(doubtful, dense.rows.select(*cell).distinct(), cell, "left_semi")
+        cleared = witnessed(in_crowds, dense.rows, [*cell, IS_LEFT], axes, few=rows_per_key(comparison) // 8)
+        doubtful = look_up(doubtful, cleared, cleared.columns, "left_anti")
+    return comparison.with_rows(by_witness(doubtful, sparse.rows, [*cell, IS_LEFT], axes, "left_anti").drop(*cell))
