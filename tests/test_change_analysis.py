@@ -160,8 +160,7 @@ def test_elements_of_lists_and_maps(spark):
     assert_rows(contents.element_changes(comparison, ["tags"], ["attrs"]), expected)
 
 
-@pytest.mark.parametrize("max_listed_patterns", [0, 8, 1000])
-def test_exclusions_equal_a_plain_greedy_search(spark, max_listed_patterns):
+def test_exclusions_equal_a_plain_greedy_search(spark):
     dice, names = random.Random(3), "edcba"
     right = [(key, *(int(dice.random() < 0.35) for _ in names)) for key in range(40)]
     open_pairs = [changes for row in right if (changes := {name for name, value in zip(names, row[1:]) if value})]
@@ -177,4 +176,4 @@ def test_exclusions_equal_a_plain_greedy_search(spark, max_listed_patterns):
     left = [(key, 0, 0, 0, 0, 0) for key in [*range(41), None]]
     schema = "k int, " + ", ".join(f"{name} int" for name in names)
     comparison = compared(spark, schema, left, right + [(40, n, 1, 1, 1, 1) for n in (1, 2)])
-    assert_rows(greedy_exclusions(comparison, max_listed_patterns), expected)
+    assert_rows(greedy_exclusions(comparison), expected)

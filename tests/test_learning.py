@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import string
 from datetime import date
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, area_under_curve, assert_close_rows, assert_rows, compared, frame
+from twinsift.learning import link_candidates
 from twinsift.learning.classifiers import separate_sides, triage_changes
 from twinsift.learning.clusters import cluster_changes
 from twinsift.learning.conversions import fit_conversions
@@ -121,6 +123,44 @@ def test_a_link_needs_one_value_that_is_equal_as_written(spark, held_out):
     assert_rows(links.drop("score"), [(5, None), (10, 2)])
 
 
+def test_mistyped_names_are_found_among_many_rows_with_the_same_common_values(spark, held_out):
+    dice = random.Random(5)
+    names = ["".join(dice.choices(string.ascii_lowercase, k=12)) for _ in range(30)]
+    left = [(key, name, "one city", "retail") for key, name in enumerate(names)]
+    right = [(100 + key, f"{name[:5]}#{name[6:]}", *rest) for key, name, *rest in left]
+    comparison = compared(spark, "k int, name string, city string, segment string", left, right)
+    links = link_by_content(comparison, list(comparison.values), held_out)
+    assert_rows(links.drop("score"), [(key, 100 + key) for key in range(30)])
+
+
+@pytest.mark.parametrize("rare_rows", [1, 12])
+def test_links_score_as_well_as_the_best_of_all_pairs(spark, held_out, monkeypatch, rare_rows):
+    monkeypatch.setattr(link_candidates, "RARE_ROWS", rare_rows)
+    dice, texts = random.Random(6), [None, "AAAAx", *(letter * 4 + end for letter in "abc" for end in "xy")]
+    left, right = ([(key, *dice.choices(texts, k=4)) for key in keys] for keys in (range(80), range(100, 200)))
+
+    def agreement(old: str | None, new: str | None) -> float:
+        if old is None or new is None:
+            return 0 if old is None else -1
+        return 1 if old.lower() == new.lower() else 0.5 if old[0].lower() == new[0].lower() else -1
+
+    def best_score(own: list) -> float | None:
+        sharing = [other for _, *other in right if any(a and a == b for a, b in zip(own, other))]
+        evidence = max((sum(map(agreement, own, other)) for other in sharing), default=-1)
+        return 1 / (1 + math.exp(-evidence)) if evidence >= 0 else None
+
+    comparison = compared(spark, "k int, a string, b string, c string, d string", left, right)
+    links = link_by_content(comparison, list(comparison.values), held_out)
+    assert_close_rows(links.drop("right_id"), [(key, best_score(own)) for key, *own in left])
+
+
+def test_any_number_of_recodings_keep_their_names(spark):
+    left = [(key, f"old {key % 150}", date(2024, 1, 1)) for key in range(3000)]
+    right = [(key, f"new {key % 150}", day) for key, _, day in left]
+    rules = learn_rewrite_rules(compared(spark, "k int, code string, day date", left, right), ["code"], "day", 500)
+    assert_rows(rules.select("rewrite"), [(f"changed from 'old {code}' to 'new {code}'",) for code in range(150)])
+
+
 def test_planted_rewrites_come_back_as_rules(spark):
     dice = random.Random(3)
 

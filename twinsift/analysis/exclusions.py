@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.names import exprs
+from twinsift.functions.names import array_of, exprs, literal
 from twinsift.functions.pairs import changed_positions
 from twinsift.operators.comparison import Comparison
 from twinsift.operators.pairing import unambiguous_changes
@@ -18,60 +15,27 @@ from twinsift.sources.scratch import checkpointed
 _SCHEMA = "round_no int, column_name string, closed_pairs bigint, open_pairs bigint"
 
 
-def greedy_exclusions(comparison: Comparison, max_listed_patterns: int = 20_000) -> DataFrame:
+def greedy_exclusions(comparison: Comparison) -> DataFrame:
     """Exclude one column after another until no unambiguous pair differs, and report each step.
 
     Each step takes the column that closes the most pairs; ties go to the column in which more open pairs
-    differ, then to the smaller name. The pairs are reduced once to counts per pattern of changed columns. While
-    more than ``max_listed_patterns`` remain, each step is a Spark aggregation over them; the rest of the steps
-    are worked out from the short list. The result is the same either way.
+    differ, then to the smaller name. The pairs are reduced once to counts per pattern of changed columns, and each
+    step is one aggregation over those.
     """
-    names, steps = comparison.values, []
-
-    def take_step(closing: Counter, differing: Counter, open_pairs: int) -> int:
-        best = min(differing, key=lambda column: (-closing[column], -differing[column], names[column]))
-        steps.append((len(steps) + 1, names[best], closing[best], open_pairs - closing[best]))
-        return best
-
-    patterns = unambiguous_changes(comparison).selectExpr(f"{changed_positions(names)} AS pattern", "1L AS pairs")
-    while True:
-        patterns = checkpointed(patterns.groupBy("pattern").agg(F.sum("pairs").alias("pairs")))
-        listed = patterns.take(max_listed_patterns + 1)
-        if len(listed) <= max_listed_patterns:
-            break
-        best = take_step(*_score_on_cluster(patterns))
-        patterns = patterns.withColumn("pattern", F.array_remove("pattern", best)).where("size(pattern) > 0")
-
-    listed = [(set(pattern), pairs) for pattern, pairs in listed]
-    while listed:
-        best = take_step(*_score_listed(listed))
-        listed = [(pattern - {best}, pairs) for pattern, pairs in listed if pattern != {best}]
-    return metadata_frame(patterns.sparkSession, steps, _SCHEMA)
-
-
-def _score_on_cluster(patterns: DataFrame) -> tuple[Counter, Counter, int]:
-    """The pairs that each column would close, the pairs that differ in it, and all open pairs."""
-    scores = (
-        patterns.selectExpr("posexplode(pattern) AS (place, column)", "size(pattern) AS width", "pairs")
-        .groupBy("column")
-        .agg(
-            *exprs(
-                "sum(if(width = 1, pairs, 0)) AS closing",
-                "sum(pairs) AS differing",
-                "sum(if(place = 0, pairs, 0)) AS counted_here",
-            )
+    changes = unambiguous_changes(comparison).selectExpr(f"{changed_positions(comparison.values)} AS pattern")
+    patterns = checkpointed(changes.groupBy("pattern").agg(F.count("*").alias("pairs")))
+    [open_pairs], excluded, steps = patterns.agg(F.sum("pairs")).first(), [], []
+    while open_pairs:
+        best = (
+            patterns.withColumn("pattern", F.array_except("pattern", F.lit(excluded).cast("array<int>")))
+            .withColumn("position", F.explode("pattern"))
+            .groupBy("position")
+            .agg(*exprs("sum(if(size(pattern) = 1, pairs, 0)) AS closing", "sum(pairs) AS differing"))
+            .withColumn("name", F.expr(f"{array_of(map(literal, comparison.values))}[position]"))
+            .orderBy(F.desc("closing"), F.desc("differing"), "name")
+            .first()
         )
-        .collect()
-    )
-    closing = Counter({score.column: score.closing for score in scores})
-    differing = Counter({score.column: score.differing for score in scores})
-    return closing, differing, sum(score.counted_here for score in scores)
-
-
-def _score_listed(listed: Sequence[tuple[set[int], int]]) -> tuple[Counter, Counter, int]:
-    closing, differing = Counter(), Counter()
-    for pattern, pairs in listed:
-        for column in pattern:
-            differing[column] += pairs
-            closing[column] += pairs if len(pattern) == 1 else 0
-    return closing, differing, sum(pairs for _, pairs in listed)
+        excluded.append(best.position)
+        open_pairs -= best.closing
+        steps.append((len(excluded), best.name, best.closing, open_pairs))
+    return metadata_frame(patterns.sparkSession, steps, _SCHEMA)

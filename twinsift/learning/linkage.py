@@ -2,25 +2,55 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.names import all_quoted, array_of, exprs, packed, quoted
-from twinsift.functions.pairs import LEFT_ROW, RIGHT_ROW, left_value, right_value
+from twinsift.functions.pairs import LEFT_ROW, RIGHT_ROW
 from twinsift.functions.text import folded
 from twinsift.functions.types import is_text
 from twinsift.learning.classifiers import usable_examples
+from twinsift.learning.link_candidates import CandidateIndex
 from twinsift.operators.comparison import IS_LEFT, Comparison
 from twinsift.operators.joins import look_up
-from twinsift.sources.scratch import checkpointed
+from twinsift.operators.similarity import close_texts
+from twinsift.sources.scratch import checkpointed, written
 
-# A value held by at most this many rows is rare. It moves work between two complete ways of finding candidates.
-_RARE_ROWS = 8
 # Combinations of common values double with every column.
 _MAX_COLUMNS = 12
 _TYPING_ERRORS = 2
+# How a left value agrees with a right one.
+_EQUAL, _NEAR, _ABSENT, _OTHER = "1D", "0.5D", "0D", "-1D"
+
+
+@dataclass(frozen=True)
+class _Model:
+    """What agreement in each column is worth; never less than nothing."""
+
+    weights: list[float]
+    intercept: float = 0.0
+
+    @classmethod
+    def fitted(cls, pairs: DataFrame, columns: int) -> _Model:
+        """Fit to the counts of the few possible ``features``. With nothing to learn from, columns weigh the same."""
+        training = checkpointed(pairs.groupBy("features", F.expr("int(left_id = right_id) AS label")).count())
+        if not usable_examples(training):
+            return cls([1.0] * columns)
+        regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=20, tol=1e-4)
+        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, columns, [0] * columns))
+        model = regression.fit(training.withColumn("features", array_to_vector("features")))
+        return cls(model.coefficients.toArray().tolist(), model.intercept)
+
+    @property
+    def score(self) -> Column:
+        """The chance that a pair with some ``features`` is a match."""
+        evidence = " + ".join(f"{weight}D * features[{place}]" for place, weight in enumerate(self.weights))
+        return F.expr(f"1 / (1 + exp(-({self.intercept}D + {evidence})))")
 
 
 def link_by_content(comparison: Comparison, columns: list[str], held_out: Column, threshold: float = 0.5) -> DataFrame:
@@ -29,49 +59,34 @@ def link_by_content(comparison: Comparison, columns: list[str], held_out: Column
     Only ids with a single distinct row on their side take part. Those on both sides that are not ``held_out``
     teach a logistic model how much agreement in each of the ``columns`` is worth; ids play no other role. Case
     and spacing are ignored, but linked rows have at least one value in common exactly as written.
+
+    The links are those that scoring all pairs would give. Rows with equal values are tried first, and texts with
+    typing errors are then sought for the left rows whose best match they could still beat.
     """
     if not 1 <= len(columns) <= _MAX_COLUMNS:
         raise ValueError(f"Link by 1 to {_MAX_COLUMNS} columns")
-    records = checkpointed(_records(comparison, columns, held_out))
-    lefts = records.where(IS_LEFT).selectExpr("id AS left_id", f"row AS {LEFT_ROW}", "exact AS left_exact", "teaches")
-    rights = records.where(f"NOT {IS_LEFT}").selectExpr("id AS right_id", f"row AS {RIGHT_ROW}", "exact AS right_exact")
-
-    features = array_of(_agreement(name, is_text(comparison.type_of(name))) for name in columns)
-    pairs = checkpointed(
-        look_up(look_up(_candidates(records, columns), rights, ["right_id"]), lefts, ["left_id"])
-        .where("arrays_overlap(left_exact, right_exact)")
-        .selectExpr("left_id", "right_id", "teaches", f"{features} AS features", f"xxhash64({RIGHT_ROW}) AS lot")
-    )
-    # Among equally good candidates the lot, a hash of the content, decides, so that the ids give nothing away.
-    links = (
-        pairs.where("NOT teaches")
-        .withColumn("score", _fitted_score(pairs.where("teaches"), len(columns)))
-        .where(F.col("score") >= threshold)
-        .groupBy("left_id")
-        .agg(F.expr("max(struct(score, lot, right_id)) AS best"))
-    )
-    return lefts.where("NOT teaches").join(links, "left_id", "left").select("left_id", "best.right_id", "best.score")
-
+    records = written(_records(comparison, columns, held_out))
+    lefts, rights = records.where(IS_LEFT), records.where(f"NOT {IS_LEFT}")
+    index = CandidateIndex(_cells(rights))
+    pairs = written(_compared(index.candidates(_cells(lefts)), lefts, rights))
+    model = _Model.fitted(pairs.where("teaches"), len(columns))
 
-def _fitted_score(pairs: DataFrame, feature_count: int) -> Column:
-    """The chance that a pair is a match. With nothing to learn from, all columns weigh the same.
+    def with_best(candidates: DataFrame) -> DataFrame:
+        convincing = candidates.where("NOT teaches").withColumn("score", model.score).where(F.col("score") >= threshold)
+        best = convincing.groupBy(F.col("left_id").alias("id")).agg(F.expr("max(struct(score, lot, right_id)) AS best"))
+        return lefts.where("NOT teaches").join(best, "id", "left")
 
-    Features take few values, so the model is fitted to counts of them, however many pairs there are.
-    """
-    training = checkpointed(pairs.groupBy("features", F.expr("int(left_id = right_id) AS label")).count())
-    weights, intercept = [1.0] * feature_count, 0.0
-    if usable_examples(training):
-        regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=20, tol=1e-4)
-        model = regression.fit(training.withColumn("features", array_to_vector("features")))
-        weights, intercept = model.coefficients.toArray().tolist(), model.intercept
-    evidence = " + ".join(f"{weight}D * features[{place}]" for place, weight in enumerate(weights))
-    return F.expr(f"1 / (1 + exp(-({intercept}D + {evidence})))")
+    beatable = with_best(pairs).join(_best_conceivable(lefts, index), "id")
+    unsettled = written(_cells(beatable.where(model.score >= F.coalesce("best.score", F.lit(threshold)))))
+    sought = unsettled.unionByName(_near_texts(unsettled, _cells(rights)))
+    pairs = pairs.unionByName(_compared(index.candidates(written(sought)), lefts, rights))
+    return with_best(pairs).selectExpr("id AS left_id", "best.right_id", "best.score")
 
 
 def _records(comparison: Comparison, columns: list[str], held_out: Column) -> DataFrame:
-    """Per side and id with one distinct row: that ``row``, its text folded, and whether the id ``teaches``.
+    """Per side and id with one distinct row: whether the id ``teaches``, the row's ``cells``, and its ``lot``.
 
-    ``exact`` holds the hashes of the values before folding.
+    The lot, a hash of the content, decides among equally good candidates, so that the ids give nothing away.
     """
     [key] = all_quoted(comparison.keys)
     narrow = comparison.without_null_keys().digested(keep=columns)
@@ -80,9 +95,16 @@ def _records(comparison: Comparison, columns: list[str], held_out: Column) -> Da
         row = f"if({is_here}, {packed(narrow.values)}, NULL)"
         sole_rows.append(f"if(min({row}) = max({row}), min({row}), NULL) AS {name}")
 
-    def content(name: str) -> Column:
-        value = F.col(f"row.{quoted(name)}")
-        return (folded(value) if is_text(comparison.type_of(name)) else value).alias(name)
+    def cell(number: int, name: str) -> Column:
+        column, given = F.lit(number), F.col(f"row.{quoted(name)}")
+        text = folded(given) if is_text(comparison.type_of(name)) else F.lit(None).cast("string")
+        fields = {
+            "column": column,
+            "text": text,
+            "value": F.xxhash64(column, text, F.when(text.isNull(), given)),
+            "spelling": F.xxhash64(column, given),
+        }
+        return F.when(given.isNotNull(), F.struct(*(value.alias(field) for field, value in fields.items())))
 
     return (
         narrow.rows.groupBy(key)
@@ -90,49 +112,41 @@ def _records(comparison: Comparison, columns: list[str], held_out: Column) -> Da
         .withColumn("teaches", F.expr(f"{LEFT_ROW} IS NOT NULL AND {RIGHT_ROW} IS NOT NULL") & ~held_out)
         .selectExpr(f"{key} AS id", "teaches", f"stack(2, true, {LEFT_ROW}, false, {RIGHT_ROW}) AS ({IS_LEFT}, row)")
         .where("row IS NOT NULL")
-        .withColumns({"exact": F.expr(_value_hashes(columns)), "row": F.struct(*map(content, columns))})
+        .withColumn("cells", F.array(*(cell(number, name) for number, name in enumerate(columns))))
+        .withColumn("lot", F.xxhash64("cells"))
+        .drop("row")
     )
 
 
-def _value_hashes(columns: list[str]) -> str:
-    """SQL for one hash per filled field of ``row``; equal values of different fields get different hashes."""
-    fields = (f"row.{name}" for name in all_quoted(columns))
-    hashes = (f"if({field} IS NULL, NULL, xxhash64({number}, {field}))" for number, field in enumerate(fields))
-    return f"array_compact({array_of(hashes)})"
+def _cells(records: DataFrame) -> DataFrame:
+    return records.selectExpr("id", "lot", "inline(array_compact(cells))")
 
 
-def _candidates(records: DataFrame, columns: list[str]) -> DataFrame:
-    """The pairs of ids worth scoring, a bounded number per row, without giving up on frequent values.
+def _near_texts(cells: DataFrame, right_cells: DataFrame) -> DataFrame:
+    """Each cell once for every other text that the right has in its column within a few typing errors."""
+    texts = Comparison.of_columns(cells, right_cells, ["column"], ["text"])
+    near = close_texts(texts, _TYPING_ERRORS).where("distance > 0").withColumnRenamed("left_text", "text")
+    found = look_up(cells, near, ["column", "text"], "inner")
+    return found.withColumn("value", F.xxhash64("column", "right_text")).select(cells.columns)
 
-    All rows that share a rare value are candidates. Rows that share only common values are reached through
-    every combination of those, and one right row stands for each combination, since all that have it agree
-    with the left row in those same columns. So for any right row, some candidate agrees at least as widely.
-    """
-    cells = records.selectExpr("id", IS_LEFT, "xxhash64(row) AS lot", f"explode({_value_hashes(columns)}) AS value")
-    common = cells.groupBy("value").agg(F.count("*").alias("holders")).where(f"holders > {_RARE_ROWS}")
-    combinations = """transform(
-        sequence(1, shiftleft(1, size(common)) - 1, 1),
-        chosen -> xxhash64(filter(common, (value, place) -> getbit(chosen, place) = 1)))"""
-    blocks = checkpointed(
-        look_up(cells, common, ["value"])
-        .groupBy("id", IS_LEFT, "lot")
-        .agg(
-            *exprs(
-                "collect_list(value) FILTER (WHERE holders IS NULL) AS rare",
-                "sort_array(collect_list(value) FILTER (WHERE holders IS NOT NULL)) AS common",
-            )
-        )
-        .withColumn("common", F.expr(f"if(size(common) = 0, common, {combinations})"))
+
+def _compared(candidates: DataFrame, lefts: DataFrame, rights: DataFrame) -> DataFrame:
+    """The candidates that share a value as written, with their agreement in each column as ``features``."""
+    lefts = lefts.selectExpr("id AS left_id", "cells AS left_cells", "teaches")
+    rights = rights.selectExpr("id AS right_id", "cells AS right_cells", "lot")
+    agreement = f"""CASE WHEN a IS NULL THEN {_ABSENT} WHEN a.value = b.value THEN {_EQUAL}
+        WHEN levenshtein(a.text, b.text, {_TYPING_ERRORS}) >= 0 THEN {_NEAR} ELSE {_OTHER} END"""
+    features = f"zip_with(left_cells, right_cells, (a, b) -> {agreement}) AS features"
+    return (
+        look_up(look_up(candidates, rights, ["right_id"]), lefts, ["left_id"])
+        .where("arrays_overlap(left_cells.spelling, right_cells.spelling)")
+        .selectExpr("left_id", "right_id", "teaches", "lot", features)
     )
-    rights = blocks.where(f"NOT {IS_LEFT}")
-    stand_ins = rights.withColumn("block", F.explode("common")).groupBy("block").agg(F.expr("min(struct(lot, id)).id"))
-    members = rights.selectExpr("explode(rare) AS block", "id AS right_id").union(stand_ins)
-    seekers = blocks.where(IS_LEFT).selectExpr("id AS left_id", "explode(concat(rare, common)) AS block")
-    return look_up(seekers, members, ["block"], "inner").select("left_id", "right_id").distinct()
-
-
-def _agreement(name: str, is_text_column: bool) -> str:
-    """1 for equal values, -1 for different ones, in between for near texts, and 0 if one is missing."""
-    left, right = left_value(name), right_value(name)
-    is_near = f"levenshtein({left}, {right}, {_TYPING_ERRORS}) >= 0" if is_text_column else "false"
-    return f"CASE WHEN {left} = {right} THEN 1D WHEN {is_near} THEN 0.5D WHEN {left} != {right} THEN -1D ELSE 0D END"
+
+
+def _best_conceivable(lefts: DataFrame, index: CandidateIndex) -> DataFrame:
+    """Per ``id``, the ``features`` that no right row can exceed unless it shares a rare value."""
+    cells = index.with_commonness(lefts.selectExpr("id", "posexplode(cells) AS (place, cell)").select("*", "cell.value"))
+    ceiling = f"""CASE WHEN cell IS NULL THEN {_ABSENT} WHEN is_common THEN {_EQUAL}
+        WHEN cell.text IS NOT NULL THEN {_NEAR} ELSE {_OTHER} END"""
+    return cells.groupBy("id").agg(F.expr(f"sort_array(collect_list(struct(place, {ceiling} AS top))).top AS features"))

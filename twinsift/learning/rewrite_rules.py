@@ -24,8 +24,6 @@ from twinsift.sources.scratch import checkpointed
 _HELD_OUT_ONE_IN = 5
 # What one more condition must gain in log-likelihood to be worth stating.
 _CONDITION_COST = 8.0
-# How many specific rewrites are told apart; rarer ones count as "changed otherwise".
-_NAMED_REWRITES = 100
 
 
 def learn_rewrite_rules(
@@ -129,22 +127,19 @@ def _cells(comparison: Comparison, categories: Sequence[str], moment: str) -> Da
 
 
 def _with_rewrites(cells: DataFrame, min_support: int) -> DataFrame:
-    """Settle each change on its most frequent reading."""
-    frequent = (
-        cells.withColumn("rewrite", F.explode("readings"))
-        .groupBy("column_name", "rewrite")
-        .agg(F.sum("learned").alias("support"))
-        .where(f"support >= {min_support}")
-        .orderBy(F.desc("support"), "column_name", "rewrite")
-        .take(_NAMED_REWRITES)
+    """Settle each change on its most frequent reading, or on "changed otherwise" if none has enough support."""
+    options = cells.withColumn("rewrite", F.explode("readings"))
+    support = options.groupBy("column_name", "rewrite").agg(F.sum("learned").alias("support"))
+    settled = (
+        look_up(options, support.where(f"support >= {min_support}"), ["column_name", "rewrite"], "inner")
+        .groupBy("column_name", "readings")
+        .agg(F.expr("min_by(rewrite, struct(-support, rewrite)) AS rewrite"))
     )
-    choices = (
-        f"WHEN column_name = {literal(name)} AND array_contains(readings, {literal(rewrite)}) THEN {literal(rewrite)}"
-        for name, rewrite, _ in frequent
-    )
-    rewrite = f"CASE WHEN column_name IS NULL THEN NULL {' '.join(choices)} ELSE 'changed otherwise' END AS rewrite"
-    return cells.groupBy("traits", "month", "column_name", F.expr(rewrite)).agg(
-        *exprs("sum(learned) AS learned", "sum(held_out) AS held_out")
+    rewrite = "if(column_name IS NULL, NULL, coalesce(rewrite, 'changed otherwise')) AS rewrite"
+    return (
+        look_up(cells, settled, ["column_name", "readings"])
+        .groupBy("traits", "month", "column_name", F.expr(rewrite))
+        .agg(*exprs("sum(learned) AS learned", "sum(held_out) AS held_out"))
     )
 
 

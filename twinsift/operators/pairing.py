@@ -11,6 +11,7 @@ from twinsift.functions.pairs import HAS_BOTH_ROWS, LEFT_ROW, RIGHT_ROW
 from twinsift.operators.cancellation import cancel_equal_rows
 from twinsift.operators.comparison import IS_LEFT, Comparison
 from twinsift.operators.crowding import LEFT_SIZE, RIGHT_SIZE, gathered_by_key, rows_per_key, split_crowded, spread_out
+from twinsift.operators.narrowing import narrow_to_differing_keys
 
 _LEFT_ROWS = working_name("left_rows")
 _RIGHT_ROWS = working_name("right_rows")
@@ -115,5 +116,5 @@ def unambiguous_pairs(comparison: Comparison) -> DataFrame:
 
 
 def unambiguous_changes(comparison: Comparison) -> DataFrame:
-    """The unambiguous pairs whose rows differ."""
-    return unambiguous_pairs(comparison).where(f"{LEFT_ROW} != {RIGHT_ROW}")
+    """The unambiguous pairs whose rows differ. Of unchanged rows, only keys and digests are shuffled."""
+    return unambiguous_pairs(narrow_to_differing_keys(comparison.without_null_keys()))
