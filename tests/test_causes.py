@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
+import math
+import random
 from datetime import date
 
-from tests.support import NAN, assert_rows, compared
+from tests.support import INF, NAN, assert_close_rows, assert_rows, compared
 from twinsift.analysis.constraints import constraint_changes
 from twinsift.analysis.contents import slid_text
 from twinsift.analysis.segments import faulty_loads, onsets
+from twinsift.queries.causes import POSTING_CONSTRAINTS
 
 
 def test_the_onset_is_the_day_from_which_more_rows_are_affected(spark):
     lost_days = {None: {2, 7, 8, 10}, "mended": {1, 2}, "sound": set()}
-    left = [(day, kind, date(2024, 5, day)) for kind in lost_days for day in range(1, 11)]
-    right = [row for row in left if row[0] not in lost_days[row[1]]]
+    left = [(key, kind, date(2024, 5, 1 + key // 5)) for kind in lost_days for key in range(50)]
+    right = [row for row in left if row[2].day not in lost_days[row[1]]]
     comparison = compared(spark, "k int, kind string, day date", left * 2 + [(0, "sound", None)], right)
-    assert_rows(onsets(comparison, ["kind"], "day"), [(None, date(2024, 5, 7), 6, 1, 4, 3)])
+    p_value = math.exp(-2 * (25 / 30 - 5 / 20) ** 2 * 20 * 30 / 50)
+    assert_close_rows(onsets(comparison, ["kind"], "day"), [(None, date(2024, 5, 7), 30, 5, 20, 15, p_value)])
+
+
+def test_losses_spread_evenly_by_chance_have_no_onset(spark):
+    dice = random.Random(1)
+    left = [(key, key % 10, date(2024, dice.randint(1, 12), dice.randint(1, 28))) for key in range(20_000)]
+    right = [row for row in left if dice.random() > 0.1]
+    assert onsets(compared(spark, "k int, kind int, day date", left, right), ["kind"], "day").isEmpty()
 
 
 def test_unconfirmed_rows_are_traced_to_every_load_that_wrote_them(spark):
@@ -33,6 +44,20 @@ def test_text_slides_in_either_direction_between_neighbours(spark):
     assert slid_text(comparison.only("z", "n")).isEmpty()
 
 
+def test_slid_text_is_found_under_null_and_repeated_keys(spark):
+    left = [(None, "ab", "c"), (None, "x", "y"), (1, "de", "f"), (1, "g", "h"), (2, "ij", "k"), (2, "i", "jk")]
+    right = [(None, "a", "bc"), (None, "x", "z"), (1, "def", None), (1, "", "gh"), (2, "ij", "k"), (3, "d", "ef")]
+    expected = [(None, "x", "y", "b"), (1, "y", "x", "f"), (1, "x", "y", "g")]
+    assert_rows(slid_text(compared(spark, "k int, x string, y string", left * 2, right)), expected)
+
+
+def test_a_rate_that_became_nan_or_infinite_is_broken(spark):
+    right = list(enumerate([NAN, INF, -0.0, 2.0, None]))
+    comparison = compared(spark, "k int, fx_rate double", [(key, 1.0) for key, _ in right], right)
+    changes = constraint_changes(comparison, {"rate": POSTING_CONSTRAINTS["has a finite, positive rate"]})
+    assert_rows(changes, [("rate", 0, 3, 3, 0)])
+
+
 def test_only_keys_of_both_sides_can_be_broken_or_repaired(spark):
     left = [(1, 1), (2, -1), (3, -1), (3, -2), (None, 1), (5, 1)]
     right = [(1, 1), (1, -1), (2, 1), (4, -1), (None, -1), (5, None)]

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from twinsift.functions.json_values import changed_leaves
-from twinsift.functions.names import all_quoted, array_of, exprs, literal
+from twinsift.functions.names import all_quoted, array_of, exprs, literal, quoted, working_name
 from twinsift.functions.pairs import left_value, right_value
 from twinsift.functions.text import common_prefix_length, text_change_kind
 from twinsift.functions.types import as_text, is_text
-from twinsift.operators.comparison import Comparison
+from twinsift.operators.cancellation import cancel_equal_rows
+from twinsift.operators.comparison import IS_LEFT, Comparison
 from twinsift.operators.pairing import changed_pairs, unambiguous_changes
 from twinsift.operators.rules import Labels
 
-_MOVES_TYPE = "array<struct<from_column: string, to_column: string, moved_text: string>>"
+_BORDER, _PLACE = working_name("border"), working_name("place")
+_BORDERS_TYPE = f"array<struct<{_BORDER}: struct<first: string, second: string, joined: string>, {_PLACE}: int>>"
 
 
 def text_changes(comparison: Comparison, column: str) -> DataFrame:
@@ -36,21 +38,26 @@ def text_changes(comparison: Comparison, column: str) -> DataFrame:
 def slid_text(comparison: Comparison) -> DataFrame:
     """Text that crossed the border between two neighbouring columns, as after a misplaced delimiter.
 
-    For keys with one row per side: the ``moved_text``, its ``from_column`` and its ``to_column``. The two columns
-    read the same when joined, null being empty.
+    Rows that both sides have cancel. Of the others, those are matched whose key is equal, null or repeated as it may
+    be, and whose two columns read the same when joined, null being empty. Each distinct slide gives the keys, its
+    ``from_column``, its ``to_column`` and the ``moved_text``.
     """
 
-    def move(first: str, second: str) -> str:
-        before, after = (f"coalesce({side(first)}, '')" for side in (left_value, right_value))
-        joined = (f"concat_ws('', {side(first)}, {side(second)})" for side in (left_value, right_value))
-        onward = f"struct({literal(first)}, {literal(second)}, substr({before}, length({after}) + 1))"
-        back = f"struct({literal(second)}, {literal(first)}, substr({after}, length({before}) + 1))"
-        has_slid = f"{' = '.join(joined)} AND {before} != {after}"
-        return f"if({has_slid}, if(startswith({before}, {after}), {onward}, {back}), NULL)"
-
-    borders = [pair for pair in pairwise(comparison.values) if all(is_text(comparison.type_of(name)) for name in pair)]
-    moves = f"array_compact(CAST({array_of(starmap(move, borders))} AS {_MOVES_TYPE}))"
-    return unambiguous_changes(comparison).selectExpr(*all_quoted(comparison.keys), f"inline({moves})")
+    def border(first: str, second: str) -> str:
+        joined, head = f"concat_ws('', {quoted(first)}, {quoted(second)})", f"coalesce(length({quoted(first)}), 0)"
+        return f"struct(struct({literal(first)}, {literal(second)}, {joined}), {head})"
+
+    keys = all_quoted(comparison.keys)
+    neighbours = [pair for pair in pairwise(comparison.values) if all(map(is_text, map(comparison.type_of, pair)))]
+    borders = f"inline(CAST({array_of(starmap(border, neighbours))} AS {_BORDERS_TYPE}))"
+    rows = cancel_equal_rows(comparison).rows.selectExpr(*keys, IS_LEFT, borders)
+    before, after = left_value(_PLACE), right_value(_PLACE)
+    return changed_pairs(Comparison(rows, (*comparison.keys, _BORDER), (_PLACE,), crowded=True)).selectExpr(
+        *keys,
+        f"if({before} > {after}, {_BORDER}.first, {_BORDER}.second) AS from_column",
+        f"if({before} > {after}, {_BORDER}.second, {_BORDER}.first) AS to_column",
+        f"substr({_BORDER}.joined, least({before}, {after}) + 1, abs({before} - {after})) AS moved_text",
+    )
 
 
 def json_changes(comparison: Comparison, column: str) -> DataFrame:

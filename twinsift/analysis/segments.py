@@ -82,12 +82,14 @@ def concentrations(
     )
 
 
-def onsets(comparison: Comparison, dimensions: Sequence[str], day: str) -> DataFrame:
+def onsets(comparison: Comparison, dimensions: Sequence[str], day: str, significance: float = 0.001) -> DataFrame:
     """Per slice, the ``onset``: the value of the date column ``day`` from which more left rows are lost or changed.
 
     It is the day before which the affected rows lag furthest behind an even spread, the classic cumulative-sum
     estimate of a change point; the earliest on a tie. The distinct rows and affected rows before and since are
-    given to judge it by. Slices that never lag have no onset. Only one row per day and slice is sorted.
+    given to judge it by, and ``p_value``: the chance of so large a lag if all days were alike, by the one-sided
+    Kolmogorov-Smirnov test. Slices for which it exceeds ``significance`` have no onset. Only one row per day and
+    slice is sorted.
     """
     slices, date = all_quoted(dimensions), quoted(day)
     whole = Window.partitionBy(slices)
@@ -96,6 +98,8 @@ def onsets(comparison: Comparison, dimensions: Sequence[str], day: str) -> DataF
     figures |= {f"{name}_since": F.sum(name).over(whole) - figures[f"{name}_before"] for name in ("rows", "affected")}
     rows_before, rows_since = (F.col(name).cast("decimal(19, 0)") for name in ("rows_before", "rows_since"))
     lag = rows_before * F.col("affected_since") - rows_since * F.col("affected_before")
+    rows, affected = (F.expr(f"double({name}_before + {name}_since)") for name in ("rows", "affected"))
+    p_value = F.exp(F.try_divide(-2 * F.pow(lag, 2), rows * affected * (rows - affected)))
     splits = (
         row_copies(comparison.where(f"{date} IS NOT NULL").digested(keep=[*dimensions, day]))
         .where(ON_LEFT)
@@ -104,7 +108,8 @@ def onsets(comparison: Comparison, dimensions: Sequence[str], day: str) -> DataF
         .withColumns(figures)
         .where(lag > 0)
     )
-    return first_rows(splits, dimensions, [lag.desc(), day], 1).selectExpr(*slices, f"{date} AS onset", *figures)
+    furthest = first_rows(splits, dimensions, [lag.desc(), day], 1).selectExpr(*slices, f"{date} AS onset", *figures)
+    return furthest.withColumn("p_value", p_value).where(F.col("p_value") <= significance)
 
 
 def faulty_loads(comparison: Comparison, mark: str) -> DataFrame:

@@ -38,7 +38,7 @@ def suggest_exclusions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def difference_onset(spark: SparkSession, folder: str) -> DataFrame:
-    """Per kind of posting, the day from which the new loader lost or changed more rows than before."""
+    """Per kind of posting, the day from which the new loader lost or changed significantly more rows."""
     by_day = warehouse.postings(spark, folder).with_values({"posted_on": F.col("posted_at").cast("date")})
     return segments.onsets(by_day, ["kind"], "posted_on")
 
@@ -53,10 +53,11 @@ DIFFERENCE_ONSET_SQL = f"""{sql.WITH_POSTINGS},
             sum(r.affected) FILTER (r.day < l.day)::BIGINT AS affected_before,
             sum(r.size) FILTER (r.day >= l.day)::BIGINT AS rows_since,
             sum(r.affected) FILTER (r.day >= l.day)::BIGINT AS affected_since,
-            rows_before * affected_since - rows_since * affected_before AS shortfall
-        FROM days l JOIN days r ON {sql.same(["kind"])} GROUP BY l.kind, l.day)
+            rows_before * affected_since - rows_since * affected_before AS shortfall,
+            exp(-2 * shortfall ** 2 / sum(r.size) / sum(r.affected) / sum(r.size - r.affected)) AS p_value
+        FROM days l JOIN days r ON {sql.same(["kind"])} AND r.day IS NOT NULL GROUP BY l.kind, l.day)
 SELECT * EXCLUDE (shortfall) FROM splits WHERE shortfall > 0
-QUALIFY row_number() OVER (PARTITION BY kind ORDER BY shortfall DESC, onset) = 1"""
+QUALIFY row_number() OVER (PARTITION BY kind ORDER BY shortfall DESC, onset) = 1 AND p_value <= 0.001"""
 
 
 def differences_by_load_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,21 +80,23 @@ def misplaced_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MISPLACED_TEXT_SQL = f"""{sql.WITH_ENTRIES},
-    sole AS (
-        SELECT *, coalesce(any_value, '') AS head FROM (SELECT DISTINCT * FROM stacked)
-        QUALIFY count(*) OVER (PARTITION BY side, main_key, another_key) = 1)
-SELECT main_key, another_key,
+    moves AS (
+        SELECT DISTINCT side, main_key, another_key, concat(any_value, another_value) AS joined,
+            coalesce(any_value, '') AS head
+        FROM (SELECT 'left' AS side, * FROM left_only UNION ALL SELECT 'right', * FROM right_only)
+        QUALIFY count(DISTINCT side) OVER (PARTITION BY main_key, another_key, joined, head) = 1)
+SELECT l.main_key, l.another_key,
     if(l.head > r.head, 'any_value', 'another_value') AS from_column,
     if(l.head > r.head, 'another_value', 'any_value') AS to_column,
     substr(greatest(l.head, r.head), length(least(l.head, r.head)) + 1) AS moved_text
-FROM (FROM sole WHERE side = 'left') l JOIN (FROM sole WHERE side = 'right') r USING (main_key, another_key)
-WHERE l.head != r.head AND concat(l.head, l.another_value) = concat(r.head, r.another_value)"""
+FROM moves l JOIN moves r ON {sql.same(["main_key", "another_key", "joined"])} AND l.side < r.side"""
 
+# NaN counts as greater than any number, infinity included.
 POSTING_CONSTRAINTS = {
     "has an account": "account_id IS NOT NULL",
     "has an amount": "amount IS NOT NULL",
     "has a known status": "status IN ('pending', 'held', 'settled', 'reversed')",
-    "has a positive rate": "fx_rate > 0",
+    "has a finite, positive rate": "fx_rate > 0 AND fx_rate < CAST('Infinity' AS double)",
     "is a credit if a payment or refund": "kind NOT IN ('payment', 'refund') OR amount <= 0",
     "is a debit if a charge or fee": "kind NOT IN ('charge', 'fee') OR amount >= 0",
 }
