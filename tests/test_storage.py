@@ -19,7 +19,7 @@ from twinsift.sinks.publication import publish_diff
 from twinsift.sinks.samples import read_sample, write_sample
 from twinsift.sources import stored_table
 from twinsift.sources.files import Files
-from twinsift.sources.scratch import shared_folder
+from twinsift.sources.scratch import shared_folder, temporary_tables, written
 
 PAIR = "k int, v string"
 
@@ -43,6 +43,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster_session(None))
 
 
+def test_scratch_tables_end_with_their_block_unless_they_are_kept(spark):
+    with temporary_tables() as keep:
+        with temporary_tables() as keep_longer:
+            step = written(spark.range(3))
+            half_way = keep_longer(step.where("id > 0"))
+        result = keep(half_way.where("id > 1"))
+    assert not any(map(Files(spark).exists, step.inputFiles() + half_way.inputFiles()))
+    assert_rows(result, [(2,)])
+
+
 def failing_rows(spark):
     return spark.range(9).where("assert_true(id < 8, 'lost executor') IS NULL")
 

@@ -26,24 +26,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     The roots themselves are left out. This is the alternating star algorithm of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014).
     """
-    downward = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    return _until_unchanged(downward, _contract_stars)
-
+    links = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    while True:
+        links = written(links)
+        nodes = written(
+            links.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
+            .groupBy("node")
+            .agg(*exprs("min(root) AS lowest", "min(root) = max(root) AND count(root) = count(*) AS is_leaf"))
+            .where("lowest IS NOT NULL")
+        )
+        if nodes.where("NOT is_leaf").isEmpty():
+            return nodes.selectExpr("node", "lowest AS root")
+        links = _contract_stars(links, nodes.drop("is_leaf"))
 
-def _contract_stars(links: DataFrame) -> DataFrame:
-    def lowest_links(of: DataFrame) -> DataFrame:
-        return of.groupBy("node").agg(F.min("root").alias("lowest"))
 
+def _contract_stars(links: DataFrame, lowest_links: DataFrame) -> DataFrame:
     # Large star: a link moves on to the lowest neighbour of its lower end.
-    moved = (
-        look_up(links, lowest_links(links).withColumnRenamed("node", "root"), ["root"])
-        .groupBy("node", F.coalesce("lowest", "root").alias("root"))
-        .agg(F.expr("count(lowest) > 0 AS changed"))
-    )
+    moved = look_up(links, lowest_links.withColumnRenamed("node", "root"), ["root"])
+    moved = moved.selectExpr("node", "coalesce(lowest, root) AS root").distinct()
     # Small star: a node keeps its lowest neighbour and hands the others over to it.
-    return look_up(moved, lowest_links(moved), ["node"]).selectExpr(
-        "if(root = lowest, node, root) AS node", "lowest AS root", "changed OR root != lowest AS changed"
-    )
+    handed_over = look_up(moved, moved.groupBy("node").agg(F.min("root").alias("lowest")), ["node"])
+    return handed_over.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
 
 def nearest_sources(sources: DataFrame, links: DataFrame) -> DataFrame:

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.sources.files import Files, join_path, without_wildcards
+from twinsift.sources.files import Files, OwnFolder, join_path, without_wildcards
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tables_of_block: ContextVar[list[OwnFolder] | None] = ContextVar("tables_of_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made the session's checkpoint folder if it has none.
@@ -23,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = _temporary_folder(spark, Path(tempfile.gettempdir()).as_uri(), "twinsift")
+        folder = _temporary_folder(spark, Path(tempfile.gettempdir()).as_uri(), "twinsift").path
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -31,13 +37,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    return _temporary_folder(spark, shared_folder(spark), purpose)
+    return _temporary_folder(spark, shared_folder(spark), purpose).path
 
 
-def _temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def _temporary_folder(spark: SparkSession, parent: str, prefix: str) -> OwnFolder:
     folder = Files(spark).new_folder(parent, prefix)
     folder.remove_at_exit()
-    return folder.path
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -52,7 +58,26 @@ def written(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table tells the optimizer its true size. Loops need that: the estimates that a
     checkpoint inherits are multiplied by every join until planning itself stalls.
     """
+    return _written(_tables_of_block.get(), rows)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables ``written`` in a block when it ends. The yielded function writes one that outlasts it."""
+    keep, folders = partial(_written, _tables_of_block.get()), []
+    token = _tables_of_block.set(folders)
+    try:
+        yield keep
+    finally:
+        _tables_of_block.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def _written(block: list[OwnFolder] | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    path = join_path(scratch_folder(spark, "table"), "rows")
-    rows.write.parquet(path)
+    folder = _temporary_folder(spark, shared_folder(spark), "table")
+    if block is not None:
+        block.append(folder)
+    rows.write.parquet(path := join_path(folder.path, "rows"))
     return spark.read.schema(rows.schema).parquet(without_wildcards(path))
