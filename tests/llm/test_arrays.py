@@ -6,11 +6,13 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import ragged, shingles_of, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 from twinsift.llm.arrays import Ragged, sliding, span_hashes
-from twinsift.llm.batches import map_groups, portions
+from twinsift.llm.batches import portions
+from twinsift.llm.groups import map_groups, with_group_facts
 from twinsift.llm.words import shingle_sets, word_hashes
 
 TEXTS = st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x0c\r\x00\xa0", max_size=30), max_size=6)
@@ -28,6 +30,12 @@ def test_spans_hash_alike_only_if_they_are_equal(spans):
     assert len(set(zip(spans, hashes))) == len(set(spans)) == len(set(hashes))
 
 
+@given(st.lists(st.lists(st.integers(0, 5)), max_size=6))
+def test_first_occurrences_are_found_row_by_row(rows):
+    hashes = Ragged.of_lengths(np.array(sum(rows, []), np.uint64), list(map(len, rows)))
+    assert hashes.values[hashes.first_occurrences()].tolist() == [value for row in rows for value in dict.fromkeys(row)]
+
+
 @given(st.lists(st.integers(0, 99), max_size=30), st.integers(1, 12))
 def test_sliding_covers_each_window(values, width):
     expected = [min(values[start : start + width]) for start in range(len(values) - width + 1)]
@@ -58,3 +66,11 @@ def test_groups_arrive_whole_although_they_span_batches(spark, small_batches):
 
     rows = spark.range(500).selectExpr("if(id < 200, 0, id % 40) AS key")
     assert_rows(map_groups(rows, ["key"], count_rows, "key long, rows long"), rows.groupBy("key").count())
+
+
+def test_rows_get_the_facts_of_their_group_in_one_shuffle_that_spares_a_huge_group(spark):
+    rows = spark.range(30_000, numPartitions=4).selectExpr("if(id % 3 = 0, -1, id div 4) AS key", "id")
+    described = with_group_facts(rows, ["key"], first=F.min("id"), rows=F.count("*"))
+    assert_rows(described, rows.join(rows.groupBy("key").agg(F.min("id"), F.count("*")), "key"))
+    assert final_plan(described).count("Window ") == 1 and "SortMergeJoin" not in final_plan(described)
+    assert described.where("key = -1").select(F.spark_partition_id()).distinct().count() > 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +39,12 @@ class Ragged:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         return cls.of_lengths(lists.flatten().fill_null(missing).to_numpy(zero_copy_only=False), lengths)
 
+    @classmethod
+    def joined(cls, parts: Iterable[Ragged]) -> Ragged:
+        """The rows of one or more parts, one after the other."""
+        values, lengths = zip(*((part.values, part.lengths) for part in parts))
+        return cls.of_lengths(np.concatenate(values), np.concatenate(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -48,13 +54,18 @@ class Ragged:
     @property
     def lengths(self) -> np.ndarray:
         """The number of values in each row."""
-        return np.diff(self.offsets)
+        return self.offsets[1:] - self.offsets[:-1]
 
     @property
     def owners(self) -> np.ndarray:
         """For each value, its row."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def rows(self, start: int, end: int) -> Ragged:
+        """Some consecutive rows, without copying their values."""
+        offsets = self.offsets[start : end + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def take(self, rows: np.ndarray) -> Ragged:
         """The given rows, in that order."""
         starts = self.offsets[rows]
@@ -76,6 +87,11 @@ class Ragged:
         is_new[self.offsets] = True
         return Ragged(values, self.offsets).keep(is_new[:-1])
 
+    def first_occurrences(self) -> np.ndarray:
+        """For rows of 64-bit hashes, the ascending places of the values that have not occurred in their row before."""
+        numbers = pc.dictionary_encode(self.values + mixed(self.owners.astype(np.uint64))).indices.to_numpy()
+        return np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+
     def sums(self) -> np.ndarray:
         """The sum of each row of integers, wrapping around in their type."""
         running = np.zeros(len(self.values) + 1, self.values.dtype)
@@ -136,3 +152,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     limbs = prefixes(data, at, np.minimum(np.repeat(ends, limb_counts) - at, 8))
     limbs += place.view(np.uint64) * _GOLDEN
     return Ragged.of_lengths(mixed(limbs), limb_counts).sums() + lengths.astype(np.uint64) * _MIX_FIRST
+
+
+def united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Every row's root, the lowest row of its tree, after the given pairs were joined. The old array is used up."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+    return roots

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.arrays import Ragged, mixed, ranges, sliding, span_hashes
+from twinsift.llm.arrays import Ragged, ranges, sliding, span_hashes
 from twinsift.llm.batches import over_texts, text_portions
 
 WINDOW_BYTES = 64
@@ -104,7 +104,7 @@ def _features(texts: Ragged, ranks: np.ndarray) -> Ragged:
     starts = np.sort(np.concatenate([selected_windows(texts, ranks), texts.offsets[:-1][short]]))
     owners = np.searchsorted(texts.offsets, starts, "right") - 1
     hashes = span_hashes(texts.values, starts, np.minimum(starts + WINDOW_BYTES, texts.offsets[owners + 1]))
-    firsts = np.sort(np.unique(hashes + mixed(owners.astype(np.uint64)), return_index=True)[1])
+    firsts = Ragged(hashes, np.searchsorted(starts, texts.offsets)).first_occurrences()
     return Ragged(hashes[firsts], np.searchsorted(starts[firsts], texts.offsets))
 
 
