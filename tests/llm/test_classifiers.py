@@ -12,7 +12,7 @@ from tests.llm.support import DOCUMENTS, made_up_words, prose, ragged
 from tests.support import area_under_curve, assert_rows, data_folder, frame
 from twinsift.llm import quality, queries, toxicity
 from twinsift.llm.corpus import corpus_table
-from twinsift.llm.training import SampleLimits, fold, sample_texts, sigmoid
+from twinsift.llm.training import SampleLimits, fold, sample_texts, save_model, saved_model, sigmoid
 
 LABELS = "doc_id long, quality int"
 # Made-up stand-ins for junk and for insults.
@@ -38,9 +38,21 @@ def test_chunks_show_every_place_of_a_text_to_the_filters(size):
     assert all(any(text[at : at + quality.FILTER_BYTES].encode() in chunk for chunk in chunks) for at in range(size))
 
 
+def test_stuttering_is_learned_although_no_filter_is_as_wide_as_a_word():
+    def stuttered(seed: int) -> str:
+        return " ".join(word for word in made_up_words(seed, 6) for _ in range(10))
+
+    def examples(seeds: range):
+        return ragged([*(prose(seed, 60) for seed in seeds), *map(stuttered, seeds)])
+
+    model = quality.fit_quality_model(examples(range(20)), np.repeat([1.0, 0.0], 20))
+    fluent, stuttering = model.probabilities(examples(range(20, 70))).reshape(2, -1)
+    assert stuttering.max() < 0.3 < fluent.min()
+
+
 def test_the_networks_gradients_agree_with_finite_differences():
     chance = np.random.default_rng(0)
-    parameters = [chance.normal(0, 0.3, shape) for shape in ((quality.FILTER_BYTES, 256, quality.FILTERS), quality.FILTERS, 1)]
+    parameters = [chance.normal(0, 0.3, shape) for shape in ((quality.FILTER_BYTES, quality.CHANNELS, quality.FILTERS), quality.FILTERS, 1)]
     directions = [chance.normal(size=parameter.shape) for parameter in parameters]
     texts, labels = ragged([prose(1, 150), "", JUNK]), np.array([1.0, 0.0, 0.0])
 
@@ -48,7 +60,7 @@ def test_the_networks_gradients_agree_with_finite_differences():
         scores = quality.QualityModel(*(p + step * d for p, d in zip(parameters, directions))).probabilities(texts)
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
-    gradients = quality.QualityModel(*parameters).gradients(quality.chunks_of(texts), labels)
+    gradients = quality.QualityModel(*parameters).gradients(quality.network_input(texts), labels)
     slope = sum((gradient * direction).sum() for gradient, direction in zip(gradients, directions))
     assert slope == pytest.approx((loss(1e-8) - loss(-1e-8)) / 2e-8, rel=1e-4)
 
@@ -113,19 +125,40 @@ def test_insults_are_learned_although_the_unlabelled_texts_are_full_of_them():
         assert harmless < 0.1 and insulting > 0.7
 
 
+def test_a_stem_that_long_harmless_texts_hold_by_accident_tells_only_when_it_is_frequent():
+    chance, vocabulary = random.Random(0), made_up_words(0, 3_000)
+
+    def text(words: int, with_stem: int) -> str:
+        endings = chance.sample(vocabulary, with_stem)
+        return " ".join(chance.choices(vocabulary, k=words) + [INSULTS[0] + ending for ending in endings])
+
+    toxic = [text(100, 3) for _ in range(300)]
+    unlabelled = toxic[150:] + [text(600, number % 2) for number in range(850)]
+    model = toxicity.fit_toxicity_model(ragged(toxic[:150]), ragged(unlabelled), 0.15)
+    accidental, insulting = model.probabilities(ragged([text(600, 1), text(100, 3)]))
+    assert accidental < 0.1 and insulting > 0.7
+
+
+def test_saved_models_score_as_before(spark, tmp_path, quality_model):
+    texts, path = ragged(["zzyzx", JUNK, prose(1, 99)]), str(tmp_path / "model.json")
+    for model in (quality_model, toxicity.fit_toxicity_model(ragged(["zzyzx"] * 9), ragged(["fine"] * 9), 0.1)):
+        save_model(spark, model, path)
+        assert (saved_model(spark, type(model), path).probabilities(texts) == model.probabilities(texts)).all()
+
+
 def test_an_impossible_prior_is_refused():
     with pytest.raises(ValueError, match="between 0 and 1"):
         toxicity.fit_toxicity_model(ragged(["a"]), ragged(["b"]), 1.0)
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_area"), [(queries.quality_scores, "quality", 0.99), (queries.toxicity_scores, "toxic", 0.93)]
+    ("query", "label", "least_area"), [(queries.quality_scores, "quality", 0.999), (queries.toxicity_scores, "toxic", 0.96)]
 )
 def test_accuracy_on_held_out_documents(spark, query, label, least_area):
     folder = data_folder("sf0.1")
     rows = query(spark, folder).where("held_out").join(corpus_table(spark, folder, "labels"), "doc_id").collect()
     assert area_under_curve((row[label], row.score) for row in rows) > least_area
-    assert np.mean([row.predicted == row[label] for row in rows]) > 0.97
+    assert np.mean([row.predicted == row[label] for row in rows]) > 0.98
 
 
 @pytest.mark.parametrize(("query", "folds", "held_out"), [(queries.quality_scores, 5, 0), (queries.toxicity_scores, 4, 2)])

@@ -3,6 +3,8 @@
 A text is covered by overlapping chunks. Learned filters slide over each chunk and are max-pooled. The mean of these
 peaks over the chunks tells how much of the text shows a pattern, whatever its length, and a logistic unit combines
 the means into one probability. It needs no tokenizer and no word lists, so it suits any language.
+
+Filters a few bytes wide cannot see that a text stutters, so one more input channel marks the bytes that echo.
 """
 
 from __future__ import annotations
@@ -14,19 +16,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from twinsift.llm.arrays import Ragged, ranges
+from twinsift.llm.arrays import Ragged, ranges, sliding
 from twinsift.llm.batches import over_texts
 from twinsift.llm.training import Adam, SampleLimits, known_labels, sample_texts, sigmoid
 
 CHUNK_BYTES, CHUNK_OVERLAP = 256, 8
 FILTERS, FILTER_BYTES = 16, 5
+# One channel for each byte value, and the last for echoes: runs of eight bytes that also start within reach before.
+CHANNELS, ECHO_REACH = 257, 32
 
 # No UTF-8 text holds this byte. It fills up texts shorter than a chunk.
 _PADDING = 0xFF
 _CHUNKS_AT_ONCE = 32
+_SCRAMBLE = np.uint32(0x9E3779B1)
 # A training step sees this many documents, and of each up to so many chunks drawn afresh from its whole length.
-_STEP_DOCUMENTS, _STEP_CHUNKS = 48, 6
-_LEARNING_RATE, _WEIGHT_DECAY = 0.03, 1e-4
+_STEP_DOCUMENTS, _STEP_CHUNKS = 96, 3
+_LEARNING_RATE, _WEIGHT_DECAY = 0.03, 5e-4
 
 
 def chunks_of(texts: Ragged) -> Ragged:
@@ -41,9 +46,22 @@ def chunks_of(texts: Ragged) -> Ragged:
     return Ragged.of_lengths(windows[starts], counts)
 
 
+def network_input(texts: Ragged) -> Ragged:
+    """The chunks of each text, with 256 added to every byte at which an echo starts."""
+    chunks = chunks_of(texts)
+    symbols = chunks.values.astype(np.uint16)
+    for block in np.array_split(symbols, len(symbols) // (8 * _CHUNKS_AT_ONCE) + 1):
+        runs = sliding(block.T.astype(np.uint32, order="C"), 8, lambda first, second: first * _SCRAMBLE ^ second)
+        is_echo = np.zeros(runs.shape, bool)
+        for distance in range(1, ECHO_REACH + 1):
+            is_echo[distance:] |= runs[distance:] == runs[:-distance]
+        block[:, : len(runs)] += is_echo.T * np.uint16(256)
+    return Ragged(symbols, chunks.offsets)
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """The network's weights. ``filters[k, b]`` is what byte ``b`` adds to each filter at its place ``k``."""
+    """The network's weights. ``filters[k, c]`` is what channel ``c`` adds to each filter at its place ``k``."""
 
     filters: np.ndarray
     weights: np.ndarray
@@ -52,12 +70,12 @@ class QualityModel:
     @classmethod
     def untrained(cls, random: np.random.Generator) -> QualityModel:
         """Random filters that score every text 0.5."""
-        filters = random.normal(0, 0.1, (FILTER_BYTES, 256, FILTERS)).astype(np.float32)
+        filters = random.normal(0, 0.1, (FILTER_BYTES, CHANNELS, FILTERS)).astype(np.float32)
         return cls(filters, np.zeros(FILTERS), np.zeros(1))
 
     def probabilities(self, texts: Ragged) -> np.ndarray:
         """For each text, the probability that it is good."""
-        chunks = chunks_of(texts)
+        chunks = network_input(texts)
         peaks = np.concatenate([block.max(axis=0) for block in self._responses(chunks.values)])
         return self._output(_pooled(np.tanh(peaks.astype(np.float64)), chunks))
 
@@ -74,17 +92,20 @@ class QualityModel:
         places = (responses == highest).argmax(axis=0)
         by_filter = np.zeros(self.filters.shape)
         for shift, table in enumerate(by_filter):
-            np.add.at(table, (np.take_along_axis(chunks.values, places + shift, 1), np.arange(FILTERS)), by_peak)
+            is_echo, data = np.divmod(np.take_along_axis(chunks.values, places + shift, 1), 256)
+            np.add.at(table, (data, np.arange(FILTERS)), by_peak)
+            table[-1] = (by_peak * is_echo).sum(axis=0)
         return [by_filter, errors @ features, errors.sum(keepdims=True)]
 
     def _responses(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
         """The convolution, shaped ``(place, chunk, filter)``, for a few chunks at a time."""
         places = CHUNK_BYTES - FILTER_BYTES + 1
+        tables = np.concatenate([self.filters[:, :-1], self.filters[:, :-1] + self.filters[:, -1:]], axis=1)
         for first in range(0, max(len(chunks), 1), _CHUNKS_AT_ONCE):
             data = chunks[first : first + _CHUNKS_AT_ONCE].T.astype(np.intp, order="C")
-            responses = self.filters[0].take(data[:places], axis=0)
+            responses = tables[0].take(data[:places], axis=0)
             for shift in range(1, FILTER_BYTES):
-                responses += self.filters[shift].take(data[shift : shift + places], axis=0)
+                responses += tables[shift].take(data[shift : shift + places], axis=0)
             yield responses
 
     def _output(self, features: np.ndarray) -> np.ndarray:
@@ -97,16 +118,21 @@ def _pooled(peaks: np.ndarray, chunks: Ragged) -> np.ndarray:
 
 
 def fit_quality_model(texts: Ragged, labels: np.ndarray, steps: int = 600, seed: int = 0) -> QualityModel:
-    """Train the network by stochastic gradient descent; without examples it stays untrained."""
+    """Train the network by stochastic gradient descent; without examples it stays untrained.
+
+    Good and bad examples are drawn equally often, so that rare kinds of junk are learned too and a score does not
+    depend on how clean the labelled corpus happened to be.
+    """
     random = np.random.default_rng(seed % 2**64)
     model = QualityModel.untrained(random)
     if not len(labels):
         return model
-    chunks = chunks_of(texts)
+    chunks = network_input(texts)
     parameters = [model.filters, model.weights, model.bias]
     optimiser = Adam(parameters, _LEARNING_RATE, steps)
-    for _ in range(steps):
-        chosen = random.integers(len(labels), size=_STEP_DOCUMENTS)
+    kinds = np.rint(labels).astype(int)
+    chances = 1 / np.bincount(kinds)[kinds]
+    for chosen in random.choice(len(labels), (steps, _STEP_DOCUMENTS), p=chances / chances.sum()):
         available = chunks.lengths[chosen]
         counts = np.minimum(available, _STEP_CHUNKS)
         strata = (ranges(0, counts) + random.random(counts.sum())) * np.repeat(available / counts, counts)

@@ -6,7 +6,8 @@ al., 2017) gets the risk on harmless texts by taking the toxic share out of the
     risk = prior * loss(toxic as toxic) + max(0, loss(unlabelled as harmless) - prior * loss(toxic as harmless))
 
 The model is logistic in the cues that occur anywhere in a text, so one insult is not diluted by a long document.
-Cues are words and word beginnings, which stand in for stems in any language.
+A cue is a word or a word beginning, which stands in for a stem in any language, at some strength: a stem that turns up
+in harmless texts by accident may still be telling when it begins several words, or many for the length of the text.
 """
 
 from __future__ import annotations
@@ -19,51 +20,70 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.arrays import Ragged, prefixes, span_hashes
+from twinsift.llm.arrays import Ragged, mixed, prefixes, span_hashes
 from twinsift.llm.batches import over_texts, text_portions
 from twinsift.llm.training import Adam, SampleLimits, sample_texts, sigmoid
 from twinsift.llm.words import lower_cased, runs
 
-STEM_BYTES = (5, 6, 7, 8)
+STEM_BYTES = (4, 5, 6, 7, 8)
+# The least number, and the least share, of a text's distinct words that a stem must begin to have each strength.
+STRENGTHS = ((1, 0), (2, 0), (1, 1 / 100), (2, 1 / 400))
 
 # A cue must be significantly more frequent in toxic texts, and at least about this share of its texts must be toxic.
 _MIN_PRECISION = 0.5
-_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 400, 0.2, 1e-6
-
-
-def cues_of(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a cue: its text and its code. Words are runs of ASCII letters and non-ASCII characters."""
+_STEPS, _LEARNING_RATE = 400, 0.2
+# Weight is cheapest on a stem's mere presence, so that a stem which is telling on its own needs no other strength.
+_PRESENCE_DECAY, _OTHER_DECAY = 1e-6, 2e-5
+_PORTION_BYTES = 1 << 20
+
+
+def cues_of(texts: Ragged, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct cues, as its number and their codes; with ``among``, only those with a stem of these."""
+    owners, stems, distinct_words = _stems_of(texts)
+    stems = mixed(stems) // len(STRENGTHS)
+    if among is not None:
+        wanted = np.flatnonzero(pc.is_in(stems, pa.array(among // len(STRENGTHS))))
+        owners, stems = owners[wanted], stems[wanted]
+    _, firsts, words = np.unique(stems + mixed(owners.astype(np.uint64)), return_index=True, return_counts=True)
+    owners, stems = owners[firsts], stems[firsts]
+    reached = [words >= np.maximum(least, share * distinct_words[owners]) for least, share in STRENGTHS]
+    strengths, found = np.nonzero(reached)
+    return owners[found], stems[found] * len(STRENGTHS) + strengths.astype(np.uint64)
+
+
+def _stems_of(texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and code of every distinct word and its beginnings, and each text's number of distinct words.
+
+    Words are runs of ASCII letters and non-ASCII characters.
+    """
     data = lower_cased(texts.values)
     starts, ends = runs((data >= ord("a")) & (data <= ord("z")) | (data >= 0x80), texts.offsets)
     words = Ragged(span_hashes(data, starts, ends), np.searchsorted(starts, texts.offsets))
-    owners, codes = [words.owners], [words.values]
+    firsts = words.first_occurrences()
+    starts, sizes = starts[firsts], (ends - starts)[firsts]
+    owners, codes = [words.owners[firsts]], [words.values[firsts]]
     for size in STEM_BYTES:
-        long_enough = np.flatnonzero(ends - starts >= size)
+        long_enough = np.flatnonzero(sizes >= size)
         owners.append(owners[0][long_enough])
         codes.append(prefixes(data, starts[long_enough], size))
-    return np.concatenate(owners), np.concatenate(codes)
+    return np.concatenate(owners), np.concatenate(codes), np.bincount(owners[0], minlength=len(texts))
 
 
 def _text_frequencies(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """All cues in ascending order, and in how many of the texts each occurs."""
-    counted = []
-    for portion in text_portions(texts.as_binary()):
-        owners, codes = cues_of(portion)
-        occurrences = pa.table({"text": owners, "cue": codes})
-        counted.append(occurrences.group_by("cue", use_threads=False).aggregate([("text", "count_distinct")]))
-    totals = pa.concat_tables(counted).group_by("cue", use_threads=False).aggregate([("text_count_distinct", "sum")])
-    totals = totals.sort_by("cue")
-    return totals["cue"].to_numpy(), totals["text_count_distinct_sum"].to_numpy()
+    cues, counts = np.zeros(0, np.uint64), np.zeros(0)
+    for portion in text_portions(texts.as_binary(), _PORTION_BYTES):
+        found = np.unique_counts(cues_of(portion)[1])
+        cues, places = np.unique_inverse(np.concatenate([cues, found.values]))
+        counts = np.bincount(places, np.concatenate([counts, found.counts]))
+    return cues, counts
 
 
 def telling_cues(toxic: Ragged, unlabelled: Ragged, prior: float) -> np.ndarray:
     """The cues that are more frequent in toxic texts than chance would make any of so many cues."""
     cues, in_toxic = _text_frequencies(toxic)
     cues, in_toxic = cues[in_toxic > 1], in_toxic[in_toxic > 1]
-    other_cues, other_counts = _text_frequencies(unlabelled)
-    in_unlabelled = np.zeros(len(cues))
-    _, own_places, other_places = np.intersect1d(cues, other_cues, assume_unique=True, return_indices=True)
-    in_unlabelled[own_places] = other_counts[other_places]
+    in_unlabelled = np.bincount(_present(unlabelled, cues).values, minlength=len(cues))
 
     expected, observed = len(toxic) / (len(toxic) + len(unlabelled)), in_toxic / (in_toxic + in_unlabelled)
     evidence = in_toxic * np.log(observed / expected)
@@ -74,14 +94,14 @@ def telling_cues(toxic: Ragged, unlabelled: Ragged, prior: float) -> np.ndarray:
 
 def _present(texts: Ragged, cues: np.ndarray) -> Ragged:
     """For each text, the places in ``cues`` of those that it holds."""
-    places, counts = [], []
-    for portion in text_portions(texts.as_binary()):
-        owners, codes = cues_of(portion)
-        found = pc.index_in(codes, pa.array(cues)).fill_null(-1).to_numpy()
-        owners, found = np.divmod(np.unique(owners[found >= 0] << 32 | found[found >= 0]), 1 << 32)
-        places.append(found)
-        counts.append(np.bincount(owners, minlength=len(portion)))
-    return Ragged.of_lengths(np.concatenate(places), np.concatenate(counts))
+
+    def in_portion(portion: Ragged) -> Ragged:
+        owners, codes = cues_of(portion, among=cues)
+        places = pc.index_in(codes, pa.array(cues)).fill_null(-1).to_numpy()
+        owners, places = owners[places >= 0], places[places >= 0]
+        return Ragged.of_lengths(places[np.lexsort((places, owners))], np.bincount(owners, minlength=len(portion)))
+
+    return Ragged.joined(map(in_portion, text_portions(texts.as_binary(), _PORTION_BYTES)))
 
 
 @dataclass(frozen=True)
@@ -126,8 +146,9 @@ def fit_toxicity_model(toxic: Ragged, unlabelled: Ragged, prior: float) -> Toxic
     model = ToxicityModel(cues, np.zeros(len(cues)), bias)
     samples = [_present(toxic, cues), _present(unlabelled, cues)]
     optimiser = Adam([model.weights, model.bias], _LEARNING_RATE, _STEPS)
+    decay = np.where(cues % len(STRENGTHS) == 0, _PRESENCE_DECAY, _OTHER_DECAY)
     for _ in range(_STEPS):
-        by_weight, by_bias = _WEIGHT_DECAY * model.weights, np.zeros(1)
+        by_weight, by_bias = decay * model.weights, np.zeros(1)
         for sample, by_logit in zip(samples, risk_gradients(*map(model.logits, samples), prior)):
             by_weight += np.bincount(sample.values, np.repeat(by_logit, sample.lengths), len(cues))
             by_bias += by_logit.sum()

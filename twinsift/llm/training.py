@@ -1,16 +1,19 @@
-"""What the classifiers share: folds, a bounded sample of whole texts, and the optimiser."""
+"""What the classifiers share: folds, a bounded sample of whole texts, model files and the optimiser."""
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.llm.arrays import Ragged
 from twinsift.operators.joins import look_up
+from twinsift.sources.files import Files
 from twinsift.sources.frames import metadata_frame
+from twinsift.sources.scratch import written
 
 
 @dataclass(frozen=True)
@@ -36,24 +39,45 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 def sample_texts(documents: DataFrame, labels: DataFrame | None, limits: SampleLimits) -> tuple[Ragged, np.ndarray]:
     """The texts and labels of a sample of the labelled documents; without ``labels``, of all documents.
 
-    The sample depends on ids, texts and the seed, not on partitioning. Repeated rows count once, and a text that
-    does not fit into what is left of the byte limit is passed over.
+    The sample depends on ids, texts and the seed, not on partitioning. Repeated rows count once, rows without id
+    are not drawn, and a text that does not fit into what is left of the byte limit is passed over.
     """
+    pool = documents.select("doc_id", F.lit(0.0).alias("label")).dropna()
+    if labels is not None:
+        pool = look_up(pool.drop("label"), labels, ["doc_id"], "inner")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    drawn = documents.select("doc_id", text.alias("text"), F.xxhash64(F.lit(limits.seed), "doc_id", text).alias("ticket"))
-    sizes = drawn.select("doc_id", "ticket", F.octet_length("text").alias("size"))
-    sizes = sizes.withColumn("label", F.lit(0.0)) if labels is None else look_up(sizes, labels, ["doc_id"], "inner")
+    texts = documents.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("ticket"))
+    drawn = written(texts.join(F.broadcast(_drawn_ids(pool, limits)), "doc_id").drop("doc_id").distinct())
 
     chosen, room = [], limits.bytes
-    for ticket, size, label in sizes.drop("doc_id").distinct().orderBy("ticket").take(limits.documents):
+    for ticket, size in drawn.select("ticket", F.octet_length("text")).orderBy("ticket").take(limits.documents):
         if size <= room:
-            chosen.append((ticket, label))
+            chosen.append((ticket,))
             room -= size
-    wanted = F.broadcast(metadata_frame(documents.sparkSession, chosen, "ticket long, label double"))
-    sample = drawn.join(wanted, "ticket").select("ticket", "text", "label").distinct().toArrow().sort_by("ticket")
+    wanted = F.broadcast(metadata_frame(documents.sparkSession, chosen, "ticket long"))
+    sample = drawn.join(wanted, "ticket").toArrow().sort_by("ticket")
     return Ragged.of_texts(sample["text"].combine_chunks()), sample["label"].to_numpy()
 
 
+def _drawn_ids(pool: DataFrame, limits: SampleLimits) -> DataFrame:
+    """The distinct rows with the lowest lots. Hopeless lots are left in their scan, so that few meet in one task."""
+    [size] = pool.agg(F.approx_count_distinct("doc_id")).first()
+    lot = F.xxhash64(F.lit(limits.seed), "doc_id")
+    hopeful = pool.where(lot / 2.0**64 + 0.5 <= (2 * limits.documents + 100) / max(size, 1))
+    return hopeful.distinct().orderBy(lot).limit(limits.documents)
+
+
+def save_model(spark: SparkSession, model: object, path: str) -> None:
+    """Write a classifier's arrays to a small JSON file, over an older one if there is one."""
+    arrays = {name: {"dtype": str(array.dtype), "object": array.tolist()} for name, array in vars(model).items()}
+    Files(spark).write_text(path, json.dumps(arrays))
+
+
+def saved_model[Model](spark: SparkSession, kind: type[Model], path: str) -> Model:
+    """The classifier of some kind that ``save_model`` wrote."""
+    return kind(**{name: np.array(**array) for name, array in json.loads(Files(spark).read_text(path)).items()})
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
