@@ -7,6 +7,7 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import prose
 from tests.support import assert_rows, frame
@@ -58,8 +59,7 @@ def test_each_conversation_has_the_tokens_positions_and_mask_that_it_has_alone(s
     assert sorted(seen) == list(conversations)
 
 
-def test_a_shared_turn_is_stored_once_in_depth_first_order(spark, template, configure):
-    configure("spark.sql.shuffle.partitions", 1)
+def test_a_shared_turn_is_stored_once_in_depth_first_order(spark, template):
     conversations = branching_conversations(80)
     [tree] = prefix_trees(as_rows(spark, conversations), template).collect()
     prefixes = {tuple(turns[: depth + 1]) for turns in conversations.values() for depth in range(len(turns))}
@@ -71,8 +71,16 @@ def test_a_shared_turn_is_stored_once_in_depth_first_order(spark, template, conf
 
 
 def test_a_prompt_that_all_share_is_spread_over_the_tasks(spark, template):
-    trees = prefix_trees(as_rows(spark, dict.fromkeys(range(400), [("user", "Hi")])), template).collect()
-    assert max(len(tree.conversations) for tree in trees) < 100
+    trees = prefix_trees(as_rows(spark, dict.fromkeys(range(400), [("user", "Hi")])), template, max_conversations=4)
+    by_task = trees.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.size("conversations"))).collect()
+    assert sum(trees for _, trees, _ in by_task) == 100 and max(conversations for *_, conversations in by_task) < 100
+
+
+def test_trees_do_not_depend_on_partitioning(spark, template, configure):
+    turns = as_rows(spark, branching_conversations(150))
+    trees = prefix_trees(turns, template, max_tokens=150).collect()
+    configure("spark.sql.shuffle.partitions", 3)
+    assert_rows(prefix_trees(turns.repartition(5), template, max_tokens=150), trees)
 
 
 def test_odd_conversations_are_read_back_exactly(spark, template):
@@ -86,6 +94,7 @@ def test_odd_conversations_are_read_back_exactly(spark, template):
         (2, 7, None, "tie"),
         (2, 7, None, "tie"),
         (None, 0, "<text>", "no id"),
+        (None, 1, "user", "no id either"),
         (3, 0, "assistant", long),
     ]
     turns = frame(spark, TURNS, rows).selectExpr("*", "1 AS said", "2 AS path")
@@ -95,6 +104,7 @@ def test_odd_conversations_are_read_back_exactly(spark, template):
             (1, [("user", forged), ("assistant", forged), ("assistant", "\n")], forged + "\n"),
             (2, [("", "tie"), ("", "tie"), ("user", ""), ("assistant", "last")], "last"),
             (None, [("<text>", "no id")], ""),
+            (None, [("user", "no id either")], ""),
             (3, [("assistant", long)], long),
         ],
     )

@@ -20,7 +20,11 @@ from pyspark.sql.types import StructType
 from twinsift.llm.arrays import Ragged
 from twinsift.llm.batches import portions
 from twinsift.llm.chat_template import ChatTemplate, Turn, parsed_turns
+from twinsift.llm.groups import with_group_facts
+from twinsift.operators.joins import broadcast_if_small, look_up
+from twinsift.operators.ordered import with_running_totals
 from twinsift.session import shuffle_partitions
+from twinsift.sources.scratch import written
 
 # Intervals are half-open. ``weight`` counts the conversations through a turn, by which to multiply its loss.
 TREE_SCHEMA = (
@@ -33,7 +37,9 @@ CONVERSATION_SCHEMA = (
     "n_tokens long, shared_tokens long"
 )
 
-_PORTION_BYTES = 1 << 20
+_PORTION_BYTES = 1 << 21
+# Rough sizes by which conversations are dealt out before they are encoded.
+_TOKEN_BYTES, _MARKER_BYTES = 4, 16
 
 
 @dataclass
@@ -91,60 +97,91 @@ def prefix_trees(
 ) -> DataFrame:
     """Format rows ``(conv_id, turn, role, text)`` into trees with the columns of ``TREE_SCHEMA``.
 
-    Conversations are sorted by their turns across the cluster, which is the depth-first order of the whole forest
-    and spreads even a system prompt that all of them share. A tree ends with its task or before it would exceed a
-    limit, and the next one repeats the shared turns. A conversation is never cut: one longer than ``max_tokens``
-    gets a tree of its own, and must fit into a task's memory.
+    Conversations with the same first turn make one tree. Where that would exceed a limit, as under a system prompt
+    that all of them share, their depth-first order is cut into runs for many tasks, and each tree repeats the shared
+    turns. The trees do not depend on partitioning. A conversation is never cut: one longer than ``max_tokens`` gets
+    a tree of its own, and must fit into a task's memory.
 
     Null roles and texts are empty. Turns are ordered by ``turn`` with nulls last, then by role and text, and repeated
-    rows are repeated turns. Rows without ``conv_id`` form one conversation. Further columns are ignored, and an empty
-    table gives no trees.
+    rows are repeated turns. A row without ``conv_id`` is a conversation of its own. Further columns are ignored, and
+    an empty table gives no trees.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(TREE_SCHEMA))
 
     def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = _Tree()
+        tree, last_run = _Tree(), None
         for batch in batches:
             for rows in portions(batch["bytes"].to_numpy(), _PORTION_BYTES):
                 finished = []
-                for conv_id, said, ids, masks in _encoded_conversations(batch[rows], template):
+                for conv_id, run, said, ids, masks in _encoded_conversations(batch[rows], template):
                     shared = tree.shared_turns(said)
                     growth = sum(map(len, ids[shared:]))
                     is_full = growth and tree.size + growth > max_tokens or len(tree.conversations) >= max_conversations
-                    if tree.nodes and (is_full or not shared):
+                    if tree.nodes and (is_full or not shared or run != last_run):
                         finished.append(tree.row())
                         tree = _Tree()
                     tree.add(conv_id, said, ids, masks)
+                    last_run = run
                 yield pa.RecordBatch.from_pylist(finished, arrow_schema)
         if tree.nodes:
             yield pa.RecordBatch.from_pylist([tree.row()], arrow_schema)
 
-    ordered_turn = """struct(
-        turn IS NULL AS is_last, turn, coalesce(string(role), '') AS role, coalesce(string(text), '') AS text
-    )"""
-    conversations = (
-        turns.groupBy(F.expr("bigint(conv_id) AS conv_id"))
-        .agg(F.expr(f"sort_array(collect_list({ordered_turn})) AS said"))
+    conversations = written(_assembled(turns))
+    runs = written(_runs(conversations, max_tokens * _TOKEN_BYTES, max_conversations))
+    return (
+        look_up(conversations, broadcast_if_small(runs), ["opening", "conv_id"])
+        .repartition(shuffle_partitions(turns.sparkSession), "opening", "run")
+        .sortWithinPartitions("opening", "run", "path", "conv_id")
+        .select("conv_id", "run", "roles", "texts", "bytes")
+        .mapInArrow(grow_trees, TREE_SCHEMA)
+    )
+
+
+def _assembled(turns: DataFrame) -> DataFrame:
+    """One row per conversation, with a hash of each turn in ``path`` and its bytes in ``sizes``."""
+    said = "struct(turn IS NULL, turn, coalesce(string(role), '') AS role, coalesce(string(text), '') AS text)"
+    turns = turns.selectExpr("bigint(conv_id) AS conv_id", f"{said} AS said")
+    with_id = turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.expr("sort_array(collect_list(said)) AS said"))
+    return (
+        with_id.union(turns.where("conv_id IS NULL").withColumn("said", F.array("said")))
         .selectExpr(
             "conv_id",
             "said.role AS roles",
             "said.text AS texts",
-            "aggregate(said, 0L, (total, turn) -> total + octet_length(turn.text) + 64) AS bytes",
             "transform(said, turn -> xxhash64(turn.role, turn.text)) AS path",
+            f"transform(said, turn -> octet_length(turn.role) + octet_length(turn.text) + {_MARKER_BYTES}L) AS sizes",
         )
+        .selectExpr("*", "path[0] AS opening", "aggregate(sizes, 0L, (total, size) -> total + size) AS bytes")
+    )
+
+
+def _runs(conversations: DataFrame, max_bytes: int, max_conversations: int) -> DataFrame:
+    """The ``run`` of each conversation that does not fit into the first tree of its opening. No text is read.
+
+    A conversation weighs its share of each turn that it has in common with others, and its place in a tree.
+    """
+    place = max(max_bytes // max_conversations, 1)
+    openings = conversations.groupBy("opening").agg(F.expr(f"sum(bytes + {place}) > {max_bytes} AS is_crowded"))
+    crowded = look_up(conversations, openings.where("is_crowded"), ["opening"], "left_semi")
+    steps = crowded.selectExpr("opening", "conv_id", "posexplode(arrays_zip(path, sizes)) AS (depth, turn)").distinct()
+    prefix = "bit_xor(xxhash64(depth, turn.path)) OVER (PARTITION BY opening, conv_id ORDER BY depth) AS prefix"
+    steps = steps.selectExpr("opening", "conv_id", "depth", "turn.sizes AS size", prefix)
+    weighed = with_group_facts(written(steps), ["prefix"], users=F.count("*")).groupBy("opening", "conv_id").agg(
+        F.expr("sort_array(collect_list(struct(depth, prefix))).prefix AS path"),
+        F.expr(f"greatest(sum(size div users), {place}) AS weight"),
     )
-    depth_first = conversations.repartitionByRange(shuffle_partitions(turns.sparkSession), "path", "conv_id")
-    return depth_first.sortWithinPartitions("path", "conv_id").drop("path").mapInArrow(grow_trees, TREE_SCHEMA)
+    in_order = with_running_totals(written(weighed), ["opening"], ["path", "conv_id"], {"filled": "weight"})
+    return in_order.selectExpr("opening", "conv_id", f"(filled - weight) div {max_bytes} AS run").where("run > 0")
 
 
 def _encoded_conversations(batch: pa.RecordBatch, template: ChatTemplate) -> Iterator[tuple]:
-    """For each conversation its id, its turns, and the token ids and loss mask of each turn."""
+    """For each conversation its id, its run, its turns, and the token ids and loss mask of each turn."""
     conversations = [list(zip(*fields)) for fields in zip(batch["roles"].to_pylist(), batch["texts"].to_pylist())]
     ids, masks = template.encode([turn for turns in conversations for turn in turns])
     first = 0
-    for conv_id, turns in zip(batch["conv_id"].to_pylist(), conversations):
+    for conv_id, run, turns in zip(batch["conv_id"].to_pylist(), batch["run"].to_pylist(), conversations):
         own = range(first, first := first + len(turns))
-        yield conv_id, turns, [ids[turn] for turn in own], [masks[turn] for turn in own]
+        yield conv_id, run, turns, [ids[turn] for turn in own], [masks[turn] for turn in own]
 
 
 def read_conversations(trees: DataFrame, template: ChatTemplate) -> DataFrame:
