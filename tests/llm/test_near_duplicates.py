@@ -6,18 +6,23 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.support import DOCUMENTS, edited, jaccard, made_up_words, prose, shingles_of, smallest_reachable
 from tests.support import assert_rows, frame
+from twinsift.llm import set_clusters
 from twinsift.llm.arrays import Ragged
 from twinsift.llm.minhash import Similarity
 from twinsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from twinsift.llm.set_overlaps import common_counts
 
 
 def all_pairs_groups(rows: list[tuple], similarity: Similarity) -> list[tuple]:
     sets = {doc_id: shingles_of(text, similarity.shingle_words) for doc_id, text in rows}
     links = [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= similarity.exact_threshold]
-    return [(doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in smallest_reachable(sets, links).items()]
+    roots = smallest_reachable(sets, links)
+    return [(doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in roots.items()]
 
 
 def overlapping_sets(pairs: int, shared: int, own: int) -> tuple[Ragged, Ragged]:
@@ -45,12 +50,21 @@ def test_impossible_settings_are_refused(options):
         Similarity(**options)
 
 
+@given(st.lists(st.sets(st.integers(0, 12)), min_size=1, max_size=8), st.integers(1, 7))
+def test_common_elements_are_counted_exactly_whether_few_or_many_sets_hold_them(sets, repeats):
+    sets *= repeats
+    rows = Ragged.of_lengths(np.array([element for row in sets for element in row], np.uint64), list(map(len, sets)))
+    expected = [[len(first & second) * (a < b) for b, second in enumerate(sets)] for a, first in enumerate(sets)]
+    assert common_counts(rows).tolist() == expected
+
+
 def test_groups_equal_those_of_all_pairs(spark, small_batches):
     words = made_up_words(1, 400)
     chain = [" ".join(words[start : start + 100]) for start in range(0, 300, 6)]
     at_and_below_threshold = [prose(2, 22), prose(2, 19), prose(3, 22), prose(3, 18)]
     variants = [edited(prose(10 + seed % 8, 120), seed, seed % 5) for seed in range(80)]
-    odd = [None, "", " \n", "One", "oNE\t", "one two", "one two one", "É", "é", prose(4, 60_000), edited(prose(4, 60_000), 0, 9)]
+    odd = [None, "", " \n", "One", "oNE\t", "one two", "one two one", "É", "é"]
+    odd += [prose(4, 60_000), edited(prose(4, 60_000), 0, 9)]
     rows = [(1_000 - 7 * place, text) for place, text in enumerate(chain + at_and_below_threshold + variants + odd)]
     similarity = Similarity(shingle_words=3, threshold=0.85)
     assert_rows(near_duplicate_groups(frame(spark, DOCUMENTS, rows), similarity), all_pairs_groups(rows, similarity))
@@ -60,11 +74,29 @@ def test_groups_equal_those_of_all_pairs(spark, small_batches):
 def test_crowds_are_split_without_losing_a_link(spark, small_batches, block_members):
     borderline = [edited(prose(1, 150), seed, 2) for seed in range(90)]
     one_template = [f"{prose(2, 100)} {prose(100 + seed, 18)}" for seed in range(90)]
-    rows = list(enumerate(borderline + one_template + [text + " more" for text in one_template[:20]] + [prose(3, 40)] * 200))
+    extended = [text + " more" for text in one_template[:20]]
+    rows = list(enumerate(borderline + one_template + extended + [prose(3, 40)] * 200))
     groups = near_duplicate_groups(frame(spark, DOCUMENTS, rows), block_members=block_members)
     assert_rows(groups, all_pairs_groups(rows, Similarity()))
 
 
+def test_crowds_around_a_centre_or_a_template_cost_linear_work(spark, small_batches, monkeypatch):
+    """The variants resemble their centre but not each other; the filled-in templates just fail to resemble any."""
+    variants = [prose(1, 150), *(edited(prose(1, 150), seed, 3) for seed in range(600))]
+    filled_in = [f"{prose(2, 100)} {seed} {prose(100 + seed, 12)}" for seed in range(600)]
+    verify, travelled = set_clusters._verified_links, []
+
+    def count_and_verify(tiles, *others):
+        travelled.append(tiles.count())
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(set_clusters, "_verified_links", count_and_verify)
+    groups = near_duplicate_groups(frame(spark, DOCUMENTS, enumerate(variants + filled_in)), block_members=8)
+    assert_rows(groups.select("component_id"), [(0,)] * 601 + [(doc_id,) for doc_id in range(601, 1201)])
+    in_blocks, in_tiles = travelled
+    assert in_blocks < 5 * 1201 and in_tiles == 0
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark, small_batches):
     a, b = prose(1, 30), prose(2, 30)
     rows = [(1, a), (1, a), (2, a), (2, b), (3, b), (None, a), (4, None), (5, None)]

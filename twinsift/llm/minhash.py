@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from twinsift.llm.arrays import Ragged, mixed
+from twinsift.llm.words import shingle_sets, word_hashes
 
 # ``address`` and ``check`` are the halves of a 128-bit hash of the whole set.
 SKETCH_FIELDS = "size: long, address: long, check: long, bands: array<long>"
@@ -43,7 +44,7 @@ class Similarity:
     @property
     def exact_threshold(self) -> Fraction:
         """The threshold as the decimal number that was written, so that a pair exactly on it is linked."""
-        return Fraction(str(self.threshold))
+        return Fraction(self.threshold).limit_denominator(10**9)
 
     def miss_probability(self, band_rows: int) -> float:
         """The chance that a pair at the threshold agrees in none of the bands, if they have so many rows."""
@@ -54,6 +55,10 @@ class Similarity:
         """The longest bands that keep the promised recall."""
         return max(rows for rows in range(1, self.permutations + 1) if self.miss_probability(rows) <= self.max_miss)
 
+    def sets_of(self, texts: Ragged) -> Ragged:
+        """For each text, the sorted hashes of its distinct shingles."""
+        return shingle_sets(word_hashes(texts), self.shingle_words)
+
     def signatures(self, sets: Ragged) -> np.ndarray:
         """The minima and maxima of sets of hashes, shaped ``(2, permutations, sets)``; zeros for an empty set."""
         factors = mixed(np.arange(self.permutations, dtype=np.uint64) + mixed(np.array([self.seed]).view(np.uint64)))

@@ -10,7 +10,6 @@ from twinsift.llm.arrays import Ragged
 from twinsift.llm.batches import over_texts
 from twinsift.llm.minhash import SKETCH_FIELDS, Similarity
 from twinsift.llm.set_clusters import BLOCK_MEMBERS, cluster_sets
-from twinsift.llm.words import shingle_sets, word_hashes
 from twinsift.operators.joins import broadcast_if_small, look_up
 from twinsift.sources.scratch import written
 
@@ -27,8 +26,7 @@ def near_duplicate_groups(
     """
 
     def sketch_documents(texts: Ragged) -> pa.Array:
-        sets = shingle_sets(word_hashes(texts), similarity.shingle_words)
-        return pa.record_batch(similarity.sketches(sets)).to_struct_array()
+        return pa.record_batch(similarity.sketches(similarity.sets_of(texts))).to_struct_array()
 
     def texts_of(ids: DataFrame) -> DataFrame:
         return look_up(texts, broadcast_if_small(written(ids)), ["id"], "left_semi").distinct()

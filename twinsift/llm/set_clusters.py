@@ -1,10 +1,10 @@
 """From band collisions to verified clusters of similar texts, without listing the pairs in a bucket.
 
 1. Texts with equal shingle sets are linked at once, and one of them stands for all.
-2. Every bucket is led by its member with the lowest address. The buckets of one leader form a neighbourhood, so a
-   text travels once per leader instead of once per band.
+2. Buckets are gathered into neighbourhoods, each around its best-connected member, the hub. A text then travels once
+   per hub instead of once per band.
 3. A task compares the full sets of a neighbourhood and returns just enough links to span its clusters. A large
-   neighbourhood is cut into blocks that each hold the leader, which joins a crowd of near copies in linear time.
+   neighbourhood is cut into blocks that each hold the hub, which joins a crowd of near copies in linear time.
 4. If a large neighbourhood still holds several clusters, the members outside its largest meet all blocks in tiles.
 
 No colliding pair is skipped unless its texts are already connected or provably unlike.
@@ -12,28 +12,31 @@ No colliding pair is skipped unless its texts are already connected or provably
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.llm.arrays import Ragged
-from twinsift.llm.batches import map_groups, over_texts, text_portions
+from twinsift.llm.arrays import Ragged, united
+from twinsift.llm.batches import over_texts, text_portions
+from twinsift.llm.groups import map_groups, with_group_facts
 from twinsift.llm.minhash import Similarity
-from twinsift.llm.words import shingle_sets, word_hashes
+from twinsift.llm.set_overlaps import similar_pairs
 from twinsift.operators.graphs import connected_components
-from twinsift.operators.joins import look_up
+from twinsift.operators.joins import broadcast_if_small, look_up
 from twinsift.sources.scratch import written
 
 BLOCK_MEMBERS = 128
 
 # So many shingles weigh as much as one more member of a block.
-_SHINGLES_PER_MEMBER = 2048
+_SHINGLES_PER_MEMBER = 1024
+# Tiles copy every text once per block, so their blocks are this many times larger.
+_TILE_SCALE = 4
 # From this many blocks of outsiders on, counting their shingles is cheaper than copying them into tiles.
-_BLOCKS_WORTH_PRUNING = 16
+_BLOCKS_WORTH_PRUNING = 6
 
 
 def cluster_sets(
@@ -45,44 +48,52 @@ def cluster_sets(
     """Every ``id`` that is linked to a smaller one, directly or not, with the smallest of them as ``root``.
 
     ``sketches`` is a stored table of ids of any ordered type with the ``SKETCH_FIELDS``; null ids and empty sets link
-    with nothing. ``texts_of`` adds the ``text`` to a frame of ids. ``block_members`` bounds a task's work and does not
-    change the result.
+    with nothing. ``texts_of`` adds the ``text`` to a frame of ids. ``block_members`` bounds a task's work; whatever it
+    is, every colliding pair is looked into.
     """
-    sketches = sketches.where("size > 0 AND id IS NOT NULL")
-    same_set = ["address", "check", "size"]
-    distinct = written(sketches.groupBy(same_set).agg(F.min("id").alias("first"), F.count("*").alias("copies")))
-    copies = look_up(sketches, distinct.where("copies > 1"), same_set, "inner").selectExpr("id AS a", "first AS b")
-
-    described = distinct.selectExpr(
-        "address", "first AS id", f"(1 + size / {_SHINGLES_PER_MEMBER}) / {block_members} AS load"
-    )
-    members = written(look_up(_neighbourhoods(sketches), described, ["address"], "inner"))
+    usable, same_set = sketches.where("size > 0 AND id IS NOT NULL"), ["address", "check", "size"]
+    counted = usable.groupBy(*same_set, "bands").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    distinct = written(counted)
+    repeated = broadcast_if_small(distinct.where("copies > 1").select(*same_set, "first"))
+    copies = look_up(usable, repeated, same_set, "inner").selectExpr("id AS a", "first AS b")
+
+    load = f"(1 + size / {_SHINGLES_PER_MEMBER}) / {block_members} AS load"
+    described = distinct.selectExpr("address", "first AS id", "size", load)
+    members = written(look_up(_neighbourhoods(distinct), described, ["address"], "inner"))
     texts = written(texts_of(members.select("id").distinct()))
     crowds = written(
-        members.groupBy("leader").agg(F.expr("least(ceil(sum(load)), count(*) - 1) AS blocks")).where("blocks > 1")
-    )
-    blocks = look_up(members, crowds, ["leader"]).fillna({"blocks": 1}).selectExpr(
-        "leader",
-        "explode(if(address = leader, sequence(0L, blocks - 1), array(pmod(address, blocks)))) AS tile",
-        "id",
-        "xxhash64(id) AS cluster",
+        members.groupBy("hub").agg(F.expr("least(ceil(sum(load)), count(*) - 1) AS blocks")).where("blocks > 1")
     )
-    roots = connected_components(_verified_links(blocks, texts, similarity).unionByName(copies))
+    own_blocks = "explode(if(address = hub, sequence(0L, blocks - 1), array(pmod(address, blocks)))) AS tile"
+    blocks = look_up(members, crowds, ["hub"]).fillna({"blocks": 1})
+    first_links = _verified_links(blocks.selectExpr("hub", own_blocks, "id", "id AS root"), texts, similarity)
+    roots = connected_components(first_links.unionByName(copies))
 
     if not crowds.isEmpty():
-        crowded = look_up(look_up(members, crowds, ["leader"], "left_semi"), roots.toDF("id", "root"), ["id"])
-        crowded = written(crowded.withColumn("cluster", F.xxhash64(F.coalesce("root", "id"))).drop("root"))
+        crowded = look_up(look_up(members, crowds, ["hub"], "left_semi"), roots.toDF("id", "root"), ["id"])
+        root = F.coalesce("root", "id")
+        crowded = written(crowded.withColumns({"root": root, "cluster": F.xxhash64(root)}))
         late_links = _links_between_blocks(crowded, texts, similarity)
         if late_links is not None and not late_links.isEmpty():
             roots = connected_components(roots.toDF("a", "b").unionByName(late_links))
     return roots.toDF("id", "root")
 
 
-def _neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """Each ``address`` with the ``leader`` of every bucket that it shares with another."""
-    buckets = sketches.select("address", "bands").distinct().select("address", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("address").alias("leader"), F.count("*").alias("sets"))
-    return look_up(buckets, shared.where("sets > 1"), ["bucket"], "inner").select("leader", "address").distinct()
+def _neighbourhoods(distinct: DataFrame) -> DataFrame:
+    """Each colliding ``address`` with some ``hub``s, such that the members of a bucket all have one in common.
+
+    The buckets that have the same lowest address go together, to the one among all their members that collides most.
+    """
+    buckets = distinct.select("address", F.explode("bands").alias("bucket"))
+    led = written(
+        with_group_facts(buckets, ["bucket"], lowest=F.min("address"), sets=F.count("*"))
+        .where("sets > 1")
+        .groupBy("address", "lowest")
+        .agg(F.expr("sum(sets - 1) AS collisions"))
+        .withColumn("collisions", F.sum("collisions").over(Window.partitionBy("address")))
+    )
+    hubs = led.groupBy("lowest").agg(F.expr("max(struct(collisions, address)).address AS hub"))
+    return look_up(led, hubs, ["lowest"], "inner").select("hub", "address").distinct()
 
 
 def _links_between_blocks(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame | None:
@@ -92,28 +103,28 @@ def _links_between_blocks(crowded: DataFrame, texts: DataFrame, similarity: Simi
         return None
     costly = divided.where(f"outer_blocks >= {_BLOCKS_WORTH_PRUNING}")
     if not costly.isEmpty():
-        pruned = _without_loners(look_up(crowded, costly, ["leader"], "left_semi"), texts, similarity)
-        crowded = written(look_up(crowded, costly, ["leader"], "left_anti").unionByName(pruned))
+        pruned = _without_loners(written(look_up(crowded, costly, ["hub"], "left_semi")), texts, similarity)
+        crowded = written(look_up(crowded, costly, ["hub"], "left_anti").unionByName(pruned))
         divided = _divided_crowds(crowded)
 
     # Outsiders fill the first blocks and meet every block; the largest cluster's blocks need not meet each other.
     tiles = (
-        look_up(crowded, divided, ["leader"], "inner")
+        look_up(crowded, divided, ["hub"], "inner")
         .selectExpr(
             "*",
             "if(cluster = largest, outer_blocks + pmod(address, inner_blocks), pmod(address, outer_blocks)) AS own",
             "explode(sequence(0L, outer_blocks + if(cluster = largest, 0, inner_blocks) - 1)) AS other",
         )
-        .selectExpr("leader", "shiftleft(least(own, other), 32) + greatest(own, other) AS tile", "id", "cluster")
+        .selectExpr("hub", "shiftleft(least(own, other), 32) + greatest(own, other) AS tile", "id", "root")
     )
     return written(_verified_links(tiles, texts, similarity))
 
 
 def _divided_crowds(crowded: DataFrame) -> DataFrame:
-    """For each leader of several clusters: the ``largest``, the blocks that it fills, and those of the others."""
-    clusters = crowded.groupBy("leader", "cluster").agg(F.sum("load").alias("load"))
+    """For each hub of several clusters: the ``largest``, the blocks that it fills, and those of the others."""
+    clusters = crowded.groupBy("hub", "cluster").agg(F.expr(f"sum(least(load / {_TILE_SCALE}, 1)) AS load"))
     return written(
-        clusters.groupBy("leader")
+        clusters.groupBy("hub")
         .agg(
             F.max_by("cluster", "load").alias("largest"),
             F.expr("ceil(max(load)) AS inner_blocks"),
@@ -124,67 +135,36 @@ def _divided_crowds(crowded: DataFrame) -> DataFrame:
 
 
 def _without_loners(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop the members too few of whose shingles occur in other clusters for any link to them.
+    """Drop the members too few of whose shingles occur in other clusters for a link, even to their smallest neighbour.
 
     This dissolves, in linear time, the crowds of unlike texts that collide only through a shared template.
     """
-    threshold = similarity.exact_threshold
+    needed, out_of = similarity.exact_threshold.as_integer_ratio()
 
     def list_shingles(portion: Ragged) -> pa.Array:
-        sets = shingle_sets(word_hashes(portion), similarity.shingle_words)
+        sets = similarity.sets_of(portion)
         return Ragged(sets.values.view(np.int64), sets.offsets).as_lists()
 
     sets = look_up(crowded.select("id", "cluster").distinct(), texts, ["id"], "inner")
-    sets = written(sets.select("id", "cluster", over_texts(list_shingles, "text", "array<long>").alias("shingles")))
-    shingles = sets.select("id", "cluster", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg(F.expr("min(cluster) < max(cluster) AS is_spread")).where("is_spread")
-    sociable = (
-        look_up(shingles, spread, ["shingle"], "left_semi")
-        .groupBy("id", "size")
-        .count()
-        .where(f"count * {threshold.denominator}BD >= size * {threshold.numerator}BD")
-    )
-    return look_up(crowded, sociable.select("id"), ["id"], "left_semi")
+    shingles = sets.withColumn("shingle", F.explode(over_texts(list_shingles, "text", "array<long>"))).drop("text")
+    spread = with_group_facts(written(shingles), ["shingle"], low=F.min("cluster"), high=F.max("cluster"))
+    shared = spread.where("low < high").groupBy("id").agg(F.count("*").alias("shared"))
+    smallest = crowded.groupBy("hub").agg(F.min("size").alias("smallest"))
+    rated = look_up(look_up(crowded, smallest, ["hub"]), shared, ["id"], "inner")
+    may_link = f"shared * {out_of} >= (size + greatest(smallest - shared, 0)) * {needed}"
+    return rated.where(may_link).select(crowded.columns)
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``(a, b)`` that span the clusters of similar texts in each tile, beyond its known clusters."""
-    needed, out_of = similarity.exact_threshold.as_integer_ratio()
+    """Links ``(a, b)`` that join the known ``root`` of each text to the lowest of its cluster within a tile."""
 
     def link_tiles(members: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-        portions = (shingle_sets(word_hashes(part), similarity.shingle_words) for part in text_portions(members["text"]))
-        sets = [portion[row] for portion in portions for row in range(len(portion))]
-        clusters = members["cluster"].to_pylist()
-
-        def are_similar(a: int, b: int) -> bool:
-            small, large = sorted((sets[a], sets[b]), key=len)
-            if not len(small) or len(small) * out_of < len(large) * needed:
-                return False
-            common = int(np.count_nonzero(large.take(large.searchsorted(small), mode="clip") == small))
-            return common * out_of >= (len(small) + len(large) - common) * needed
-
-        links = []
-        for start, end in pairwise(offsets.tolist()):
-            known = {}
-            for member in range(start, end):
-                known.setdefault(clusters[member], []).append(member)
-            links += _spanning_links(known.values(), are_similar)
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"a": members["id"].take(a), "b": members["id"].take(b)})
-
-    schema = texts.selectExpr("id AS a", "id AS b").schema
-    return map_groups(look_up(tiles, texts, ["id"], "inner"), ["leader", "tile"], link_tiles, schema)
-
-
-def _spanning_links(groups: Iterable[list[int]], are_similar: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
-    """Merge groups one by one into clusters, looking only for the first link to each cluster."""
-    clusters = []
-    for group in groups:
-        merged, apart = [], []
-        for cluster in clusters:
-            if link := next(((a, b) for a in cluster for b in group if are_similar(a, b)), None):
-                yield link
-                merged += cluster
-            else:
-                apart.append(cluster)
-        clusters = [*apart, merged + group]
+        sets = Ragged.joined(map(similarity.sets_of, text_portions(members["text"])))
+        lowest, threshold = np.arange(len(members)), similarity.exact_threshold
+        for start, end in pairwise(offsets):
+            lowest[start:end] = start + united(np.arange(end - start), *similar_pairs(sets.rows(start, end), threshold))
+        yield pa.record_batch({"a": members["root"], "b": members["root"].take(lowest)})
+
+    members = look_up(tiles, texts, ["id"], "inner").drop("id")
+    schema = tiles.selectExpr("root AS a", "root AS b").schema
+    return map_groups(members, ["hub", "tile"], link_tiles, schema, order=["root"]).where("a != b")
