@@ -112,7 +112,9 @@ def test_the_search_in_a_crowded_cell_clears_the_same_rows(spark, configure):
 def test_rows_along_the_border_of_a_crowd_are_cleared_exactly(spark, configure):
     configure(ROWS_PER_KEY_SETTING, 16)
     dice = random.Random(3)
-    left, right = ({(0, (x := dice.randrange(900)) + gap, gap - x + dice.randrange(3)) for _ in range(300)} for gap in (0, 1000))
+    places = [dice.randrange(900) for _ in range(600)]
+    left = {(0, x, dice.randrange(3) - x) for x in places[:300]}
+    right = {(0, 1000 + x, 1000 + dice.randrange(3) - x) for x in places[300:]}
 
     def uncleared(rows, others) -> set:
         return {(x, y) for _, x, y in rows if all(max(abs(x - a), abs(y - b)) > 1000 for _, a, b in others)}

@@ -8,7 +8,7 @@ from tests.brute_force import SCHEMA, awkward_sides
 from tests.support import NAN, assert_rows, frame, plain
 from twinsift import Labels, Rules, SchemaMismatch, diff
 from twinsift.operators.patch import apply_diff, revert_diff
-from twinsift.operators.three_way import edit_outcomes
+from twinsift.operators.three_way import edit_outcomes, merge_edits
 
 
 @pytest.mark.parametrize("keys", [["k"], []])
@@ -39,6 +39,22 @@ def test_edits_of_two_sides_merge_or_conflict(spark):
     assert_rows(outcomes, [(key, outcome) for outcome, keys in expected.items() for key in keys])
 
 
+def test_edits_in_different_columns_are_combined_and_true_conflicts_kept(spark):
+    base = [(key, 0.0, 0.0) for key in (1, 2, 3, 4, 5, 6, None)]
+    left = [(1, 0.0, 0.0), (3, NAN, 0.0), (4, 1.0, 0.0), (5, 1.0, 0.0), (6, 0.0, 0.0), (None, 1.0, 0.0)]
+    right = [(1, -0.0, 0.0), (2, 0.0, 0.0), (3, 0.0, None), (4, 2.0, 0.0), (6, 0.0, 2.0), (None, 0.0, 2.0)]
+    tables = (frame(spark, "k int, a double, b double", rows * 2) for rows in (base, left, right))
+    expected = {
+        "unchanged": [(1, 0.0, 0.0)],
+        "right_edit": [(6, 0.0, 2.0)],
+        "combined": [(3, NAN, None)],
+        "left_conflict": [(4, 1.0, 0.0), (5, 1.0, 0.0), (None, 1.0, 0.0)],
+        "right_conflict": [(4, 2.0, 0.0), (None, 0.0, 2.0)],
+    }
+    merged = merge_edits(*tables, Rules(["k"]))
+    assert_rows(merged, [(*row, origin) for origin, rows in expected.items() for row in rows])
+
+
 def test_the_base_is_validated_too(spark):
     side = frame(spark, "k int", [])
     with pytest.raises(SchemaMismatch):

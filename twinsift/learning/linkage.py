@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.names import all_quoted, array_of, exprs, packed, quoted
+from twinsift.functions.names import all_quoted, exprs, packed, quoted
 from twinsift.functions.pairs import LEFT_ROW, RIGHT_ROW
 from twinsift.functions.text import folded
 from twinsift.functions.types import is_text
@@ -146,7 +146,8 @@ def _compared(candidates: DataFrame, lefts: DataFrame, rights: DataFrame) -> Dat
 
 def _best_conceivable(lefts: DataFrame, index: CandidateIndex) -> DataFrame:
     """Per ``id``, the ``features`` that no right row can exceed unless it shares a rare value."""
-    cells = index.with_commonness(lefts.selectExpr("id", "posexplode(cells) AS (place, cell)").select("*", "cell.value"))
+    cells = lefts.selectExpr("id", "posexplode(cells) AS (place, cell)")
+    cells = index.with_commonness(cells.select("*", "cell.value"))
     ceiling = f"""CASE WHEN cell IS NULL THEN {_ABSENT} WHEN is_common THEN {_EQUAL}
         WHEN cell.text IS NOT NULL THEN {_NEAR} ELSE {_OTHER} END"""
     return cells.groupBy("id").agg(F.expr(f"sort_array(collect_list(struct(place, {ceiling} AS top))).top AS features"))

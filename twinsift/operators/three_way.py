@@ -1,17 +1,20 @@
-"""Comparing two tables that were both derived from a third, to see whether their edits can be merged."""
+"""Comparing two tables that were both derived from a third, and merging their edits."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.names import all_quoted, working_name
+from twinsift.functions.names import all_filled, all_quoted, exprs, packed, working_name
 from twinsift.functions.types import with_comparable_types
 from twinsift.operators.comparison import IS_LEFT, Comparison
+from twinsift.operators.joins import broadcast_if_small, look_up
 from twinsift.operators.rules import Rules
 from twinsift.operators.validation import validate
+from twinsift.sources.frames import union_all
+from twinsift.sources.scratch import written
 
-_SOURCES = working_name("sources")
+_SOURCES, _OUTCOME, _VERSIONS = map(working_name, ("sources", "outcome", "versions"))
 _BASE, _LEFT, _RIGHT = 1, 2, 4
 
 
@@ -21,6 +24,35 @@ def edit_outcomes(base: DataFrame, left: DataFrame, right: DataFrame, rules: Rul
     It is 'left_edit' or 'right_edit' if only that side differs from the base, 'same_edit' if both differ from it
     alike, and 'conflict' otherwise. Inserting or deleting a key is an edit. Only keys and digests are shuffled.
     """
+    return _outcomes(_stacked(base, left, right, rules)).withColumnRenamed(_OUTCOME, "outcome")
+
+
+def merge_edits(base: DataFrame, left: DataFrame, right: DataFrame, rules: Rules) -> DataFrame:
+    """The distinct rows after applying both sides' edits to ``base``, each with its ``origin``.
+
+    That is 'unchanged' or the key's outcome from ``edit_outcomes``, unless it is a conflict. A conflict is 'combined'
+    column by column if the key is complete, has one distinct row in each table, and no column was changed in two ways.
+    Otherwise nothing is guessed: the rows of both sides stay, as 'left_conflict' and 'right_conflict'.
+    """
+    all_three = _stacked(base, left, right, rules)
+    keys, columns = all_three.keys, all_quoted(all_three.columns)
+    rows = look_up(all_three.rows, broadcast_if_small(written(_outcomes(all_three))), keys)
+    deciding = f"CASE {_OUTCOME} WHEN 'conflict' THEN NULL WHEN 'right_edit' THEN {_RIGHT} ELSE {_LEFT} END"
+    settled = rows.where(f"{_SOURCES} != {_BASE} AND {_SOURCES} = {deciding}")
+    contested = written(rows.where(f"{_OUTCOME} = 'conflict'").distinct())
+    combined = written(_combined(all_three.with_rows(contested)))
+    still_open = look_up(contested.where(f"{_SOURCES} != {_BASE}"), combined, keys, "left_anti")
+    return union_all(
+        [
+            settled.selectExpr(*columns, f"coalesce({_OUTCOME}, 'unchanged') AS origin").distinct(),
+            combined.selectExpr(*columns, "'combined' AS origin"),
+            still_open.selectExpr(*columns, f"if({_SOURCES} = {_LEFT}, 'left_conflict', 'right_conflict') AS origin"),
+        ]
+    )
+
+
+def _stacked(base: DataFrame, left: DataFrame, right: DataFrame, rules: Rules) -> Comparison:
+    """All rows of the three tables in common types, with their table's bit in the extra column ``_SOURCES``."""
     validate(base.columns, left.columns, rules)
     sides = Comparison.of(left, right, rules)
     all_three = Comparison.of_columns(
@@ -28,7 +60,28 @@ def edit_outcomes(base: DataFrame, left: DataFrame, right: DataFrame, rules: Rul
         sides.rows.withColumn(_SOURCES, F.when(F.col(IS_LEFT), _LEFT).otherwise(_RIGHT)),
         [*sides.keys, _SOURCES],
         sides.values,
-    ).digested()
+    )
+    return sides.with_rows(all_three.rows)
+
+
+def _combined(contested: Comparison) -> DataFrame:
+    """One row for each key whose three distinct rows can be merged by columns."""
+    keys, values = all_quoted(contested.keys), all_quoted(contested.values)
+    versions = (f"max(if({_SOURCES} = {bit}, {packed(contested.values)}, NULL))" for bit in (_BASE, _LEFT, _RIGHT))
+    one_each = f"count(*) = 3 AND bit_or({_SOURCES}) = {_BASE | _LEFT | _RIGHT}"
+    old, ours, theirs = (f"{_VERSIONS}[{place}]." for place in range(3))
+    merges = (f"({old}{v} <=> {ours}{v} OR {old}{v} <=> {theirs}{v} OR {ours}{v} <=> {theirs}{v})" for v in values)
+    return (
+        contested.rows.where(all_filled(contested.keys))
+        .groupBy(keys)
+        .agg(*exprs(f"if({one_each}, array({', '.join(versions)}), NULL) AS {_VERSIONS}"))
+        .where(" AND ".join([f"{_VERSIONS} IS NOT NULL", *merges]))
+        .selectExpr(*keys, *(f"if({old}{v} <=> {ours}{v}, {theirs}{v}, {ours}{v}) AS {v}" for v in values))
+    )
+
+
+def _outcomes(all_three: Comparison) -> DataFrame:
+    narrow = Comparison(all_three.rows, (*all_three.keys, _SOURCES), all_three.values).digested()
 
     def agree(one: int, other: int) -> str:
         return f"bool_and(bit_count({_SOURCES} & {one | other}) != 1)"
@@ -37,11 +90,11 @@ def edit_outcomes(base: DataFrame, left: DataFrame, right: DataFrame, rules: Rul
         WHEN {agree(_BASE, _LEFT)} THEN if({agree(_BASE, _RIGHT)}, NULL, 'right_edit')
         WHEN {agree(_BASE, _RIGHT)} THEN 'left_edit'
         WHEN {agree(_LEFT, _RIGHT)} THEN 'same_edit'
-        ELSE 'conflict' END AS outcome"""
+        ELSE 'conflict' END AS {_OUTCOME}"""
     return (
-        all_three.rows.groupBy(all_quoted(sides.keys + all_three.values))
+        narrow.rows.groupBy(all_quoted(all_three.keys + narrow.values))
         .agg(F.bit_or(_SOURCES).alias(_SOURCES))
-        .groupBy(all_quoted(sides.keys))
+        .groupBy(all_quoted(all_three.keys))
         .agg(F.expr(outcome))
-        .where("outcome IS NOT NULL")
+        .where(f"{_OUTCOME} IS NOT NULL")
     )

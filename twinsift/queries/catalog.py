@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,22 +41,21 @@ TOPICS = (
 )
 
 
-def all_checks() -> dict[str, Check]:
+def all_checks(topics: Sequence[ModuleType] = TOPICS) -> dict[str, Check]:
     """The public functions of the topic modules, by name."""
     return {
         name: member
-        for topic in TOPICS
+        for topic in topics
         for name, member in vars(topic).items()
         if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
     }
 
 
-def listing() -> str:
+def listing(topics: Sequence[ModuleType] = TOPICS) -> str:
     """Every topic and its checks, each with the first line of its documentation."""
     lines = []
-    for topic in TOPICS:
-        checks = {name: check for name, check in all_checks().items() if check.__module__ == topic.__name__}
-        lines += [_summary(topic), *(f"  {name}: {_summary(check)}" for name, check in checks.items()), ""]
+    for topic in topics:
+        lines += [_summary(topic), *(f"  {name}: {_summary(check)}" for name, check in all_checks([topic]).items()), ""]
     return "\n".join(lines)
 
 
@@ -63,11 +63,13 @@ def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run from the command line."""
-    checks = all_checks()
+def main(
+    arguments: Sequence[str] | None = None, topics: Sequence[ModuleType] = TOPICS, program: str = "twinsift-check"
+) -> None:
+    """Run from the command line, offering the checks of some topic modules."""
+    checks = all_checks(topics)
     parser = argparse.ArgumentParser(
-        "twinsift-check", description=__doc__, epilog=listing(), formatter_class=argparse.RawDescriptionHelpFormatter
+        program, description=__doc__, epilog=listing(topics), formatter_class=argparse.RawDescriptionHelpFormatter
     )
     parser.add_argument("check", choices=checks, metavar="CHECK", help="one of the checks below")
     parser.add_argument("folder", metavar="FOLDER", help="where the tables lie, each as NAME.parquet")

@@ -1,10 +1,11 @@
-"""Reconciling the amounts of the two ledger exports."""
+"""Reconciling the amounts and the accounts of the two ledger exports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.analysis import totals
+from twinsift.plans.signoff import sign_off
 from twinsift.queries import plain_sql as sql
 from twinsift.queries import warehouse
 
@@ -79,3 +80,33 @@ SELECT account_id, currency, posted_at,
     row_number() OVER (PARTITION BY account_id, currency ORDER BY posted_at) AS break_no,
     left_running, right_running, right_running - left_running AS gap
 FROM balances WHERE left_total != right_total"""
+
+
+def account_signoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each account arrived intact with all its postings and devices, and can be switched to the new system."""
+    devices = warehouse.devices(spark, folder, "account_id", "site", "tags", "ports", "attrs", "firmware")
+    datasets = {
+        "accounts": warehouse.accounts(spark, folder),
+        "postings": warehouse.postings(spark, folder).keyed_by("account_id"),
+        "devices": devices.keyed_by("account_id"),
+    }
+    return sign_off(datasets).withColumnRenamed("record_id", "account_id")
+
+
+_DEVICE_COLUMNS = ["record_id", "account_id", "site", "tags", "ports", "list_sort(map_entries(attrs))", "firmware"]
+_OWNED_ROWS = " UNION ALL ".join(
+    f"""({with_sides} SELECT '{name}' AS dataset, {owner} AS account_id, side, false AS is_open FROM stacked
+    UNION ALL SELECT '{name}', {owner}, NULL, true FROM (FROM left_only UNION ALL FROM right_only))"""
+    for name, owner, with_sides in [
+        ("accounts", "record_id", sql.WITH_ACCOUNTS),
+        ("postings", "account_id", sql.WITH_POSTINGS),
+        ("devices", "account_id", sql.with_sides("devices", _DEVICE_COLUMNS)),
+    ]
+)
+ACCOUNT_SIGNOFF_SQL = f"""
+SELECT account_id,
+    CASE string_agg(DISTINCT side ORDER BY side) FILTER (dataset = 'accounts' AND account_id IS NOT NULL)
+        WHEN 'left,right' THEN if(bool_or(is_open), 'differs', 'intact')
+        WHEN 'left' THEN 'lost' WHEN 'right' THEN 'new' ELSE 'unknown' END AS verdict,
+    {sql.each("count(*) FILTER (is_open AND dataset = '@') AS open_@", ["accounts", "postings", "devices"])}
+FROM ({_OWNED_ROWS}) GROUP BY account_id"""

@@ -14,7 +14,7 @@ from twinsift.operators.as_of import as_of
 from twinsift.operators.equivalence import diff_by_json_value, diff_by_normalized_text
 from twinsift.operators.one_to_one import diff_by_position
 from twinsift.operators.row_diff import diff, diff_outline, diff_rows
-from twinsift.operators.three_way import edit_outcomes
+from twinsift.operators.three_way import edit_outcomes, merge_edits
 from twinsift.operators.tolerance import diff_within
 from twinsift.queries import plain_sql as sql
 from twinsift.queries import warehouse
@@ -218,3 +218,33 @@ REPAIR_CONFLICTS_SQL = f"""{sql.WITH_POSTINGS}, repaired AS {sql.after_changes("
 SELECT record_id, CASE string_agg(pair, '' ORDER BY pair)
     WHEN 'ac' THEN 'left_edit' WHEN 'bc' THEN 'right_edit' WHEN 'ab' THEN 'same_edit' ELSE 'conflict' END AS outcome
 FROM ({_UNEQUAL_IDS}) GROUP BY record_id"""
+
+
+def three_way_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the bookkeepers' edits of the old postings (right) into the new export (left), marking true conflicts."""
+    branch = warehouse.table(spark, folder, "postings_branch")
+    return merge_edits(*sides(spark, folder, "postings"), branch, warehouse.BY_RECORD_ID)
+
+
+_MERGED_VALUE = "@ := if(old[1].@ IS DISTINCT FROM ours[1].@, ours[1].@, theirs[1].@)"
+_CHANGED_IN_TWO_WAYS = """(old[1].@ IS DISTINCT FROM ours[1].@ AND old[1].@ IS DISTINCT FROM theirs[1].@
+    AND ours[1].@ IS DISTINCT FROM theirs[1].@)"""
+THREE_WAY_MERGE_SQL = f"""{sql.WITH_POSTINGS},
+    versions AS (
+        SELECT record_id, list(v ORDER BY v) FILTER (side = 'left') AS old,
+            list(v ORDER BY v) FILTER (side = 'right') AS ours, list(v ORDER BY v) FILTER (side = 'branch') AS theirs
+        FROM (SELECT DISTINCT side, record_id, struct_pack({sql.each("@", POSTING_VALUES)}) AS v
+            FROM (FROM stacked UNION ALL SELECT 'branch', * FROM postings_branch))
+        GROUP BY record_id),
+    judged AS (
+        SELECT *, unnest(CASE
+            WHEN ours IS NOT DISTINCT FROM theirs THEN [if(old IS DISTINCT FROM ours, 'same_edit', 'unchanged')]
+            WHEN old IS NOT DISTINCT FROM ours THEN ['right_edit']
+            WHEN old IS NOT DISTINCT FROM theirs THEN ['left_edit']
+            WHEN record_id IS NOT NULL AND len(old) * len(ours) * len(theirs) = 1
+                AND NOT ({sql.each(_CHANGED_IN_TWO_WAYS, POSTING_VALUES, " OR ")}) THEN ['combined']
+            ELSE ['left_conflict', 'right_conflict'] END) AS origin
+        FROM versions)
+SELECT record_id, unnest(CASE WHEN origin = 'combined' THEN [struct_pack({sql.each(_MERGED_VALUE, POSTING_VALUES)})]
+    WHEN origin LIKE 'right%' THEN theirs ELSE ours END, recursive := true), origin
+FROM judged"""

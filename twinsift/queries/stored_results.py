@@ -1,4 +1,4 @@
-"""Checks that write something for later use: samples, publications, fingerprints, findings and a repaired copy.
+"""Checks that write something for later use: samples, publications, fingerprints, findings, copies and releases.
 
 They write to scratch space on shared storage and return what they read back from there.
 """
@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.analysis.fingerprints import compare_fingerprints, fingerprints
+from twinsift.functions.names import exprs
 from twinsift.operators.comparison import Comparison
 from twinsift.operators.first_differences import first_differences
+from twinsift.operators.joins import look_up
 from twinsift.operators.patch import revert_diff
+from twinsift.plans.release import release_through_gate
 from twinsift.plans.sync import start_copy, synchronize
 from twinsift.plans.trends import store_findings, trends_since
 from twinsift.queries import plain_sql as sql
@@ -94,3 +97,31 @@ SELECT coalesce(l.record_id, r.record_id) AS record_id, l.state AS first_state,
 FROM ({sql.key_states(["record_id"])}) l
     FULL JOIN ({sql.key_states(["record_id"], "repaired")}) r ON {sql.same(["record_id"])}
 WHERE coalesce(l.state, r.state) IS NOT NULL"""
+
+
+def gated_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve the new postings for the months that confirm 99% of the old ones, and hold the other months back."""
+    month = F.coalesce(warehouse.posted_month(), F.lit("undated"))
+    old, new = (business_table(spark, folder, f"postings_{side}") for side in ("left", "right"))
+    served, quarantine = scratch_table(spark, "served"), scratch_table(spark, "quarantine")
+    served.replace(old.withColumn("posted_month", month), partition_by="posted_month")
+    report = release_through_gate(served, new.withColumn("posted_month", month), quarantine)
+    for name, table in (("served", served), ("quarantined", quarantine)):
+        figures = exprs(f"count(*) AS {name}_rows", f"sum(CAST(amount AS decimal(38,2))) AS {name}_total")
+        report = look_up(report, table.read().groupBy("posted_month").agg(*figures), ["posted_month"])
+    stored = (f"coalesce({name}, 0) AS {name}" for name in ("served_rows", "quarantined_rows", "served_total"))
+    return report.selectExpr("posted_month", "decision", "left_rows", "unconfirmed", *stored)
+
+
+_WITH_MONTH = ["coalesce(strftime(posted_at, '%Y-%m'), 'undated') AS posted_month", *sql.POSTING_COLUMNS]
+GATED_RELEASE_SQL = f"""{sql.with_sides("postings", _WITH_MONTH)},
+    judged AS (
+        SELECT posted_month,
+            (SELECT count(*) FROM (SELECT DISTINCT * FROM lefts) l WHERE l.posted_month = m.posted_month) AS left_rows,
+            (SELECT count(*) FROM left_only l WHERE l.posted_month = m.posted_month) AS unconfirmed
+        FROM (SELECT DISTINCT posted_month FROM stacked) m),
+    decided AS (SELECT *, if(100 * unconfirmed <= left_rows, 'right', 'left') AS serves FROM judged)
+SELECT posted_month, if(serves = 'right', 'released', 'held') AS decision, left_rows, unconfirmed,
+    count(*) FILTER (side = serves) AS served_rows, count(*) FILTER (side > serves) AS quarantined_rows,
+    coalesce(sum(amount) FILTER (side = serves), 0) AS served_total
+FROM decided JOIN stacked USING (posted_month) GROUP BY ALL"""
