@@ -24,9 +24,10 @@ def turned(vectors: np.ndarray, cosine: float, chance: np.random.Generator) -> n
 def test_some_block_keeps_the_budget_even_if_all_share_the_distance_evenly():
     grid, chance = SubspaceGrid.of(64, 8, 0.95, seed=0), np.random.default_rng(0)
     blocks = turned(chance.normal(size=(8 * 2_000, 8)), 1, chance)
-    first, second = (part.reshape(-1, 64) @ np.linalg.inv(grid.rotation) for part in (blocks, turned(blocks, 0.95, chance)))
-    distances = np.square(grid.coordinates(first) - grid.coordinates(second)).sum(axis=2)
-    assert 0.85 * grid.budget < distances.min() and distances.max() <= grid.budget
+    unrotated = (part.reshape(-1, 64) @ np.linalg.inv(grid.rotation) for part in (blocks, turned(blocks, 0.95, chance)))
+    first, second = (grid.codes(vectors).astype(int).reshape(-1, 8) for vectors in unrotated)
+    distances = np.square(first - second).sum(axis=1)
+    assert 0.85 * grid.budget < np.median(distances) and distances.max() <= grid.budget
 
 
 @pytest.mark.parametrize(("dims", "block_dims", "tile_rows"), [(64, 8, 4096), (64, 8, 40), (10, 4, 8)])
@@ -48,7 +49,8 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, small_batches, dims, b
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark, small_batches):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0]] * 2
     rows = [(1, [1e300, 1e300]), (2, [1e-300, 1e-300]), (2, [1e-300, 1e-300]), (3, [1.0, 1.0, 0.0]), (None, [1.0, 1.0])]
-    embeddings = frame(spark, EMBEDDINGS, rows + list(enumerate(unusable, 10))).selectExpr("*", "0 AS vector", "0 AS id")
+    rows += enumerate(unusable, 10)
+    embeddings = frame(spark, EMBEDDINGS, rows).selectExpr("*", "0 AS vector", "0 AS id")
     assert_rows(
         embedding_groups(embeddings),
         [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (3, 0, 3, True), (None, 0, None, True)]

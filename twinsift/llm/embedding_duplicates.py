@@ -1,16 +1,18 @@
 """Groups of nearly parallel embeddings, found exactly by a subspace pigeonhole join.
 
-Each block of rotated coordinates is range-joined on a grid under its share of the squared-distance budget (see
-``subspace_grid``), and the candidates are verified by their cosine in double precision. A pair counts only in the
-first block that finds it. Tasks return link counts and a spanning forest instead of pairs, copies travel once, and
-a crowded cell is cut into tiles.
-
-The join is exact, so its comparisons still grow with the square of the rows, if at a shrinking share of all pairs.
+1. Copies are counted and travel once.
+2. Each block of rotated coordinates is range-joined on a grid under its share of the squared-distance budget (see
+   ``subspace_grid``). Only one-byte codes are shuffled for that, and a crowded cell is cut into tiles.
+3. The points that have a candidate in a cell meet there again with their full vectors, and the candidates are
+   verified by their cosine in double precision. A pair counts only in the first block that finds it.
+
+No step returns pairs: tasks give the points concerned, their link counts and a spanning forest. The join is exact,
+so its comparisons still grow faster than the rows, if at a shrinking share of all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,28 +20,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.arrays import Ragged, struct_lists
-from twinsift.llm.batches import map_groups
+from twinsift.llm.arrays import Ragged, struct_lists, united
+from twinsift.llm.groups import map_groups
 from twinsift.llm.subspace_grid import SubspaceGrid, padded_matrix
 from twinsift.operators.graphs import connected_components
 from twinsift.operators.joins import broadcast_if_small, look_up
-from twinsift.session import shuffle_partitions
+from twinsift.sources.frames import empty_frame
 from twinsift.sources.scratch import written
 
-# The grid's cuts are fitted on at most so many vectors. They balance the work and do not affect the result.
+# The grid's cuts are fitted on about so many vectors. They balance the work and do not affect the result.
 GRID_SAMPLE_ROWS = 4096
+# The most vector components that the hosts of one tile have together.
+TILE_COMPONENTS = 1 << 21
 
-_ROWS_AT_ONCE, _COMPONENTS_AT_ONCE = 256, 1 << 19
+_FINDINGS = "point long, first long, links long, joined_to long"
+# A double takes eight times the room of a code.
+_CODES_PER_DOUBLE = 8
 
 
 def embedding_groups(
-    embeddings: DataFrame, min_cosine: float = 0.95, *, block_dims: int = 8, tile_rows: int = 4096, seed: int = 0
+    embeddings: DataFrame, min_cosine: float = 0.95, *, block_dims: int = 8, tile_rows: int | None = None, seed: int = 0
 ) -> DataFrame:
     """For each row ``(vec_id, embedding)``: ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Rows are linked if their cosine is at least ``min_cosine``; no such pair is missed. ``n_links`` counts a row's
     direct links, ``component_id`` is the smallest id that links lead to, and that row is kept. The other arguments
-    only shape the work.
+    only shape the work; ``tile_rows`` follows from ``TILE_COMPONENTS`` unless it is given.
 
     Vectors that are null, empty or zero or hold null or non-finite components link with nothing, nor do vectors of
     different lengths with each other. Equal vectors are always linked, so a repeated row counts its repeats. Rows
@@ -48,21 +54,23 @@ def embedding_groups(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError(f"A cosine lies between -1 and 1, not at {min_cosine}")
+    if not 1 <= block_dims <= 32:
+        raise ValueError(f"A block has 1 to 32 coordinates, not {block_dims}")
     [(_, given_type)] = embeddings.select("embedding").dtypes
     vector = F.col("embedding").cast(given_type if given_type == "array<float>" else "array<double>")
     is_usable = "id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
     rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
-    rows = rows.withColumn("vector", F.expr(f"if({is_usable}, vector, NULL)"))
+    content = F.when(F.expr(is_usable), F.expr("struct(xxhash64(0, vector), xxhash64(1, vector))"))
+    rows = rows.withColumn("content", content)
 
-    distinct = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    distinct = distinct.repartition(shuffle_partitions(embeddings.sparkSession))
-    distinct = written(distinct.withColumn("point", F.monotonically_increasing_id()))
-    members = written(look_up(rows, distinct, ["vector"]).drop("vector"))
-    findings = written(_findings(distinct, min_cosine, block_dims, tile_rows, seed))
+    counted = rows.groupBy("content", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    distinct = written(counted.where("content IS NOT NULL").withColumn("point", F.monotonically_increasing_id()))
+    members = written(look_up(rows.drop("vector"), distinct.drop("vector"), ["content"]).drop("content"))
+    findings = written(_findings(distinct.drop("content"), min_cosine, block_dims, tile_rows, seed))
 
     links = findings.selectExpr("first AS a", "joined_to AS b").unionByName(members.selectExpr("id AS a", "first AS b"))
-    counted = look_up(members, findings.groupBy("point").agg(F.sum("links").alias("links")), ["point"])
-    return look_up(counted, connected_components(links).toDF("id", "root"), ["id"]).selectExpr(
+    linked = look_up(members, findings.groupBy("point").agg(F.sum("links").alias("links")), ["point"])
+    return look_up(linked, connected_components(links).toDF("id", "root"), ["id"]).selectExpr(
         "id AS vec_id",
         "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
         "coalesce(root, id) AS component_id",
@@ -70,48 +78,66 @@ def embedding_groups(
     )
 
 
-def _findings(distinct: DataFrame, min_cosine: float, block_dims: int, tile_rows: int, seed: int) -> DataFrame:
+def _findings(distinct: DataFrame, min_cosine: float, block_dims: int, tile_rows: int | None, seed: int) -> DataFrame:
     """Per tile and linked ``point``: the rows it ``links`` with there, and an id that it is ``joined_to``."""
-    nothing = distinct.selectExpr("point", "first", "copies AS links", "first AS joined_to").limit(0)
     count, dims = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     if count < 2:
-        return nothing
-    sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(GRID_SAMPLE_ROWS).toArrow()
-    grid = SubspaceGrid.of(dims, block_dims, min_cosine, seed)
-    # Cells are meant to be half full, so that few of them overflow into a second tile.
-    grid = grid.fitted(_matrix(sample["vector"].combine_chunks(), grid), 2 * count / tile_rows)
+        return empty_frame(distinct.sparkSession, _FINDINGS)
+    plain = SubspaceGrid.of(dims, block_dims, min_cosine, seed)
+    tile_rows = tile_rows or TILE_COMPONENTS // plain.width
+
+    def rotate(vectors: pa.Array) -> pa.Array:
+        codes = plain.codes(_matrix(vectors, plain))
+        return Ragged.of_lengths(codes.ravel(), np.full(len(codes), plain.width)).as_binary().cast(pa.binary())
 
-    def join_tiles(members: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-        return (_join_tile(members[start:end], grid, min_cosine) for start, end in pairwise(offsets))
+    coded = written(distinct.select("point", F.arrow_udf(rotate, "binary")("vector").alias("code")))
+    sample = coded.select("code").sample(min(GRID_SAMPLE_ROWS / count, 1.0), seed=0).toArrow()
+    # Cells are meant to be two thirds full, so that few of them overflow into a second tile.
+    grid = plain.fitted(_codes(sample["code"].combine_chunks()), 1.5 * count / tile_rows)
 
-    return map_groups(_tiles(distinct, grid, tile_rows), ["block", "cell", "tile"], join_tiles, nothing.schema)
+    placed = _in_cells(coded, grid)
+    suspects = written(_by_tile(placed, tile_rows, lambda tile: _suspects(tile, grid), placed.schema).distinct())
+    with_vectors = written(look_up(suspects, distinct, ["point"], "inner"))
+    verified_rows = max(tile_rows // _CODES_PER_DOUBLE, 8)
+    return _by_tile(with_vectors, verified_rows, lambda tile: _verified(tile, grid, min_cosine), _FINDINGS)
 
 
 def _matrix(vectors: pa.Array, grid: SubspaceGrid) -> np.ndarray:
     return padded_matrix(Ragged.of_lists(vectors, 0), grid.width)
 
 
-def _tiles(distinct: DataFrame, grid: SubspaceGrid, tile_rows: int) -> DataFrame:
-    """Send each vector to its cells. In a tile, a share of the cell's residents hosts a share of all who came."""
+def _codes(column: pa.Array) -> np.ndarray:
+    return Ragged.of_texts(column).values.view(np.int8).reshape(len(column), -1)
+
 
-    def list_cells(vectors: pa.Array) -> pa.Array:
-        points = grid.coordinates(_matrix(vectors, grid))
-        by_block = [grid.cells(block, points[:, block]) for block in range(points.shape[1])]
-        blocks = np.repeat(np.arange(len(by_block)), [len(rows) for rows, _, _ in by_block])
+def _in_cells(coded: DataFrame, grid: SubspaceGrid) -> DataFrame:
+    """Each point once for every ``block`` and ``cell`` that it has to go to, with whether that ``is_home``."""
+
+    def list_cells(column: pa.Array) -> pa.Array:
+        by_block = [grid.cells(_codes(column), block) for block in grid.blocks]
+        blocks = np.repeat(grid.blocks, [len(rows) for rows, _, _ in by_block])
         rows, cells, is_home = map(np.concatenate, zip(*by_block))
         order = np.argsort(rows, kind="stable")
-        offsets = np.searchsorted(rows[order], np.arange(len(vectors) + 1))
+        offsets = np.searchsorted(rows[order], np.arange(len(column) + 1))
         return struct_lists(offsets, block=blocks[order], cell=cells[order], is_home=is_home[order])
 
     cells = F.arrow_udf(list_cells, "array<struct<block: long, cell: long, is_home: boolean>>")
-    placed = distinct.select("*", F.inline(cells("vector")))
+    return coded.select("*", F.inline(cells("code")))
+
+
+def _by_tile(placed: DataFrame, hosts: int, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema) -> DataFrame:
+    """Compute on tiles, in each of which a share of a cell's residents hosts a share of all who came there."""
+
+    def each_tile(members: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+        return (compute(members[start:end]) for start, end in pairwise(offsets))
+
     shares = placed.groupBy("block", "cell").agg(
-        F.expr(f"ceil(count_if(is_home) / {tile_rows}) AS host_shares"),
-        F.expr(f"ceil(count(*) / {4 * tile_rows}) AS guest_shares"),
+        F.expr(f"ceil(count_if(is_home) / {hosts}) AS host_shares"),
+        F.expr(f"ceil(count(*) / {4 * hosts}) AS guest_shares"),
     )
     as_host = "transform(sequence(0L, guest_shares - 1), share -> host_share * guest_shares + share)"
     as_guest = "transform(sequence(0L, host_shares - 1), share -> share * guest_shares + guest_share)"
-    return (
+    tiles = (
         look_up(placed, broadcast_if_small(written(shares.where("host_shares > 0"))), ["block", "cell"], "inner")
         .withColumns({f"{role}_share": F.pmod(F.xxhash64("point"), f"{role}_shares") for role in ("host", "guest")})
         .withColumn("tile", F.expr(f"explode(if(is_home, array_union({as_host}, {as_guest}), {as_guest}))"))
@@ -122,55 +148,39 @@ def _tiles(distinct: DataFrame, grid: SubspaceGrid, tile_rows: int) -> DataFrame
             "tile % guest_shares = guest_share AS is_guest",
         )
     )
+    return map_groups(tiles, ["block", "cell", "tile"], each_tile, schema)
+
+
+def _candidates(tile: pa.RecordBatch, grid: SubspaceGrid) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A tile's part of the range join. Of two residents, only that with the lower number is the other's guest."""
+    guests, hosts = (np.flatnonzero(tile[role]) for role in ("is_guest", "is_host"))
+    numbers = np.where(tile["is_home"], tile["point"], -1)
+    for a, b, near in grid.candidates(_codes(tile["code"]), tile["block"][0].as_py(), guests, hosts):
+        yield a, b, near & (numbers[a, None] < numbers[b])
+
+
+def _suspects(tile: pa.RecordBatch, grid: SubspaceGrid) -> pa.RecordBatch:
+    has_candidate = np.zeros(len(tile), bool)
+    for a, b, near in _candidates(tile, grid):
+        has_candidate[a] |= near.any(axis=1)
+        has_candidate[b] |= near.any(axis=0)
+    return tile.filter(has_candidate).drop_columns(["tile", "is_host", "is_guest"])
 
 
-def _join_tile(tile: pa.RecordBatch, grid: SubspaceGrid, min_cosine: float) -> pa.RecordBatch:
+def _verified(tile: pa.RecordBatch, grid: SubspaceGrid, min_cosine: float) -> pa.RecordBatch:
     matrix, sizes = _matrix(tile["vector"], grid), tile["vector"].value_lengths().to_numpy()
     norms, copies = np.linalg.norm(matrix, axis=1), tile["copies"].to_numpy()
-    links, parents = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for a, b in _candidates(tile, grid.coordinates(matrix), grid.budget):
-        cosines = np.einsum("ij,ij->i", matrix[a], matrix[b]) / (norms[a] * norms[b])
-        linked = (cosines >= min_cosine) & (sizes[a] == sizes[b])
-        a, b = a[linked], b[linked]
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
-        parents = _united(parents, a, b)
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for a, b, near in _candidates(tile, grid):
+        cosines = matrix[a] @ matrix[b].T / np.outer(norms[a], norms[b])
+        linked = near & (cosines >= min_cosine) & (sizes[a, None] == sizes[b])
+        links[a] += np.einsum("ij,j->i", linked, copies[b])
+        links[b] += np.einsum("ij,i->j", linked, copies[a])
+        rows, columns = np.nonzero(linked & (roots[a, None] != roots[b]))
+        roots = united(roots, a[rows], b[columns])
 
     ids, found = tile["first"].to_numpy(), np.flatnonzero(links)
     smallest = ids.copy()
-    np.minimum.at(smallest, parents, ids)
-    columns = {"point": tile["point"].to_numpy(), "first": ids, "links": links, "joined_to": smallest[parents]}
-    return pa.record_batch({name: values[found] for name, values in columns.items()})
-
-
-def _candidates(tile: pa.RecordBatch, points: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of guest and host that keep to the budget in this tile's block and in no earlier block."""
-    block, numbers = tile["block"][0].as_py(), tile["point"].to_numpy()
-    is_home, is_host, is_guest = (tile[flag].to_numpy(zero_copy_only=False) for flag in ("is_home", "is_host", "is_guest"))
-    hosts, guests = np.flatnonzero(is_host), np.flatnonzero(is_guest)
-    own, ones = points[:, block], np.ones((len(tile), 1), np.float32)
-    squares = np.square(own).sum(axis=1, keepdims=True)
-    # With these two columns more, one matrix product gives the squared distances.
-    from_guest, to_host = np.hstack([own, squares, ones]), np.hstack([-2 * own, ones, squares])[hosts].T
-    pairs_at_once = max(_COMPONENTS_AT_ONCE // points[0].size, 1)
-    for first in range(0, len(guests), _ROWS_AT_ONCE):
-        strip = guests[first : first + _ROWS_AT_ONCE]
-        near = np.flatnonzero(from_guest[strip] @ to_host <= budget)
-        for start in range(0, len(near), pairs_at_once):
-            a, b = np.divmod(near[start : start + pairs_at_once], len(hosts))
-            a, b = strip[a], hosts[b]
-            once = ~is_home[a] | (numbers[a] < numbers[b])
-            a, b = a[once], b[once]
-            is_new = (np.square(points[a, :block] - points[b, :block]).sum(axis=2) > budget).all(axis=1)
-            yield a[is_new], b[is_new]
-
-
-def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Every row's root after the given pairs were joined."""
-    roots = roots.copy()
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(above := roots[roots], roots):
-            roots = above
-    return roots
+    np.minimum.at(smallest, roots, ids)
+    fields = {"point": tile["point"].to_numpy(), "first": ids, "links": links, "joined_to": smallest[roots]}
+    return pa.record_batch({name: values[found] for name, values in fields.items()})

@@ -4,33 +4,38 @@ Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t
 of those in the blocks of coordinates, so at least one of m blocks holds no more than 1/m of it. A random rotation
 first spreads the variance evenly, so that no block is useless as a filter.
 
-Rotated coordinates are rounded to small integers, and the budget is widened to match. All later arithmetic on them is
-exact, so every task agrees on which block finds a pair.
+Rotated coordinates are rounded to one byte each, and the budget is widened to match. These codes are cheap to
+shuffle, and all arithmetic on them is exact, so every task agrees on which block finds a pair.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 
 from twinsift.llm.arrays import Ragged, ranges
 
-# Squared distances at this scale are exact in single precision, and products at the finer one in double precision.
-_SCALE, _FINE_SCALE = 1 << 10, 1 << 24
+# A code spans so many typical coordinates either way. Cutting off larger ones only brings points closer together.
+_MAX_CODE, _CODE_SPAN = 127, 3
+_HOSTS_PER_LEAF, _GUESTS_AT_ONCE = 192, 2048
 
 
 def padded_matrix(vectors: Ragged, width: int) -> np.ndarray:
     """Vectors as rows of doubles, each scaled by a power of two so that its squares neither overflow nor vanish."""
     matrix = np.zeros((len(vectors), width))
     matrix[np.arange(width) < vectors.lengths[:, None]] = vectors.values
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1], out=matrix)
 
 
 @dataclass(frozen=True)
 class SubspaceGrid:
-    """``edges[block][axis]`` are the borders of the slabs along one axis, from minus to plus infinity."""
+    """``budget`` is a block's share of the squared distance, in codes.
+
+    ``edges[block][axis]`` are the borders of the slabs along one axis, from minus to plus infinity.
+    """
 
     rotation: np.ndarray
     block_dims: int
@@ -42,17 +47,31 @@ class SubspaceGrid:
         """Rotation and budget for vectors of up to ``dims`` components; ``fitted`` adds the cells."""
         blocks = math.ceil(dims / block_dims)
         rotation, _ = np.linalg.qr(np.random.default_rng(seed % 2**64).normal(size=(blocks * block_dims,) * 2))
-        rounding = 1.01 * math.sqrt(block_dims)
-        radius = _SCALE * math.sqrt((2 - 2 * min_cosine) / blocks) + rounding
-        return cls(np.rint(rotation * _FINE_SCALE), block_dims, math.ceil(radius**2))
+        scale = _MAX_CODE / _CODE_SPAN * math.sqrt(len(rotation))
+        radius = scale * math.sqrt((2 - 2 * min_cosine) / blocks) + 1.001 * math.sqrt(block_dims)
+        return cls(rotation * scale, block_dims, math.ceil(radius**2))
 
     @property
     def width(self) -> int:
         """The number of coordinates, a multiple of ``block_dims``."""
         return len(self.rotation)
 
+    @property
+    def blocks(self) -> range:
+        """The numbers of the blocks."""
+        return range(self.width // self.block_dims)
+
+    def codes(self, matrix: np.ndarray) -> np.ndarray:
+        """The rotated unit vectors, one signed byte per coordinate."""
+        rotated = matrix @ self.rotation / np.linalg.norm(matrix, axis=1, keepdims=True)
+        return np.rint(rotated).clip(-_MAX_CODE, _MAX_CODE).astype(np.int8)
+
+    def part(self, codes: np.ndarray, block: int) -> np.ndarray:
+        """The coordinates of one block."""
+        return codes[:, block * self.block_dims : (block + 1) * self.block_dims].astype(np.float32)
+
     def fitted(self, sample: np.ndarray, cells: float) -> SubspaceGrid:
-        """Cut each block into at least so many cells, at quantiles of a sample. Any cuts give the same pairs."""
+        """Cut each block into at least so many cells, at quantiles of some codes. Any cuts give the same pairs."""
         slabs = [1] * self.block_dims
         while math.prod(slabs) < cells:
             slabs[slabs.index(min(slabs))] += 1
@@ -60,23 +79,17 @@ class SubspaceGrid:
         def borders(values: np.ndarray, count: int) -> np.ndarray:
             return np.unique([-np.inf, *np.rint(np.quantile(values, np.arange(1, count) / count)), np.inf])
 
-        by_block = self.coordinates(sample).transpose(1, 2, 0)
-        return replace(self, edges=tuple(tuple(map(borders, block, slabs)) for block in by_block))
+        by_block = (self.part(sample, block).T for block in self.blocks)
+        return replace(self, edges=tuple(tuple(map(borders, axes, slabs)) for axes in by_block))
 
-    def coordinates(self, matrix: np.ndarray) -> np.ndarray:
-        """The rotated unit vectors as whole numbers, shaped ``(vector, block, axis)``."""
-        units = np.rint(matrix * (_FINE_SCALE / np.linalg.norm(matrix, axis=1, keepdims=True)))
-        rotated = np.rint(units @ self.rotation * (_SCALE / _FINE_SCALE**2))
-        return rotated.astype(np.float32).reshape(len(matrix), self.width // self.block_dims, self.block_dims)
-
-    def cells(self, block: int, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def cells(self, codes: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, cells and whether it is the row's home: the own cell and all later ones within the budget's reach.
 
         Two close points from different cells thus meet once, in the later cell.
         """
-        rows, left = np.arange(len(points)), np.full(len(points), float(self.budget))
-        cells, homes = np.zeros((2, len(points)), np.int64)
-        for values, edges in zip(points.T.astype(np.float64), self.edges[block]):
+        rows, left = np.arange(len(codes)), np.full(len(codes), float(self.budget))
+        cells, homes = np.zeros((2, len(codes)), np.int64)
+        for values, edges in zip(self.part(codes, block).T.astype(np.float64), self.edges[block]):
             homes = homes * len(edges) + np.searchsorted(edges, values, "right")
             lowest, highest = (np.searchsorted(edges, values[rows] + way * np.sqrt(left), "right") for way in (-1, 1))
             slabs = ranges(lowest, highest - lowest + 1)
@@ -85,3 +98,51 @@ class SubspaceGrid:
             cells, left = cells * len(edges) + slabs, np.maximum(left - gaps**2, 0)
         later = cells >= homes[rows]
         return rows[later], cells[later], (cells == homes[rows])[later]
+
+    def candidates(
+        self, codes: np.ndarray, block: int, guests: np.ndarray, hosts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The range join of some rows with others, as guests, hosts and a mask of their pairs, a few at a time.
+
+        A pair counts if it keeps to the budget in this block, in no earlier one, and over all blocks together.
+        """
+        points = self.part(codes, block)
+        for strip, leaf in _within_reach(points, guests, hosts, self.budget):
+            strip, near = _with_any(strip, _within(points[strip], points[leaf], self.budget))
+            in_all = _within(codes[strip].astype(float), codes[leaf].astype(float), len(self.blocks) * self.budget)
+            strip, near = _with_any(strip, near & in_all & (strip[:, None] != leaf))
+            for earlier in range(block):
+                if len(strip):
+                    before = _within(self.part(codes[strip], earlier), self.part(codes[leaf], earlier), self.budget)
+                    strip, near = _with_any(strip, near & ~before)
+            if len(strip):
+                yield strip, leaf, near
+
+
+def _within_reach(
+    points: np.ndarray, guests: np.ndarray, hosts: np.ndarray, budget: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Halve the hosts into the leaves of a k-d tree, each with the guests that lie near enough to its box."""
+    if not len(guests) or not len(hosts):
+        return
+    own, others = points[hosts], points[guests]
+    low, high = own.min(axis=0), own.max(axis=0)
+    others -= others.clip(low, high)
+    guests = guests[np.einsum("ij,ij->i", others, others) <= budget]
+    if len(hosts) <= _HOSTS_PER_LEAF:
+        for first in range(0, len(guests), _GUESTS_AT_ONCE):
+            yield guests[first : first + _GUESTS_AT_ONCE], hosts
+    else:
+        for half in np.array_split(hosts[np.argsort(own[:, np.argmax(high - low)])], 2):
+            yield from _within_reach(points, guests, half, budget)
+
+
+def _within(first: np.ndarray, second: np.ndarray, budget: int) -> np.ndarray:
+    """Which pairs of rows keep to a squared distance. With two more columns, one matrix product gives them all."""
+    own, other = (np.einsum("ij,ij->i", rows, rows)[:, None] for rows in (first, second))
+    return np.hstack([first, own, np.ones_like(own)]) @ np.hstack([-2 * second, np.ones_like(other), other]).T <= budget
+
+
+def _with_any(rows: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    wanted = pairs.any(axis=1)
+    return rows[wanted], pairs[wanted]
