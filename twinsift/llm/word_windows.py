@@ -7,21 +7,25 @@ stretch, and single windows are compared only where stretches collide without be
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.llm.arrays import Ragged, mixed, ranges, sliding, struct_lists
-from twinsift.llm.batches import over_texts
+from twinsift.llm.batches import over_texts, portions
+from twinsift.llm.groups import with_group_facts
 from twinsift.llm.spans import KEYED_BYTES, TEXT_KEY, with_excerpts
-from twinsift.llm.words import located_words
-from twinsift.operators.joins import look_up
+from twinsift.llm.words import located_words, runs
+from twinsift.sources.frames import union_all
 from twinsift.sources.scratch import written
 
+_EXCERPT_BYTES = 1 << 20
+
 
 class _Windows(NamedTuple):
     """All windows of some texts. One ends where the word after it starts."""
@@ -57,7 +61,7 @@ def _windows(texts: Ragged, width: int) -> _Windows:
 def repeated_windows(documents: DataFrame, width: int) -> DataFrame:
     """Spans that cover every run of ``width`` words which a document with a smaller id has too.
 
-    Words are compared by 64-bit hashes, whatever their case and the white space between them.
+    Runs are compared by two 64-bit hashes, whatever their case and the white space between them.
     """
 
     def list_stretches(texts: Ragged) -> pa.Array:
@@ -71,28 +75,49 @@ def repeated_windows(documents: DataFrame, width: int) -> DataFrame:
             content=Ragged(windows.hashes, cuts).sums(),
         )
 
-    def list_windows(texts: Ragged) -> pa.Array:
-        windows = _windows(texts, width)
-        return struct_lists(windows.offsets, start=windows.starts, end=windows.ends, content=windows.hashes)
+    def split_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in portions(Ragged.of_texts(batch["text"]).lengths, _EXCERPT_BYTES):
+                yield _single_windows(batch[rows], width)
 
+    texts = documents.selectExpr(KEYED_BYTES).where("doc_id IS NOT NULL")
     listed = over_texts(list_stretches, "bytes", "array<struct<start: int, end: int, band: long, content: long>>")
-    stretches = written(documents.selectExpr(KEYED_BYTES).select(*TEXT_KEY, F.inline(listed)))
-    bands = stretches.groupBy("band").agg(
-        F.expr("min(doc_id) < max(doc_id) AS is_shared"), F.expr("min(content) < max(content) AS is_varied")
-    )
-    colliding = written(look_up(stretches, bands.where("is_shared"), ["band"], "inner"))
-    colliding = written(_with_repeats_marked(colliding, ["band", "content"]))
-
-    doubtful = with_excerpts(colliding.where("is_varied AND NOT is_repeat"), documents)
-    listed = over_texts(list_windows, "text", "array<struct<start: int, end: int, content: long>>")
-    windows = doubtful.select(*TEXT_KEY, F.col("start").alias("origin"), F.inline(listed))
-    windows = written(windows.selectExpr(*TEXT_KEY, "origin + start AS start", "origin + end AS end", "content"))
-    marked = colliding.unionByName(_with_repeats_marked(windows, ["content"]), allowMissingColumns=True)
-    return marked.where("is_repeat").select(*TEXT_KEY, "start", "end")
-
-
-def _with_repeats_marked(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_repeat``: whether a document with a smaller id has a row with the same keys."""
-    holders = rows.groupBy(keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    marked = look_up(rows, holders.where("first < last").drop("last"), keys)
-    return marked.withColumn("is_repeat", F.expr("first IS NOT NULL AND first < doc_id")).drop("first")
+    stretches = written(texts.select(*TEXT_KEY, F.inline(listed)))
+    extremes = {"first": F.min("doc_id"), "last": F.max("doc_id"), "low": F.min("content"), "high": F.max("content")}
+    colliding = with_group_facts(stretches, ["band"], **extremes).where("first < last")
+    colliding = written(colliding.selectExpr(*stretches.columns, "first < doc_id AS is_repeat", "low < high AS varies"))
+    varying = written(_with_repeats_marked(colliding.where("varies")))
+
+    schema = colliding.drop("varies").schema
+    windows = written(with_excerpts(varying.where("NOT is_repeat"), documents).mapInArrow(split_stretches, schema))
+    judged = (colliding.where("NOT varies"), varying, windows, _with_repeats_marked(windows.where("NOT is_repeat")))
+    return union_all(parts.where("is_repeat").select(*TEXT_KEY, "start", "end") for parts in judged)
+
+
+def _single_windows(excerpts: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """The windows of some excerpts. Those that already repeat among these are marked and joined into runs."""
+    found = _windows(Ragged.of_texts(excerpts["text"]), width)
+    owners = Ragged(found.hashes, found.offsets).owners
+    ranks = pc.rank(excerpts["doc_id"], tiebreaker="dense").to_numpy()[owners]
+    kinds = pc.dictionary_encode(found.hashes).indices.to_numpy()
+    lowest_ranks = np.full(len(kinds), len(excerpts), ranks.dtype)
+    np.minimum.at(lowest_ranks, kinds, ranks)
+    is_repeat = lowest_ranks[kinds] < ranks
+
+    run_starts, run_ends = runs(is_repeat, found.offsets)
+    firsts, lasts = (np.append(np.flatnonzero(~is_repeat), of_runs) for of_runs in (run_starts, run_ends - 1))
+    origins = excerpts["start"].to_numpy()[owners[firsts]]
+    fields = {
+        "start": origins + found.starts[firsts],
+        "end": origins + found.ends[lasts],
+        "band": found.minima[firsts],
+        "content": found.hashes[firsts],
+        "is_repeat": is_repeat[firsts],
+    }
+    return pa.record_batch({name: excerpts[name].take(owners[firsts]) for name in TEXT_KEY} | fields)
+
+
+def _with_repeats_marked(parts: DataFrame) -> DataFrame:
+    """Set ``is_repeat``: whether a document with a smaller id has a part with the same words."""
+    marked = with_group_facts(parts, ["band", "content"], first=F.min("doc_id"))
+    return marked.withColumn("is_repeat", F.expr("first < doc_id")).drop("first")
