@@ -2,10 +2,14 @@
 
 Each stage takes the session, what its predecessor kept, and the corpus folder. All but the last return the columns
 that they were given, whatever further ones are among them, and an empty table passes through all of them.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +18,12 @@ from twinsift.llm.corpus import corpus_table
 from twinsift.llm.near_duplicates import drop_near_duplicates
 from twinsift.llm.passages import remove_repeated_passages
 from twinsift.llm.quality import keep_good_documents
-from twinsift.llm.queries import SCORE_THRESHOLD, corpus_quality_model, planned_source_mix
+from twinsift.llm.recipe import SCORE_THRESHOLD, corpus_quality_model, planned_source_mix
 from twinsift.llm.words import word_count
-from twinsift.sources.scratch import written
+from twinsift.session import session_builder
+from twinsift.sources.files import join_path
+from twinsift.sources.scratch import scratch_folder, temporary_tables
+from twinsift.sources.stored_table import StoredTable
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +67,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each one's result is stored as Parquet on shared storage."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents, keeping their results in scratch space on shared storage."""
+    return run_into(spark, sf_dir, scratch_folder(spark, "pipeline"))
+
+
+def run_into(spark: SparkSession, corpus_folder: str, output_folder: str) -> DataFrame:
+    """Store each stage's result as a Parquet folder of its name, and return the last one.
+
+    Stages whose result is complete are skipped, so calling this again resumes a stopped run. A changed corpus needs
+    a new output folder.
+    """
+    docs = corpus_table(spark, corpus_folder, "documents")
+    for name, stage in STAGES:
+        result = StoredTable(spark, join_path(output_folder, name))
+        if result.version() is None:
+            with temporary_tables():
+                result.replace(stage(spark, docs, corpus_folder))
+        docs = result.read()
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_folder", help="gets one Parquet folder per stage")
+    run_into(session_builder("corpus-pipeline").getOrCreate(), **vars(parser.parse_args()))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import Mock
+
+import pytest
 
 import corpus_pipeline
 from tests.llm.support import edited, words_of
@@ -56,3 +59,16 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     for name in ("documents", "labels"):
         corpus_table(spark, data_folder("sf0.001"), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    def keep_few(spark, docs, folder):
+        return docs.where("doc_id < 3")
+
+    folder, lost = data_folder("sf0.001"), Mock(side_effect=OSError("simulated crash"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_few), ("second", lost)])
+    with pytest.raises(OSError, match="simulated crash"):
+        corpus_pipeline.run_into(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", lost), ("second", corpus_pipeline.encode_pieces)])
+    corpus_pipeline.run_into(spark, folder, str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path / "second")).where("n_tokens > 0").select("doc_id"), [(0,), (1,), (2,)])

@@ -21,7 +21,7 @@ from twinsift.llm.spans import KEYED_BYTES, TEXT_KEY, merged_spans, text_outside
 from twinsift.llm.word_windows import repeated_windows
 from twinsift.llm.words import shingle_sets, word_hashes
 from twinsift.operators.joins import broadcast_if_small, look_up
-from twinsift.sources.scratch import written
+from twinsift.sources.scratch import temporary_tables, written
 
 MIN_WORDS = 50
 # There are many more paragraphs than documents, so they get fewer and shorter bands: 14 of 4 rows.
@@ -75,8 +75,10 @@ def remove_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("A passage has at least one word")
-    paragraphs = repeated_paragraphs(documents, min_words, similarity).drop("kept_in")
-    cuts = written(merged_spans(paragraphs.unionByName(repeated_windows(documents, min_words))))
+    with temporary_tables() as keep:
+        paragraphs = keep(repeated_paragraphs(documents, min_words, similarity).drop("kept_in"))
+    with temporary_tables() as keep:
+        cuts = keep(merged_spans(paragraphs.unionByName(repeated_windows(documents, min_words))))
 
     wrapped = documents.selectExpr("struct(*) AS row", *KEYED_BYTES)
     cut = look_up(wrapped, broadcast_if_small(cuts), TEXT_KEY).selectExpr(
