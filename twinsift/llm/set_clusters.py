@@ -165,6 +165,6 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
             lowest[start:end] = start + united(np.arange(end - start), *similar_pairs(sets.rows(start, end), threshold))
         yield pa.record_batch({"a": members["root"], "b": members["root"].take(lowest)})
 
-    members = look_up(tiles, texts, ["id"], "inner").drop("id")
+    members = look_up(texts, broadcast_if_small(written(tiles)), ["id"], "inner").drop("id")
     schema = tiles.selectExpr("root AS a", "root AS b").schema
     return map_groups(members, ["hub", "tile"], link_tiles, schema, order=["root"]).where("a != b")
