@@ -25,10 +25,11 @@ def template(tokenizer):
 def branching_conversations(count: int) -> dict[int, list[tuple[str, str]]]:
     chance = random.Random(count)
     roles = ("user", "assistant") * 2
-    return {
-        conv_id: [("system", "Be brief.")] + [(role, prose(chance.randrange(3), 5)) for role in roles[: chance.randrange(5)]]
-        for conv_id in range(count)
-    }
+
+    def turns() -> list[tuple[str, str]]:
+        return [(role, prose(chance.randrange(3), 5)) for role in roles[: chance.randrange(5)]]
+
+    return {conv_id: [("system", "Be brief."), *turns()] for conv_id in range(count)}
 
 
 def as_rows(spark, conversations):
@@ -67,7 +68,8 @@ def test_a_shared_turn_is_stored_once_in_depth_first_order(spark, template):
     assert sum(node.weight for node in tree.nodes) == sum(map(len, conversations.values()))
     for before, node in zip(tree.nodes, tree.nodes[1:]):
         parent_end = node.ancestors[-1].end
-        assert node.start == before.end and any(span.start < parent_end <= span.end for span in [*before.ancestors, before])
+        assert node.start == before.end
+        assert any(span.start < parent_end <= span.end for span in [*before.ancestors, before])
 
 
 def test_a_prompt_that_all_share_is_spread_over_the_tasks(spark, template):

@@ -52,7 +52,7 @@ def test_stuttering_is_learned_although_no_filter_is_as_wide_as_a_word():
 
 def test_the_networks_gradients_agree_with_finite_differences():
     chance = np.random.default_rng(0)
-    parameters = [chance.normal(0, 0.3, shape) for shape in ((quality.FILTER_BYTES, quality.CHANNELS, quality.FILTERS), quality.FILTERS, 1)]
+    parameters = [chance.normal(0, 0.3, array.shape) for array in vars(quality.QualityModel.untrained(chance)).values()]
     directions = [chance.normal(size=parameter.shape) for parameter in parameters]
     texts, labels = ragged([prose(1, 150), "", JUNK]), np.array([1.0, 0.0, 0.0])
 
@@ -152,7 +152,8 @@ def test_an_impossible_prior_is_refused():
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_area"), [(queries.quality_scores, "quality", 0.999), (queries.toxicity_scores, "toxic", 0.96)]
+    ("query", "label", "least_area"),
+    [(queries.quality_scores, "quality", 0.999), (queries.toxicity_scores, "toxic", 0.96)],
 )
 def test_accuracy_on_held_out_documents(spark, query, label, least_area):
     folder = data_folder("sf0.1")
@@ -161,10 +162,12 @@ def test_accuracy_on_held_out_documents(spark, query, label, least_area):
     assert np.mean([row.predicted == row[label] for row in rows]) > 0.98
 
 
-@pytest.mark.parametrize(("query", "folds", "held_out"), [(queries.quality_scores, 5, 0), (queries.toxicity_scores, 4, 2)])
+@pytest.mark.parametrize(
+    ("query", "folds", "held_out"), [(queries.quality_scores, 5, 0), (queries.toxicity_scores, 4, 2)]
+)
 def test_scores_ignore_held_out_labels_languages_and_sources(spark, tmp_path, query, folds, held_out):
     folder = data_folder("sf0.01")
-    flipped = {name: F.when(fold(folds) == held_out, 1 - F.col(name)).otherwise(F.col(name)) for name in ("quality", "toxic")}
+    flipped = {name: F.abs((fold(folds) == held_out).cast("int") - F.col(name)) for name in ("quality", "toxic")}
     corpus_table(spark, folder, "labels").withColumns(flipped).write.parquet(str(tmp_path / "labels.parquet"))
     corpus_table(spark, folder, "documents").select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
     assert_rows(query(spark, str(tmp_path)), query(spark, folder))

@@ -64,7 +64,8 @@ def test_likeness_reflects_the_shared_part(spark, ranks):
     }
     pairs = frame(spark, "name string, a string, b string", [(name, TEXT, other[0]) for name, other in others.items()])
     a, b = feature_digest.digest("a", ranks), feature_digest.digest("b", ranks)
-    for name, forth, back in pairs.select("name", feature_digest.likeness(a, b), feature_digest.likeness(b, a)).collect():
+    both_ways = pairs.select("name", feature_digest.likeness(a, b), feature_digest.likeness(b, a))
+    for name, forth, back in both_ways.collect():
         assert others[name][1] <= forth == back <= others[name][2], name
 
 

@@ -25,7 +25,8 @@ def reshared_targets(sizes: dict, weights: dict, budget: float, max_copies: int)
     full = {}
     while True:
         others = [source for source in sizes if source not in full]
-        shares = {source: (budget - sum(full.values())) * weights[source] / sum(map(weights.get, others)) for source in others}
+        per_weight = (budget - sum(full.values())) / sum(map(weights.get, others))
+        shares = {source: per_weight * weights[source] for source in others}
         above = {source: max_copies * sizes[source] for source in others if shares[source] > max_copies * sizes[source]}
         if not above:
             return full | shares
@@ -58,7 +59,7 @@ def test_the_corpus_mix_meets_every_target(spark):
     folder = data_folder("sf0.01")
     documents = {row.doc_id: row for row in corpus_table(spark, folder, "documents").collect()}
     mix = queries.source_mix(spark, folder).collect()
-    assert {row.doc_id: row.size for row in mix} == {doc_id: len(words_of(row.text)) for doc_id, row in documents.items()}
+    assert_rows([row[:2] for row in mix], [(doc_id, len(words_of(row.text))) for doc_id, row in documents.items()])
     sizes, taken = Counter(), Counter()
     for row in mix:
         sizes[row.source] += row.size
@@ -74,8 +75,8 @@ def test_the_draw_among_equal_lengths_depends_only_on_the_seed(spark, small_batc
     rows = [(doc_id, "hot", 10) for doc_id in range(3_000)]
 
     def drawn(rows: list, seed: int) -> set[int]:
-        weights = frame(spark, WEIGHTS, [("hot", 1.0)])
-        plan = mixing.plan_mix(frame(spark, SIZED, rows), weights, F.col("size"), budget_share=0.3, max_copies=1, seed=seed)
+        documents, weights = frame(spark, SIZED, rows), frame(spark, WEIGHTS, [("hot", 1.0)])
+        plan = mixing.plan_mix(documents, weights, F.col("size"), budget_share=0.3, max_copies=1, seed=seed)
         return {row.doc_id for row in mixing.apply_mix(plan).collect()}
 
     chosen = drawn(rows, 0)
@@ -88,13 +89,15 @@ def test_sources_are_weighed_in_code_point_order_with_null_last(spark):
 
 
 def test_nulls_long_texts_repeated_rows_and_clashing_columns(spark, small_batches):
-    rows = [(1, None, prose(1, 100_000)), (2, None, None), (None, "a", "x y"), (None, "a", "x y"), (3, "mute", ""), (4, "unweighed", "z")]
-    documents = frame(spark, "doc_id long, source string, text string", rows).selectExpr("*", "7 AS tokens", "8 AS copies")
+    rows = [(1, None, prose(1, 100_000)), (2, None, None), (3, "mute", ""), (4, "unweighed", "z")]
+    documents = frame(spark, "doc_id long, source string, text string", rows + [(None, "a", "x y")] * 2)
+    documents = documents.selectExpr("*", "7 AS tokens", "8 AS copies")
     weights = frame(spark, WEIGHTS, [(None, 1.0), ("a", 1.0), ("mute", 1.0), ("unweighed", None), ("absent", 9.0)])
     plan = mixing.plan_mix(documents, weights, word_count("text"), budget_share=5, max_copies=2)
     assert_rows(
         plan.select("doc_id", "tokens", "source_size", "target", "copies"),
-        [(1, 7, 100_000, 2e5, 2), (2, 7, 100_000, 2e5, 2), (None, 7, 4, 8.0, 2), (None, 7, 4, 8.0, 2), (3, 7, 0, 0.0, 0), (4, 7, 1, 0.0, 0)],
+        [(1, 7, 100_000, 2e5, 2), (2, 7, 100_000, 2e5, 2), (3, 7, 0, 0.0, 0), (4, 7, 1, 0.0, 0)]
+        + [(None, 7, 4, 8.0, 2)] * 2,
     )
 
 

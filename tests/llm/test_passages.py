@@ -20,7 +20,8 @@ def cut_by_brute_force(rows: list[tuple[int, str]], min_words: int, similarity:
         for line in re.finditer(r"[^\n]+\n?", text)
         if len(words_of(line[0])) >= min_words
     }
-    links = [(a, b) for a, b in combinations(paragraphs, 2) if jaccard(paragraphs[a], paragraphs[b]) >= similarity.exact_threshold]
+    pairs = combinations(paragraphs, 2)
+    links = [(a, b) for a, b in pairs if jaccard(paragraphs[a], paragraphs[b]) >= similarity.exact_threshold]
     for (doc_id, start, end), root in smallest_reachable(paragraphs, links).items():
         if root[0] < doc_id:
             doomed[doc_id].update(range(start, end))
@@ -31,7 +32,7 @@ def cut_by_brute_force(rows: list[tuple[int, str]], min_words: int, similarity:
         for first in range(len(words) - min_words + 1):
             if first_holder.setdefault(tuple(words[first : first + min_words]), doc_id) < doc_id:
                 doomed[doc_id].update(range(starts[first], starts[first + min_words]))
-    return [(doc_id, "".join(char for at, char in enumerate(text) if at not in doomed[doc_id])) for doc_id, text in rows]
+    return [(doc_id, "".join(c for at, c in enumerate(text) if at not in doomed[doc_id])) for doc_id, text in rows]
 
 
 def test_cuts_equal_those_of_brute_force(spark, small_batches):
@@ -41,10 +42,10 @@ def test_cuts_equal_those_of_brute_force(spark, small_batches):
         passage = chance.choice(passages)
         return chance.choice([passage, passage.upper(), edited(passage, seed, 1), prose(seed, 15), "ha " * (seed % 30)])
 
-    rows = [
-        (50 - doc_id, "".join(part(1_000 + 10 * doc_id + place) + chance.choice([" ", "\n", "\n\n", "\t "]) for place in range(5)))
-        for doc_id in range(100)
-    ]
+    def text(seed: int) -> str:
+        return "".join(part(seed + place) + chance.choice([" ", "\n", "\n\n", "\t "]) for place in range(5))
+
+    rows = [(50 - doc_id, text(1_000 + 10 * doc_id)) for doc_id in range(100)]
     similarity = Similarity(shingle_words=2)
     cut = remove_repeated_passages(frame(spark, DOCUMENTS, rows), 12, similarity)
     assert_rows(cut.select("doc_id", "text"), cut_by_brute_force(rows, 12, similarity))
@@ -70,10 +71,11 @@ def test_what_is_cut_and_what_is_left_alone(spark, small_batches):
         (None, paragraph, paragraph),
     ]
     documents = frame(spark, DOCUMENTS, [row[:2] for row in before_and_after])
-    cut = remove_repeated_passages(documents.selectExpr("'own' AS spans", "1 AS row", "2 AS `a.b`", "*", "3 AS removed_chars"))
+    documents = documents.selectExpr("'own' AS spans", "1 AS row", "2 AS `a.b`", "*", "3 AS removed_chars")
+    cut = remove_repeated_passages(documents)
     assert_rows(
         cut.drop("removed_spans"),
-        [("own", 1, 2, doc_id, after, len(before or "") - len(after or "")) for doc_id, before, after in before_and_after],
+        [("own", 1, 2, doc_id, new, len(old or "") - len(new or "")) for doc_id, old, new in before_and_after],
     )
     assert_rows(cut.where("doc_id = 2").select("removed_spans"), [([(8, 8 + len(reworded.encode()) + 1)],)])
 

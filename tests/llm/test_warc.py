@@ -14,13 +14,15 @@ import pytest
 from tests.llm.support import prose
 from tests.support import assert_rows, frame
 from twinsift.llm import warc
-from twinsift.llm.warc_format import record_bytes
+from twinsift.llm.warc_format import Header, payload_of, record_bytes
 
 PAGES = "page_id long, url string, html string"
 # Made-up pages; one imitates the end of a record and the start of another.
 FORGED = "x\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
 LONG = prose(1, 400_000)
-RECORDS = [record_bytes({"WARC-Type": "resource", "WARC-Record-ID": f"<n:{n}>"}, prose(n, 300).encode()) for n in range(9)]
+RECORDS = [
+    record_bytes({"WARC-Type": "resource", "WARC-Record-ID": f"<n:{n}>"}, prose(n, 300).encode()) for n in range(9)
+]
 
 
 def digest(html: str) -> str:
@@ -50,7 +52,8 @@ def members_of(path: str) -> list[bytes]:
 
 
 def test_payloads_come_back_and_copies_revisit_the_smallest_id(spark, tmp_path):
-    pages = [(5, "a", "é"), (2, "b", "é"), (9, None, "é"), (3, "c", None), (4, "d", ""), (6, "e", FORGED), (-7, "f", LONG)]
+    pages = [(5, "a", "é"), (2, "b", "é"), (9, None, "é"), (3, "c", None), (4, "d", "")]
+    pages += [(6, "e", FORGED), (-7, "f", LONG)]
     records = round_trip(frame(spark, PAGES, pages), tmp_path)
     assert_rows(
         records.where("record_type = 'response'").select("page_id", "url", "payload"),
@@ -65,7 +68,8 @@ def test_payloads_come_back_and_copies_revisit_the_smallest_id(spark, tmp_path):
 
 def test_small_payloads_can_be_exempt_from_revisiting(spark, tmp_path):
     pages = frame(spark, PAGES, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")])
-    assert_rows(round_trip(pages, tmp_path, min_revisit_bytes=3).where("record_type = 'revisit'").select("page_id"), [(4,)])
+    records = round_trip(pages, tmp_path, min_revisit_bytes=3)
+    assert_rows(records.where("record_type = 'revisit'").select("page_id"), [(4,)])
 
 
 def test_repeated_rows_null_ids_line_breaks_and_clashing_columns(spark, tmp_path):
@@ -77,6 +81,13 @@ def test_repeated_rows_null_ids_line_breaks_and_clashing_columns(spark, tmp_path
     )
 
 
+@pytest.mark.parametrize("line_end", [b"\r\n", b"\n"])
+def test_the_payload_follows_the_first_blank_line(line_end):
+    header, head = Header(b"", {"content-type": "application/http"}), b"HTTP/1.1 200 OK" + line_end
+    assert payload_of(header, head + line_end + b"\na\r\n\r\nb") == b"\na\r\n\r\nb"
+    assert payload_of(header, head) == b""
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert warc.resolve_revisits(round_trip(frame(spark, PAGES, []), tmp_path)).isEmpty()
 
@@ -113,4 +124,5 @@ def test_damage_is_reported_and_the_records_before_it_are_kept(spark, tmp_path):
     }
     outcomes = normalized(spark, tmp_path, files)
     assert [outcomes[name].records for name in files] == [8, 2, 1, 0]
-    assert all(outcome.damage and members_of(outcome.path) == RECORDS[: outcome.records] for outcome in outcomes.values())
+    for outcome in outcomes.values():
+        assert outcome.damage and members_of(outcome.path) == RECORDS[: outcome.records]

@@ -44,7 +44,8 @@ class ChatTemplate:
 
     def encode(self, turns: Sequence[Turn]) -> tuple[Ragged, Ragged]:
         """For each turn its token ids, and a mask of those that spell the text of a learned role."""
-        fields = self.model.encode(Ragged.of_texts(pa.array([escaped(field) for turn in turns for field in turn], "str")))
+        texts = pa.array([escaped(field) for turn in turns for field in turn], pa.string())
+        fields = self.model.encode(Ragged.of_texts(texts))
         role_lengths, text_lengths = fields.lengths[::2], fields.lengths[1::2]
         places = np.column_stack([fields.offsets[:-1:2], fields.offsets[1::2], fields.offsets[2::2]]).ravel()
         markers = np.tile(self.model.size + np.arange(len(MARKERS)), len(turns))

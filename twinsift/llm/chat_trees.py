@@ -141,7 +141,8 @@ def _assembled(turns: DataFrame) -> DataFrame:
     """One row per conversation, with a hash of each turn in ``path`` and its bytes in ``sizes``."""
     said = "struct(turn IS NULL, turn, coalesce(string(role), '') AS role, coalesce(string(text), '') AS text)"
     turns = turns.selectExpr("bigint(conv_id) AS conv_id", f"{said} AS said")
-    with_id = turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.expr("sort_array(collect_list(said)) AS said"))
+    in_order = F.expr("sort_array(collect_list(said)) AS said")
+    with_id = turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(in_order)
     return (
         with_id.union(turns.where("conv_id IS NULL").withColumn("said", F.array("said")))
         .selectExpr(

@@ -87,7 +87,7 @@ def _targets(lengths: DataFrame, weights: DataFrame, budget_share: float, max_co
     weighed = look_up(sizes, usable.groupBy("source").agg(F.expr("double(max(weight)) AS weight")), ["source"])
     order = "ORDER BY source_size / weight NULLS LAST, source"
     budget = f"{float(budget_share)!r}D * sum(source_size) OVER ()"
-    spent = f"{max_copies} * coalesce(sum(source_size) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+    spent = f"{max_copies} * (sum(source_size) OVER ({order}) - source_size)"
     sharing = f"sum(weight) OVER ({order} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
     return weighed.selectExpr("*", f"({budget} - {spent}) / {sharing} AS level").selectExpr(
         "source",

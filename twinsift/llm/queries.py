@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.llm import mixing, quality, toxicity, unigram
+from twinsift.llm import quality, recipe, toxicity, unigram
 from twinsift.llm.corpus import corpus_table
 from twinsift.llm.embedding_duplicates import embedding_groups
 from twinsift.llm.minhash import Similarity
 from twinsift.llm.near_duplicates import near_duplicate_groups
 from twinsift.llm.passages import remove_repeated_passages
-from twinsift.llm.training import fold, known_labels
+from twinsift.llm.training import known_labels
 from twinsift.llm.words import word_count
 from twinsift.sources.scratch import written
 
-SCORE_THRESHOLD = 0.3
-SOURCE_WEIGHTS = (5, 2, 1)
-MIX_BUDGET_SHARE, MIX_MAX_COPIES = 1.5, 2
-
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
@@ -28,29 +26,18 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return tokenized.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))
 
 
-def held_out_from_quality() -> Column:
-    """Whether a document is in the fifth whose quality labels are kept for evaluation."""
-    return fold(5) == 0
-
-
-def corpus_quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
-    """The quality classifier, trained on the corpus's labels that are not held out."""
-    labels = corpus_table(spark, folder, "labels").where(~held_out_from_quality())
-    return quality.train_quality_model(corpus_table(spark, folder, "documents"), labels)
-
-
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the probability that it is of good quality."""
-    score = quality.quality_score("text", corpus_quality_model(spark, folder))
-    return _scored(corpus_table(spark, folder, "documents"), held_out_from_quality(), score)
+    score = quality.quality_score("text", recipe.corpus_quality_model(spark, folder))
+    return _scored(corpus_table(spark, folder, "documents"), recipe.held_out_from_quality(), score)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, the probability that it is toxic. A quarter of the labels is kept for evaluation.
+    """For every document, the probability that it is toxic.
 
     Only documents labelled toxic serve as examples. The other labels just tell how common toxic documents are.
     """
-    documents, held_out = corpus_table(spark, folder, "documents"), fold(4) == 2
+    documents, held_out = corpus_table(spark, folder, "documents"), recipe.held_out_from_toxicity()
     labels = known_labels(corpus_table(spark, folder, "labels").where(~held_out), "toxic")
     [prior] = labels.selectExpr("(coalesce(sum(label), 0) + 0.1D) / (count(*) + 1)").first()
     model = toxicity.train_toxicity_model(documents, labels.where("label = 1"), prior)
@@ -59,7 +46,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scored(documents: DataFrame, held_out: Column, score: Column) -> DataFrame:
     scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= recipe.SCORE_THRESHOLD).cast("int"))
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,20 +59,47 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(corpus_table(spark, folder, "documents"), Similarity(shingle_words=3, threshold=0.85))
 
 
-def planned_source_mix(documents: DataFrame, size: Column) -> DataFrame:
-    """A mix of one and a half times the documents, none more than twice, whose sources weigh 5, 2, 1, 5, ..."""
-    weights = mixing.cyclic_weights(documents, SOURCE_WEIGHTS)
-    return mixing.plan_mix(documents, weights, size, budget_share=MIX_BUDGET_SHARE, max_copies=MIX_MAX_COPIES)
+_REACH = """reach AS (FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a),
+    lowest AS (SELECT a, min(b) AS b FROM reach GROUP BY a)"""
+NEAR_DUPLICATE_DOCUMENTS_SQL = rf"""WITH RECURSIVE
+    split AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    shingles AS (
+        SELECT DISTINCT doc_id, unnest([words[i + 1:i + 3] FOR i IN range(greatest(len(words) - 2, 1))]) AS shingle
+        FROM split WHERE len(words) > 0),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+    links AS (
+        SELECT l.doc_id AS a, r.doc_id AS b FROM sized l JOIN sized r USING (shingle)
+        GROUP BY a, b, l.size, r.size HAVING 100 * count(*) >= 85 * (l.size + r.size - count(*))),
+    {_REACH}
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = d.doc_id) AS n_shingles,
+    least(doc_id, b) AS component_id, doc_id = component_id AS kept
+FROM documents d LEFT JOIN lowest ON a = doc_id"""
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes."""
     documents = corpus_table(spark, folder, "documents")
     sized = written(documents.select("doc_id", "source", word_count("text").alias("size")))
-    planned = planned_source_mix(sized, F.col("size"))
+    planned = recipe.planned_source_mix(sized, F.col("size"))
     return planned.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every embedding, where linked embeddings have a cosine of at least 0.95."""
     return embedding_groups(corpus_table(spark, folder, "embeddings"), min_cosine=0.95)
+
+
+NEAR_DUPLICATE_EMBEDDINGS_SQL = f"""WITH RECURSIVE
+    usable AS MATERIALIZED (
+        SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND [x FOR x IN embedding IF x != 0] != []),
+    links AS (
+        SELECT l.vec_id AS a, r.vec_id AS b FROM usable l JOIN usable r ON len(l.vector) = len(r.vector)
+        WHERE a != b AND list_cosine_similarity(l.vector, r.vector) >= 0.95),
+    {_REACH}
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links,
+    least(vec_id, b) AS component_id, vec_id = component_id AS kept
+FROM embeddings LEFT JOIN lowest ON a = vec_id"""

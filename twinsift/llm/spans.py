@@ -29,7 +29,8 @@ def merged_spans(spans: DataFrame) -> DataFrame:
     # With starts and ends sorted apart, a gap lies wherever an end comes before the next start.
     opening = "filter(starts, (start, place) -> coalesce(get(ends, place - 1) < start, true))"
     closing = "filter(ends, (end, place) -> coalesce(end < get(starts, place + 1), true))"
-    return bounds.selectExpr(*TEXT_KEY, f"zip_with({opening}, {closing}, (a, b) -> struct(a AS start, b AS end)) AS spans")
+    spans = f"zip_with({opening}, {closing}, (a, b) -> struct(a AS start, b AS end))"
+    return bounds.selectExpr(*TEXT_KEY, f"{spans} AS spans")
 
 
 def text_outside(data: str, spans: str) -> str:

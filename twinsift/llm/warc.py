@@ -175,7 +175,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index entries of all normalised archives in a folder, with the columns of ``INDEX_SCHEMA``."""
     if not Files(spark).exists(folder):
         return empty_frame(spark, INDEX_SCHEMA)
-    entries = spark.read.json(without_wildcards(folder), INDEX_SCHEMA, mode="FAILFAST", pathGlobFilter=f"*{INDEX_SUFFIX}")
+    reader = spark.read.schema(INDEX_SCHEMA).options(mode="FAILFAST", pathGlobFilter=f"*{INDEX_SUFFIX}")
+    entries = reader.json(without_wildcards(folder))
     return entries.withColumn("archive", F.concat(F.lit(posixpath.join(folder, "")), "archive"))
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 RECORD_END = b"\r\n\r\n"
 
+# Some servers end the lines of their headers with a bare line feed.
+_BLANK_LINE = re.compile(rb"\n\r?\n")
 _MAX_HEADER_BYTES = 1 << 24
 _READ_BYTES = 1 << 20
 
@@ -38,7 +41,7 @@ def payload_digest(payload: bytes) -> str:
 def payload_of(header: Header, block: bytes) -> bytes:
     """The body of an HTTP message as it was sent; of other records, the whole block."""
     is_http = header.fields.get("content-type", "").startswith("application/http")
-    return block.partition(b"\r\n\r\n")[2] if is_http else block
+    return b"".join(_BLANK_LINE.split(block, maxsplit=1)[1:]) if is_http else block
 
 
 def read_header(stream: BinaryIO) -> Header | None:
