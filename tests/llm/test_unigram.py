@@ -42,7 +42,8 @@ def test_no_segmentation_scores_higher(vocabulary, texts):
     @cache
     def best(rest: str) -> float:
         options = {rest[:1]: unknown} | vocabulary
-        return max(score + best(rest[len(piece) :]) for piece, score in options.items() if rest.startswith(piece)) if rest else 0
+        totals = (score + best(rest[len(piece) :]) for piece, score in options.items() if rest.startswith(piece))
+        return max(totals) if rest else 0
 
     ids = model.encode(ragged(texts))
     assert model.decode(ids).as_binary().to_pylist() == [text.encode() for text in texts]
@@ -51,6 +52,14 @@ def test_no_segmentation_scores_higher(vocabulary, texts):
         assert total == best(text and f" {text}".replace(" ", "▁"))
 
 
+def test_long_units_get_the_same_pieces_on_their_own_as_side_by_side(tokenizer, monkeypatch):
+    texts = ragged(["a" * 499, prose(1, 60).replace(" ", ""), "=" * 100 + " " * 77 + "x", "привет" * 18, *ODD_TEXTS])
+    side_by_side = tokenizer.encode(texts).as_lists()
+    monkeypatch.setattr(unigram, "_LONG_UNIT_BYTES", 2)
+    monkeypatch.setattr(unigram, "_LATTICE_BYTES", 7)
+    assert tokenizer.encode(texts).as_lists() == side_by_side
+
+
 def test_the_sentencepiece_library_finds_the_same_pieces(tokenizer):
     messages = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
     path = os.path.join(os.environ["TOKENIZER_DIR"], unigram.DEFAULT_MODEL)
@@ -64,7 +73,7 @@ def test_the_sentencepiece_library_finds_the_same_pieces(tokenizer):
 
 
 def test_every_text_decodes_to_itself_without_a_shuffle(spark, tokenizer):
-    texts = [*ODD_TEXTS, None, "same", "same", prose(1, 500_000), "a" * 20_000, "梦" * 100_000]
+    texts = [*ODD_TEXTS, None, "same", "same", prose(1, 500_000), "a" * 1_000_000, "梦" * 100_000]
     documents = frame(spark, DOCUMENTS, [(None, text) for text in texts]).selectExpr("*", "'x' AS token_ids")
     tokenized = unigram.tokenize(documents, tokenizer)
     assert tokenized.columns == ["doc_id", "text", "token_ids", "n_tokens"]

@@ -2,13 +2,19 @@
 
 A text is cut into the pieces whose log scores have the highest sum. Texts are not normalised, and a character
 without a piece is spelled in byte pieces, so decoding gives back every text exactly.
+
+No piece reaches across two bytes that follow each other in none. A text falls apart there into units, mostly words,
+and each distinct unit of a batch is searched once.
 """
 
 from __future__ import annotations
 
+import math
 import os
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +24,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.arrays import Ragged
-from twinsift.llm.batches import over_texts, portions
+from twinsift.llm.arrays import Ragged, ranges
+from twinsift.llm.batches import over_texts, portions, text_portions
 from twinsift.llm.double_array import DoubleArrayTrie
 
 SPACE_MARKER = "\u2581"
@@ -28,8 +34,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # What SentencePiece decodes an unknown piece to, and how far it scores one below the worst known piece.
 _UNKNOWN_SURFACE, _UNKNOWN_PENALTY = " \u2047 ".encode(), 10.0
 _SPACE = ord(" ")
-# Each distinct word of a portion is searched once, so portions are larger than usual.
-_PORTION = 1 << 21
+# Units repeat more in larger portions of text. The lattice takes a hundred bytes per byte and is built for less.
+_TEXT_BYTES, _LATTICE_BYTES = 1 << 21, 1 << 16
+_LONG_UNIT_BYTES = 1 << 9
 
 
 class _Edges(NamedTuple):
@@ -43,13 +50,17 @@ class _Edges(NamedTuple):
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """Pieces with log scores. ``surfaces`` holds the bytes of each id, then those of an unknown id."""
+    """Pieces with log scores.
+
+    ``surfaces`` holds the bytes of each id, then those of an unknown id. ``separable[256 * a + b]`` tells that no
+    piece and no character has byte ``b`` after byte ``a``.
+    """
 
     trie: DoubleArrayTrie
     scores: np.ndarray
     byte_ids: np.ndarray
     surfaces: Ragged
-    pieces_span_words: bool
+    separable: np.ndarray
 
     @classmethod
     def of(cls, pieces: Sequence[str | None], scores: Sequence[float]) -> UnigramModel:
@@ -60,12 +71,14 @@ class UnigramModel:
             raise ValueError("The vocabulary needs a piece for each of the 256 bytes")
         surfaces = [byte_pieces.get(piece) or (piece or "").replace(SPACE_MARKER, " ").encode() for piece in pieces]
         searched = {surfaces[number]: number for piece, number in ids.items() if piece and piece not in byte_pieces}
+        separable = np.tile(_opens_character(np.arange(256)), 256)
+        separable[[256 * a + b for surface in searched for a, b in pairwise(surface)]] = False
         return cls(
             DoubleArrayTrie.of(searched),
             np.asarray(scores, np.float64),
             np.array([ids[piece] for piece in byte_pieces], np.int32),
             Ragged.of_texts(pa.array([*surfaces, _UNKNOWN_SURFACE])),
-            any(b" " in surface.lstrip(b" ") for surface in searched),
+            separable,
         )
 
     @property
@@ -78,12 +91,12 @@ class UnigramModel:
         filled = texts.lengths > 0
         spaced = Ragged.of_lengths(np.insert(texts.values, texts.offsets[:-1][filled], _SPACE), texts.lengths + filled)
         is_cut = np.zeros(len(spaced.values) + 1, bool)
-        if not self.pieces_span_words:
-            is_cut[1:-1] = (spaced.values[1:] == _SPACE) & (spaced.values[:-1] != _SPACE)
+        is_cut[1:-1] = self.separable[spaced.values[:-1].astype(np.uint16) << 8 | spaced.values[1:]]
         is_cut[spaced.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = pc.dictionary_encode(Ragged(spaced.values, cuts).as_binary())
-        ids = self._segment(Ragged.of_texts(words.dictionary)).take(words.indices.to_numpy())
+        units = pc.dictionary_encode(Ragged(spaced.values, cuts).as_binary())
+        distinct = Ragged.joined(map(self._segment, text_portions(units.dictionary, _LATTICE_BYTES)))
+        ids = distinct.take(units.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, spaced.offsets)])
 
     def decode(self, ids: Ragged) -> Ragged:
@@ -94,19 +107,62 @@ class UnigramModel:
         spaced = (texts.lengths > 0) & (np.append(texts.values, 0)[texts.offsets[:-1]] == _SPACE)
         return Ragged.of_lengths(np.delete(texts.values, texts.offsets[:-1][spaced]), texts.lengths - spaced)
 
-    def _segment(self, words: Ragged) -> Ragged:
-        if not len(words.values):
-            return Ragged(np.zeros(0, np.int32), words.offsets)
-        edges = self._lattice(words)
-        path = _best_path(edges, len(words.values))
-        return Ragged(edges.ids[path], np.searchsorted(edges.starts[path], words.offsets))
-
-    def _lattice(self, words: Ragged) -> _Edges:
+    def _segment(self, units: Ragged) -> Ragged:
+        """The best pieces for each unit. Short units are searched side by side, long ones on their own."""
+        is_long = units.lengths > _LONG_UNIT_BYTES
+        short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
+        found = [self._viterbi_side_by_side(units.take(short)), *(self._viterbi(units[row]) for row in long)]
+        return Ragged.joined(found).take(np.argsort(np.concatenate([short, long]), kind="stable"))
+
+    def _viterbi(self, unit: np.ndarray) -> Ragged:
+        """One row of the pieces that cover a unit with the highest sum. On a tie, the longer last piece wins."""
+        best, last_piece = array("d", [0.0]) + array("d", [-math.inf]) * len(unit), array("i", [0]) * (len(unit) + 1)
+        lengths = self.surfaces.lengths
+        for first, following in pairwise([*np.flatnonzero(_opens_character(unit))[::_LATTICE_BYTES], len(unit)]):
+            stretch = unit[first : following + lengths.max()]
+            edges = self._lattice(Ragged.of_lengths(stretch, [len(stretch)]))
+            order = np.argsort(edges.starts, kind="stable")[: np.count_nonzero(edges.starts < following - first)]
+            columns = (edges.starts + first, edges.ends + first, edges.ids, edges.scores)
+            for start, end, piece, score in zip(*(column[order].tolist() for column in columns)):
+                if best[start] + score > best[end]:
+                    best[end], last_piece[end] = best[start] + score, piece
+
+        pieces, end = array("i"), len(unit)
+        while end:
+            pieces.append(last_piece[end])
+            end -= lengths.item(pieces[-1])
+        return Ragged.of_lengths(np.array(pieces)[::-1], [len(pieces)])
+
+    def _viterbi_side_by_side(self, units: Ragged) -> Ragged:
+        """The same search for many units, which all advance together by one position per step."""
+        edges, size = self._lattice(units), len(units.values)
+        depths = np.append(ranges(0, units.lengths), 0).astype(np.uint16)
+        edge_depths = depths.take(edges.starts)
+        steps = Ragged.of_lengths(np.argsort(edge_depths, kind="stable"), np.bincount(edge_depths))
+
+        best, arrival = np.full(size + 1, -np.inf), np.zeros(size + 1, np.int64)
+        for depth in range(len(steps)):
+            step = steps[depth]
+            ends = edges.ends.take(step)
+            totals = edges.scores.take(step) + (best.take(edges.starts.take(step)) if depth else 0.0)
+            better = np.flatnonzero(totals > best.take(ends))
+            ends = ends.take(better)
+            best[ends], arrival[ends] = totals.take(better), step.take(better)
+
+        on_path, places = np.zeros(size + 1, bool), units.offsets[1:]
+        while len(places):
+            on_path[places] = True
+            places = edges.starts.take(arrival.take(places))
+            places = places[depths.take(places) > 0]
+        path = arrival[on_path]
+        return Ragged(edges.ids[path], np.searchsorted(edges.starts[path], units.offsets))
+
+    def _lattice(self, units: Ragged) -> _Edges:
         """Every piece at every place where it fits, and byte pieces for the characters that are no piece."""
-        data = words.values
+        data = units.values
         is_border = np.zeros(len(data) + 1, bool)
-        is_border[words.offsets] = True
-        opens_character = ((data & 0xC0) != 0x80) | is_border[:-1]
+        is_border[units.offsets] = True
+        opens_character = _opens_character(data) | is_border[:-1]
         characters = np.flatnonzero(opens_character)
         widths = np.diff(characters, append=len(data))
         uncovered = np.zeros(len(data), np.int32)
@@ -122,35 +178,9 @@ class UnigramModel:
         return _Edges(*map(np.concatenate, zip(*found)))
 
 
-def _best_path(edges: _Edges, size: int) -> np.ndarray:
-    """Viterbi search: the edges, in order, that cover all positions with the highest sum of scores.
-
-    The lattice falls apart wherever no edge reaches across. All these stretches advance together, one position per
-    step. Of paths with equal sums, that with the longer last piece wins.
-    """
-    reach = np.zeros(size + 1, np.int64)
-    np.maximum.at(reach, edges.starts + 1, edges.ends)
-    is_break = np.maximum.accumulate(reach) == np.arange(size + 1)
-    breaks = np.flatnonzero(is_break)
-    depths = edges.starts - np.repeat(breaks[:-1], np.diff(breaks)).take(edges.starts)
-    order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
-    steps = Ragged.of_lengths(order, np.unique_counts(depths).counts)
-
-    best, arrival = np.full(size + 1, -np.inf), np.zeros(size + 1, np.int64)
-    for number in range(len(steps)):
-        step = steps[number]
-        ends = edges.ends.take(step)
-        totals = edges.scores.take(step) + (best.take(edges.starts.take(step)) if number else 0.0)
-        better = np.flatnonzero(totals > best.take(ends))
-        ends = ends.take(better)
-        best[ends], arrival[ends] = totals.take(better), step.take(better)
-
-    on_path, places = np.zeros(size + 1, bool), breaks[1:]
-    while len(places):
-        on_path[places] = True
-        places = edges.starts.take(arrival.take(places))
-        places = places[~is_break.take(places)]
-    return arrival[on_path]
+def _opens_character(data: np.ndarray) -> np.ndarray:
+    """Which UTF-8 bytes do not continue a character."""
+    return data & 0xC0 != 0x80
 
 
 def read_vocabulary(path: str) -> tuple[list[str | None], np.ndarray]:
@@ -161,7 +191,8 @@ def read_vocabulary(path: str) -> tuple[list[str | None], np.ndarray]:
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())
-    pieces = [None if model.is_control(i) or model.is_unused(i) or model.is_unknown(i) else model.id_to_piece(i) for i in ids]
+    silent = (model.is_control, model.is_unused, model.is_unknown)
+    pieces = [None if any(is_kind(i) for is_kind in silent) else model.id_to_piece(i) for i in ids]
     scores = np.array([model.get_score(i) for i in ids], np.float32)
     if np.array_equal(scores, np.round(scores)):
         frequencies = 1 / np.arange(1, len(pieces) + 1)
@@ -180,7 +211,7 @@ def encoded(text: Column | str, model: UnigramModel) -> Column:
     def encode_pieces(texts: Ragged) -> pa.Array:
         return model.encode(texts).as_lists()
 
-    return over_texts(encode_pieces, text, "array<int>", _PORTION)
+    return over_texts(encode_pieces, text, "array<int>", _TEXT_BYTES)
 
 
 def decoded(ids: Column | str, model: UnigramModel) -> Column:
@@ -192,13 +223,13 @@ def decoded(ids: Column | str, model: UnigramModel) -> Column:
 
     def decode_pieces(lists: pa.Array) -> pa.Array:
         texts = []
-        for rows in portions(pc.list_value_length(lists).fill_null(0).to_numpy(), _PORTION // 32):
+        for rows in portions(pc.list_value_length(lists).fill_null(0).to_numpy(), _LATTICE_BYTES):
             spelled = model.decode(Ragged.of_lists(lists[rows], -1)).as_binary()
             texts.append(pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.string()))
         return pa.concat_arrays(texts)
 
-    ids = F.col(ids) if isinstance(ids, str) else ids
-    return F.arrow_udf(decode_pieces, "string")(ids.cast("array<int>"))
+    # Given ids fresh from ``encoded`` as they are, Spark would fuse the two functions and encode a second time.
+    return F.arrow_udf(decode_pieces, "string")(F.coalesce(ids, F.array()).cast("array<int>"))
 
 
 def tokenize(documents: DataFrame, model: UnigramModel) -> DataFrame:
