@@ -24,27 +24,43 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For undirected links ``(a, b)``, every ``node`` with the smallest id of its component as ``root``.
 
     The roots themselves are left out. This is the alternating star algorithm of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014).
+    Components in MapReduce and Beyond" (2014). Leaves, such as all copies of a row, sit it out and follow their
+    neighbour at the end.
     """
-    links = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    links = written(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
+    nodes = _lowest_links(links)
+    leaves = nodes.where("is_leaf").selectExpr("node", "lowest AS root")
+    nodes = nodes.where("NOT is_leaf")
+    if nodes.isEmpty():
+        return leaves
+
+    links = look_up(links, nodes, ["node"], "left_semi")
     while True:
-        links = written(links)
-        nodes = written(
-            links.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
-            .groupBy("node")
-            .agg(*exprs("min(root) AS lowest", "min(root) = max(root) AND count(root) = count(*) AS is_leaf"))
-            .where("lowest IS NOT NULL")
-        )
+        links = written(_contract_stars(links, nodes.drop("is_leaf")))
+        nodes = _lowest_links(links)
         if nodes.where("NOT is_leaf").isEmpty():
-            return nodes.selectExpr("node", "lowest AS root")
-        links = _contract_stars(links, nodes.drop("is_leaf"))
+            return _moved_down(leaves, nodes.drop("is_leaf")).union(nodes.drop("is_leaf"))
 
 
-def _contract_stars(links: DataFrame, lowest_links: DataFrame) -> DataFrame:
-    # Large star: a link moves on to the lowest neighbour of its lower end.
+def _lowest_links(links: DataFrame) -> DataFrame:
+    """Each ``node`` with a lower neighbour, the ``lowest``, and whether that is its only neighbour: ``is_leaf``."""
+    return written(
+        links.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
+        .groupBy("node")
+        .agg(*exprs("min(root) AS lowest", "min(root) = max(root) AND count(root) = count(*) AS is_leaf"))
+        .where("lowest IS NOT NULL")
+    )
+
+
+def _moved_down(links: DataFrame, lowest_links: DataFrame) -> DataFrame:
+    """Let every link move on to the lowest neighbour of its lower end."""
     moved = look_up(links, lowest_links.withColumnRenamed("node", "root"), ["root"])
-    moved = moved.selectExpr("node", "coalesce(lowest, root) AS root").distinct()
-    # Small star: a node keeps its lowest neighbour and hands the others over to it.
+    return moved.selectExpr("node", "coalesce(lowest, root) AS root")
+
+
+def _contract_stars(links: DataFrame, lowest_links: DataFrame) -> DataFrame:
+    """The large-star step, then the small-star step: a node hands its other neighbours over to its lowest."""
+    moved = _moved_down(links, lowest_links).distinct()
     handed_over = look_up(moved, moved.groupBy("node").agg(F.min("root").alias("lowest")), ["node"])
     return handed_over.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
