@@ -14,6 +14,7 @@ from twinsift.operators.comparison import Comparison
 from twinsift.operators.first_differences import first_differences
 from twinsift.operators.joins import look_up
 from twinsift.operators.patch import revert_diff
+from twinsift.operators.rules import Rules
 from twinsift.plans.release import release_through_gate
 from twinsift.plans.sync import start_copy, synchronize
 from twinsift.plans.trends import store_findings, trends_since
@@ -48,9 +49,14 @@ PUBLISH_FULL_DIFF_SQL = f"{sql.WITH_POSTINGS} FROM diff"
 
 
 def restore_from_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Roll the new postings back to the old ones with the published diff, so the old export need not be kept."""
-    new = warehouse.table(spark, folder, "postings_right")
-    return revert_diff(new, publish_full_diff(spark, folder), BY_RECORD_ID)
+    """Roll the new postings back to the old ones with a stored diff, so the old export need not be kept.
+
+    The diff is taken without a key, which lists every differing row once instead of once per counterpart.
+    """
+    old, new = warehouse.sides(spark, folder, "postings")
+    by_whole_row, patch = Rules(exclude_patterns=warehouse.LOAD_MARKS), scratch_table(spark, "patch")
+    publish_diff(old, new, by_whole_row, patch)
+    return revert_diff(new, patch.read(), by_whole_row)
 
 
 RESTORE_FROM_DIFF_SQL = f"{sql.WITH_POSTINGS} SELECT DISTINCT * FROM lefts"
