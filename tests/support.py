@@ -11,8 +11,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from twinsift import Comparison, Rules
@@ -21,8 +22,11 @@ NAN, INF = math.nan, math.inf
 
 
 def data_folder(scale: str) -> str:
-    """The folder of the exported tables at one scale."""
-    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+    """The folder of the exported tables at one scale. 'odd', a copy with more nulls and repeats, is optional."""
+    folder = Path(os.environ["TEST_DATA_DIR"], scale)
+    if scale == "odd" and not folder.exists():
+        pytest.skip("There is no odd copy of the tables")
+    return str(folder)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
@@ -90,14 +94,15 @@ def warehouse_database(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 # Result columns that hold computed doubles. Results without one must equal their SQL to the last bit.
-_COMPUTED_DOUBLES = {"left_mean", "distance", "slope"}
+_COMPUTED_DOUBLES = {"left_mean", "distance", "slope", "p_value"}
 
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    """The result has the columns and rows that DuckDB finds for a statement over the same tables."""
+    """The result has the columns, types and rows that DuckDB finds for a statement over the same tables."""
     with warehouse_database(folder) as database:
         expected = database.sql(statement)
-        assert result.columns == expected.columns
+        schema = from_arrow_schema(pa.table(expected.limit(0)).schema, prefer_timestamp_ntz=True)
+        assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
         compare = assert_close_rows if _COMPUTED_DOUBLES & set(result.columns) else assert_rows
         compare(result, expected.fetchall())
 

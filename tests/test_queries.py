@@ -32,9 +32,10 @@ def changed_profile_columns() -> list[set[str]]:
     return [names for [text] in slots if (names := set(text.split("::")) - {""})]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize(("check", "statement"), CHECKS_WITH_SQL)
-def test_check_equals_its_sql(spark, check, statement):
-    folder = data_folder("sf0.01")
+def test_check_equals_its_sql(spark, check, statement, scale):
+    folder = data_folder(scale)
     assert_matches_sql(check(spark, folder), statement, folder)
 
 
@@ -81,13 +82,19 @@ def test_fingerprints_differ_exactly_on_the_days_with_differences(spark):
     assert_rows(prints.where("NOT same").select("posted_day"), days)
 
 
-def test_row_overlap_is_close(spark):
-    [(left, right, either)] = exact(
-        f"""{sql.WITH_POSTINGS} SELECT (SELECT count(*) FROM (SELECT DISTINCT * FROM lefts)),
-        (SELECT count(*) FROM (SELECT DISTINCT * FROM rights)), (SELECT count(*) FROM (FROM lefts UNION FROM rights))"""
+def test_row_overlap_is_close_in_every_period(spark):
+    periods = exact(
+        f"""{sql.WITH_POSTINGS} SELECT period, count(*) FILTER (on_left), count(*) FILTER (on_right), count(*)
+        FROM (SELECT * EXCLUDE (side), bool_or(side = 'left') AS on_left, bool_or(side = 'right') AS on_right
+                FROM stacked GROUP BY ALL),
+            unnest(['all', coalesce(strftime(posted_at, '%Y-%m'), 'undated')]) AS periods(period)
+        GROUP BY period"""
     )
-    whole = estimates.approx_row_overlap(spark, data_folder("sf0.1")).where("period = 'all'").first()
-    assert whole[1:] == pytest.approx((left, right, either, (left + right - either) / either), rel=0.03)
+    estimated = {row.period: row for row in estimates.approx_row_overlap(spark, data_folder("sf0.1")).collect()}
+    assert len(estimated) == len(periods)
+    for period, left, right, either in periods:
+        assert estimated[period][1:4] == pytest.approx((left, right, either), rel=0.03)
+        assert estimated[period].similarity == pytest.approx((left + right - either) / either, rel=0.03)
 
 
 def test_sampled_rate_is_close(spark):
