@@ -40,6 +40,8 @@ CONVERSATION_SCHEMA = (
 _PORTION_BYTES = 1 << 21
 # Rough sizes by which conversations are dealt out before they are encoded.
 _TOKEN_BYTES, _MARKER_BYTES = 4, 16
+# A task reads no more than so many times the text that a tree can hold to make one.
+_MAX_SHARING = 64
 
 
 @dataclass
@@ -169,7 +171,7 @@ def _runs(conversations: DataFrame, max_bytes: int, max_conversations: int) -> D
     steps = steps.selectExpr("opening", "conv_id", "depth", "turn.sizes AS size", prefix)
     weighed = with_group_facts(written(steps), ["prefix"], users=F.count("*")).groupBy("opening", "conv_id").agg(
         F.expr("sort_array(collect_list(struct(depth, prefix))).prefix AS path"),
-        F.expr(f"greatest(sum(size div users), {place}) AS weight"),
+        F.expr(f"greatest(sum(size div least(users, {_MAX_SHARING})), {place}) AS weight"),
     )
     in_order = with_running_totals(written(weighed), ["opening"], ["path", "conv_id"], {"filled": "weight"})
     return in_order.selectExpr("opening", "conv_id", f"(filled - weight) div {max_bytes} AS run").where("run > 0")
