@@ -35,8 +35,11 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, small_batches, dims, b
     chance = np.random.default_rng(dims)
     loners = chance.normal(size=(150, dims))
     crowd = turned(np.repeat(loners[:1], 150, axis=0), 0.974, chance)
+    centres = np.vstack([loners[1:3], turned(loners[1:2], 0.93, chance)])
+    tight = np.vstack([turned(np.repeat(centres, 12, axis=0), cosine, chance) for cosine in (0.999, 0.988, 0.97)])
     close, not_quite = turned(loners[:80], 0.95 + 1e-9, chance), turned(loners[70:], 0.95 - 1e-9, chance)
-    vectors = chance.permutation(np.vstack([loners, crowd, 3 * close, not_quite, np.repeat(close[:3], 20, axis=0)]))
+    copies = np.repeat(np.vstack([close[:3], tight[:1]]), 20, axis=0)
+    vectors = chance.permutation(np.vstack([loners, crowd, tight, 3 * close, not_quite, copies]))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.95
     roots = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
@@ -46,6 +49,12 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, small_batches, dims, b
     )
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_five_billion_pairs(spark):
+    crowd = spark.range(100_000).selectExpr("id AS vec_id", "array(1, 2, id / 1e6, 3, -id / 1e7) AS embedding")
+    rows = embedding_groups(crowd.union(frame(spark, EMBEDDINGS, [(-1, [3.0, 0.0, 2.0, 0.0, 1.0])])))
+    assert_rows(rows.groupBy("component_id", "n_links").count(), [(0, 99_999, 100_000), (-1, 0, 1)])
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark, small_batches):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0]] * 2
     rows = [(1, [1e300, 1e300]), (2, [1e-300, 1e-300]), (2, [1e-300, 1e-300]), (3, [1.0, 1.0, 0.0]), (None, [1.0, 1.0])]

@@ -1,6 +1,7 @@
 """Groups of nearly parallel embeddings, found exactly by a subspace pigeonhole join.
 
-1. Copies are counted and travel once.
+1. Copies are counted and travel once. The members of a tight crowd (see ``vector_cores``) are counted too, and only
+   visit the other points.
 2. Each block of rotated coordinates is range-joined on a grid under its share of the squared-distance budget (see
    ``subspace_grid``). Only one-byte codes are shuffled for that, and a crowded cell is cut into tiles.
 3. The points that have a candidate in a cell meet there again with their full vectors, and the candidates are
@@ -23,13 +24,14 @@ from pyspark.sql import functions as F
 from twinsift.llm.arrays import Ragged, struct_lists, united
 from twinsift.llm.groups import map_groups
 from twinsift.llm.subspace_grid import SubspaceGrid, padded_matrix
+from twinsift.llm.vector_cores import NO_CORE, Cores
 from twinsift.operators.graphs import connected_components
 from twinsift.operators.joins import broadcast_if_small, look_up
 from twinsift.sources.frames import empty_frame
 from twinsift.sources.scratch import written
 
-# The grid's cuts are fitted on about so many vectors. They balance the work and do not affect the result.
-GRID_SAMPLE_ROWS = 4096
+# Cores and the grid's cuts are fitted on about so many vectors. They shape the work and do not affect the result.
+SAMPLE_ROWS = 2048
 # The most vector components that the hosts of one tile have together.
 TILE_COMPONENTS = 1 << 21
 
@@ -79,27 +81,38 @@ def embedding_groups(
 
 
 def _findings(distinct: DataFrame, min_cosine: float, block_dims: int, tile_rows: int | None, seed: int) -> DataFrame:
-    """Per tile and linked ``point``: the rows it ``links`` with there, and an id that it is ``joined_to``."""
+    """Per core or tile and linked ``point``: the rows it ``links`` with there, and an id that it is ``joined_to``."""
     count, dims = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     if count < 2:
         return empty_frame(distinct.sparkSession, _FINDINGS)
-    plain = SubspaceGrid.of(dims, block_dims, min_cosine, seed)
-    tile_rows = tile_rows or TILE_COMPONENTS // plain.width
-
-    def rotate(vectors: pa.Array) -> pa.Array:
-        codes = plain.codes(_matrix(vectors, plain))
-        return Ragged.of_lengths(codes.ravel(), np.full(len(codes), plain.width)).as_binary().cast(pa.binary())
-
-    coded = written(distinct.select("point", F.arrow_udf(rotate, "binary")("vector").alias("code")))
-    sample = coded.select("code").sample(min(GRID_SAMPLE_ROWS / count, 1.0), seed=0).toArrow()
+    grid = SubspaceGrid.of(dims, block_dims, min_cosine, seed)
+    drawn = distinct.select("vector").sample(min(SAMPLE_ROWS / count, 1.0), seed=0).toArrow()
+    sample, tile_rows = _matrix(drawn["vector"].combine_chunks(), grid), tile_rows or TILE_COMPONENTS // grid.width
+    cores = Cores.found_in(sample, min_cosine)
     # Cells are meant to be two thirds full, so that few of them overflow into a second tile.
-    grid = plain.fitted(_codes(sample["code"].combine_chunks()), 1.5 * count / tile_rows)
+    residents = sample[cores.of(sample) == NO_CORE]
+    grid = grid.fitted(grid.codes(residents), 1.5 * count * len(residents) / len(sample) / tile_rows)
+
+    def locate(vectors: pa.Array) -> pa.Array:
+        matrix, is_full_length = _matrix(vectors, grid), vectors.value_lengths().to_numpy() == dims
+        codes = Ragged.of_lengths(grid.codes(matrix).ravel(), np.full(len(matrix), grid.width)).as_binary()
+        fields = {"code": codes.cast(pa.binary()), "core": np.where(is_full_length, cores.of(matrix), NO_CORE)}
+        return pa.record_batch(fields).to_struct_array()
 
+    place = F.arrow_udf(locate, "struct<code: binary, core: long>")("vector")
+    coded = written(distinct.withColumn("place", place).select("point", "first", "copies", "place.*"))
     placed = _in_cells(coded, grid)
     suspects = written(_by_tile(placed, tile_rows, lambda tile: _suspects(tile, grid), placed.schema).distinct())
     with_vectors = written(look_up(suspects, distinct, ["point"], "inner"))
     verified_rows = max(tile_rows // _CODES_PER_DOUBLE, 8)
-    return _by_tile(with_vectors, verified_rows, lambda tile: _verified(tile, grid, min_cosine), _FINDINGS)
+    verified = _by_tile(with_vectors, verified_rows, lambda tile: _verified(tile, grid, min_cosine), _FINDINGS)
+    return verified.unionByName(_within_cores(coded.where(F.col("core") != NO_CORE)))
+
+
+def _within_cores(members: DataFrame) -> DataFrame:
+    """Link every member with the rest of its core. There are fewer cores than sampled rows."""
+    cores = members.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("first").alias("joined_to"))
+    return members.join(F.broadcast(cores), "core").selectExpr("point", "first", "rows - copies AS links", "joined_to")
 
 
 def _matrix(vectors: pa.Array, grid: SubspaceGrid) -> np.ndarray:
@@ -113,8 +126,8 @@ def _codes(column: pa.Array) -> np.ndarray:
 def _in_cells(coded: DataFrame, grid: SubspaceGrid) -> DataFrame:
     """Each point once for every ``block`` and ``cell`` that it has to go to, with whether that ``is_home``."""
 
-    def list_cells(column: pa.Array) -> pa.Array:
-        by_block = [grid.cells(_codes(column), block) for block in grid.blocks]
+    def list_cells(column: pa.Array, cores: pa.Array) -> pa.Array:
+        by_block = [grid.cells(_codes(column), block, cores.to_numpy() != NO_CORE) for block in grid.blocks]
         blocks = np.repeat(grid.blocks, [len(rows) for rows, _, _ in by_block])
         rows, cells, is_home = map(np.concatenate, zip(*by_block))
         order = np.argsort(rows, kind="stable")
@@ -122,7 +135,7 @@ def _in_cells(coded: DataFrame, grid: SubspaceGrid) -> DataFrame:
         return struct_lists(offsets, block=blocks[order], cell=cells[order], is_home=is_home[order])
 
     cells = F.arrow_udf(list_cells, "array<struct<block: long, cell: long, is_home: boolean>>")
-    return coded.select("*", F.inline(cells("code")))
+    return coded.select("point", "code", F.inline(cells("code", "core")))
 
 
 def _by_tile(placed: DataFrame, hosts: int, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema) -> DataFrame:

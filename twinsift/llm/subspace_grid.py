@@ -77,15 +77,16 @@ class SubspaceGrid:
             slabs[slabs.index(min(slabs))] += 1
 
         def borders(values: np.ndarray, count: int) -> np.ndarray:
-            return np.unique([-np.inf, *np.rint(np.quantile(values, np.arange(1, count) / count)), np.inf])
+            return np.unique([-np.inf, *np.sort(values)[len(values) * np.arange(1, count) // count], np.inf])
 
         by_block = (self.part(sample, block).T for block in self.blocks)
         return replace(self, edges=tuple(tuple(map(borders, axes, slabs)) for axes in by_block))
 
-    def cells(self, codes: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def cells(self, codes: np.ndarray, block: int, roams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, cells and whether it is the row's home: the own cell and all later ones within the budget's reach.
 
-        Two close points from different cells thus meet once, in the later cell.
+        Two close points from different cells thus meet once, in the later cell. A row that ``roams`` has no home and
+        visits every cell within reach, so it meets all close points but those that roam too.
         """
         rows, left = np.arange(len(codes)), np.full(len(codes), float(self.budget))
         cells, homes = np.zeros((2, len(codes)), np.int64)
@@ -96,6 +97,7 @@ class SubspaceGrid:
             rows, cells, left = (np.repeat(column, highest - lowest + 1) for column in (rows, cells, left))
             gaps = np.maximum(np.maximum(edges[slabs - 1] - values[rows], values[rows] - edges[slabs]), 0)
             cells, left = cells * len(edges) + slabs, np.maximum(left - gaps**2, 0)
+        homes[roams] = -1
         later = cells >= homes[rows]
         return rows[later], cells[later], (cells == homes[rows])[later]
 
@@ -106,15 +108,16 @@ class SubspaceGrid:
 
         A pair counts if it keeps to the budget in this block, in no earlier one, and over all blocks together.
         """
-        points = self.part(codes, block)
+        points, whole_budget = self.part(codes, block), len(self.blocks) * self.budget
+        as_guest, as_host = _lifted(points)
         for strip, leaf in _within_reach(points, guests, hosts, self.budget):
-            strip, near = _with_any(strip, _within(points[strip], points[leaf], self.budget))
-            in_all = _within(codes[strip].astype(float), codes[leaf].astype(float), len(self.blocks) * self.budget)
-            strip, near = _with_any(strip, near & in_all & (strip[:, None] != leaf))
+            strip, leaf, near = _with_any(strip, leaf, as_guest.take(strip, axis=0) @ as_host[leaf].T <= self.budget)
+            in_all = _within(codes[strip].astype(float), codes[leaf].astype(float), whole_budget)
+            strip, leaf, near = _with_any(strip, leaf, near & in_all & (strip[:, None] != leaf))
             for earlier in range(block):
                 if len(strip):
                     before = _within(self.part(codes[strip], earlier), self.part(codes[leaf], earlier), self.budget)
-                    strip, near = _with_any(strip, near & ~before)
+                    strip, leaf, near = _with_any(strip, leaf, near & ~before)
             if len(strip):
                 yield strip, leaf, near
 
@@ -125,7 +128,7 @@ def _within_reach(
     """Halve the hosts into the leaves of a k-d tree, each with the guests that lie near enough to its box."""
     if not len(guests) or not len(hosts):
         return
-    own, others = points[hosts], points[guests]
+    own, others = points.take(hosts, axis=0), points.take(guests, axis=0)
     low, high = own.min(axis=0), own.max(axis=0)
     others -= others.clip(low, high)
     guests = guests[np.einsum("ij,ij->i", others, others) <= budget]
@@ -137,12 +140,19 @@ def _within_reach(
             yield from _within_reach(points, guests, half, budget)
 
 
+def _lifted(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two forms of the points with two more columns, whose products are the squared distances."""
+    squares = np.einsum("ij,ij->i", points, points)[:, None]
+    ones = np.ones_like(squares)
+    return np.hstack([points, squares, ones]), np.hstack([-2 * points, ones, squares])
+
+
 def _within(first: np.ndarray, second: np.ndarray, budget: int) -> np.ndarray:
-    """Which pairs of rows keep to a squared distance. With two more columns, one matrix product gives them all."""
-    own, other = (np.einsum("ij,ij->i", rows, rows)[:, None] for rows in (first, second))
-    return np.hstack([first, own, np.ones_like(own)]) @ np.hstack([-2 * second, np.ones_like(other), other]).T <= budget
+    return _lifted(first)[0] @ _lifted(second)[1].T <= budget
 
 
-def _with_any(rows: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    wanted = pairs.any(axis=1)
-    return rows[wanted], pairs[wanted]
+def _with_any(guests: np.ndarray, hosts: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Drop the guests and hosts that are in none of the pairs."""
+    rows = np.flatnonzero(pairs.any(axis=1))
+    columns = np.flatnonzero((pairs := pairs[rows]).any(axis=0))
+    return guests[rows], hosts[columns], pairs[:, columns]
