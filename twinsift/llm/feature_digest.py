@@ -132,7 +132,8 @@ def fingerprint_documents(documents: DataFrame, ranks: np.ndarray | None = None)
     """Add the digest of ``text`` as ``fingerprint``, in place of any column of that name.
 
     The ranks are by default those of the documents themselves. Every row stays, repeated or not, and equal texts
-    get equal fingerprints. Nothing is shuffled but the counts behind the ranks.
+    get equal fingerprints. That of a null or empty text is empty, that of a long text covers all of it, and an empty
+    table stays empty. Nothing is shuffled but the counts behind the ranks.
     """
     return documents.withColumn("fingerprint", digest("text", entropy_ranks(documents) if ranks is None else ranks))
 

@@ -20,9 +20,9 @@ def near_duplicate_groups(
     """For each row ``(doc_id, text)``: ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     ``component_id`` is the smallest id that links lead to, and that document is kept. A null text or one without
-    words has no shingles and links with nothing; a text shorter than a shingle is one shingle. Rows that share an id
-    are one document and share its fate. A row without id links with nothing, has no component and is kept. Further
-    columns are ignored, and an empty table gives no rows.
+    words has no shingles and links with nothing; a text shorter than a shingle is one shingle, and a long one counts
+    in full. Rows that share an id are one document and share its fate. A row without id links with nothing, has no
+    component and is kept. Further columns are ignored, and an empty table gives no rows.
     """
 
     def sketch_documents(texts: Ragged) -> pa.Array:

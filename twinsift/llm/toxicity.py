@@ -173,7 +173,10 @@ def train_toxicity_model(
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """The probability that a text is toxic, from all of its words and nothing else. Null scores as empty."""
+    """The probability that a text is toxic, from all of its words however many, and from nothing else.
+
+    Equal texts therefore score alike in any table. Null and empty texts score as any text without a cue does.
+    """
 
     def score_toxicity(texts: Ragged) -> pa.Array:
         return pa.array(model.probabilities(texts))

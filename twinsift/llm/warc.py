@@ -70,8 +70,8 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a response and the
     others revisit it. Rows that tie for that id are all responses, and a null id comes after all others. Null html is
-    an empty payload, a null id or URL is left out of the header, and further columns are ignored. Returns ``path``
-    and ``records`` for each file written; an empty table writes none.
+    an empty payload, long html is stored whole, a null id or URL is left out of the header, and further columns are
+    ignored. Returns ``path`` and ``records`` for each file written; an empty table writes none.
     """
     if Files(pages.sparkSession).entries(folder):
         raise FileExistsError(f"{folder} is not empty")
@@ -250,8 +250,8 @@ def _map_rows(rows: DataFrame, convert, schema: str) -> DataFrame:
 
 
 def _located(path: str) -> tuple[FileSystem, str]:
-    """Spark and Hadoop print URIs without the percent escapes that Arrow expects."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+    """Spark and Hadoop print URIs without the percent escapes that Arrow expects, and call S3 by another name."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
 
 
 def _opened(path: str) -> io.BufferedReader:
