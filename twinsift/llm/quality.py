@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from twinsift.llm.arrays import Ragged, ranges, sliding
-from twinsift.llm.batches import over_texts
+from twinsift.llm.batches import over_texts, text_portions
 from twinsift.llm.training import Adam, SampleLimits, known_labels, sample_texts, sigmoid
 
 CHUNK_BYTES, CHUNK_OVERLAP = 256, 8
@@ -46,17 +46,16 @@ def chunks_of(texts: Ragged) -> Ragged:
     return Ragged.of_lengths(windows[starts], counts)
 
 
-def network_input(texts: Ragged) -> Ragged:
-    """The chunks of each text, with 256 added to every byte at which an echo starts."""
-    chunks = chunks_of(texts)
-    symbols = chunks.values.astype(np.uint16)
+def _with_echoes(chunks: np.ndarray) -> np.ndarray:
+    """Chunks with 256 added to every byte at which an echo starts."""
+    symbols = chunks.astype(np.uint16)
     for block in np.array_split(symbols, len(symbols) // (8 * _CHUNKS_AT_ONCE) + 1):
         runs = sliding(block.T.astype(np.uint32, order="C"), 8, lambda first, second: first * _SCRAMBLE ^ second)
         is_echo = np.zeros(runs.shape, bool)
         for distance in range(1, ECHO_REACH + 1):
             is_echo[distance:] |= runs[distance:] == runs[:-distance]
         block[:, : len(runs)] += is_echo.T * np.uint16(256)
-    return Ragged(symbols, chunks.offsets)
+    return symbols
 
 
 @dataclass(frozen=True)
@@ -75,13 +74,14 @@ class QualityModel:
 
     def probabilities(self, texts: Ragged) -> np.ndarray:
         """For each text, the probability that it is good."""
-        chunks = network_input(texts)
-        peaks = np.concatenate([block.max(axis=0) for block in self._responses(chunks.values)])
+        chunks = chunks_of(texts)
+        peaks = np.concatenate([block.max(axis=0) for block in self._responses(_with_echoes(chunks.values))])
         return self._output(_pooled(np.tanh(peaks.astype(np.float64)), chunks))
 
     def gradients(self, chunks: Ragged, labels: np.ndarray) -> list[np.ndarray]:
         """The gradients of the mean log loss by filters, weights and bias."""
-        responses = np.concatenate(list(self._responses(chunks.values)), axis=1)
+        symbols = _with_echoes(chunks.values)
+        responses = np.concatenate(list(self._responses(symbols)), axis=1)
         highest = responses.max(axis=0)
         peaks = np.tanh(highest.astype(np.float64))
         features = _pooled(peaks, chunks)
@@ -92,7 +92,7 @@ class QualityModel:
         places = (responses == highest).argmax(axis=0)
         by_filter = np.zeros(self.filters.shape)
         for shift, table in enumerate(by_filter):
-            is_echo, data = np.divmod(np.take_along_axis(chunks.values, places + shift, 1), 256)
+            is_echo, data = np.divmod(np.take_along_axis(symbols, places + shift, 1), 256)
             np.add.at(table, (data, np.arange(FILTERS)), by_peak)
             table[-1] = (by_peak * is_echo).sum(axis=0)
         return [by_filter, errors @ features, errors.sum(keepdims=True)]
@@ -127,7 +127,7 @@ def fit_quality_model(texts: Ragged, labels: np.ndarray, steps: int = 600, seed:
     model = QualityModel.untrained(random)
     if not len(labels):
         return model
-    chunks = network_input(texts)
+    chunks = Ragged.joined(map(chunks_of, text_portions(texts.as_binary())))
     parameters = [model.filters, model.weights, model.bias]
     optimiser = Adam(parameters, _LEARNING_RATE, steps)
     kinds = np.rint(labels).astype(int)

@@ -55,8 +55,8 @@ def sample_texts(documents: DataFrame, labels: DataFrame | None, limits: SampleL
             chosen.append((ticket,))
             room -= size
     wanted = F.broadcast(metadata_frame(documents.sparkSession, chosen, "ticket long"))
-    sample = drawn.join(wanted, "ticket").toArrow().sort_by("ticket")
-    return Ragged.of_texts(sample["text"].combine_chunks()), sample["label"].to_numpy()
+    sample = drawn.join(wanted, "ticket").orderBy("ticket").toArrow()
+    return Ragged.of_texts(sample["text"].combine_chunks()), np.array(sample["label"])
 
 
 def _drawn_ids(pool: DataFrame, limits: SampleLimits) -> DataFrame:
