@@ -44,7 +44,8 @@ def map_groups(
     """Like ``groupBy(keys).applyInArrow``, but with many groups per call, which pays when most groups are tiny.
 
     ``compute`` gets whole groups in one batch and the offsets between them, so the caller must bound their size.
-    Keys are integers and never null, and the rows of a group come in ``order``.
+    Keys are integers and never null; groups numbered in a row by the last one go to different tasks. The rows of a
+    group come in ``order``.
     """
 
     def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,5 +63,7 @@ def map_groups(
             yield from compute(group := pa.concat_batches(unfinished), np.array([0, len(group)]))
 
     # The work per byte is high, so adaptive execution must not merge partitions that look small.
-    together = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys, *order)
+    tasks = shuffle_partitions(rows.sparkSession)
+    task = F.pmod(F.hash(F.lit(0), *keys[:-1]) + F.pmod(F.col(keys[-1]).cast("long"), tasks), tasks).cast("int")
+    together = rows.repartitionById(tasks, task).sortWithinPartitions(*keys, *order)
     return together.mapInArrow(by_batch, schema)

@@ -35,6 +35,8 @@ BLOCK_MEMBERS = 128
 _SHINGLES_PER_MEMBER = 1024
 # Tiles copy every text once per block, so their blocks are this many times larger.
 _TILE_SCALE = 4
+# Beyond so many blocks, a crowd's blocks grow up to the size of a tile, which leaves fewer outsiders.
+_SMALL_BLOCKS = 16
 # From this many blocks of outsiders on, counting their shingles is cheaper than copying them into tiles.
 _BLOCKS_WORTH_PRUNING = 6
 
@@ -57,13 +59,12 @@ def cluster_sets(
     repeated = broadcast_if_small(distinct.where("copies > 1").select(*same_set, "first"))
     copies = look_up(usable, repeated, same_set, "inner").selectExpr("id AS a", "first AS b")
 
-    load = f"(1 + size / {_SHINGLES_PER_MEMBER}) / {block_members} AS load"
+    load = f"least((1 + size / {_SHINGLES_PER_MEMBER}) / {block_members}, {_TILE_SCALE}) AS load"
     described = distinct.selectExpr("address", "first AS id", "size", load)
     members = written(look_up(_neighbourhoods(distinct), described, ["address"], "inner"))
     texts = written(texts_of(members.select("id").distinct()))
-    crowds = written(
-        members.groupBy("hub").agg(F.expr("least(ceil(sum(load)), count(*) - 1) AS blocks")).where("blocks > 1")
-    )
+    block_count = f"ceil(greatest(least(sum(load), {_SMALL_BLOCKS}, count(*) - 1), sum(load) / {2 * _TILE_SCALE}))"
+    crowds = written(members.groupBy("hub").agg(F.expr(f"{block_count} AS blocks")).where("blocks > 1"))
     own_blocks = "explode(if(address = hub, sequence(0L, blocks - 1), array(pmod(address, blocks)))) AS tile"
     blocks = look_up(members, crowds, ["hub"]).fillna({"blocks": 1})
     first_links = _verified_links(blocks.selectExpr("hub", own_blocks, "id", "id AS root"), texts, similarity)
@@ -74,8 +75,10 @@ def cluster_sets(
         root = F.coalesce("root", "id")
         crowded = written(crowded.withColumns({"root": root, "cluster": F.xxhash64(root)}))
         late_links = _links_between_blocks(crowded, texts, similarity)
-        if late_links is not None and not late_links.isEmpty():
-            roots = connected_components(roots.toDF("a", "b").unionByName(late_links))
+        if late_links is not None:
+            merged = connected_components(late_links)
+            moved = look_up(roots, merged.toDF("root", "lower"), ["root"])
+            roots = moved.selectExpr("node", "coalesce(lower, root)").union(merged)
     return roots.toDF("id", "root")
 
 
@@ -88,6 +91,7 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     led = written(
         with_group_facts(buckets, ["bucket"], lowest=F.min("address"), sets=F.count("*"))
         .where("sets > 1")
+        .repartition("address")
         .groupBy("address", "lowest")
         .agg(F.expr("sum(sets - 1) AS collisions"))
         .withColumn("collisions", F.sum("collisions").over(Window.partitionBy("address")))
@@ -115,14 +119,14 @@ def _links_between_blocks(crowded: DataFrame, texts: DataFrame, similarity: Simi
             "if(cluster = largest, outer_blocks + pmod(address, inner_blocks), pmod(address, outer_blocks)) AS own",
             "explode(sequence(0L, outer_blocks + if(cluster = largest, 0, inner_blocks) - 1)) AS other",
         )
-        .selectExpr("hub", "shiftleft(least(own, other), 32) + greatest(own, other) AS tile", "id", "root")
+        .selectExpr("hub", "greatest(own, other) * outer_blocks + least(own, other) AS tile", "id", "root")
     )
-    return written(_verified_links(tiles, texts, similarity))
+    return _verified_links(tiles, texts, similarity)
 
 
 def _divided_crowds(crowded: DataFrame) -> DataFrame:
     """For each hub of several clusters: the ``largest``, the blocks that it fills, and those of the others."""
-    clusters = crowded.groupBy("hub", "cluster").agg(F.expr(f"sum(least(load / {_TILE_SCALE}, 1)) AS load"))
+    clusters = crowded.groupBy("hub", "cluster").agg(F.expr(f"sum(load) / {_TILE_SCALE} AS load"))
     return written(
         clusters.groupBy("hub")
         .agg(
