@@ -53,33 +53,33 @@ def cluster_sets(
     with nothing. ``texts_of`` adds the ``text`` to a frame of ids. ``block_members`` bounds a task's work; whatever it
     is, every colliding pair is looked into.
     """
-    usable, same_set = sketches.where("size > 0 AND id IS NOT NULL"), ["address", "check", "size"]
-    counted = usable.groupBy(*same_set, "bands").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    distinct = written(counted)
-    repeated = broadcast_if_small(distinct.where("copies > 1").select(*same_set, "first"))
-    copies = look_up(usable, repeated, same_set, "inner").selectExpr("id AS a", "first AS b")
-
+    distinct, copies = _distinct_sets(sketches.where("size > 0 AND id IS NOT NULL"))
     load = f"least((1 + size / {_SHINGLES_PER_MEMBER}) / {block_members}, {_TILE_SCALE}) AS load"
     described = distinct.selectExpr("address", "first AS id", "size", load)
     members = written(look_up(_neighbourhoods(distinct), described, ["address"], "inner"))
-    texts = written(texts_of(members.select("id").distinct()))
-    block_count = f"ceil(greatest(least(sum(load), {_SMALL_BLOCKS}, count(*) - 1), sum(load) / {2 * _TILE_SCALE}))"
-    crowds = written(members.groupBy("hub").agg(F.expr(f"{block_count} AS blocks")).where("blocks > 1"))
-    own_blocks = "explode(if(address = hub, sequence(0L, blocks - 1), array(pmod(address, blocks)))) AS tile"
-    blocks = look_up(members, crowds, ["hub"]).fillna({"blocks": 1})
-    first_links = _verified_links(blocks.selectExpr("hub", own_blocks, "id", "id AS root"), texts, similarity)
-    roots = connected_components(first_links.unionByName(copies))
-
-    if not crowds.isEmpty():
-        crowded = look_up(look_up(members, crowds, ["hub"], "left_semi"), roots.toDF("id", "root"), ["id"])
-        root = F.coalesce("root", "id")
-        crowded = written(crowded.withColumns({"root": root, "cluster": F.xxhash64(root)}))
-        late_links = _links_between_blocks(crowded, texts, similarity)
-        if late_links is not None:
-            merged = connected_components(late_links)
-            moved = look_up(roots, merged.toDF("root", "lower"), ["root"])
-            roots = moved.selectExpr("node", "coalesce(lower, root)").union(merged)
-    return roots.toDF("id", "root")
+    texts, crowds = written(texts_of(members.select("id").distinct())), _crowds(members)
+
+    first_links = _verified_links(_in_blocks(members, crowds), texts, similarity)
+    roots = connected_components(first_links.unionByName(copies)).toDF("id", "root")
+    if crowds.isEmpty():
+        return roots
+
+    root = F.coalesce("root", "id")
+    crowded = look_up(look_up(members, crowds, ["hub"], "left_semi"), roots, ["id"])
+    tiles = _in_tiles(written(crowded.withColumns({"root": root, "cluster": F.xxhash64(root)})), texts, similarity)
+    if tiles is None:
+        return roots
+    merged = connected_components(_verified_links(tiles, texts, similarity))
+    moved = look_up(roots, merged.toDF("root", "lower"), ["root"])
+    return moved.selectExpr("id", "coalesce(lower, root) AS root").union(merged)
+
+
+def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One sketch per set with the ``first`` id that has it, and links from the other ids to that one."""
+    same_set, first = ["address", "check", "size"], F.min("id").alias("first")
+    distinct = written(sketches.groupBy(*same_set, "bands").agg(first, F.count("*").alias("copies")))
+    repeated = broadcast_if_small(distinct.where("copies > 1").select(*same_set, "first"))
+    return distinct, look_up(sketches, repeated, same_set, "inner").selectExpr("id AS a", "first AS b")
 
 
 def _neighbourhoods(distinct: DataFrame) -> DataFrame:
@@ -100,8 +100,20 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     return look_up(led, hubs, ["lowest"], "inner").select("hub", "address").distinct()
 
 
-def _links_between_blocks(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame | None:
-    """The links that join different clusters of a large neighbourhood; None if each holds only one cluster."""
+def _crowds(members: DataFrame) -> DataFrame:
+    """The hubs whose members fill several ``blocks``."""
+    blocks = f"ceil(greatest(least(sum(load), {_SMALL_BLOCKS}, count(*) - 1), sum(load) / {2 * _TILE_SCALE}))"
+    return written(members.groupBy("hub").agg(F.expr(f"{blocks} AS blocks")).where("blocks > 1"))
+
+
+def _in_blocks(members: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each member with its block as ``tile``, and each hub with all of its blocks."""
+    tile = "explode(if(address = hub, sequence(0L, blocks - 1), array(pmod(address, blocks)))) AS tile"
+    return look_up(members, crowds, ["hub"]).fillna({"blocks": 1}).selectExpr("hub", tile, "id", "id AS root")
+
+
+def _in_tiles(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame | None:
+    """Each member with every ``tile`` in which it meets other clusters; None if each crowd holds only one cluster."""
     divided = _divided_crowds(crowded)
     if divided.isEmpty():
         return None
@@ -112,7 +124,7 @@ def _links_between_blocks(crowded: DataFrame, texts: DataFrame, similarity: Simi
         divided = _divided_crowds(crowded)
 
     # Outsiders fill the first blocks and meet every block; the largest cluster's blocks need not meet each other.
-    tiles = (
+    return (
         look_up(crowded, divided, ["hub"], "inner")
         .selectExpr(
             "*",
@@ -121,7 +133,6 @@ def _links_between_blocks(crowded: DataFrame, texts: DataFrame, similarity: Simi
         )
         .selectExpr("hub", "greatest(own, other) * outer_blocks + least(own, other) AS tile", "id", "root")
     )
-    return _verified_links(tiles, texts, similarity)
 
 
 def _divided_crowds(crowded: DataFrame) -> DataFrame:
