@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import prose, words_of
 from tests.support import assert_rows, data_folder, frame
-from twinsift.llm import mixing, queries
+from twinsift.llm import mixing, queries, recipe
 from twinsift.llm.corpus import corpus_table
 from twinsift.llm.words import word_count
 
@@ -102,4 +102,4 @@ def test_nulls_long_texts_repeated_rows_and_clashing_columns(spark, small_batche
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert queries.planned_source_mix(frame(spark, SIZED, []), F.col("size")).collect() == []
+    assert recipe.planned_source_mix(frame(spark, SIZED, []), F.col("size")).collect() == []

@@ -31,6 +31,8 @@ _CHUNKS_AT_ONCE = 32
 _SCRAMBLE = np.uint32(0x9E3779B1)
 # A training step sees this many documents, and of each up to so many chunks drawn afresh from its whole length.
 _STEP_DOCUMENTS, _STEP_CHUNKS = 96, 3
+# It crops them to one of these widths, so that each sign of junk is learned to be enough without the others.
+_STEP_WIDTHS = (32, 64, CHUNK_BYTES)
 _LEARNING_RATE, _WEIGHT_DECAY = 0.03, 5e-4
 
 
@@ -99,7 +101,7 @@ class QualityModel:
 
     def _responses(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
         """The convolution, shaped ``(place, chunk, filter)``, for a few chunks at a time."""
-        places = CHUNK_BYTES - FILTER_BYTES + 1
+        places = chunks.shape[1] - FILTER_BYTES + 1
         tables = np.concatenate([self.filters[:, :-1], self.filters[:, :-1] + self.filters[:, -1:]], axis=1)
         for first in range(0, max(len(chunks), 1), _CHUNKS_AT_ONCE):
             data = chunks[first : first + _CHUNKS_AT_ONCE].T.astype(np.intp, order="C")
@@ -137,7 +139,9 @@ def fit_quality_model(texts: Ragged, labels: np.ndarray, steps: int = 600, seed:
         counts = np.minimum(available, _STEP_CHUNKS)
         strata = (ranges(0, counts) + random.random(counts.sum())) * np.repeat(available / counts, counts)
         drawn = chunks.values[np.repeat(chunks.offsets[chosen], counts) + strata.astype(np.int64)]
-        gradients = model.gradients(Ragged.of_lengths(drawn, counts), labels[chosen])
+        width = random.choice(_STEP_WIDTHS)
+        cropped = drawn[:, random.integers(CHUNK_BYTES - width + 1) :][:, :width]
+        gradients = model.gradients(Ragged.of_lengths(cropped, counts), labels[chosen])
         optimiser.descend([gradient + _WEIGHT_DECAY * value for gradient, value in zip(gradients, parameters)])
     return model
 
