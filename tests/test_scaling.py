@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from dataclasses import replace
 
 import pytest
@@ -12,6 +13,7 @@ from tests import brute_force
 from tests.support import NAN, assert_rows, compared, data_folder, final_plan, frame
 from twinsift import Comparison, Rules, diff, diff_rows
 from twinsift.analysis.columns import change_counts
+from twinsift.analysis.keys import rate_key_candidates
 from twinsift.analysis.patterns import common_patterns
 from twinsift.functions.tolerances import AbsoluteTolerance
 from twinsift.operators import joins
@@ -66,6 +68,18 @@ def test_counting_shuffles_digests_instead_of_values(spark):
     assert not any("memo" in line for line in exchanges)
 
 
+def test_no_stage_holds_the_keys_of_several_candidates(spark, capsys):
+    left, right = (
+        spark.range(first, first + 1000).selectExpr("id AS a", "-id AS b", "id % 2 AS c") for first in (0, 200)
+    )
+    rated = rate_key_candidates(Comparison.of(left, right, Rules(["a"])), ["a", "b", "c"])
+    unique = [(name, 1000, 1000, 800, 1.0, 1.0) for name in ("a", "b", "a::b", "a::c", "b::c")]
+    assert_rows(rated, [*unique, ("c", 2, 2, 2, 0.002, 0.002)])
+    rated.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) <= left.union(right).distinct().count()
+
+
 def test_a_diff_declared_uncrowded_starts_no_job_until_it_is_used(spark):
     failing = spark.range(3).selectExpr("id + bigint(raise_error(string(id))) AS k", "id AS v")
     diff_rows(replace(Comparison.of(failing, failing, Rules(["k"])), crowded=False))

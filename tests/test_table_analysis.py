@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import INF, NAN, assert_close_rows, assert_rows, compared, frame
-from twinsift import Dataset, Rules, SchemaMismatch
+from twinsift import Comparison, Dataset, Rules, SchemaMismatch
 from twinsift.analysis import keys, totals
 from twinsift.analysis.fingerprints import compare_fingerprints, fingerprints
 from twinsift.analysis.profiles import distribution_distances, side_by_side_statistics
@@ -122,6 +122,21 @@ def test_key_candidates_count_null_as_a_value(spark):
     assert_rows(keys.rate_key_candidates(comparison, ["a", "b"]), expected)
 
 
+@pytest.mark.parametrize(("value", "count"), [("make_interval(0, int(id % 2))", 2), ("struct()", 1)])
+def test_key_candidates_may_have_types_that_parquet_lacks(spark, value, count):
+    rows = spark.range(4).selectExpr("id", f"{value} AS v")
+    rated = keys.rate_key_candidates(Comparison.of(rows, rows, Rules(["id"])), ["v"])
+    assert_rows(rated, [("v", count, count, count, count / 4, count / 4)])
+
+
+def test_key_candidates_without_rows_or_without_columns(spark):
+    comparison = compared(spark, "a int, b int", [], [])
+    rated, unrated = (keys.rate_key_candidates(comparison, columns) for columns in (["a"], []))
+    assert_rows(rated, [("a", 0, 0, 0, None, None)])
+    assert_rows(unrated, [])
+    assert unrated.dtypes == rated.dtypes
+
+
 def test_runs_span_unused_numbers_and_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     left, right = [-(2**63), *range(0, 600, 3), 700, 702, 702, None], [300, 701, 800, 2**63 - 1]

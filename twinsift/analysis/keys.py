@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +23,20 @@ from twinsift.functions.names import (
 from twinsift.functions.scalars import varies
 from twinsift.functions.text import folded
 from twinsift.functions.types import is_text
-from twinsift.operators.cancellation import ON_LEFT, ON_ONE_SIDE, ON_RIGHT, row_copies
+from twinsift.operators.cancellation import LEFT_COPIES, ON_LEFT, ON_ONE_SIDE, ON_RIGHT, RIGHT_COPIES, row_copies
 from twinsift.operators.comparison import IS_LEFT, SIDE_NAME, Comparison
 from twinsift.operators.narrowing import narrow_to_faulty_keys
 from twinsift.operators.ordered import with_running_totals
 from twinsift.operators.rules import Labels
-from twinsift.sources.frames import metadata_frame
+from twinsift.sources.frames import empty_frame, union_all
+from twinsift.sources.scratch import checkpointed, written
 
-_COPIES, _CANDIDATE, _LEFT_ROWS, _RIGHT_ROWS = map(working_name, ("copies", "candidate", "left_rows", "right_rows"))
+_COPIES, _LEFT_ROWS, _RIGHT_ROWS = map(working_name, ("copies", "left_rows", "right_rows"))
+_RATING = (
+    "key_columns string, left_keys bigint, right_keys bigint, shared_keys bigint, "
+    "left_uniqueness double, right_uniqueness double"
+)
+_TYPE_REFUSALS = ("UNSUPPORTED_DATA_TYPE_FOR_DATASOURCE", "EMPTY_SCHEMA_NOT_SUPPORTED_FOR_DATASOURCE")
 
 
 def repeated_keys(comparison: Comparison) -> DataFrame:
@@ -54,41 +61,42 @@ def repeated_keys(comparison: Comparison) -> DataFrame:
 def rate_key_candidates(comparison: Comparison, columns: Sequence[str], max_width: int = 2) -> DataFrame:
     """For each combination of up to ``max_width`` columns: its distinct values per side and on both sides.
 
-    Uniqueness is distinct values over distinct rows. A row that both sides have is merged into one before it is
-    multiplied by the number of candidates.
+    Uniqueness is distinct values over distinct rows. Those are found once, now, and stored by column. Each candidate
+    is then counted by an aggregation of its own, so a task holds at most one key per row that it reads, however
+    many candidates there are.
     """
     candidates = [chosen for width in range(1, max_width + 1) for chosen in combinations(columns, width)]
-    counts = (
-        row_copies(comparison.digested(keep=columns))
-        .groupingSets([all_quoted(chosen) for chosen in candidates], *all_quoted(columns))
-        .agg(
-            *exprs(
-                f"grouping_id() AS {_CANDIDATE}",
-                f"count_if({ON_LEFT}) AS {_LEFT_ROWS}",
-                f"count_if({ON_RIGHT}) AS {_RIGHT_ROWS}",
-            )
-        )
-        .groupBy(_CANDIDATE)
-        .agg(
-            *exprs(
-                f"count_if({_LEFT_ROWS} > 0) AS left_keys",
-                f"count_if({_RIGHT_ROWS} > 0) AS right_keys",
-                f"count_if({_LEFT_ROWS} > 0 AND {_RIGHT_ROWS} > 0) AS shared_keys",
-                f"try_divide(count_if({_LEFT_ROWS} > 0), sum({_LEFT_ROWS})) AS left_uniqueness",
-                f"try_divide(count_if({_RIGHT_ROWS} > 0), sum({_RIGHT_ROWS})) AS right_uniqueness",
-            )
-        )
-    )
-    names = [(_grouping_id(columns, chosen), NAME_SEPARATOR.join(chosen)) for chosen in candidates]
-    every_candidate = metadata_frame(counts.sparkSession, names, f"{_CANDIDATE} bigint, key_columns string")
-    # The counts have one row per candidate.
-    rated = every_candidate.join(F.broadcast(counts), _CANDIDATE, "left").drop(_CANDIDATE)
-    return rated.fillna(0, ["left_keys", "right_keys", "shared_keys"])
+    if not candidates:
+        return empty_frame(comparison.rows.sparkSession, _RATING)
+    distinct_rows = row_copies(comparison.digested(keep=columns))
+    stored = _stored(distinct_rows.select(*all_quoted(dict.fromkeys(columns)), LEFT_COPIES, RIGHT_COPIES))
+    return union_all(_key_rating(stored, chosen) for chosen in candidates)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Rows as Parquet, whose columns can be read singly, or as a checkpoint if Parquet lacks one of their types."""
+    try:
+        return written(rows)
+    except AnalysisException as error:
+        if error.getCondition() not in _TYPE_REFUSALS:
+            raise
+        return checkpointed(rows)
 
 
-def _grouping_id(columns: Sequence[str], chosen: Sequence[str]) -> int:
-    """Spark's number for a grouping set: one binary digit per column, 1 if it is left out."""
-    return int("".join("0" if name in chosen else "1" for name in columns), base=2)
+def _key_rating(distinct_rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The one row that rates a candidate, also if both sides are empty."""
+    return (
+        distinct_rows.groupBy(all_quoted(key))
+        .agg(*exprs(f"count_if({ON_LEFT}) AS {_LEFT_ROWS}", f"count_if({ON_RIGHT}) AS {_RIGHT_ROWS}"))
+        .selectExpr(
+            f"{literal(NAME_SEPARATOR.join(key))} AS key_columns",
+            f"count_if({_LEFT_ROWS} > 0) AS left_keys",
+            f"count_if({_RIGHT_ROWS} > 0) AS right_keys",
+            f"count_if({_LEFT_ROWS} > 0 AND {_RIGHT_ROWS} > 0) AS shared_keys",
+            f"try_divide(count_if({_LEFT_ROWS} > 0), sum({_LEFT_ROWS})) AS left_uniqueness",
+            f"try_divide(count_if({_RIGHT_ROWS} > 0), sum({_RIGHT_ROWS})) AS right_uniqueness",
+        )
+    )
 
 
 def respellings(comparison: Comparison) -> DataFrame:
