@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.names import all_quoted, exprs, quoted, working_name
-from twinsift.operators.cancellation import ON_LEFT, ON_ONE_SIDE, ON_RIGHT, row_copies
+from twinsift.operators.cancellation import ON_LEFT, ON_ONE_SIDE, ON_RIGHT, SUM_COPIES, row_copies
 from twinsift.operators.comparison import Comparison
 from twinsift.operators.rules import Labels
 
@@ -30,10 +30,17 @@ def key_counts(comparison: Comparison) -> DataFrame:
     return per_key.agg(*exprs(*_COUNT_ONE_SIDED, f"count_if(NOT {ON_ONE_SIDE}) AS {SHARED}"))
 
 
-def differing_keys(comparison: Comparison) -> DataFrame:
-    """The keys that appear in the diff, with ``LEFT_ONLY`` and ``RIGHT_ONLY``. Shared rows are shuffled only once."""
-    per_key = row_copies(comparison.digested()).where(ON_ONE_SIDE).groupBy(all_quoted(comparison.keys))
-    return per_key.agg(*exprs(*_COUNT_ONE_SIDED))
+def differing_keys(comparison: Comparison, *, count_rows: bool = False) -> DataFrame:
+    """The keys that appear in the diff, with ``LEFT_ONLY`` and ``RIGHT_ONLY``. Shared rows are shuffled only once.
+
+    ``count_rows`` adds ``LEFT_COPIES`` and ``RIGHT_COPIES``, whose sums are the sizes of the sides. Shared rows are
+    counted under the null key, which is then listed whether or not that ``KEY_DIFFERS``.
+    """
+    copies, keys = row_copies(comparison.digested()), all_quoted(comparison.keys)
+    if not count_rows:
+        return copies.where(ON_ONE_SIDE).groupBy(keys).agg(*exprs(*_COUNT_ONE_SIDED))
+    key_unless_shared = (f"if({ON_ONE_SIDE}, {key}, NULL) AS {key}" for key in keys)
+    return copies.groupBy(exprs(*key_unless_shared)).agg(*exprs(*_COUNT_ONE_SIDED, *SUM_COPIES))
 
 
 def key_marker(labels: Labels = Labels()) -> str:

@@ -11,10 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.operators.cancellation import LEFT_COPIES, RIGHT_COPIES
 from twinsift.operators.checksums import unequal_groups
 from twinsift.operators.comparison import Comparison
 from twinsift.operators.first_differences import first_differences
-from twinsift.operators.key_counts import DIFF_ROWS, differing_keys
+from twinsift.operators.key_counts import DIFF_ROWS, KEY_DIFFERS, differing_keys
 from twinsift.operators.row_diff import diff_rows
 from twinsift.operators.rules import Rules
 from twinsift.operators.validation import SchemaProblem, schema_problem
@@ -33,6 +34,14 @@ class Sizes(NamedTuple):
     right: int | None
 
 
+class _Tally(NamedTuple):
+    """What comparing a batch finds: sizes and numbers of diff rows by position, and the stored differing keys."""
+
+    sizes: list[Sizes]
+    diff_counts: dict[int, int]
+    differing: DataFrame
+
+
 class DatasetBatch:
     """One dataset, or one of the ``alike_batches``, compared with the dataset's position as an extra key.
 
@@ -53,6 +62,11 @@ class DatasetBatch:
             return Status.BOTH_MISSING if self._right is None else Status.LEFT_MISSING
         return Status.RIGHT_MISSING if self._right is None else None
 
+    @cached_property
+    def _ignored(self) -> list[str]:
+        sides = (side for side in (self.datasets[0].left, self.datasets[0].right) if side is not None)
+        return sorted({name for side in sides for name in side.columns if self.rules.ignores(name)})
+
     @cached_property
     def _problem(self) -> SchemaProblem | None:
         return schema_problem(self.datasets[0].left.columns, self.datasets[0].right.columns, self.rules)
@@ -75,23 +89,40 @@ class DatasetBatch:
         ]
 
     @cached_property
-    def _differing(self) -> DataFrame:
-        """The differing keys. Checksums cost a scan, so they are tried only on sides of the same size."""
+    def _tally(self) -> _Tally:
+        """Sides are counted first to see whether checksums may clear them, unless their folders speak against it.
+
+        Folders named after an ignored column, such as the day of loading, say nothing about the compared data.
+        """
+        ignored_labels = [f"/{name}=" for name in self._ignored]
+        for folder in self.datasets[0].lone_folders:
+            if not any(label in folder for label in ignored_labels):
+                return self._tally_in_one_scan()
+        return self._tally_after_checksums()
+
+    def _tally_in_one_scan(self) -> _Tally:
+        """Count the rows while comparing them. A dataset with sub-folders is always alone in its batch."""
+        [dataset] = self.datasets
+        comparison = Comparison.of(dataset.left, dataset.right, self.rules)
+        counted = checkpointed(differing_keys(comparison, count_rows=True))
+        totals = (f"coalesce(sum({figure}), 0)" for figure in (LEFT_COPIES, RIGHT_COPIES, DIFF_ROWS))
+        left, right, diff_count = counted.selectExpr(*totals).first()
+        differing = counted.where(KEY_DIFFERS).withColumn(DATASET_NO, F.lit(0))
+        return _Tally([Sizes(left, right)], {0: diff_count}, differing)
+
+    def _tally_after_checksums(self) -> _Tally:
+        """Checksums cost a scan, so they are tried only on sides of the same size."""
         doubtful = self._comparison
         if same_size := {number for number, sizes in enumerate(self.sizes) if sizes.left == sizes.right}:
             unequal = unequal_groups(doubtful.where(_is_among(same_size)), [DATASET_NO]).collect()
             doubtful = doubtful.where(~_is_among(same_size - {number for [number] in unequal}))
-        return checkpointed(differing_keys(doubtful))
-
-    @cached_property
-    def _diff_counts(self) -> dict[int, int]:
-        return dict(self._differing.groupBy(DATASET_NO).agg(F.expr(f"sum({DIFF_ROWS})")).collect())
+        differing = checkpointed(differing_keys(doubtful))
+        diff_counts = dict(differing.groupBy(DATASET_NO).agg(F.expr(f"sum({DIFF_ROWS})")).collect())
+        return _Tally(self.sizes, diff_counts, differing)
 
     def verdicts(self) -> list[Verdict]:
         """One verdict per dataset, in order. Raises if any of them cannot be read or compared."""
-        sides = (side for side in (self.datasets[0].left, self.datasets[0].right) if side is not None)
-        ignored = sorted({name for side in sides for name in side.columns if self.rules.ignores(name)})
-        return [replace(self._verdict(number), ignored_columns=ignored) for number in range(len(self.datasets))]
+        return [replace(self._verdict(number), ignored_columns=self._ignored) for number in range(len(self.datasets))]
 
     def _verdict(self, number: int) -> Verdict:
         dataset = self.datasets[number]
@@ -101,13 +132,13 @@ class DatasetBatch:
             columns = {"left_columns": dataset.left.columns, "right_columns": dataset.right.columns}
             message = self._problem.message
             return Verdict(dataset.name, Status.SCHEMA_MISMATCH, *self.sizes[number], **columns, message=message)
-        diff_count = self._diff_counts.get(number, 0)
-        return Verdict(dataset.name, Status.DIFFERENT if diff_count else Status.MATCH, *self.sizes[number], diff_count)
+        sizes, diff_count = self._tally.sizes[number], self._tally.diff_counts.get(number, 0)
+        return Verdict(dataset.name, Status.DIFFERENT if diff_count else Status.MATCH, *sizes, diff_count)
 
     def samples(self, count: int) -> DataFrame:
         """The first ``count`` diff rows of each dataset, whose position is in the column ``DATASET_NO``."""
-        different = self._comparison.where(_is_among(self._diff_counts))
-        return first_differences(different, count, self.rules.labels, per=[DATASET_NO], differing=self._differing)
+        different = self._comparison.where(_is_among(self._tally.diff_counts))
+        return first_differences(different, count, self.rules.labels, per=[DATASET_NO], differing=self._tally.differing)
 
 
 def _is_among(numbers: Iterable[int]) -> Column:

@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,8 @@ class Dataset:
     """The two sides of a dataset; ``None`` for a missing side. A side without rows is not missing.
 
     ``flat_folders`` is set if the sides were read from folders without sub-folders, which can be read along with
-    others; ``size`` is then the bytes of their files.
+    others; ``size`` is then the bytes of their files. If the sides have some folder with data files in common,
+    ``lone_folders`` are those that only one of them has, such as a late delivery or one more month.
     """
 
     name: str
@@ -44,6 +45,7 @@ class Dataset:
     right: DataFrame | None
     flat_folders: DatasetPaths | None = None
     size: int = 0
+    lone_folders: frozenset[str] = frozenset()
 
 
 def find_datasets(
@@ -78,26 +80,27 @@ def open_dataset(spark: SparkSession, paths: DatasetPaths) -> Dataset:
     of all files together, null where a file lacks one, followed by the values in folder names as text. A side is
     missing if it has no such file. Files that disagree about a column's type raise an error.
     """
-    (left, left_is_flat), (right, right_is_flat) = (_open_side(spark, path) for path in (paths.left, paths.right))
-    if not (left_is_flat and right_is_flat):
-        return Dataset(paths.name, left, right)
+    (left, left_folders), (right, right_folders) = (_open_side(spark, path) for path in (paths.left, paths.right))
+    if any(folder != "/" for folder in left_folders | right_folders):
+        lone = left_folders ^ right_folders if left_folders & right_folders else ()
+        return Dataset(paths.name, left, right, lone_folders=frozenset(map(unquote, lone)))
     size = sum(map(Files(spark).total_size, filter(None, (paths.left, paths.right))))
     return Dataset(paths.name, left, right, paths, size)
 
 
-def _open_side(spark: SparkSession, path: str | None) -> tuple[DataFrame | None, bool]:
-    """The rows at a path, and whether it is a folder that holds all its data files directly."""
+def _open_side(spark: SparkSession, path: str | None) -> tuple[DataFrame | None, set[str]]:
+    """The rows at a path, and the folders below it that hold their files; the path's own folder is ``/``."""
     if path is None:
-        return None, True
+        return None, set()
     try:
         rows = spark.read.parquet(without_wildcards(path), mergeSchema=True, recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return None, True
+            return None, set()
         raise
     root = Files(spark).path_in_urls(path)
     folders = sorted({posixpath.dirname(urlsplit(file).path.removeprefix(root)) for file in rows.inputFiles()})
-    return (rows, True) if folders == ["/"] else (with_partition_values(rows, root, folders), False)
+    return (rows if folders == ["/"] else with_partition_values(rows, root, folders)), set(folders)
 
 
 def alike_batches(datasets: Iterable[Dataset], count: int, size: int) -> Iterator[list[Dataset]]:
