@@ -5,18 +5,21 @@ from __future__ import annotations
 import random
 import re
 from dataclasses import replace
+from itertools import product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import NAN, assert_rows, compared, data_folder, final_plan, frame
+from tests.support import INF, NAN, assert_rows, compared, data_folder, final_plan, frame
 from twinsift import Comparison, Rules, diff, diff_rows
 from twinsift.analysis.columns import change_counts
 from twinsift.analysis.keys import rate_key_candidates
 from twinsift.analysis.patterns import common_patterns
+from twinsift.analysis.totals import running_gaps
 from twinsift.functions.tolerances import AbsoluteTolerance
-from twinsift.operators import joins
+from twinsift.operators import joins, ordered
 from twinsift.operators.checksums import unequal_groups
 from twinsift.operators.crowding import ROWS_PER_KEY_SETTING, probed
 from twinsift.operators.first_differences import first_differences
@@ -190,3 +193,42 @@ def test_running_totals_over_slices_equal_a_plain_window(spark, configure, group
     sliced = with_running_totals(rows, group, ["moment"], totals)
     assert_rows(sliced, with_running_totals(rows, group, ["moment"], totals, small_groups=True))
     assert largest_share(sliced) < 0.6
+
+
+def test_running_totals_shuffle_each_row_once_and_spread_a_hot_group(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ordered, "checkpointed", store := Mock(wraps=ordered.checkpointed))
+    rows = spark.range(100_000).selectExpr("if(id % 2 = 0, NULL, id) AS g", "id AS moment")
+    summed = with_running_totals(rows, ["g"], ["moment"], {"position": "1"})
+    assert_rows(summed, [(n, n, 1) if n % 2 else (None, n, n // 2 + 1) for n in range(100_000)])
+    for step in (*(call.args[0] for call in store.call_args_list), summed):
+        step.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)
+    assert 100_000 <= sum(map(float, shuffled)) < 104_000
+    assert largest_share(summed.where("position > 0")) < 0.2
+
+
+@pytest.mark.parametrize("slices", [1, 2, 13, 64])
+def test_running_totals_are_cut_in_the_order_that_windows_sort_by(spark, configure, slices):
+    configure("spark.sql.shuffle.partitions", slices)
+    numbers, texts = [None, NAN, INF, -INF, 0.0, -0.0], [None, "", "x", "X", "é"]
+    places = product(numbers, texts, [None, [], [None], [1], [1, None]], range(8))
+    steps = [(number, text, path, moment) for moment, (number, text, path, _) in enumerate(places)]
+    rows = frame(spark, "`a.b` double, text string, path array<int>, moment int", steps)
+    arguments = rows, ["a.b", "text"], ["text", "path", "moment"], {"position": "1", "balance": "moment - 600"}
+    assert_rows(with_running_totals(*arguments), with_running_totals(*arguments, small_groups=True))
+
+
+@pytest.mark.parametrize("size", [0, 1, 3000])
+def test_running_totals_number_no_rows_and_repeated_rows(spark, size):
+    rows = spark.range(size).selectExpr("0 AS g", "nullif(id % 3, 0) AS moment")
+    numbered = with_running_totals(rows, ["g"], ["moment"], {"position": "1"})
+    assert_rows(numbered.select("position"), [(position + 1,) for position in range(size)])
+
+
+def test_running_gaps_reach_across_slices_despite_nulls_and_repeats(spark):
+    left = [(None, day, 1) for day in range(1000)] * 2 + [(None, None, 5), (1, 1, None)]
+    right = [(None, day, 2) for day in range(1000) if day % 100] + [(1, 1, 0)]
+    ledger = compared(spark, "unit int, day int, amount decimal(18,2)", left, right)
+    expected = [(None, 100 * n, n + 1, 200 * n + 2, 198 * n, -2 * n - 2) for n in range(10)]
+    assert_rows(running_gaps(ledger, ["unit"], "day", "amount"), expected)
+    assert_rows(running_gaps(ledger.where("day < 0"), ["unit"], "day", "amount"), [])

Shuffle once for the running totals in running_total_gaps

Symptom: running_total_gaps wrote 87 MB of shuffle data and read 123 MB for 0.04 GB of postings.
Evidence: The sums per moment were shuffled by range to find their slices and again for the window (19 MB each). Sampling for the ranges read the first shuffle twice (36 MB), and every account's subtotal was shuffled twice (13 MB).
Fix: with_running_totals stores its input, picks the slice borders from a sample and looks up each row's slice among them. Rows move once, only groups at a border send a subtotal, and a hot account is still spread over many tasks.
Effect: at 1 GB of input CPU 313 -> 254 s, shuffle 0.84 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 134 MB; at 6 GB of input CPU 816 -> 625 s, shuffle 5.06 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 282 -> 302 s, shuffle 0.92 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from twinsift.functions.names import all_quoted, quoted, working_name
+from twinsift.functions.names import all_quoted, packed, quoted, working_name
 from twinsift.operators.joins import look_up
 from twinsift.session import shuffle_partitions
 from twinsift.sources.scratch import checkpointed
@@ -17,6 +17,10 @@ MAX_RANK = 1000
 RANK = working_name("rank")
 
 _SLICE = working_name("slice")
+_PLACE = working_name("place")
+_NEXT_CUT = working_name("next_cut")
+# As many rows as Spark's range partitioning draws for a partition. One task sorts them, so small inputs give fewer.
+_DRAWS_PER_SLICE, _MAX_SHARE_DRAWN = 300, 0.05
 
 
 def first_rows(
@@ -42,30 +46,64 @@ def with_running_totals(
 
     A plain window would sort each group in one task, which is right only for ``small_groups``. Otherwise the
     rows are cut into equal slices of the overall order, summed within each slice, and raised by what their
-    group gathered in earlier slices.
+    group gathered in earlier slices. Either way the rows are shuffled once.
     """
     if small_groups:
         return _summed_up(rows, group, order, totals)
-    ranged = rows.repartitionByRange(*all_quoted([*group, *order]))
-    sliced = checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    slices, seen = shuffle_partitions(rows.sparkSession), Observation()
+    stored = checkpointed(rows.observe(seen, F.expr("count(*) AS size")))
+    placed = stored.withColumn(_PLACE, F.expr(packed(dict.fromkeys([*group, *order]))))
+    sliced = _with_slice(placed, _cuts(placed, seen.get["size"], slices), slices)
     part = [_SLICE, *group]
     carries = {name: working_name(f"carry_{position}") for position, name in enumerate(totals)}
-
-    subtotals = sliced.groupBy(all_quoted(part)).agg(
-        *(F.expr(f"sum({term}) AS {carries[name]}") for name, term in totals.items())
-    )
-    earlier = Window.partitionBy(all_quoted(group)).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = subtotals.withColumns({carry: F.sum(carry).over(earlier) for carry in carries.values()})
     # Only the first group of a slice can have begun earlier, so at most one row per slice is broadcast.
-    carried = F.broadcast(carried.dropna(subset=list(carries.values())))
+    carried = F.broadcast(_carried(sliced, group, {carries[name]: term for name, term in totals.items()}))
 
     # Hashing would give some tasks several slices and others none.
-    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+    one_per_task = sliced.drop(_PLACE, _NEXT_CUT).repartitionById(slices, _SLICE)
     summed = look_up(_summed_up(one_per_task, part, order, totals), carried, part)
     raised = {name: F.expr(f"{quoted(name)} + coalesce({carry}, 0)") for name, carry in carries.items()}
     return summed.withColumns(raised).drop(_SLICE, *carries.values())
 
 
+def _cuts(rows: DataFrame, size: int, slices: int) -> Column:
+    """The ascending, distinct values of ``_PLACE`` at which to begin a new slice, to share ``size`` rows evenly.
+
+    They are picked from a sample. That decides which task sums a row, never the result.
+    """
+    drawn = rows.select(_PLACE).sample(min(slices * _DRAWS_PER_SLICE / max(size, 1), _MAX_SHARE_DRAWN), seed=0)
+    numbered = drawn.selectExpr(_PLACE, f"ntile({slices}) OVER (ORDER BY {_PLACE}) AS {_SLICE}")
+    is_cut = " AND ".join(f"{name} > lag({name}) OVER (ORDER BY {_PLACE})" for name in (_SLICE, _PLACE))
+    cuts = numbered.selectExpr(f"if({is_cut}, {_PLACE}, NULL) AS cut")
+    return checkpointed(cuts.selectExpr("sort_array(collect_list(cut)) AS cuts")).scalar()
+
+
+def _with_slice(rows: DataFrame, cuts: Column, slices: int) -> DataFrame:
+    """Add ``_SLICE``, the number of cuts up to a row's ``_PLACE``, and the ``_NEXT_CUT``, by binary search.
+
+    ``repartitionByRange`` tells a row's slice only by shuffling it, and a window per slice would shuffle it again.
+    """
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range((slices - 1).bit_length())):
+        # The optimizer expands each mention of the previous step; a third would make many slices slow to plan.
+        is_reached = F.try_element_at(cuts, F.col(_SLICE) + 2**bit) <= F.col(_PLACE)
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(is_reached, 2**bit).otherwise(0))
+    return rows.withColumn(_NEXT_CUT, F.get(cuts, F.col(_SLICE)))
+
+
+def _carried(sliced: DataFrame, group: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+    """For each ``_SLICE``, the group that it begins with and that group's totals over all earlier slices.
+
+    Rows whose group does not reach the next cut are blanked, so they collapse into one before the shuffle.
+    """
+    same_group = (f"{name} <=> {_NEXT_CUT}.{name}" for name in all_quoted(group))
+    goes_on = " AND ".join([f"{_NEXT_CUT} IS NOT NULL", *same_group])
+    columns = {_SLICE: f"{_SLICE} + 1", **{name: quoted(name) for name in group}, **totals}
+    onward = sliced.selectExpr(*(f"if({goes_on}, {value}, NULL) AS {quoted(name)}" for name, value in columns.items()))
+    subtotals = onward.groupBy(all_quoted([_SLICE, *group])).agg(*(F.sum(name).alias(name) for name in totals))
+    return _summed_up(subtotals, group, [_SLICE], {name: name for name in totals})
+
+
 def _summed_up(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
